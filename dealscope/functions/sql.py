@@ -7,6 +7,9 @@ from datetime import date, datetime
 
 Value = str | int | float | bool | date | None
 
+# The brace is escaped because Spark would replace "${name}" by a session setting.
+_ESCAPES = str.maketrans({"\\": r"\\", "'": r"\'", "{": r"\{"})
+
 
 def literal(value: Value) -> str:
     """A Python value as a SQL literal of the matching type; floats are doubles, never decimals."""
@@ -22,7 +25,7 @@ def literal(value: Value) -> str:
         case date():
             return f"DATE '{value.isoformat()}'"
         case str():
-            return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+            return f"'{value.translate(_ESCAPES)}'"
     raise TypeError(f"no SQL literal for {type(value).__name__}")
 
 

@@ -12,7 +12,6 @@ from dealscope.operators.frames import stacked, summarise
 from dealscope.session import concurrently
 from dealscope.sources.csv_files import read_csv, with_inferred_types
 from dealscope.sources.files import Location
-from dealscope.sources.inputs import conformed
 from dealscope.sources.store import Store
 
 logger = logging.getLogger(__name__)
@@ -38,11 +37,6 @@ def ingest_csv_folder(folder: str, store: Store) -> dict[str, DataFrame]:
     return dict(zip(exports, concurrently(store.spark, load, exports)))
 
 
-def read_bronze(store: Store, table: str) -> DataFrame:
-    """A loaded export under the schema that the warehouse declares for it."""
-    return conformed(store.table("bronze", table).read(), table)
-
-
 def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Rows, filled values and characters of text per table and column, to reconcile a load with its source."""
     return stacked(_profile(name, table) for name, table in tables.items())

@@ -8,20 +8,25 @@ from dealscope.jobs import scoring, training, warehouse
 from dealscope.learning.boosting import BoostingParameters
 from dealscope.learning.registry import Registry
 from dealscope.plans.models import Models
+from dealscope.sources.files import Location, digest
 from dealscope.sources.store import Store
 
 SCORED = "fact_opportunities_scored"
 
 
+def run_id_for(origin: Location, settings: Settings) -> str:
+    """A run id that stays the same for as long as the input files and the settings do."""
+    return f"{settings.as_of}-{digest(origin.fingerprint(), settings)}"
+
+
 def full_refresh(
-    models: Models, store: Store, run_id: str | None = None, parameters: BoostingParameters = BoostingParameters()
+    models: Models, store: Store, run_id: str, parameters: BoostingParameters = BoostingParameters()
 ) -> DataFrame:
     """Build, train, tune, score and publish; return each deal with its split and its prediction.
 
-    An error stops the run. Running again with the same ``run_id``, by default the as-of date, resumes it:
-    finished writes are not repeated, so there is still one model version and one log row per scored deal.
+    An error stops the run. Running again with the same ``run_id`` resumes it: finished writes are not repeated,
+    so there is still one model version and one log row per scored deal.
     """
-    run_id = run_id or models.settings.as_of.isoformat()
     warehouse.build(scoring.with_stored_log(models, store), store, run_id=run_id)
     models = warehouse.with_stored_tables(models, store, rebuilt=[SCORED])
     features = models.deal_features

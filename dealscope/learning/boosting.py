@@ -83,18 +83,18 @@ def fit(rows: DataFrame, inputs: Sequence[str], parameters: BoostingParameters)
 
     state = _initial_state(rows, inputs, positive_weight, train_rows)
     trees, losses = [], []
-    while len(trees) < parameters.max_trees and not _stopping_point(losses, parameters.patience)[1]:
+    while len(trees) < parameters.max_trees and not stopping_point(losses, parameters.patience)[1]:
         stage = learner.grow(state.where("NOT is_held_out"), grown=len(trees))
         state, stage_losses = _advanced(state, stage)
         trees += stage.trees
         losses += stage_losses if census.held_out else []
 
-    best = _stopping_point(losses, parameters.patience)[0] if losses else len(trees) - 1
+    best = stopping_point(losses, parameters.patience)[0] if losses else len(trees) - 1
     ensemble = _weighed(Ensemble(tuple(inputs), tuple(trees[: best + 1])), state.where("NOT is_held_out"))
     return Fit(ensemble, train_rows, census.held_out, positive_weight, losses[best] if losses else None)
 
 
-def _stopping_point(losses: Sequence[float], patience: int) -> tuple[int, bool]:
+def stopping_point(losses: Sequence[float], patience: int) -> tuple[int, bool]:
     """The position of the best loss seen before patience ran out, and whether it has run out."""
     best = 0
     for position, loss in enumerate(losses):
@@ -174,6 +174,7 @@ class _TreeLearner:
         self._forest = RandomForestRegressor(
             labelCol="response",
             weightCol="confidence",
+            numTrees=parameters.trees_per_stage,
             maxDepth=parameters.max_depth,
             maxBins=parameters.max_bins,
             bootstrap=False,
@@ -184,7 +185,7 @@ class _TreeLearner:
     def grow(self, training: DataFrame, grown: int) -> Ensemble:
         """The next trees after ``grown`` earlier ones."""
         count = min(self._parameters.trees_per_stage, self._parameters.max_trees - grown)
-        forest = self._forest.setNumTrees(count).setSeed(self._parameters.seed + 7919 * grown)
+        forest = self._forest.setSeed(self._parameters.seed + 7919 * grown)
         # The outline is the only way to get all nodes out of the JVM in one call.
         nodes = self._NODE.finditer(forest.fit(training.select(*self._examples)).toDebugString)
         return Ensemble(self._inputs, tuple(self._read_tree(nodes) for _ in range(count)))

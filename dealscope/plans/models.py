@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dealscope.plans import features, predictions, staging, star, summaries
 from dealscope.settings import DEFAULT, Settings
-from dealscope.sources.inputs import read_table
+from dealscope.sources.inputs import read_table, stream_table
 from dealscope.sources.scratch import materialize
 
 
@@ -20,6 +20,7 @@ class Models:
 
     Args:
         read: Gives the input table of a name.
+        folder: Where the inputs' files lie and arrive, if in one place.
         given: Inputs or models to take as they are, such as tables that are already stored.
     """
 
@@ -28,10 +29,12 @@ class Models:
         spark: SparkSession,
         read: Callable[[str], DataFrame],
         settings: Settings = DEFAULT,
+        folder: str | None = None,
         given: Mapping[str, DataFrame] | None = None,
     ):
         self.spark = spark
         self.settings = settings
+        self.folder = folder
         self._read = read
         self._given = dict(given or {})
         self._stored = set(self._given)
@@ -40,20 +43,28 @@ class Models:
     @classmethod
     def open(cls, spark: SparkSession, source: Source, settings: Settings = DEFAULT) -> Models:
         """The models over a folder of ``<table>.parquet`` inputs. Models that are already open pass through."""
-        return source if isinstance(source, Models) else cls(spark, partial(read_table, spark, source), settings)
+        if isinstance(source, Models):
+            return source
+        return cls(spark, partial(read_table, spark, str(source)), settings, str(source))
 
     def using(self, **given: DataFrame) -> Models:
         """The same graph with some inputs or models replaced; whatever depends on them follows."""
-        return Models(self.spark, self._read, self.settings, self._given | given)
+        return Models(self.spark, self._read, self.settings, self.folder, self._given | given)
 
     def under(self, settings: Settings) -> Models:
         """The models of the same inputs under other settings."""
-        return Models(self.spark, self.raw, settings)
+        return Models(self.spark, self.raw, settings, self.folder)
 
     def raw(self, table: str) -> DataFrame:
         """An input table, unchanged."""
         return self._given[table] if table in self._given else self._read(table)
 
+    def arriving(self, table: str, files_per_batch: int | None = None) -> DataFrame:
+        """An input table as a stream of its files."""
+        if self.folder is None:
+            raise ValueError("a stream needs a source folder in which files arrive")
+        return stream_table(self.spark, self.folder, table, files_per_batch)
+
     def get(self, model: str) -> DataFrame:
         """A model by its name."""
         return getattr(self, model)

@@ -1,6 +1,6 @@
 """Ready-made entry points: each takes a session and a folder of input tables and returns a DataFrame.
 
-Most also accept open ``Models`` in place of the folder, to use other settings or a stored warehouse. Those that
+They also accept open ``Models`` in place of the folder, to use other settings or a stored warehouse. Those that
 write do so to a store that lasts as long as the application; use :mod:`dealscope.jobs` for one that stays.
 """
 

@@ -15,8 +15,7 @@ from dealscope.learning.registry import ModelVersion, Registry
 from dealscope.operators.frames import no_rows
 from dealscope.plans import features, point_in_time, predictions
 from dealscope.plans.models import Models, Source
-from dealscope.settings import DEFAULT
-from dealscope.sources.files import Location
+from dealscope.sources.files import Location, digest
 from dealscope.sources.scratch import application_folder
 from dealscope.sources.store import Store
 
@@ -81,7 +80,7 @@ def deal_velocity_approx(spark: SparkSession, source: Source) -> DataFrame:
     return features.deal_velocity_approx(Models.open(spark, source).stg_opportunities)
 
 
-def train_win_model(spark: SparkSession, source: str) -> DataFrame:
+def train_win_model(spark: SparkSession, source: Source) -> DataFrame:
     """Train and register the next model version; return its scores of the test deals."""
     deals, store = _features_and_store(spark, source)
     version = training.train_win_model(deals, store)
@@ -96,30 +95,31 @@ def train_win_model(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def tune_decision_threshold(spark: SparkSession, source: str) -> DataFrame:
+def tune_decision_threshold(spark: SparkSession, source: Source) -> DataFrame:
     """Choose and store the newest model's cheapest threshold; return the whole sweep."""
     deals, store = _features_and_store(spark, source)
     return training.tune_decision_threshold(deals, store) if _newest(deals, store) else no_rows(spark, _SWEEP)
 
 
-def explain_win_model(spark: SparkSession, source: str) -> DataFrame:
+def explain_win_model(spark: SparkSession, source: Source) -> DataFrame:
     """The newest model's inputs ranked by their mean absolute contribution on the test deals."""
     deals, store = _features_and_store(spark, source)
     return training.explain_win_model(deals, store) if _newest(deals, store) else no_rows(spark, _IMPORTANCE)
 
 
-def score_open_deals(spark: SparkSession, source: str) -> DataFrame:
+def score_open_deals(spark: SparkSession, source: Source) -> DataFrame:
     """Every open deal's probability, verdict, band and strongest factors."""
-    deals, store = _features_and_store(spark, source)
+    models = Models.open(spark, source)
+    deals, store = _features_and_store(spark, models)
     version = _newest(deals, store)
     if version is None:
         return no_rows(spark, _OPEN_SCORES)
     if not Registry(store).is_tuned(version):
         training.tune_decision_threshold(deals, store)
-    return scoring.score_open_deals(deals, store, DEFAULT)
+    return scoring.score_open_deals(deals, store, models.settings)
 
 
-def deal_contributions(spark: SparkSession, source: str) -> DataFrame:
+def deal_contributions(spark: SparkSession, source: Source) -> DataFrame:
     """Each test and open deal's score, split into one contribution per model input."""
     deals, store = _features_and_store(spark, source)
     version = _newest(deals, store)
@@ -128,7 +128,7 @@ def deal_contributions(spark: SparkSession, source: str) -> DataFrame:
     return explanation.deal_contributions(deals.where("ml_split IN ('test', 'score')"), version.ensemble)
 
 
-def example_deal_waterfalls(spark: SparkSession, source: str) -> DataFrame:
+def example_deal_waterfalls(spark: SparkSession, source: Source) -> DataFrame:
     """The walk from the base value to the score of a typical won and a typical lost test deal."""
     deals, store = _features_and_store(spark, source)
     version = _newest(deals, store)
@@ -139,7 +139,7 @@ def example_deal_waterfalls(spark: SparkSession, source: str) -> DataFrame:
 
 def full_refresh_run(spark: SparkSession, source: Source) -> DataFrame:
     """Run everything from the raw tables to the scored deal table, starting from an empty store."""
-    return refresh.full_refresh(Models.open(spark, source), Store.temporary(spark))
+    return refresh.full_refresh(Models.open(spark, source), Store.temporary(spark), run_id="initial")
 
 
 def negotiation_entry_features(spark: SparkSession, source: Source) -> DataFrame:
@@ -150,10 +150,11 @@ def negotiation_entry_features(spark: SparkSession, source: Source) -> DataFrame
     )
 
 
-def train_leak_free_model(spark: SparkSession, source: str) -> DataFrame:
+def train_leak_free_model(spark: SparkSession, source: Source) -> DataFrame:
     """Train only on what was known at Negotiation entry; return the scores of the test deals."""
-    deals = training.leak_free_features(Models.open(spark, source))
-    version = training.train_leak_free_model(deals, _store_for(spark, source))
+    models = Models.open(spark, source)
+    deals = training.leak_free_features(models)
+    version = training.train_leak_free_model(deals, _shared_store(models))
     if version is None:
         return no_rows(spark, _LEAK_FREE_SCORES)
     return training.scored_test_deals(deals, version.ensemble).selectExpr(
@@ -203,12 +204,14 @@ def _logged_scores(spark: SparkSession, source: Source) -> DataFrame:
     return evaluation.logged_scores(models.scored_deals, models.settings)
 
 
-def _store_for(spark: SparkSession, source: str) -> Store:
-    return Store(spark, (application_folder(spark) / f"store-{Location(spark, str(source)).fingerprint()}").uri)
+def _shared_store(models: Models) -> Store:
+    inputs = models.folder and Location(models.spark, models.folder).fingerprint()
+    return Store(models.spark, (application_folder(models.spark) / f"store-{digest(inputs, models.settings)}").uri)
 
 
-def _features_and_store(spark: SparkSession, source: str) -> tuple[DataFrame, Store]:
-    return Models.open(spark, source).stored("deal_features"), _store_for(spark, source)
+def _features_and_store(spark: SparkSession, source: Source) -> tuple[DataFrame, Store]:
+    models = Models.open(spark, source)
+    return models.stored("deal_features"), _shared_store(models)
 
 
 def _newest(deals: DataFrame, store: Store) -> ModelVersion | None:

@@ -4,44 +4,42 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dealscope.plans.models import Models
-from dealscope.settings import DEFAULT
-from dealscope.sources.inputs import stream_table
+from dealscope.plans.models import Models, Source
 from dealscope.sources.store import Store
 from dealscope.streaming import records, scores
 
 
-def stream_scored_deals(spark: SparkSession, source: str) -> DataFrame:
+def stream_scored_deals(spark: SparkSession, source: Source) -> DataFrame:
     """Every deal with its current prediction, kept up to date from the log."""
-    store = Store.temporary(spark)
-    scores.start_latest_predictions(stream_table(spark, source, "ml_predictions"), store).awaitTermination()
-    return scores.scored_deals(Models.open(spark, source).stg_opportunities, store)
+    models, store = Models.open(spark, source), Store.temporary(spark)
+    scores.start_latest_predictions(models.arriving("ml_predictions"), store).awaitTermination()
+    return scores.scored_deals(models.stg_opportunities, store)
 
 
-def stream_opportunity_merge(spark: SparkSession, source: str) -> DataFrame:
+def stream_opportunity_merge(spark: SparkSession, source: Source) -> DataFrame:
     """The cleaned deal table, merged from arriving raw rows."""
-    store = Store.temporary(spark)
-    records.start_opportunity_merge(stream_table(spark, source, "crm_opportunities"), store).awaitTermination()
-    return records.merged_opportunities(store, DEFAULT)
+    models, store = Models.open(spark, source), Store.temporary(spark)
+    records.start_opportunity_merge(models.arriving("crm_opportunities"), store).awaitTermination()
+    return records.merged_opportunities(store, models.settings)
 
 
-def stream_deal_engagement(spark: SparkSession, source: str) -> DataFrame:
+def stream_deal_engagement(spark: SparkSession, source: Source) -> DataFrame:
     """Each deal's engagement, kept up to date from arriving activities and their corrections."""
-    store = Store.temporary(spark)
-    records.start_deal_engagement(stream_table(spark, source, "crm_activities"), store, DEFAULT).awaitTermination()
+    models, store = Models.open(spark, source), Store.temporary(spark)
+    records.start_deal_engagement(models.arriving("crm_activities"), store, models.settings).awaitTermination()
     return records.deal_engagement(store)
 
 
-def stream_risk_alerts(spark: SparkSession, source: str) -> DataFrame:
+def stream_risk_alerts(spark: SparkSession, source: Source) -> DataFrame:
     """One alert per open deal and day on which it was scored LOW."""
-    store, deals = Store.temporary(spark), Models.open(spark, source).stg_opportunities
-    scores.start_risk_alerts(stream_table(spark, source, "ml_predictions"), deals, store).awaitTermination()
+    models, store = Models.open(spark, source), Store.temporary(spark)
+    scores.start_risk_alerts(models.arriving("ml_predictions"), models.stg_opportunities, store).awaitTermination()
     return scores.risk_alerts(store)
 
 
-def stream_model_disagreements(spark: SparkSession, source: str) -> DataFrame:
+def stream_model_disagreements(spark: SparkSession, source: Source) -> DataFrame:
     """The two scorers' results paired per deal and day, with large gaps flagged."""
-    store = Store.temporary(spark)
-    log, responses = (stream_table(spark, source, table) for table in ("ml_predictions", "llm_responses"))
-    scores.start_model_disagreements(log, responses, store).awaitTermination()
+    models, store = Models.open(spark, source), Store.temporary(spark)
+    logs = models.arriving("ml_predictions"), models.arriving("llm_responses")
+    scores.start_model_disagreements(*logs, store).awaitTermination()
     return scores.model_disagreements(store)

@@ -9,7 +9,7 @@ from dealscope.sources.schemas import SCHEMAS, column_types
 
 def table_path(folder: str, table: str) -> str:
     """Where a folder of inputs keeps ``table``, as one Parquet file or as a folder of them."""
-    return f"{str(folder).rstrip('/')}/{table}.parquet"
+    return f"{folder.rstrip('/')}/{table}.parquet"
 
 
 def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:

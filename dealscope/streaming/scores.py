@@ -43,7 +43,7 @@ def start_risk_alerts(log: DataFrame, deals: DataFrame, store: Store, every: str
     open_deals = deals.where("is_open = 1").select("opportunity_id", "owner_user_id", "account_id", "amount")
 
     def raise_alerts(lows: DataFrame, batch: int) -> None:
-        store.log(sinks.LAYER, "risk_alerts").append(lows.join(open_deals, "opportunity_id"), str(batch))
+        sinks.append_batch(store.log(sinks.LAYER, "risk_alerts"), lows.join(open_deals, "opportunity_id"), batch)
 
     return sinks.start(first_lows, raise_alerts, store, "risk_alerts", every)
 

@@ -36,6 +36,16 @@ def start(
     return writer.option("checkpointLocation", checkpoint.uri).start()
 
 
+def append_batch(log: Log, rows: DataFrame, batch: int) -> DataFrame:
+    """Append a batch once and return it as stored.
+
+    A replayed batch is still computed, because Spark commits a stream's state only while its rows are read.
+    """
+    if log.find(str(batch)):
+        rows.write.format("noop").mode("append").save()
+    return log.append(rows, str(batch))
+
+
 class KeyedTable:
     """A stored table with one row per key. A batch writes only the rows it changes; readers merge them."""
 
@@ -46,7 +56,7 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame, batch: int) -> DataFrame:
         """Insert or replace ``rows``, at most one per key, and return them as stored. A replay changes nothing."""
-        stored = self._changes.append(rows.selectExpr("*", f"{batch}L AS _batch"), str(batch))
+        stored = append_batch(self._changes, rows.selectExpr("*", f"{batch}L AS _batch"), batch)
         if (batch + 1) % SNAPSHOT_EVERY == 0:
             self._snapshots.replace(self.read(), str(batch))
         return stored.drop("_batch")
