@@ -53,7 +53,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("dealscope").setLevel(logging.INFO)
-    spark = build_session(options.master)
+    spark = build_session(options.master, dict(setting.split("=", 1) for setting in options.conf))
     store = Store(spark, options.target) if options.target else Store.temporary(spark)
     settings = Settings(as_of=options.as_of, lenient_matching=options.lenient_matching)
     try:
@@ -217,6 +217,7 @@ def _parser() -> argparse.ArgumentParser:
         option("--lenient-matching", action="store_true", help="match regions, deal types and divisions by name")
         option("--output", help="write the whole result to this new Parquet folder instead of showing its start")
         option("--master", help="Spark master, when not started by spark-submit")
+        option("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting; may be repeated")
         return option
 
     for handler in (_import_history, _account_activity, _profile, _tune, _explain, _compare):

@@ -12,6 +12,7 @@ from dealscope.operators.frames import stacked, summarise
 from dealscope.session import concurrently
 from dealscope.sources.csv_files import read_csv, with_inferred_types
 from dealscope.sources.files import Location
+from dealscope.sources.schemas import is_free_text
 from dealscope.sources.store import Store
 
 logger = logging.getLogger(__name__)
@@ -45,9 +46,9 @@ def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
 def _profile(name: str, table: DataFrame) -> DataFrame:
     columns = []
     for column, kind in table.dtypes:
-        filled, length = f"count({quoted(column)})", "bigint(NULL)"
-        if kind == "string":
-            filled, length = f"count_if({quoted(column)} != '')", f"coalesce(sum(length({quoted(column)})), 0)"
+        value = quoted(column)
+        filled = f"count_if({value} != '')" if kind == "string" else f"count({value})"
+        length = f"coalesce(sum(length(string({value}))), 0)" if is_free_text(name, column, kind) else "bigint(NULL)"
         columns.append(f"struct({literal(column)}, '{kind}', count(*), {filled}, {length})")
     return summarise(table, figures=f"array({', '.join(columns)})").selectExpr(
         f"{literal(name)} AS table_name",

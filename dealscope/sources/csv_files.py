@@ -3,8 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from dealscope.functions.sql import literal, quoted
+from dealscope.operators.frames import stacked, summarise
+from dealscope.operators.ordering import running_totals
 from dealscope.sources.files import Location
 
 # RFC 4180 with a header row: a quote inside a field is doubled, and a backslash is an ordinary character.
@@ -26,8 +30,11 @@ INFERRED_TYPES = {
     "timestamp_ntz": r"^\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d(\.\d{1,6})?\z",
 }
 
+# Spark gives a file whose fields may hold line breaks to a single task. Larger files than this are split here.
+ONE_TASK_BYTES = 256 << 20
+
 # With a null marker that no data holds, an empty field reads as null and a quoted empty field as empty text.
-_NULL_MARKER = "\ufffe\uffff"
+_STRICT = {**DIALECT, "mode": "FAILFAST", "nullValue": "\ufffe\uffff"}
 _HEADER_BYTES = 1 << 16
 
 
@@ -42,16 +49,14 @@ def read_csv(source: Location, schema: str | None = None) -> DataFrame:
 
     A malformed row, or a header that differs by more than case, fails the read rather than yielding nulls.
     """
-    reader = source.spark.read.options(
-        **DIALECT,
-        multiLine=True,
-        lineSep=_line_ending(source),
-        nullValue=_NULL_MARKER,
-        mode="FAILFAST",
-        enforceSchema=False,
-    )
+    files = source.glob("[^_.]*") if source.is_folder() else [source]
+    first_line = files[0].read_start(_HEADER_BYTES).partition(b"\n")[0] if files else b""
+    # Told how lines end, the parser leaves the line breaks inside fields as they are.
+    line_ending = "\r\n" if first_line.endswith(b"\r") else "\n"
+    reader = source.spark.read.options(**_STRICT, multiLine=True, lineSep=line_ending, enforceSchema=False)
     frame = reader.csv(source.uri, schema=schema)
-    return frame.toDF(*(name.lower() for name in frame.columns))
+    frame = frame.toDF(*(name.lower() for name in frame.columns))
+    return _read_in_splits(source, frame.schema) if any(file.size() > ONE_TASK_BYTES for file in files) else frame
 
 
 def with_inferred_types(texts: DataFrame) -> DataFrame:
@@ -71,8 +76,31 @@ def _narrowest_type(column: str) -> str:
     return f"CASE {' '.join(branches)} ELSE 'string' END"
 
 
-def _line_ending(source: Location) -> str:
-    """How the header line ends. Told so, the parser leaves the line breaks inside fields as they are."""
-    files = source.glob("[^_.]*") if source.is_folder() else [source]
-    header = files[0].read_start(_HEADER_BYTES).partition(b"\n")[0] if files else b""
-    return "\r\n" if header.endswith(b"\r") else "\n"
+def _read_in_splits(source: Location, schema: StructType) -> DataFrame:
+    """Parse large files in parallel, although their fields may hold line breaks.
+
+    A line with an odd number of quotes opens or closes a record of several lines. So a running count of such
+    lines tells which lines belong together; all others are records by themselves.
+    """
+    lines = source.spark.read.text(source.uri, lineSep="\n").selectExpr(
+        "_metadata.file_path AS file",
+        "_metadata.file_block_start AS block",
+        "monotonically_increasing_id() AS line",
+        "value",
+        """(octet_length(value) - octet_length(replace(value, '"'))) % 2 AS is_edge""",
+    )
+    counted = running_totals(lines, ["block", "line"], ["file"], edges="is_edge", number="1")
+    is_fragment = "is_edge = 1 OR edges % 2 = 1"
+    rejoined = summarise(
+        counted.where(is_fragment),
+        "file",
+        "(edges + 1) DIV 2",
+        number="min(number)",
+        value="array_join(sort_array(collect_list(struct(number, value))).value, '\\n')",
+    )
+    records = stacked([counted.where(f"NOT ({is_fragment})"), rejoined])
+    records = records.selectExpr("number", "trim(TRAILING '\\r' FROM value) AS text").where("text != ''")
+
+    is_header = f"""lower(replace(text, '"')) = {literal(",".join(schema.names))}"""
+    rows = records.where(f"IF(number = 1, assert_true({is_header}, 'unexpected header: ' || text) IS NOT NULL, true)")
+    return rows.select(F.from_csv("text", schema.toDDL(), _STRICT).alias("row")).select("row.*")

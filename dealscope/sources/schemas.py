@@ -68,6 +68,12 @@ VERSION_COLUMNS = {
 CRM_TABLES = tuple(VERSION_COLUMNS)
 
 
+def is_free_text(table: str, column: str, loaded_type: str) -> bool:
+    """Whether a column holds words, rather than numbers or dates that merely travel as text."""
+    declared = column_types(table).get(column) if table in SCHEMAS else None
+    return (declared or loaded_type) == "string" and {"date", "minutes"}.isdisjoint(column.split("_"))
+
+
 def column_types(table: str) -> dict[str, str]:
     """A table's columns, in order, with their SQL types."""
     return dict(field.split() for field in SCHEMAS[table].split(","))

@@ -11,6 +11,7 @@ from pyspark.errors import PySparkException
 
 from dealscope import Models
 from dealscope.jobs import ingest, inputs
+from dealscope.sources import csv_files
 from dealscope.sources.csv_files import read_csv, write_csv
 from dealscope.sources.files import Location
 from dealscope.sources.inputs import read_table
@@ -20,10 +21,19 @@ from tests.support import assert_same, by_key, rows_of
 # Made-up text that a careless parser would damage.
 TEXTS = [
     " padded ", "a,b", 'say "hi"', '"', '""', "back\\", '\\"', "one\ntwo", "one\r\ntwo", "cr\r", "\n", "a\n\nb",
-    'x\n"y",z\n', "#hash", "é\U0001f600", "\t", "ID,Note", "\nID,Note\n", "x" * 50_000,
+    'x\n"y",z\n', "#hash", "é\U0001f600", "\t", "ID,Note", "\nID,Note\n", "x" * 50_000, "many\nlines" * 5_000,
 ]
 
 
+@pytest.fixture(autouse=True, params=["whole", "in splits"])
+def reading(request, monkeypatch, configure):
+    """Every test also runs as if its files were too large for one task."""
+    if request.param == "in splits":
+        monkeypatch.setattr(csv_files, "ONE_TASK_BYTES", 0)
+        configure({"spark.sql.files.openCostInBytes": "1", "spark.sql.files.minPartitionNum": "23"})
+        request.getfixturevalue("scattered")
+
+
 def export(path, rows, line_ending="\n", encoding="utf-8"):
     path.parent.mkdir(parents=True, exist_ok=True)
     with path.open("w", newline="", encoding=encoding) as file:
