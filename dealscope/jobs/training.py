@@ -114,7 +114,7 @@ def _train(
         logger.warning("training without these inputs, which the feature table lacks: %s", ", ".join(missing))
 
     rows = labelled(features, "train", stop_split).selectExpr(
-        "opportunity_id", *inputs, "target_is_won AS label", "ml_split != 'train' AS is_held_out"
+        "opportunity_id AS id", *inputs, "target_is_won AS label", "ml_split != 'train' AS is_held_out"
     )
     fit = boosting.fit(rows, inputs, parameters)
     if fit is None:

@@ -3,10 +3,8 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable, Mapping
-from functools import partial
+from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
 from dealscope.functions.sql import literal
@@ -17,18 +15,19 @@ from dealscope.plans.models import Models
 from dealscope.plans.quality import ALL_CHECKS
 from dealscope.session import concurrently
 from dealscope.sources.files import digest
+from dealscope.sources.scratch import materialize
 from dealscope.sources.store import Store
 
 logger = logging.getLogger(__name__)
 
 LOAD_STAMP = "_loaded_at"
 
-# Each layer's models in waves. A model reads only models of earlier waves, so a wave is built side by side.
+# Each layer's models in waves, largest first. A model reads only earlier waves, so a wave is built side by side.
 WAVES = {
     "silver": (
         (
-            "stg_accounts", "stg_contacts", "stg_users", "stg_opportunities", "stg_line_items",
-            "stg_stage_history", "stg_activities", "stg_contracts", "stg_products",
+            "stg_activities", "stg_line_items", "stg_stage_history", "stg_opportunities", "stg_contracts",
+            "stg_contacts", "stg_accounts", "stg_users", "stg_products",
         ),
         ("agent_performance", "client_deal_history", "deal_activity_summary", "deal_line_item_summary"),
     ),
@@ -85,27 +84,19 @@ def build(models: Models, store: Store, select: Iterable[str] = (), run_id: str
     chosen = _selection(select)
     models = with_stored_tables(models, store, rebuilt=chosen)
     published, results = {}, []
-    try:
-        for layer, waves in WAVES.items():
-            for wave in waves:
-                names = [name for name in wave if name in chosen]
-                frames = concurrently(store.spark, partial(publish, models, store, run_id=run_id), names)
-                # The views feed several tables and checks each, so they are kept for the length of the build.
-                if layer == "silver":
-                    frames = [frame.persist(StorageLevel.MEMORY_AND_DISK) for frame in frames]
-                published.update(zip(names, frames))
-                models = models.using(**published)
-            if checks := [check for check in ALL_CHECKS if check.model in chosen and LAYER_OF[check.model] == layer]:
-                stamped = run_checks(checks, models.get).selectExpr(
-                    "*", f"string({literal(run_id)}) AS run_id", "current_timestamp() AS checked_at"
-                )
-                label = run_id and f"{run_id}-{digest(*checks)}"
-                results.append(store.log("audit", "check_results").append(stamped, label))
-        label = run_id and f"{run_id}-{digest(*published)}"
-        return store.table("audit", "build_summary").replace(_summary(published, stacked(results)), label)
-    finally:
-        for frame in reversed(published.values()):
-            frame.unpersist()
+
+    def built(name: str) -> DataFrame:
+        rows = publish(models.using(**published), store, name, run_id)
+        # A view feeds several tables and checks, so the build works from one snapshot of it.
+        return materialize(rows, name) if LAYER_OF[name] == "silver" else rows
+
+    for layer, waves in WAVES.items():
+        for wave in waves:
+            names = [name for name in wave if name in chosen]
+            published.update(zip(names, concurrently(store.spark, built, names)))
+        if checks := [check for check in ALL_CHECKS if check.model in chosen and LAYER_OF[check.model] == layer]:
+            results.append(_checked(checks, models.using(**published), store, run_id))
+    return _summary(published, stacked(results))
 
 
 def refresh_account_activity(models: Models, store: Store) -> DataFrame:
@@ -123,6 +114,13 @@ def _selection(select: Iterable[str]) -> set[str]:
     return {name for name, layer in LAYER_OF.items() if wanted & {name, layer}}
 
 
+def _checked(checks: Sequence[Check], models: Models, store: Store, run_id: str | None) -> DataFrame:
+    results = run_checks(checks, models.get).selectExpr(
+        "*", f"string({literal(run_id)}) AS run_id", "current_timestamp() AS checked_at"
+    )
+    return store.log("audit", "check_results").append(results, run_id and f"{run_id}-{digest(*checks)}")
+
+
 def _summary(published: Mapping[str, DataFrame], results: DataFrame) -> DataFrame:
     sizes = stacked(
         rows.selectExpr(

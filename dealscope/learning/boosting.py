@@ -16,14 +16,14 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from dealscope.functions.sql import literal
-from dealscope.learning.ensemble import Ensemble, Tree, input_vector
-from dealscope.operators.arrays import to_matrix
+from dealscope.learning.ensemble import Ensemble, Tree
+from dealscope.operators.arrays import to_matrix, to_vectors
 from dealscope.operators.frames import named, summarise
 from dealscope.sources.scratch import checkpoint
 
@@ -49,7 +49,8 @@ class BoostingParameters:
     patience: int = 30
     seed: int = 42
     trees_per_stage: int = 10
-    max_bins: int = 64
+    max_bins: int = 32
+    min_leaf_rows: int = 10
 
 
 @dataclass(frozen=True)
@@ -64,10 +65,10 @@ class Fit:
 
 
 def fit(rows: DataFrame, inputs: Sequence[str], parameters: BoostingParameters) -> Fit | None:
-    """Train on ``rows`` of the ``inputs``, a ``label`` of 0 or 1 and ``is_held_out``; they are read twice.
+    """Train on ``rows`` of a unique ``id``, the ``inputs``, a ``label`` of 0 or 1 and ``is_held_out``.
 
     Held-out rows only decide when to stop. Won rows are weighted so that both classes weigh the same.
-    Returns None unless the training rows hold both classes.
+    Returns None unless the training rows hold both classes. ``rows`` is read twice.
     """
     census = summarise(
         rows,
@@ -79,9 +80,10 @@ def fit(rows: DataFrame, inputs: Sequence[str], parameters: BoostingParameters)
     if not (census.won and census.lost):
         return None
     train_rows, positive_weight = census.won + census.lost, census.lost / census.won
-    learner = _TreeLearner(tuple(inputs), census.has_nulls, parameters)
+    slots = _Slots.of(inputs, census.has_nulls)
+    learner = _TreeLearner(slots, parameters)
 
-    state = _initial_state(rows, inputs, positive_weight, train_rows)
+    state = _initial_state(rows, slots, positive_weight, train_rows)
     trees, losses = [], []
     while len(trees) < parameters.max_trees and not stopping_point(losses, parameters.patience)[1]:
         stage = learner.grow(state.where("NOT is_held_out"), grown=len(trees))
@@ -90,7 +92,8 @@ def fit(rows: DataFrame, inputs: Sequence[str], parameters: BoostingParameters)
         losses += stage_losses if census.held_out else []
 
     best = stopping_point(losses, parameters.patience)[0] if losses else len(trees) - 1
-    ensemble = _weighed(Ensemble(tuple(inputs), tuple(trees[: best + 1])), state.where("NOT is_held_out"))
+    kept = _weighed(trees[: best + 1], state.where("NOT is_held_out"), len(slots.values))
+    ensemble = Ensemble(tuple(inputs), tuple(map(slots.over_inputs, kept)))
     return Fit(ensemble, train_rows, census.held_out, positive_weight, losses[best] if losses else None)
 
 
@@ -105,50 +108,78 @@ def stopping_point(losses: Sequence[float], patience: int) -> tuple[int, bool]:
     return best, False
 
 
-def _initial_state(rows: DataFrame, inputs: Sequence[str], positive_weight: float, train_rows: int) -> DataFrame:
-    """Rows placed and ordered by their content, so that the seed alone decides which ones a tree sees."""
+@dataclass(frozen=True)
+class _Slots:
+    """The null-free values that the tree learner sees.
+
+    An input with nulls gets two slots, with its nulls lowest and highest, so each split can choose their side.
+    """
+
+    values: tuple[str, ...]
+    input: np.ndarray
+    nulls_highest: np.ndarray
+
+    @classmethod
+    def of(cls, inputs: Sequence[str], has_nulls: Sequence[bool]) -> _Slots:
+        positions = np.concatenate([np.arange(len(inputs)), np.flatnonzero(has_nulls)])
+        nulls_highest = np.arange(len(positions)) >= len(inputs)
+        values = (
+            f"coalesce(double({inputs[position]}), {literal(NULL_STAND_IN if highest else -NULL_STAND_IN)})"
+            for position, highest in zip(positions, nulls_highest)
+        )
+        return cls(tuple(values), positions, nulls_highest)
+
+    def over_inputs(self, tree: Tree) -> Tree:
+        """A tree that splits on slots, as the equal tree that splits on the inputs."""
+        return replace(tree, feature=self.input[tree.feature], nulls_right=self.nulls_highest[tree.feature])
+
+
+def _initial_state(rows: DataFrame, slots: _Slots, positive_weight: float, train_rows: int) -> DataFrame:
+    """Rows placed and ordered by their id, so that the seed alone decides which ones a tree sees."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     tasks = max(min(cores, math.ceil(train_rows / MIN_ROWS_PER_TASK)), math.ceil(train_rows / MAX_ROWS_PER_TASK))
-    placed = rows.repartition(tasks, F.xxhash64(*rows.columns)).sortWithinPartitions(F.xxhash64(*rows.columns))
-    return checkpoint(
-        placed.selectExpr(
-            *inputs, "label", "is_held_out", f"IF(label = 1, {literal(positive_weight)}, 1) AS weight", "0D AS log_odds"
-        )
-    )
+    placed = rows.repartition(tasks, "id").sortWithinPartitions("id")
+    features = array_to_vector(F.expr(f"array({', '.join(slots.values)})")).alias("features")
+    start = named(weight=f"IF(label = 1, {literal(positive_weight)}, 1)", log_odds="0D")
+    return checkpoint(placed.select(features, "label", "is_held_out", *start))
 
 
 def _advanced(state: DataFrame, stage: Ensemble) -> tuple[DataFrame, list[float]]:
     """Add a stage to every row's log-odds, observing in the same pass the held-out loss after each of its trees."""
+
+    @F.arrow_udf("array<double>")
+    def added(slots: pa.Array) -> pa.Array:
+        return to_vectors(stage.staged_log_odds(to_matrix(slots, len(stage.inputs))))
+
     losses = (
         f"avg(IF(is_held_out, log1p(exp((1 - 2 * label) * (log_odds + _added[{tree}]))), NULL))"
         for tree in range(len(stage.trees))
     )
     observation = Observation()
     advanced = (
-        state.withColumn("_added", stage.staged_log_odds_column())
+        state.withColumn("_added", added(vector_to_array("features")))
         .observe(observation, *named(losses=f"array({', '.join(losses)})"))
         .selectExpr("* EXCEPT (log_odds, _added)", "log_odds + element_at(_added, -1) AS log_odds")
     )
     return checkpoint(advanced), list(observation.get["losses"])
 
 
-def _weighed(ensemble: Ensemble, training: DataFrame) -> Ensemble:
-    """The ensemble with the training weight of every leaf, which explanations need."""
-    leaves = len(ensemble.trees[0].value)
+def _weighed(trees: Sequence[Tree], training: DataFrame, width: int) -> list[Tree]:
+    """The trees with the training weight of every leaf, which explanations need."""
+    leaves = len(trees[0].value)
 
     def leaf_weights(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros((len(ensemble.trees), leaves))
+        totals = np.zeros((len(trees), leaves))
         for batch in batches:
-            rows, weights = to_matrix(batch["inputs"], len(ensemble.inputs)), batch["weight"].to_numpy()
-            totals += [np.bincount(tree.leaves(rows), weights, leaves) for tree in ensemble.trees]
+            rows, weights = to_matrix(batch["slots"], width), batch["weight"].to_numpy()
+            totals += [np.bincount(tree.leaves(rows), weights, leaves) for tree in trees]
         yield pa.record_batch({"leaf": np.arange(totals.size), "weight": totals.ravel()})
 
-    partial = training.selectExpr(f"{input_vector(ensemble.inputs)} AS inputs", "weight").mapInArrow(
+    partial = training.select(vector_to_array("features").alias("slots"), "weight").mapInArrow(
         leaf_weights, "leaf bigint, weight double"
     )
     weights = summarise(partial, "leaf", weight="sum(weight)").toArrow().sort_by("leaf")["weight"].to_numpy()
-    trees = (replace(tree, weight=row) for tree, row in zip(ensemble.trees, weights.reshape(-1, leaves)))
-    return replace(ensemble, trees=tuple(trees))
+    return [replace(tree, weight=row) for tree, row in zip(trees, weights.reshape(-1, leaves))]
 
 
 class _TreeLearner:
@@ -156,27 +187,18 @@ class _TreeLearner:
 
     _NODE = re.compile(r"If \(feature (\d+) <= (\S+)\)|Predict: (\S+)")
 
-    def __init__(self, inputs: tuple[str, ...], has_nulls: Sequence[bool], parameters: BoostingParameters):
-        self._inputs, self._parameters = inputs, parameters
-        # An input with nulls gets a second slot, so that each split can choose the side they go to.
-        self._slots = [(position, False) for position in range(len(inputs))]
-        self._slots += [(position, True) for position in range(len(inputs)) if has_nulls[position]]
-        values = (
-            f"coalesce(double({inputs[position]}), {literal(NULL_STAND_IN if nulls_right else -NULL_STAND_IN)})"
-            for position, nulls_right in self._slots
-        )
+    def __init__(self, slots: _Slots, parameters: BoostingParameters):
+        self._slots, self._parameters = slots, parameters
         residual = "(label - 1 / (1 + exp(-log_odds)))"
         curvature = f"greatest(abs{residual} * greatest(1 - abs{residual}, {literal(1 / MAX_RESPONSE)}), 1e-12)"
-        self._examples = [
-            array_to_vector(F.expr(f"array({', '.join(values)})")).alias("features"),
-            *named(response=f"{residual} / {curvature}", confidence=f"weight * {curvature}"),
-        ]
+        self._targets = (f"{residual} / {curvature} AS response", f"weight * {curvature} AS confidence")
         self._forest = RandomForestRegressor(
             labelCol="response",
             weightCol="confidence",
             numTrees=parameters.trees_per_stage,
             maxDepth=parameters.max_depth,
             maxBins=parameters.max_bins,
+            minInstancesPerNode=parameters.min_leaf_rows,
             bootstrap=False,
             subsamplingRate=parameters.row_share,
             featureSubsetStrategy=str(float(parameters.column_share)),
@@ -187,8 +209,8 @@ class _TreeLearner:
         count = min(self._parameters.trees_per_stage, self._parameters.max_trees - grown)
         forest = self._forest.setSeed(self._parameters.seed + 7919 * grown)
         # The outline is the only way to get all nodes out of the JVM in one call.
-        nodes = self._NODE.finditer(forest.fit(training.select(*self._examples)).toDebugString)
-        return Ensemble(self._inputs, tuple(self._read_tree(nodes) for _ in range(count)))
+        nodes = self._NODE.finditer(forest.fit(training.selectExpr("features", *self._targets)).toDebugString)
+        return Ensemble(self._slots.values, tuple(self._read_tree(nodes) for _ in range(count)))
 
     def _read_tree(self, nodes: Iterator[re.Match]) -> Tree:
         """Take one tree, listed depth first, off ``nodes``. Below an early leaf every row goes left."""
@@ -204,8 +226,7 @@ class _TreeLearner:
         while pending:
             node, (slot, threshold, prediction) = pending.pop(), next(nodes).groups()
             if prediction is None:
-                tree.feature[node], tree.nulls_right[node] = self._slots[int(slot)]
-                tree.threshold[node] = float(threshold)
+                tree.feature[node], tree.threshold[node] = int(slot), float(threshold)
                 pending += [2 * node + 2, 2 * node + 1]
             else:
                 while node < splits:

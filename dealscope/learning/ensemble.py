@@ -121,9 +121,6 @@ class Ensemble:
         """The win probability of a row that has the input columns."""
         return self._column(lambda rows: pa.array(1 / (1 + np.exp(-self.log_odds(rows)))), "double")
 
-    def staged_log_odds_column(self) -> Column:
-        return self._column(lambda rows: to_vectors(self.staged_log_odds(rows)), "array<double>")
-
     def contributions_column(self) -> Column:
         """The contributions, in the order of :attr:`inputs`, of a row that has the input columns."""
         return self._column(lambda rows: to_vectors(self.contributions(rows)), "array<double>")
@@ -144,9 +141,4 @@ class Ensemble:
         def apply_trees(vectors: pa.Array) -> pa.Array:
             return compute(to_matrix(vectors, width))
 
-        return apply_trees(F.expr(input_vector(self.inputs)))
-
-
-def input_vector(inputs: Sequence[str]) -> str:
-    """The input columns as one array of doubles."""
-    return f"array({', '.join(f'double({name})' for name in inputs)})"
+        return apply_trees(F.expr(f"array({', '.join(f'double({name})' for name in self.inputs)})"))

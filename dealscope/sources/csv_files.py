@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from dealscope.functions.sql import literal, quoted
+from dealscope.functions.sql import first_match, literal, one_of, quoted
 from dealscope.operators.frames import stacked, summarise
 from dealscope.operators.ordering import running_totals
 from dealscope.sources.files import Location
@@ -20,15 +20,15 @@ DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-# The types a column may get, narrowest first, each with the spellings that it keeps the meaning of.
+# The types a column may get, narrowest first, and the spellings that they hold without loss.
 # Spark's own inference would read the code 007 as 7 and the text 1d as 1.0.
-INFERRED_TYPES = {
-    "bigint": r"^(0|-?[1-9]\d{0,17})\z",
-    "double": r"^-?(0|[1-9]\d{0,14})(\.\d+)?([eE][-+]?\d{1,3})?\z",
-    "boolean": r"^(true|false|True|False|TRUE|FALSE)\z",
-    "date": r"^\d{4}-\d\d-\d\d\z",
-    "timestamp_ntz": r"^\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d(\.\d{1,6})?\z",
-}
+INFERRED_TYPES = ("bigint", "double", "date", "timestamp_ntz", "boolean")
+SHORT_INTEGER = r"^(0|-?[1-9]\d{0,14})\z"
+LONG_INTEGER = r"^-?[1-9]\d{15,17}\z"
+DECIMAL = r"^-?(0|[1-9]\d{0,14})(\.\d+)?([eE][-+]?\d{1,2})?\z"
+DAY = r"^\d{4}-\d\d-\d\d\z"
+MOMENT = r"^\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d(\.\d{1,6})?\z"
+BOOLEANS = ("true", "false", "True", "False", "TRUE", "FALSE")
 
 # Spark gives a file whose fields may hold line breaks to a single task. Larger files than this are split here.
 ONE_TASK_BYTES = 256 << 20
@@ -61,19 +61,34 @@ def read_csv(source: Location, schema: str | None = None) -> DataFrame:
 
 def with_inferred_types(texts: DataFrame) -> DataFrame:
     """Give each text column the narrowest type that holds every one of its values. This reads ``texts`` once."""
-    verdicts = texts.selectExpr(*(_narrowest_type(quoted(name)) for name in texts.columns)).first()
-    return texts.selectExpr(
-        *(f"try_cast({quoted(name)} AS {kind}) AS {quoted(name)}" for name, kind in zip(texts.columns, verdicts))
-    )
-
-
-def _narrowest_type(column: str) -> str:
-    branches = (
-        f"WHEN bool_and({column} RLIKE {literal(pattern)} AND try_cast({column} AS {kind}) IS NOT NULL)"
-        f" FILTER (WHERE {column} != '') THEN '{kind}'"
-        for kind, pattern in INFERRED_TYPES.items()
+    columns = [quoted(name) for name in texts.columns]
+    fitting = texts.selectExpr(*(f"coalesce(bit_and({_fitting_types(column)}), 0)" for column in columns)).first()
+    kinds = (next((kind for kind in INFERRED_TYPES if mask & _mask(kind)), "string") for mask in fitting)
+    return texts.selectExpr(*(f"try_cast({column} AS {kind}) AS {column}" for column, kind in zip(columns, kinds)))
+
+
+def _mask(*kinds: str) -> int:
+    return sum(1 << INFERRED_TYPES.index(kind) for kind in kinds)
+
+
+def _fitting_types(value: str) -> str:
+    """The mask of the types that hold a value. Text that sorts after the digits needs no pattern."""
+    return first_match(
+        [
+            (f"{value} IS NULL OR {value} = ''", None),
+            (one_of(value, BOOLEANS), _mask("boolean")),
+            (f"{value} >= ':'", 0),
+            (f"{value} RLIKE {literal(SHORT_INTEGER)}", _mask("bigint", "double")),
+            (f"{value} RLIKE {literal(DAY)} AND try_cast({value} AS DATE) IS NOT NULL", _mask("date")),
+            (f"{value} RLIKE {literal(DECIMAL)}", _mask("double")),
+            (f"{value} RLIKE {literal(LONG_INTEGER)}", _mask("bigint")),
+            (
+                f"{value} RLIKE {literal(MOMENT)} AND try_cast({value} AS TIMESTAMP_NTZ) IS NOT NULL",
+                _mask("timestamp_ntz"),
+            ),
+        ],
+        0,
     )
-    return f"CASE {' '.join(branches)} ELSE 'string' END"
 
 
 def _read_in_splits(source: Location, schema: StructType) -> DataFrame:

@@ -33,7 +33,7 @@ def sample():
 
 def frame_of(spark, values, labels, held_out):
     columns = {name: pa.array(column, from_pandas=True) for name, column in zip(INPUTS, values.T)}
-    return spark.createDataFrame(pa.table({**columns, "label": labels, "is_held_out": held_out}))
+    return spark.createDataFrame(pa.table({"id": range(len(labels)), **columns, "label": labels, "is_held_out": held_out}))
 
 
 @pytest.fixture(scope="module")
