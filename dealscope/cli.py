@@ -7,9 +7,10 @@ import json
 import logging
 import sys
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 from functools import partial
+from pathlib import Path
 
 from pyspark.sql import DataFrame
 
@@ -55,9 +56,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("dealscope").setLevel(logging.INFO)
     spark = build_session(options.master, dict(setting.split("=", 1) for setting in options.conf))
     store = Store(spark, options.target) if options.target else Store.temporary(spark)
-    settings = Settings(as_of=options.as_of, lenient_matching=options.lenient_matching)
     try:
-        result = options.handler(Run(options, store, settings))
+        result = options.handler(Run(options, store, _settings(options)))
     except (NotPublished, FileNotFoundError, ValueError) as problem:
         print(f"dealscope: {problem}", file=sys.stderr)
         return 1
@@ -68,6 +68,11 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 0
 
 
+def _settings(options: argparse.Namespace) -> Settings:
+    settings = Settings.from_json(json.loads(options.settings.read_text())) if options.settings else DEFAULT
+    return replace(settings, as_of=options.as_of or settings.as_of)
+
+
 def _ingest(run: Run) -> DataFrame:
     """Load a folder of CSV exports into the bronze layer."""
     return ingest.column_profile(ingest.ingest_csv_folder(run.options.exports, run.store))
@@ -164,24 +169,28 @@ def _compare(run: Run) -> DataFrame:
     return scoring.compare_models(run.fresh_models(), run.store)
 
 
-def _stream(run: Run) -> None:
-    """Apply newly arrived input files to a live table."""
-    options, store, models = run.options, run.store, run.fresh_models()
-    arriving = partial(models.arriving, files_per_batch=options.files_per_batch)
-    match options.table:
+def _stream(run: Run) -> DataFrame:
+    """Apply newly arrived input files to a live table, and show that table."""
+    store, settings, every, models = run.store, run.settings, run.options.every, run.fresh_models()
+    arriving = partial(models.arriving, files_per_batch=run.options.files_per_batch)
+    match run.options.table:
         case "predictions":
-            query = scores.start_latest_predictions(arriving("ml_predictions"), store, options.every)
+            scores.start_latest_predictions(arriving("ml_predictions"), store, every).awaitTermination()
+            return scores.scored_deals(models.stg_opportunities, store)
         case "alerts":
             deals = models.stored("stg_opportunities")
-            query = scores.start_risk_alerts(arriving("ml_predictions"), deals, store, options.every)
+            scores.start_risk_alerts(arriving("ml_predictions"), deals, store, every).awaitTermination()
+            return scores.risk_alerts(store)
         case "disagreements":
             logs = arriving("ml_predictions"), arriving("llm_responses")
-            query = scores.start_model_disagreements(*logs, store, options.every)
+            scores.start_model_disagreements(*logs, store, every).awaitTermination()
+            return scores.model_disagreements(store)
         case "opportunities":
-            query = records.start_opportunity_merge(arriving("crm_opportunities"), store, options.every)
+            records.start_opportunity_merge(arriving("crm_opportunities"), store, every).awaitTermination()
+            return records.merged_opportunities(store, settings)
         case _:
-            query = records.start_deal_engagement(arriving("crm_activities"), store, run.settings, options.every)
-    query.awaitTermination()
+            records.start_deal_engagement(arriving("crm_activities"), store, settings, every).awaitTermination()
+            return records.deal_engagement_as_of(store, settings)
 
 
 def _query(run: Run) -> DataFrame:
@@ -201,6 +210,13 @@ def _sql(run: Run) -> DataFrame:
     return run.store.spark.sql(run.options.statement)
 
 
+def _superseded(run: Run) -> None:
+    """Print the folders of old warehouse tables, which your retention policy may delete."""
+    for name, layer in warehouse.LAYER_OF.items():
+        for folder in run.store.table(layer, name).superseded(run.options.keep):
+            print(folder.uri)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="dealscope", description="CRM analytics and win prediction on Spark.")
     subcommands = parser.add_subparsers(required=True, metavar="command")
@@ -213,8 +229,8 @@ def _parser() -> argparse.ArgumentParser:
         option = subcommand.add_argument
         option("--source", help="folder of <table>.parquet inputs (default: the target's bronze layer)")
         option("--target", required=needs_store, help="root folder of the store")
-        option("--as-of", type=date.fromisoformat, default=DEFAULT.as_of, help="today's date (default: %(default)s)")
-        option("--lenient-matching", action="store_true", help="match regions, deal types and divisions by name")
+        option("--as-of", type=date.fromisoformat, help=f"the day that counts as today (default: {DEFAULT.as_of})")
+        option("--settings", type=Path, help="JSON file of business rules that differ from the defaults")
         option("--output", help="write the whole result to this new Parquet folder instead of showing its start")
         option("--master", help="Spark master, when not started by spark-submit")
         option("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting; may be repeated")
@@ -252,4 +268,5 @@ def _parser() -> argparse.ArgumentParser:
     option("--by", nargs="+", default=[], metavar="COLUMN", help="columns to group by")
     option("--where", nargs="+", default=[], metavar="COLUMN=A,B", help="values to keep")
     command(_sql)("statement")
+    command(_superseded)("--keep", type=int, default=2, help="newest versions to keep (default: %(default)s)")
     return parser

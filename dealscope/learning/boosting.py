@@ -33,6 +33,9 @@ NULL_STAND_IN = 1e300
 # The largest Newton step, in log-odds, that one row may ask for.
 MAX_RESPONSE = 4.0
 
+# Rows that are predicted to within this much stop pulling, so log-odds stay moderate on separable data.
+MIN_CURVATURE = 1e-4
+
 MIN_ROWS_PER_TASK = 4_000
 MAX_ROWS_PER_TASK = 500_000
 
@@ -190,7 +193,8 @@ class _TreeLearner:
     def __init__(self, slots: _Slots, parameters: BoostingParameters):
         self._slots, self._parameters = slots, parameters
         residual = "(label - 1 / (1 + exp(-log_odds)))"
-        curvature = f"greatest(abs{residual} * greatest(1 - abs{residual}, {literal(1 / MAX_RESPONSE)}), 1e-12)"
+        miss = f"abs{residual}"
+        curvature = f"greatest({miss} * (1 - {miss}), {miss} / {literal(MAX_RESPONSE)}, {literal(MIN_CURVATURE)})"
         self._targets = (f"{residual} / {curvature} AS response", f"weight * {curvature} AS confidence")
         self._forest = RandomForestRegressor(
             labelCol="response",

@@ -63,7 +63,7 @@ class Registry:
         return self._thresholds(version.number).read()["chosen_threshold"]
 
     def runs(self) -> list[dict]:
-        """The record of every version, oldest first, with its thresholds once it is tuned."""
+        """The record of every version, newest first, with its thresholds once it is tuned."""
         records = []
         for version in map(_loaded, self._versions.commits()):
             thresholds = self._thresholds(version.number).read() if self.is_tuned(version) else {}

@@ -7,7 +7,8 @@ WITH entries AS (
     ) USING (opportunity_id)
 ),
 own AS (
-    SELECT e.opportunity_id, count(activity_id) AS total_activities, avg(is_positive_outcome) AS positive_activity_ratio,
+    SELECT e.opportunity_id, count(activity_id) AS total_activities,
+           avg(is_positive_outcome) AS positive_activity_ratio,
            avg((activity_date >= entry_date - 14)::INTEGER) AS engagement_score,
            min(entry_date - activity_date)::INTEGER AS days_since_last_activity
     FROM entries e LEFT JOIN stg_activities a ON a.opportunity_id = e.opportunity_id AND activity_date < entry_date
@@ -35,4 +36,7 @@ SELECT
         FROM stg_stage_history WHERE opportunity_id = e.opportunity_id AND stage_entered_date < entry_date
     ) AS stage_regression_count,
     agent_trailing_12m_win_rate, ifnull(closed, 0) AS client_closed_deals, client_win_rate, client_days_since_last_deal
-FROM entries e JOIN own USING (opportunity_id) LEFT JOIN agent USING (opportunity_id) LEFT JOIN client USING (opportunity_id)
+FROM entries e
+JOIN own USING (opportunity_id)
+LEFT JOIN agent USING (opportunity_id)
+LEFT JOIN client USING (opportunity_id)

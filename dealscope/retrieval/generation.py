@@ -62,11 +62,8 @@ class ExampleTally:
         outcomes = re.findall(r"^EXAMPLE \d+ — OUTCOME: (WON|LOST)$", prompt, re.MULTILINE)
         if not outcomes:
             raise ValueError("the prompt holds no examples")
-        won = outcomes.count("WON")
-        return (
-            f"PROBABILITY: {won / len(outcomes):.2f}\n"
-            f"REASONING: {won} of the {len(outcomes)} most similar deals were won. The closest was {outcomes[0].lower()}."
-        )
+        won, shown = outcomes.count("WON"), len(outcomes)
+        return f"PROBABILITY: {won / shown:.2f}\nREASONING: {won} of the {shown} most similar deals were won."
 
 
 @dataclass(frozen=True)

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, replace
 from datetime import date
 
 from dealscope.functions.sql import literal
@@ -55,6 +56,11 @@ class Settings:
     lenient_matching: bool = False
     defaults: Defaults = Defaults()
 
+    @classmethod
+    def from_json(cls, content: Mapping) -> Settings:
+        """Settings from a JSON object, with days as ISO text. What it leaves out keeps its default."""
+        return _overridden(cls(), content)
+
     @property
     def today(self) -> str:
         """``as_of`` as a SQL literal."""
@@ -65,4 +71,19 @@ class Settings:
         return f"{day} BETWEEN {literal(self.calendar_start)} AND {literal(self.calendar_end)}"
 
 
+def _overridden(base: Settings | Defaults, content: Mapping) -> Settings | Defaults:
+    changes = {}
+    for name, value in content.items():
+        if name not in vars(base):
+            raise ValueError(f"no such setting: {name}")
+        match getattr(base, name):
+            case date():
+                changes[name] = date.fromisoformat(value)
+            case Defaults() as defaults:
+                changes[name] = _overridden(defaults, value)
+            case _:
+                changes[name] = value
+    return replace(base, **changes)
+
+
 DEFAULT = Settings()

@@ -49,7 +49,7 @@ def read_csv(source: Location, schema: str | None = None) -> DataFrame:
 
     A malformed row, or a header that differs by more than case, fails the read rather than yielding nulls.
     """
-    files = source.glob("[^_.]*") if source.is_folder() else [source]
+    files = list(source.glob("[^_.]*")) if source.is_folder() else [source]
     first_line = files[0].read_start(_HEADER_BYTES).partition(b"\n")[0] if files else b""
     # Told how lines end, the parser leaves the line breaks inside fields as they are.
     line_ending = "\r\n" if first_line.endswith(b"\r") else "\n"

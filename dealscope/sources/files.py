@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import hashlib
 import json
-import re
 import uuid
+from collections.abc import Iterator
 from contextlib import closing
 from dataclasses import dataclass, field
 from functools import cached_property
@@ -42,11 +42,11 @@ class Location:
         """Bytes in this file, or in all files below this folder."""
         return self._file_system.getContentSummary(self._path).getLength()
 
-    def glob(self, pattern: str) -> list[Location]:
-        """The entries below this folder that match ``pattern``, sorted by path."""
-        escaped = Location(self.spark, re.sub(r"([\\*?\[\]{}])", r"\\\1", self.uri))
-        matches = self._file_system.globStatus((escaped / pattern)._path) or []
-        return [Location(self.spark, uri) for uri in sorted(match.getPath().toString() for match in matches)]
+    def glob(self, pattern: str, descending: bool = False) -> Iterator[Location]:
+        """The entries of this folder that match ``pattern``, in the order of their names."""
+        matches = self._file_system.globStatus((self / pattern)._path) or []
+        for match in reversed(matches) if descending else matches:
+            yield Location(self.spark, match.getPath().toString())
 
     def fingerprint(self) -> str:
         """A token that changes when the content is replaced or added to. It reads no data."""

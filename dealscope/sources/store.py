@@ -9,8 +9,9 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -46,9 +47,9 @@ class Commit:
 
 
 def read_commits(commits: Sequence[Commit]) -> DataFrame:
-    """The rows of some commits of one dataset, under the schema of the last."""
-    schema = StructType.fromJson(commits[-1].content())
-    frame = commits[-1].folder.spark.read.schema(schema).parquet(*(commit.folder.uri for commit in commits))
+    """The rows of some commits of one dataset, under the schema of the first."""
+    schema = StructType.fromJson(commits[0].content())
+    frame = commits[0].folder.spark.read.schema(schema).parquet(*(commit.folder.uri for commit in commits))
     return frame if frame.columns == schema.names else frame.selectExpr(*map(quoted, schema.names))
 
 
@@ -58,43 +59,44 @@ class History:
     def __init__(self, folder: Location):
         self.folder = folder
 
-    def commits(self) -> list[Commit]:
-        """Finished writes, oldest first."""
-        return [Commit(marker.parent) for marker in self.folder.glob(f"*/{MARKER}")]
-
-    def exists(self) -> bool:
-        return bool(self.commits())
+    def commits(self) -> Iterator[Commit]:
+        """Finished writes, newest first. Markers are looked up lazily, so a long history stays cheap."""
+        return self._finished("*")
 
     def find(self, label: str | None) -> Commit | None:
         """The commit that carries ``label``, if any."""
-        return next((commit for commit in self.commits() if commit.label == label), None) if label else None
+        if label and not re.fullmatch(r"[\w-]+", label):
+            raise ValueError(f"a label may hold letters, digits, '_' and '-' only: {label!r}")
+        return next(self._finished(label), None) if label else None
+
+    def exists(self) -> bool:
+        return any(self.commits())
 
     def newest(self) -> Commit:
-        return self._published()[-1]
+        commit = next(self.commits(), None)
+        if commit is None:
+            raise NotPublished(f"nothing has been written to {self.folder.uri}")
+        return commit
 
     def commit(self, fill: Callable[[Location], None], content: dict, label: str | None = None) -> Commit:
         """Let ``fill`` write a new folder, then mark it with ``content``; or return the commit that has ``label``."""
-        if label and not re.fullmatch(r"[\w-]+", label):
-            raise ValueError(f"a label may hold letters, digits, '_' and '-' only: {label!r}")
         if finished := self.find(label):
             return finished
-        sequence = max((commit.sequence for commit in self.commits()), default=0) + 1
+        sequence = next((commit.sequence for commit in self.commits()), 0) + 1
         folder = self.folder / f"{sequence:09d}.{label or ''}.{uuid.uuid4().hex[:8]}"
         fill(folder)
         (folder / MARKER).create_json(content)
         return Commit(folder)
 
-    def _published(self) -> list[Commit]:
-        commits = self.commits()
-        if not commits:
-            raise NotPublished(f"nothing has been written to {self.folder.uri}")
-        return commits
+    def _finished(self, label_pattern: str) -> Iterator[Commit]:
+        attempts = self.folder.glob(f"[0-9]*.{label_pattern}.*", descending=True)
+        return (Commit(folder) for folder in attempts if (folder / MARKER).exists())
 
-    def _write(self, frame: DataFrame, label: str | None, partition_by: Sequence[str] = ()) -> Commit:
+    def _write(self, frame: DataFrame, label: str | None, partition_by: Sequence[str] = ()) -> DataFrame:
         def fill(folder: Location) -> None:
             frame.write.parquet(folder.uri, partitionBy=list(partition_by) or None)
 
-        return self.commit(fill, frame.schema.jsonValue(), label)
+        return read_commits([self.commit(fill, frame.schema.jsonValue(), label)])
 
 
 class Table(History):
@@ -102,21 +104,29 @@ class Table(History):
 
     def replace(self, frame: DataFrame, label: str | None = None, partition_by: Sequence[str] = ()) -> DataFrame:
         """Publish ``frame`` and return the stored rows."""
-        return read_commits([self._write(frame, label, partition_by)])
+        return self._write(frame, label, partition_by)
 
     def read(self) -> DataFrame:
         return read_commits([self.newest()])
 
+    def superseded(self, keep: int) -> list[Location]:
+        """The folders of all but the ``keep`` newest versions, for a retention policy to expire."""
+        if keep < 1:
+            raise ValueError("the current version of a table must be kept")
+        return [commit.folder for commit in islice(self.commits(), keep, None)]
+
 
 class Log(History):
     """Rows that each write adds to."""
 
     def append(self, frame: DataFrame, label: str | None = None) -> DataFrame:
         """Add ``frame`` as one batch and return the stored batch."""
-        return read_commits([self._write(frame, label)])
+        return self._write(frame, label)
 
     def read(self) -> DataFrame:
-        return read_commits(self._published())
+        if not self.exists():
+            raise NotPublished(f"nothing has been appended to {self.folder.uri}")
+        return read_commits(list(self.commits()))
 
 
 class Document(History):

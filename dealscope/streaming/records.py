@@ -44,7 +44,6 @@ def start_deal_engagement(raw: DataFrame, store: Store, settings: Settings, ever
     date cannot be found by subtracting, so activities are tallied per deal and day, and the figures of the
     deals that a batch touches are summed from their tallies.
     """
-    tallies = KeyedTable(store, "activity_tallies", TALLY_KEYS, TALLY_SCHEMA)
 
     def counted(versions: DataFrame, sign: int) -> DataFrame:
         activities = staging.activities(versions, settings).where("opportunity_id IS NOT NULL")
@@ -54,19 +53,28 @@ def start_deal_engagement(raw: DataFrame, store: Store, settings: Settings, ever
         current = _merge_versions(arrivals, store, "crm_activities", batch)
         replaced = _versions(store, "crm_activities").read(among=current.select("record_id"), before=batch)
         changes = stacked([counted(current, +1), counted(replaced, -1)])
-        earlier = tallies.read(among=changes.select("opportunity_id").distinct(), before=batch)
-        touched = tallies.upsert(summarise(stacked([earlier, changes]), *TALLY_KEYS, activities="sum(activities)"), batch)
-        live = touched.selectExpr("* EXCEPT (activity_date)", "IF(activities > 0, activity_date, NULL) AS activity_date")
-        _engagement(store).upsert(summarise(live, "opportunity_id", **engagement_figures(settings, "activities")), batch)
+        earlier = _tallies(store).read(among=changes.select("opportunity_id").distinct(), before=batch)
+        touched = summarise(stacked([earlier, changes]), *TALLY_KEYS, activities="sum(activities)")
+        _engagement(store).upsert(_figures(_tallies(store).upsert(touched, batch), settings), batch)
 
     return sinks.start(raw, update, store, "deal_engagement", every)
 
 
 def deal_engagement(store: Store) -> DataFrame:
-    """The current figures of every deal that has an activity."""
+    """The stored figures of every deal that has an activity, as of the day under which they were last updated."""
     return _engagement(store).read().where("total_activities > 0")
 
 
+def deal_engagement_as_of(store: Store, settings: Settings) -> DataFrame:
+    """The same figures for any other day, summed from the stored tallies without reading an activity."""
+    return _figures(_tallies(store).read(), settings).where("total_activities > 0")
+
+
+def _figures(tallies: DataFrame, settings: Settings) -> DataFrame:
+    live = tallies.selectExpr("* EXCEPT (activity_date)", "IF(activities > 0, activity_date, NULL) AS activity_date")
+    return summarise(live, "opportunity_id", **engagement_figures(settings, "activities"))
+
+
 def _merge_versions(arrivals: DataFrame, store: Store, table: str, batch: int) -> DataFrame:
     """Let the arriving rows compete with the stored versions of their records; store and return the winners."""
     versions = _versions(store, table)
@@ -79,5 +87,9 @@ def _versions(store: Store, table: str) -> KeyedTable:
     return KeyedTable(store, f"current_{table}", ["record_id"], f"record_id string, {SCHEMAS[table]}")
 
 
+def _tallies(store: Store) -> KeyedTable:
+    return KeyedTable(store, "activity_tallies", TALLY_KEYS, TALLY_SCHEMA)
+
+
 def _engagement(store: Store) -> KeyedTable:
     return KeyedTable(store, "deal_engagement", ["opportunity_id"], ENGAGEMENT_SCHEMA)

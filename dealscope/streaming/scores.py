@@ -33,7 +33,8 @@ def start_latest_predictions(log: DataFrame, store: Store, every: str | None = N
 
 def scored_deals(deals: DataFrame, store: Store) -> DataFrame:
     """Every deal with the prediction that :func:`start_latest_predictions` holds for it."""
-    scored = star.with_prediction(deals.select("opportunity_id", "amount", "is_open"), _latest_predictions(store).read())
+    latest = _latest_predictions(store).read()
+    scored = star.with_prediction(deals.select("opportunity_id", "amount", "is_open"), latest)
     return scored.selectExpr("*", "amount * win_probability AS weighted_value")
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Sequence
+from itertools import takewhile
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -63,16 +64,17 @@ class KeyedTable:
 
     def read(self, among: DataFrame | None = None, before: float = math.inf) -> DataFrame:
         """The current rows, or those ``before`` a batch. ``among`` lists wanted values of some key columns."""
-        commits = [commit for commit in self._snapshots.commits() if int(commit.label) < before][-1:]
-        covered = int(commits[0].label) if commits else -1
-        commits += [commit for commit in self._changes.commits() if covered < int(commit.label) < before]
-        if not commits:
+        snapshot = next((commit for commit in self._snapshots.commits() if int(commit.label) < before), None)
+        covered = int(snapshot.label) if snapshot else -1
+        since = takewhile(lambda commit: int(commit.label) > covered, self._changes.commits())
+        changes = [commit for commit in since if int(commit.label) < before]
+        if not (snapshot or changes):
             return no_rows(self._spark, self._schema)
-        base = self._scan(commits[:1], among).drop("_batch")
-        if len(commits) == 1:
+        base = self._scan([snapshot or changes.pop()], among).drop("_batch")
+        if not changes:
             return base
         # The base is by far the largest part. It is only filtered, so it need not be sorted.
-        changed = first_per_key(self._scan(commits[1:], among), self._keys, ["_batch DESC"]).drop("_batch")
+        changed = first_per_key(self._scan(changes, among), self._keys, ["_batch DESC"]).drop("_batch")
         key = f"struct({', '.join(self._keys)}) AS _key"
         unchanged = base.selectExpr("*", key).join(changed.selectExpr(key), "_key", "left_anti").drop("_key")
         return unchanged.unionByName(changed)

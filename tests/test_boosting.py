@@ -33,7 +33,8 @@ def sample():
 
 def frame_of(spark, values, labels, held_out):
     columns = {name: pa.array(column, from_pandas=True) for name, column in zip(INPUTS, values.T)}
-    return spark.createDataFrame(pa.table({"id": range(len(labels)), **columns, "label": labels, "is_held_out": held_out}))
+    columns |= {"id": range(len(labels)), "label": labels, "is_held_out": held_out}
+    return spark.createDataFrame(pa.table(columns))
 
 
 @pytest.fixture(scope="module")
@@ -68,7 +69,7 @@ def test_both_classes_weigh_the_same(fitted, sample):
     _, labels, held_out = sample
     lost, won = np.bincount(labels[~held_out])
     assert (fitted.train_rows, fitted.positive_weight) == (1000, lost / won)
-    assert [tree.weight.sum() for tree in fitted.ensemble.trees] == pytest.approx([2 * lost] * len(fitted.ensemble.trees))
+    assert np.allclose([tree.weight.sum() for tree in fitted.ensemble.trees], 2 * lost)
 
 
 def test_trees_depend_neither_on_row_order_nor_on_held_out_labels(spark, fitted, sample):
@@ -97,7 +98,8 @@ def expected_value(tree: Tree, row: np.ndarray, known: set[int], node: int = 0)
 
 
 def test_contributions_are_the_shapley_values(fitted, sample):
-    model, rows, players = replace(fitted.ensemble, trees=fitted.ensemble.trees[::6]), sample[0][:12], range(len(INPUTS))
+    model = replace(fitted.ensemble, trees=fitted.ensemble.trees[::6])
+    rows, players = sample[0][:12], range(len(INPUTS))
 
     def worth(row, known):
         return sum(expected_value(tree, row, set(known))[0] for tree in model.trees)
@@ -112,7 +114,8 @@ def test_contributions_are_the_shapley_values(fitted, sample):
 
     assert np.isnan(rows).any()
     assert model.base_value == pytest.approx(worth(rows[0], []))
-    assert model.contributions(rows) == pytest.approx(np.array([[shapley(r, p) for p in players] for r in rows]), abs=1e-12)
+    expected = np.array([[shapley(row, player) for player in players] for row in rows])
+    assert model.contributions(rows) == pytest.approx(expected, abs=1e-12)
     assert not model.contributions(rows)[:, INPUTS.index("constant")].any()
 
 
@@ -122,7 +125,7 @@ def test_a_reloaded_model_scores_the_same(fitted, sample):
 
 
 def test_top_factors_are_the_strongest_of_each_sign(spark):
-    rows = spark.sql("SELECT array(0.3D, -0.5D, 0.1D, 0D, 0.2D, 0.1D) AS contributions UNION ALL SELECT array_repeat(0D, 6)")
+    rows = spark.sql("VALUES array(0.3D, -0.5D, 0.1D, 0D, 0.2D, 0.1D), array_repeat(0D, 6) AS deals(contributions)")
     factors = rows.selectExpr(*(explanation.top_factors(tuple("abcdef"), direction) for direction in (+1, -1)))
     assert sorted(map(tuple, factors.collect())) == [("", ""), ("a, e, c", "b")]
 

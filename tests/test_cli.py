@@ -45,7 +45,8 @@ def test_from_raw_tables_to_both_scorers(spark, run, small, store, tmp_path, cap
 def test_reports_and_measures_need_no_store(spark, small, capsys):
     assert cli.main(["query", "stage_funnel", "--source", small]) == 0
     assert "Qualified Lead" in capsys.readouterr().out
-    assert cli.main(["measure", "win_rate", "--by", "fiscal_year", "--where", "fiscal_year=2023", "--source", small]) == 0
+    one_year = ["--by", "fiscal_year", "--where", "fiscal_year=2023"]
+    assert cli.main(["measure", "win_rate", *one_year, "--source", small]) == 0
     shown = capsys.readouterr().out
     assert " 2023|" in shown and " 2022|" not in shown
 
@@ -57,6 +58,23 @@ def test_a_stream_catches_up_and_stops(run, store):
     assert scores.risk_alerts(store).count() == raised > 0
 
 
+def test_a_rebuild_under_other_settings_supersedes_the_table(run, store, tmp_path, capsys):
+    settings = tmp_path / "settings.json"
+    assert run("build", "--select", "dim_date") == 0
+    first = store.table("gold", "dim_date").newest()
+    settings.write_text('{"calendar_start": "2025-12-01", "defaults": {"account_tier": 2}}')
+    assert run("build", "--select", "dim_date", "--settings", str(settings)) == 0
+    assert store.table("gold", "dim_date").read().count() == 31
+
+    capsys.readouterr()
+    assert run("superseded", "--keep", "1") == 0
+    assert capsys.readouterr().out.split() == [first.folder.uri]
+
+    settings.write_text('{"defaults": {"tier": 2}}')
+    assert run("build", "--settings", str(settings)) == 1
+    assert "no such setting: tier" in capsys.readouterr().err
+
+
 def test_missing_inputs_are_reported(store, capsys):
     assert cli.main(["build", "--target", store.root.uri]) == 1
     assert "neither in the source folder nor in the bronze layer" in capsys.readouterr().err

@@ -67,7 +67,8 @@ def test_types_are_inferred_only_where_nothing_is_lost(store, tmp_path):
     assert dict(tables["t"].dtypes) == {name: kind for name, (_, kind) in columns.items()}
     assert {row["day"] for row in rows_of(tables["t"])} == {date(2024, 2, 29), date(2024, 1, 1), None}
     profile = by_key(ingest.column_profile(tables), "column_name")
-    assert [list(profile[name].values())[3:] for name in ("count", "code", "blank")] == [[3, 2, None], [3, 3, 5], [3, 0, 0]]
+    for name, expected in {"count": (3, 2, None), "code": (3, 3, 5), "blank": (3, 0, 0)}.items():
+        assert (profile[name]["row_count"], profile[name]["filled_count"], profile[name]["text_length"]) == expected
 
 
 def test_other_files_are_ignored_and_a_rerun_adds_no_rows(store, tmp_path):
@@ -97,6 +98,7 @@ def test_typed_round_trip_keeps_empty_text_apart_from_null(spark, awkward, tmp_p
 
 
 def test_the_warehouse_reads_the_bronze_layer_like_the_original(spark, small, store, tmp_path):
-    write_csv(read_table(spark, small, "crm_opportunities"), Location(spark, str(tmp_path / "in/crm_opportunities.csv")))
-    ingest.ingest_csv_folder(str(tmp_path / "in"), store)
+    exports = Location(spark, str(tmp_path / "in"))
+    write_csv(read_table(spark, small, "crm_opportunities"), exports / "crm_opportunities.csv")
+    ingest.ingest_csv_folder(exports.uri, store)
     assert_same(inputs.open_models(store).stg_opportunities, Models.open(spark, small).stg_opportunities)

@@ -78,7 +78,8 @@ def test_inputs_are_ranked_by_mean_absolute_contribution(spark, medium_models, c
     test = contributions[contributions.ml_split == "test"]
     assert list(ranking.importance_rank) == list(range(1, 33))
     assert ranking.mean_abs_contribution.is_monotonic_decreasing
-    assert np.allclose(ranking.mean_abs_contribution, test.contribution.abs().groupby(test.feature).mean()[ranking.feature])
+    means = test.contribution.abs().groupby(test.feature).mean()
+    assert np.allclose(ranking.mean_abs_contribution, means[ranking.feature])
     assert set(ranking.test_deals) == {test.opportunity_id.nunique()}
 
 
@@ -125,7 +126,7 @@ def test_scoring_needs_a_tuned_model_and_uses_the_newest(medium_models, store, c
 
     training.tune_decision_threshold(deals, store)
     scores = scoring.score_open_deals(deals, store, settings)
-    first, second = registry.runs()
+    second, first = registry.runs()
     assert (first["missing_inputs"], second["missing_inputs"]) == ([], ["account_tier"])
     assert {"roc_auc", "f1", "precision", "recall", "best_log_loss", "tp", "parameters"} <= first.keys()
     assert second.keys() - first.keys() == {"chosen_threshold", "best_f1_threshold"}

@@ -57,7 +57,8 @@ def test_quantiles_equal_numpy(spark):
     found = by_key(exact_quantiles(rows, "value", ["name"], low=0.1, middle=0.5, high=0.75), "name")
     medians = by_key(median_of_few_values(rows, "value", "name", "middle"), "name")
     for name, values in samples.items():
-        assert list(found[name].values())[1:] == pytest.approx([len(values), *np.quantile(values, [0, 0.1, 0.5, 0.75, 1])])
+        expected = [name, len(values), *np.quantile(values, [0, 0.1, 0.5, 0.75, 1])]
+        assert list(found[name].values()) == pytest.approx(expected)
         assert medians[name]["middle"] == pytest.approx(np.median(values))
 
 

@@ -110,7 +110,7 @@ def test_an_encoder_of_ones_own_sees_every_whole_text(spark, models, texts):
 
 def test_the_vector_store_holds_every_closed_deal_with_a_usable_vector(spark, models, deals, texts, vectors):
     stored = by_key(retrieval.vector_store_build(spark, models), "opportunity_id")
-    assert stored.keys() == {deal for deal, row in deals.items() if row["target_is_won"] is not None and deal in vectors}
+    assert stored.keys() == {deal for deal, row in deals.items() if row["target_is_won"] is not None} & vectors.keys()
     for deal, row in stored.items():
         assert row["vector_norm"] == pytest.approx(np.linalg.norm(vectors[deal]), rel=1e-12)
         assert row["document"] == texts[deal]
@@ -172,7 +172,8 @@ def test_a_second_run_retries_only_the_failures(models, store):
 
     def run(model, deals=features):
         ask = second_opinion.asking(model, store, models.settings)
-        return by_key(second_opinion.score_undecided_deals(deals, supplied, ask, store, models.settings), "opportunity_id")
+        outcomes = second_opinion.score_undecided_deals(deals, supplied, ask, store, models.settings)
+        return by_key(outcomes, "opportunity_id")
 
     second_opinion.build_vector_store(features, supplied, store)
     assert run(Moody(), features.where("target_is_won IS NOT NULL")) == {}

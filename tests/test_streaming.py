@@ -8,7 +8,7 @@ from random import Random
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from dealscope import Models
+from dealscope import Models, Settings
 from dealscope.queries.statements import statement
 from dealscope.sources.files import Location
 from dealscope.streaming import records, scores, sinks
@@ -90,3 +90,5 @@ def test_a_correction_moves_an_activity_to_another_deal(spark, store, tmp_path):
         "A": (1, date(2024, 1, 1)),
         "C": (1, date(2024, 6, 2)),
     }
+    in_june = records.deal_engagement_as_of(store, Settings(as_of=date(2024, 6, 3)))
+    assert dict(in_june.select("opportunity_id", "activities_last_14_days").collect()) == {"A": 0, "C": 1}
