@@ -1,41 +1,37 @@
-"""Boosting Spark ML's regression trees into a classifier.
+"""Gradient boosting of Spark ML's regression trees into a classifier.
 
-``GBTClassifier`` takes no nulls and stops at the first tree that fails to improve, and it passes over the data
-for every level of every tree. So this is LogitBoost (Friedman, Hastie and Tibshirani, 2000) around
-``RandomForestRegressor``: each stage grows several trees in shared passes, each on its own sample of rows and
-columns, adds every tree at the learning rate, and then refreshes the residuals.
+``GBTClassifier`` takes no nulls, stops at the first tree that fails to improve, and passes over the data for every
+level of every tree. So this is Newton boosting (Friedman, Hastie and Tibshirani, 2000) in stages of several trees:
+
+1. ``RandomForestRegressor`` chooses their splits in shared passes, each tree on its own sample of rows and columns.
+2. One aggregation gives what is needed to fit their leaves in turn, each tree to what the earlier ones left over.
+3. One pass adds them to every row's log-odds and measures the held-out loss after each tree.
 """
 
 from __future__ import annotations
 
 import math
-import re
-import sys
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
+from random import Random
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from dealscope.functions.sql import literal
-from dealscope.learning.ensemble import Ensemble, Tree
+from dealscope.learning.ensemble import Ensemble, Tree, staged_log_odds
+from dealscope.learning.splitting import Slots, splits_of
 from dealscope.operators.arrays import to_matrix, to_vectors
 from dealscope.operators.frames import named, summarise
 from dealscope.sources.scratch import checkpoint
 
-# Nulls are offered to the tree learner as this value below, and again above, all real values.
-NULL_STAND_IN = 1e300
-
-# The largest Newton step, in log-odds, that one row may ask for.
+# The largest step, in log-odds, that one row may ask for when splits are chosen.
 MAX_RESPONSE = 4.0
 
-# Rows that are predicted to within this much stop pulling, so log-odds stay moderate on separable data.
-MIN_CURVATURE = 1e-4
-
 MIN_ROWS_PER_TASK = 4_000
 MAX_ROWS_PER_TASK = 500_000
 
@@ -51,9 +47,10 @@ class BoostingParameters:
     column_share: float = 0.8
     patience: int = 30
     seed: int = 42
-    trees_per_stage: int = 10
+    trees_per_stage: int = 20
     max_bins: int = 32
     min_leaf_rows: int = 10
+    leaf_penalty: float = 1.0
 
 
 @dataclass(frozen=True)
@@ -83,20 +80,20 @@ def fit(rows: DataFrame, inputs: Sequence[str], parameters: BoostingParameters)
     if not (census.won and census.lost):
         return None
     train_rows, positive_weight = census.won + census.lost, census.lost / census.won
-    slots = _Slots.of(inputs, census.has_nulls)
-    learner = _TreeLearner(slots, parameters)
+    slots, seeds = Slots.of(inputs, census.has_nulls), Random(parameters.seed)
 
     state = _initial_state(rows, slots, positive_weight, train_rows)
     trees, losses = [], []
     while len(trees) < parameters.max_trees and not stopping_point(losses, parameters.patience)[1]:
-        stage = learner.grow(state.where("NOT is_held_out"), grown=len(trees))
-        state, stage_losses = _advanced(state, stage)
-        trees += stage.trees
+        training = _with_derivatives(state.where("NOT is_held_out"))
+        stage = _chosen_splits(training, parameters, seeds.getrandbits(32))[: parameters.max_trees - len(trees)]
+        stage = _with_fitted_leaves(stage, _leaf_sums(stage, training, len(slots)), parameters)
+        state, stage_losses = _advanced(state, stage, len(slots))
+        trees += stage
         losses += stage_losses if census.held_out else []
 
     best = stopping_point(losses, parameters.patience)[0] if losses else len(trees) - 1
-    kept = _weighed(trees[: best + 1], state.where("NOT is_held_out"), len(slots.values))
-    ensemble = Ensemble(tuple(inputs), tuple(map(slots.over_inputs, kept)))
+    ensemble = Ensemble(tuple(inputs), tuple(map(slots.over_inputs, trees[: best + 1])))
     return Fit(ensemble, train_rows, census.held_out, positive_weight, losses[best] if losses else None)
 
 
@@ -111,52 +108,84 @@ def stopping_point(losses: Sequence[float], patience: int) -> tuple[int, bool]:
     return best, False
 
 
-@dataclass(frozen=True)
-class _Slots:
-    """The null-free values that the tree learner sees.
-
-    An input with nulls gets two slots, with its nulls lowest and highest, so each split can choose their side.
-    """
-
-    values: tuple[str, ...]
-    input: np.ndarray
-    nulls_highest: np.ndarray
-
-    @classmethod
-    def of(cls, inputs: Sequence[str], has_nulls: Sequence[bool]) -> _Slots:
-        positions = np.concatenate([np.arange(len(inputs)), np.flatnonzero(has_nulls)])
-        nulls_highest = np.arange(len(positions)) >= len(inputs)
-        values = (
-            f"coalesce(double({inputs[position]}), {literal(NULL_STAND_IN if highest else -NULL_STAND_IN)})"
-            for position, highest in zip(positions, nulls_highest)
-        )
-        return cls(tuple(values), positions, nulls_highest)
-
-    def over_inputs(self, tree: Tree) -> Tree:
-        """A tree that splits on slots, as the equal tree that splits on the inputs."""
-        return replace(tree, feature=self.input[tree.feature], nulls_right=self.nulls_highest[tree.feature])
-
-
-def _initial_state(rows: DataFrame, slots: _Slots, positive_weight: float, train_rows: int) -> DataFrame:
+def _initial_state(rows: DataFrame, slots: Slots, positive_weight: float, train_rows: int) -> DataFrame:
     """Rows placed and ordered by their id, so that the seed alone decides which ones a tree sees."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     tasks = max(min(cores, math.ceil(train_rows / MIN_ROWS_PER_TASK)), math.ceil(train_rows / MAX_ROWS_PER_TASK))
     placed = rows.repartition(tasks, "id").sortWithinPartitions("id")
-    features = array_to_vector(F.expr(f"array({', '.join(slots.values)})")).alias("features")
     start = named(weight=f"IF(label = 1, {literal(positive_weight)}, 1)", log_odds="0D")
-    return checkpoint(placed.select(features, "label", "is_held_out", *start))
+    return checkpoint(placed.select(slots.vector().alias("features"), "label", "is_held_out", *start))
 
 
-def _advanced(state: DataFrame, stage: Ensemble) -> tuple[DataFrame, list[float]]:
-    """Add a stage to every row's log-odds, observing in the same pass the held-out loss after each of its trees."""
+def _with_derivatives(state: DataFrame) -> DataFrame:
+    """Rows with the ``pull`` (negative gradient) and ``curvature`` of their weighted log loss."""
+    return state.selectExpr("*", "1 / (1 + exp(-log_odds)) AS p").selectExpr(
+        "features", "weight", "weight * (label - p) AS pull", "weight * greatest(p * (1 - p), 1e-12) AS curvature"
+    )
+
+
+def _chosen_splits(training: DataFrame, parameters: BoostingParameters, seed: int) -> list[Tree]:
+    confidence = f"greatest(curvature, abs(pull) / {literal(MAX_RESPONSE)})"
+    forest = RandomForestRegressor(
+        weightCol="confidence",
+        numTrees=parameters.trees_per_stage,
+        maxDepth=parameters.max_depth,
+        maxBins=parameters.max_bins,
+        minInstancesPerNode=parameters.min_leaf_rows,
+        bootstrap=False,
+        subsamplingRate=parameters.row_share,
+        featureSubsetStrategy=str(float(parameters.column_share)),
+        seed=seed,
+    )
+    steps = training.selectExpr("features", f"pull / {confidence} AS label", f"{confidence} AS confidence")
+    return splits_of(forest.fit(steps))
+
+
+def _leaf_sums(trees: Sequence[Tree], training: DataFrame, width: int) -> np.ndarray:
+    """For each tree and leaf: its rows' weight, their pull, and the curvature it shares with each leaf so far."""
+    leaves = len(trees[0].value)
+    shape = (len(trees), leaves, 2 + len(trees) * leaves)
+
+    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(shape)
+        for batch in batches:
+            rows = to_matrix(batch["features"], width)
+            weight, pull, curvature = (batch[name].to_numpy() for name in ("weight", "pull", "curvature"))
+            reached = np.array([tree.leaves(rows) for tree in trees])
+            columns = 2 + reached + leaves * np.arange(len(trees))[:, None]
+            for at, leaf in enumerate(reached):
+                cells = (leaf * shape[2] + columns[: at + 1]).ravel()
+                sums[at] += np.bincount(cells, np.tile(curvature, at + 1), sums[at].size).reshape(leaves, -1)
+                sums[at, :, 0] += np.bincount(leaf, weight, leaves)
+                sums[at, :, 1] += np.bincount(leaf, pull, leaves)
+        yield pa.record_batch({"cell": np.flatnonzero(sums), "amount": sums[sums != 0]})
+
+    arrays = training.withColumn("features", vector_to_array("features"))
+    totals = summarise(arrays.mapInArrow(partial_sums, "cell bigint, amount double"), "cell", amount="sum(amount)")
+    cells, amounts = totals.toArrow().columns
+    return np.bincount(cells, amounts, math.prod(shape)).reshape(shape)
+
+
+def _with_fitted_leaves(trees: Sequence[Tree], sums: np.ndarray, parameters: BoostingParameters) -> list[Tree]:
+    """Give each tree in turn a shrunken Newton step on the pull that the trees before it have left."""
+    values = np.zeros(sums.shape[:2])
+    for at, own in enumerate(sums):
+        pull, shared = own[:, 1], own[:, 2:].reshape(-1, *values.shape)
+        left_over = pull - (shared * values).sum(axis=(1, 2))
+        values[at] = parameters.learning_rate * left_over / (shared[:, at].diagonal() + parameters.leaf_penalty)
+    return [replace(tree, value=value, weight=own[:, 0].copy()) for tree, value, own in zip(trees, values, sums)]
+
+
+def _advanced(state: DataFrame, trees: Sequence[Tree], width: int) -> tuple[DataFrame, list[float]]:
+    """Add trees to every row's log-odds, observing in the same pass the held-out loss after each of them."""
 
     @F.arrow_udf("array<double>")
-    def added(slots: pa.Array) -> pa.Array:
-        return to_vectors(stage.staged_log_odds(to_matrix(slots, len(stage.inputs))))
+    def added(features: pa.Array) -> pa.Array:
+        return to_vectors(staged_log_odds(trees, to_matrix(features, width)))
 
     losses = (
-        f"avg(IF(is_held_out, log1p(exp((1 - 2 * label) * (log_odds + _added[{tree}]))), NULL))"
-        for tree in range(len(stage.trees))
+        f"avg(IF(is_held_out, log1p(exp((1 - 2 * label) * (log_odds + _added[{at}]))), NULL))"
+        for at in range(len(trees))
     )
     observation = Observation()
     advanced = (
@@ -165,75 +194,3 @@ def _advanced(state: DataFrame, stage: Ensemble) -> tuple[DataFrame, list[float]
         .selectExpr("* EXCEPT (log_odds, _added)", "log_odds + element_at(_added, -1) AS log_odds")
     )
     return checkpoint(advanced), list(observation.get["losses"])
-
-
-def _weighed(trees: Sequence[Tree], training: DataFrame, width: int) -> list[Tree]:
-    """The trees with the training weight of every leaf, which explanations need."""
-    leaves = len(trees[0].value)
-
-    def leaf_weights(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros((len(trees), leaves))
-        for batch in batches:
-            rows, weights = to_matrix(batch["slots"], width), batch["weight"].to_numpy()
-            totals += [np.bincount(tree.leaves(rows), weights, leaves) for tree in trees]
-        yield pa.record_batch({"leaf": np.arange(totals.size), "weight": totals.ravel()})
-
-    partial = training.select(vector_to_array("features").alias("slots"), "weight").mapInArrow(
-        leaf_weights, "leaf bigint, weight double"
-    )
-    weights = summarise(partial, "leaf", weight="sum(weight)").toArrow().sort_by("leaf")["weight"].to_numpy()
-    return [replace(tree, weight=row) for tree, row in zip(trees, weights.reshape(-1, leaves))]
-
-
-class _TreeLearner:
-    """Grows the trees of one stage with Spark ML."""
-
-    _NODE = re.compile(r"If \(feature (\d+) <= (\S+)\)|Predict: (\S+)")
-
-    def __init__(self, slots: _Slots, parameters: BoostingParameters):
-        self._slots, self._parameters = slots, parameters
-        residual = "(label - 1 / (1 + exp(-log_odds)))"
-        miss = f"abs{residual}"
-        curvature = f"greatest({miss} * (1 - {miss}), {miss} / {literal(MAX_RESPONSE)}, {literal(MIN_CURVATURE)})"
-        self._targets = (f"{residual} / {curvature} AS response", f"weight * {curvature} AS confidence")
-        self._forest = RandomForestRegressor(
-            labelCol="response",
-            weightCol="confidence",
-            numTrees=parameters.trees_per_stage,
-            maxDepth=parameters.max_depth,
-            maxBins=parameters.max_bins,
-            minInstancesPerNode=parameters.min_leaf_rows,
-            bootstrap=False,
-            subsamplingRate=parameters.row_share,
-            featureSubsetStrategy=str(float(parameters.column_share)),
-        )
-
-    def grow(self, training: DataFrame, grown: int) -> Ensemble:
-        """The next trees after ``grown`` earlier ones."""
-        count = min(self._parameters.trees_per_stage, self._parameters.max_trees - grown)
-        forest = self._forest.setSeed(self._parameters.seed + 7919 * grown)
-        # The outline is the only way to get all nodes out of the JVM in one call.
-        nodes = self._NODE.finditer(forest.fit(training.selectExpr("features", *self._targets)).toDebugString)
-        return Ensemble(self._slots.values, tuple(self._read_tree(nodes) for _ in range(count)))
-
-    def _read_tree(self, nodes: Iterator[re.Match]) -> Tree:
-        """Take one tree, listed depth first, off ``nodes``. Below an early leaf every row goes left."""
-        splits = 2**self._parameters.max_depth - 1
-        tree = Tree(
-            feature=np.zeros(splits, int),
-            threshold=np.full(splits, sys.float_info.max),
-            nulls_right=np.zeros(splits, bool),
-            value=np.zeros(splits + 1),
-            weight=np.zeros(splits + 1),
-        )
-        pending = [0]
-        while pending:
-            node, (slot, threshold, prediction) = pending.pop(), next(nodes).groups()
-            if prediction is None:
-                tree.feature[node], tree.threshold[node] = int(slot), float(threshold)
-                pending += [2 * node + 2, 2 * node + 1]
-            else:
-                while node < splits:
-                    node = 2 * node + 1
-                tree.value[node - splits] = self._parameters.learning_rate * float(prediction)
-        return tree

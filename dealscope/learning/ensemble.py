@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, fields
 
 import numpy as np
@@ -90,6 +90,11 @@ class Tree:
         return paths, self.value[:, None, None] * (known - absent) * integral
 
 
+def staged_log_odds(trees: Sequence[Tree], rows: np.ndarray) -> np.ndarray:
+    """Each row's log-odds after the first tree, the first two, and so on."""
+    return np.column_stack([tree.value[tree.leaves(rows)] for tree in trees]).cumsum(axis=1)
+
+
 @dataclass(frozen=True)
 class Ensemble:
     """Trees whose leaf values add up to the log-odds of a win."""
@@ -105,10 +110,6 @@ class Ensemble:
     def log_odds(self, rows: np.ndarray) -> np.ndarray:
         return sum((tree.value[tree.leaves(rows)] for tree in self.trees), np.zeros(len(rows)))
 
-    def staged_log_odds(self, rows: np.ndarray) -> np.ndarray:
-        """The log-odds after the first tree, the first two, and so on."""
-        return np.column_stack([tree.value[tree.leaves(rows)] for tree in self.trees]).cumsum(axis=1)
-
     def contributions(self, rows: np.ndarray) -> np.ndarray:
         """Each input's share of each row's distance from :attr:`base_value`."""
         columns = np.ascontiguousarray(rows.T)

@@ -12,23 +12,28 @@ import pytest
 
 from dealscope.learning import boosting, evaluation, explanation
 from dealscope.learning.boosting import BoostingParameters
-from dealscope.learning.ensemble import Ensemble, Tree
+from dealscope.learning.ensemble import Ensemble, Tree, staged_log_odds
 from dealscope.operators.frames import constant_rows
 from tests.support import by_key
 
 INPUTS = ("strong", "weak", "gappy", "constant")
-QUICK = BoostingParameters(max_trees=45, patience=8)
+QUICK = BoostingParameters(max_trees=300, patience=8)
 
 
-@pytest.fixture(scope="module")
-def sample():
-    """A null in ``gappy`` speaks for a win, as its high values do."""
-    random = np.random.default_rng(11)
-    values = random.normal(size=(1500, 4))
+def drawn(size: int, seed: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Inputs, labels and the true log-odds. A null in ``gappy`` speaks for a win, as its high values do."""
+    random = np.random.default_rng(seed)
+    values = random.normal(size=(size, 4))
     values[:, 3] = 1.0
-    values[random.random(1500) < 0.3, 2] = np.nan
+    values[random.random(size) < 0.3, 2] = np.nan
     log_odds = 2 * values[:, 0] + values[:, 1] + 3 * ~(values[:, 2] < 1) - 2
-    return values, (random.logistic(size=1500) < log_odds).astype(np.int32), np.arange(1500) % 3 == 0
+    return values, (random.logistic(size=size) < log_odds).astype(np.int32), log_odds
+
+
+@pytest.fixture(scope="module")
+def sample():
+    values, labels, _ = drawn(1500, seed=11)
+    return values, labels, np.arange(1500) % 3 == 0
 
 
 def frame_of(spark, values, labels, held_out):
@@ -42,9 +47,10 @@ def fitted(spark, sample):
     return boosting.fit(frame_of(spark, *sample), INPUTS, QUICK)
 
 
-def test_it_learns_the_rule_including_what_nulls_mean(fitted, sample):
-    values, labels, held_out = sample
-    assert np.mean((fitted.ensemble.log_odds(values[held_out]) > 0) == labels[held_out]) > 0.78
+def test_it_learns_the_rule_including_what_nulls_mean(fitted):
+    values, labels, truth = drawn(20_000, seed=12)
+    accuracy, best_possible = (np.mean((odds > 0) == labels) for odds in (fitted.ensemble.log_odds(values), truth))
+    assert accuracy > max(0.78, best_possible - 0.022)
     null, low = fitted.ensemble.log_odds(np.array([[0, 0, np.nan, 1], [0, 0, -1, 1]]))
     assert null > low + 1
 
@@ -52,7 +58,7 @@ def test_it_learns_the_rule_including_what_nulls_mean(fitted, sample):
 def test_it_keeps_the_trees_up_to_the_best_held_out_loss(fitted, sample):
     values, labels, held_out = sample
     signs = 1 - 2 * labels[held_out, None]
-    losses = np.log1p(np.exp(signs * fitted.ensemble.staged_log_odds(values[held_out]))).mean(axis=0)
+    losses = np.log1p(np.exp(signs * staged_log_odds(fitted.ensemble.trees, values[held_out]))).mean(axis=0)
     assert losses.argmin() == len(losses) - 1 < QUICK.max_trees
     assert fitted.best_log_loss == pytest.approx(losses[-1])
 
@@ -72,12 +78,25 @@ def test_both_classes_weigh_the_same(fitted, sample):
     assert np.allclose([tree.weight.sum() for tree in fitted.ensemble.trees], 2 * lost)
 
 
+def test_each_tree_takes_a_small_step_on_what_the_earlier_ones_left(fitted, sample):
+    values, labels, held_out = sample
+    values, labels = values[~held_out], labels[~held_out]
+    weights, log_odds = np.where(labels == 1, fitted.positive_weight, 1), np.zeros(len(labels))
+    for tree in fitted.ensemble.trees:
+        probability, leaves = 1 / (1 + np.exp(-log_odds)), tree.leaves(values)
+        pull = np.bincount(leaves, weights * (labels - probability), 32)
+        curvature = np.bincount(leaves, weights * probability * (1 - probability), 32)
+        newton_step = 0.05 * pull / (curvature + 1)
+        assert np.average(abs(tree.value - newton_step), weights=tree.weight) < 0.02
+        log_odds += tree.value[leaves]
+
+
 def test_trees_depend_neither_on_row_order_nor_on_held_out_labels(spark, fitted, sample):
     values, labels, held_out = sample
     noisy = np.where(held_out & (np.arange(len(labels)) % 10 == 0), 1 - labels, labels)
     again = boosting.fit(frame_of(spark, values, noisy, held_out).repartition(7), INPUTS, replace(QUICK, max_trees=22))
     assert len(again.ensemble.trees) == 22
-    assert again.ensemble.staged_log_odds(values) == pytest.approx(fitted.ensemble.staged_log_odds(values)[:, :22])
+    assert again.ensemble.to_json()["trees"] == fitted.ensemble.to_json()["trees"][:22]
 
 
 def test_one_class_gives_no_model(spark, sample):
