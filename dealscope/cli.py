@@ -8,7 +8,7 @@ import logging
 import sys
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
-from datetime import date
+from datetime import date, datetime
 from functools import partial
 from pathlib import Path
 
@@ -160,7 +160,8 @@ def _second_opinion(run: Run) -> DataFrame:
     if run.options.replay:
         replies = second_opinion.replaying(models.raw("llm_responses"))
     else:
-        replies = second_opinion.asking(generation.configured_model(store.spark), store, run.settings)
+        now = datetime.combine(run.settings.as_of, scoring.utc_now().time())
+        replies = second_opinion.asking(generation.configured_model(store.spark), store, now)
     return second_opinion.score_undecided_deals(run.features(), vectors, replies, store, run.settings)
 
 

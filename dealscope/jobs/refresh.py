@@ -39,6 +39,6 @@ def full_refresh(
 
     splits = features.select("opportunity_id", "ml_split")
     return store.table("gold", SCORED).read().join(splits, "opportunity_id").selectExpr(
-        *("opportunity_id", "amount", "is_open", "is_won", "ml_split"),
-        *("model_version", "prediction_date", "win_probability", "probability_band"),
+        "opportunity_id", "amount", "is_open", "is_won", "ml_split",
+        "model_version", "prediction_date", "win_probability", "probability_band",
     )

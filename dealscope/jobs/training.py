@@ -76,8 +76,8 @@ def tune_decision_threshold(features: DataFrame, store: Store, run_id: str | Non
     scores = materialize(scored_test_deals(features, version.ensemble), "scores")
     store.table("ml", "test_curves").replace(evaluation.curves(scores), run_id)
     sweep = evaluation.threshold_sweep(scores).selectExpr(
-        *("threshold_pct", "tp + fn AS test_won", "fp + tn AS test_lost", "tp", "fp", "fn", "tn"),
-        *("precision", "recall", "f1", "cost", "is_best_cost AS is_chosen", "is_best_f1"),
+        "threshold_pct", "tp + fn AS test_won", "fp + tn AS test_lost", "tp", "fp", "fn", "tn",
+        "precision", "recall", "f1", "cost", "is_best_cost AS is_chosen", "is_best_f1",
     )
     sweep = store.table("ml", "threshold_sweep").replace(sweep, run_id)
     chosen, best_f1 = sweep.selectExpr(

@@ -32,7 +32,7 @@ from dealscope.sources.scratch import checkpoint
 # The largest step, in log-odds, that one row may ask for when splits are chosen.
 MAX_RESPONSE = 4.0
 
-MIN_ROWS_PER_TASK = 4_000
+ROWS_OF_ONE_TASK = 1_000
 MAX_ROWS_PER_TASK = 500_000
 
 
@@ -110,8 +110,8 @@ def stopping_point(losses: Sequence[float], patience: int) -> tuple[int, bool]:
 
 def _initial_state(rows: DataFrame, slots: Slots, positive_weight: float, train_rows: int) -> DataFrame:
     """Rows placed and ordered by their id, so that the seed alone decides which ones a tree sees."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = max(min(cores, math.ceil(train_rows / MIN_ROWS_PER_TASK)), math.ceil(train_rows / MAX_ROWS_PER_TASK))
+    # Every task sends a full set of histograms, so tasks grow in number and in size alike.
+    tasks = math.ceil(max(math.sqrt(train_rows / ROWS_OF_ONE_TASK), train_rows / MAX_ROWS_PER_TASK))
     placed = rows.repartition(tasks, "id").sortWithinPartitions("id")
     start = named(weight=f"IF(label = 1, {literal(positive_weight)}, 1)", log_odds="0D")
     return checkpoint(placed.select(slots.vector().alias("features"), "label", "is_held_out", *start))

@@ -92,7 +92,7 @@ def curves(scores: DataFrame) -> DataFrame:
     """The ROC and precision-recall curves, with one point for each distinct score."""
     points = running_totals(summarise(scores, "score", **_CLASS_COUNTS), ["score DESC"], tp="won", fp="lost")
     return points.selectExpr(
-        *("score", "tp", "fp"),
+        "score", "tp", "fp",
         "try_divide(tp, tp_total) AS recall",
         "try_divide(fp, fp_total) AS false_positive_rate",
         "tp / (tp + fp) AS precision",

@@ -30,7 +30,7 @@ def deal_contributions(features: DataFrame, model: Ensemble, *kept: str) -> Data
         explained(features, model)
         .selectExpr("*", f"stack({len(model.inputs)}, {each}) AS (feature, feature_value, contribution)")
         .selectExpr(
-            *("opportunity_id", "feature", "ml_split", "feature_value", "contribution"),
+            "opportunity_id", "feature", "ml_split", "feature_value", "contribution",
             f"{literal(model.base_value)} AS base_value",
             "win_probability",
             *kept,
@@ -48,9 +48,9 @@ def feature_importance(contributions: DataFrame) -> DataFrame:
         test_deals="count(*)",
     )
     return means.selectExpr(
-        *("feature", "mean_abs_contribution"),
+        "feature", "mean_abs_contribution",
         "row_number() OVER (ORDER BY mean_abs_contribution DESC, feature) AS importance_rank",
-        *("base_value", "test_deals"),
+        "base_value", "test_deals",
     )
 
 
@@ -62,9 +62,9 @@ def example_waterfalls(features: DataFrame, model: Ensemble) -> DataFrame:
     strongest_first = "PARTITION BY target_is_won ORDER BY abs(contribution) DESC, feature"
     return deal_contributions(examples, model, "target_is_won").selectExpr(
         f"{decoded('target_is_won', OUTCOMES)} AS example",
-        *("feature", "opportunity_id", "win_probability"),
+        "feature", "opportunity_id", "win_probability",
         f"row_number() OVER ({strongest_first}) AS position",
-        *("feature_value", "contribution", "base_value"),
+        "feature_value", "contribution", "base_value",
         f"base_value + sum(contribution) OVER ({strongest_first}) AS running_total",
     )
 

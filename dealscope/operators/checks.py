@@ -1,4 +1,4 @@
-"""Declarative data checks, all evaluated with one scan of each model and no joins."""
+"""Declarative data checks, all evaluated with one scan of each model and no joins between models."""
 
 from __future__ import annotations
 
@@ -17,15 +17,15 @@ class Check:
     """One rule on one column.
 
     Attributes:
-        suspects: The rows that may break the rule.
-        by_value: Whether suspects are counted for each value of the column rather than all together.
-        parent: The model and column in which a suspect's value clears it.
+        condition: Selects the rows that may break the rule.
+        by_value: Whether those rows are counted for each value of the column rather than all together.
+        parent: A model and column; a value that occurs there does not break the rule.
     """
 
     model: str
     column: str
     rule: str
-    suspects: str
+    condition: str
     by_value: bool = False
     parent: tuple[str, str] | None = None
 
@@ -53,53 +53,49 @@ def accepted_range(model: str, column: str, low: Value, high: Value, where: str
 
 def relationships(model: str, column: str, parent: str, parent_column: str, where: str = "true") -> Check:
     """Every value exists in a column of another model."""
-    suspects = f"({where}) AND {column} IS NOT NULL"
-    return Check(model, column, "relationships", suspects, by_value=True, parent=(parent, parent_column))
+    condition = f"({where}) AND {column} IS NOT NULL"
+    return Check(model, column, "relationships", condition, by_value=True, parent=(parent, parent_column))
 
 
 def run_checks(checks: Sequence[Check], model: Callable[[str], DataFrame]) -> DataFrame:
     """One row per check with its ``violations`` and whether it ``passed``.
 
-    Each row of a model testifies to the checks that concern it. The testimony is summed per check and value
-    before it is shuffled, so a value that many rows share costs no more than a rare one.
+    Each row of a model yields one entry for every check that concerns it, as the checked row or as a parent.
+    Entries are counted per check and value before they are shuffled, so a frequent value costs no more than a rare one.
     """
-    testimony = defaultdict(list)
+    entries_of = defaultdict(list)
     for number, check in enumerate(checks):
         value = check.column if check.by_value else "NULL"
-        testimony[check.model].append(_testimony(number, value, check.suspects, "false"))
+        entries_of[check.model].append(_entry(number, value, is_selected=check.condition, is_parent="false"))
         if check.parent:
             parent, parent_column = check.parent
-            testimony[parent].append(_testimony(number, parent_column, "false", "true"))
+            entries_of[parent].append(_entry(number, parent_column, is_selected="false", is_parent="true"))
 
-    evidence = stacked(
-        model(name).selectExpr(f"inline(array({', '.join(entries)}))") for name, entries in testimony.items()
-    )
+    entries = stacked(model(name).selectExpr(f"inline(array({', '.join(own)}))") for name, own in entries_of.items())
     values = summarise(
-        evidence.where("is_suspect OR is_parent"),
+        entries.where("is_selected OR is_parent"),
         "number",
         "value",
-        suspects="count_if(is_suspect)",
-        is_cleared="bool_or(is_parent)",
+        selected="count_if(is_selected)",
+        has_parent="bool_or(is_parent)",
     )
     found = summarise(
-        values.where("NOT is_cleared"), "number", offenders="sum(suspects)", repeated="count_if(suspects > 1)"
+        values.where("NOT has_parent"), "number", offending="sum(selected)", repeated="count_if(selected > 1)"
     )
     declared = constant_rows(
-        evidence.sparkSession,
+        entries.sparkSession,
         ["number", "model", "column_name", "rule"],
         ((number, check.model, check.column, check.rule) for number, check in enumerate(checks)),
     )
     return declared.join(found, "number", "left").selectExpr(
-        "model",
-        "column_name",
-        "rule",
-        "coalesce(IF(rule = 'unique', repeated, offenders), 0) AS violations",
+        "model", "column_name", "rule",
+        "coalesce(IF(rule = 'unique', repeated, offending), 0) AS violations",
         "violations = 0 AS passed",
     )
 
 
-def _testimony(number: int, value: str, is_suspect: str, is_parent: str) -> str:
+def _entry(number: int, value: str, is_selected: str, is_parent: str) -> str:
     return (
         f"struct({number} AS number, CAST({value} AS STRING) AS value, "
-        f"{is_suspect} AS is_suspect, {is_parent} AS is_parent)"
+        f"{is_selected} AS is_selected, {is_parent} AS is_parent)"
     )

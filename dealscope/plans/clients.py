@@ -30,7 +30,7 @@ def top_clients(deals: DataFrame, accounts: DataFrame, count: int = 20) -> DataF
     return ranked.orderBy("_order", "account_id").limit(count).selectExpr(
         "account_id",
         "row_number() OVER (ORDER BY _order, account_id) AS position",
-        *("account_name", "account_tier", "lifetime_value"),
+        "account_name", "account_tier", "lifetime_value",
     )
 
 
@@ -39,7 +39,7 @@ def top_client_trend(deals: DataFrame, accounts: DataFrame, settings: Settings,
     leaders = top_clients(deals, accounts, count)
     return summarise(
         decided_in_calendar(deals, settings).join(leaders, "account_id"),
-        *("account_id", "year(created_date) AS year", "position", "account_name"),
+        "account_id", "year(created_date) AS year", "position", "account_name",
         **aggregates("decided_deals", "won_deals", "win_rate"),
     )
 
@@ -53,7 +53,7 @@ def silent_clients(deals: DataFrame, engagement: DataFrame, accounts: DataFrame)
         max_days_silent="max(days_since_last_activity)",
     )
     return silent.join(accounts, "account_id", "left").selectExpr(
-        *("account_id", "account_name", "industry", "account_tier", "silent_deals", "max_days_silent"),
+        "account_id", "account_name", "industry", "account_tier", "silent_deals", "max_days_silent",
         f"max_days_silent > {AT_RISK_SILENT_DAYS} AS is_at_risk",
     )
 

@@ -56,7 +56,7 @@ def deal_features(fact: DataFrame, accounts: DataFrame, medians: DataFrame, sett
 
     clients = accounts.selectExpr("account_sk", "account_tier", "avg_deal_value")
     return lookup(lookup(fact, clients, "account_sk"), medians, "division").selectExpr(
-        *("opportunity_id", "opportunity_sk", "fiscal_year", "fiscal_quarter"),
+        "opportunity_id", "opportunity_sk", "fiscal_year", "fiscal_quarter",
         f"{split} AS ml_split",
         "is_won AS target_is_won",
         "ln(1 + greatest(amount, 0)) AS deal_value_log",
@@ -67,17 +67,17 @@ def deal_features(fact: DataFrame, accounts: DataFrame, medians: DataFrame, sett
         f"{encoded('deal_type', *deal_types)} AS deal_type_encoded",
         f"{encoded('division', DIVISIONS)} AS division_encoded",
         f"{encoded('region', *regions)} AS region_encoded",
-        *("is_renewal", "total_days_in_funnel", "days_in_negotiation_stage", "days_in_opportunity_stage"),
+        "is_renewal", "total_days_in_funnel", "days_in_negotiation_stage", "days_in_opportunity_stage",
         "int(created_date_sk DIV 100 % 100) AS created_month",
-        *("is_fiscal_quarter_end_period", "line_item_count", "deal_complexity_score"),
-        *("has_usage_rights", "has_minimum_guarantee"),
+        "is_fiscal_quarter_end_period", "line_item_count", "deal_complexity_score",
+        "has_usage_rights", "has_minimum_guarantee",
         "try_divide(median_days, total_days_in_funnel) AS deal_velocity_score",
-        *("agent_trailing_12m_win_rate", "agent_seniority_level", "agent_current_open_deals"),
-        *("agent_win_rate_this_division", "is_vertical_specialist"),
-        *("client_win_rate", "client_is_new", "client_days_since_last_deal"),
+        "agent_trailing_12m_win_rate", "agent_seniority_level", "agent_current_open_deals",
+        "agent_win_rate_this_division", "is_vertical_specialist",
+        "client_win_rate", "client_is_new", "client_days_since_last_deal",
         f"coalesce(account_tier, {settings.defaults.account_tier}) AS account_tier",
-        *("total_activities", "days_since_last_activity", "engagement_score", "positive_activity_ratio"),
-        *("stage_regression_count", "contract_revision_count"),
+        "total_activities", "days_since_last_activity", "engagement_score", "positive_activity_ratio",
+        "stage_regression_count", "contract_revision_count",
     )
 
 
@@ -94,6 +94,6 @@ def deal_velocity_approx(deals: DataFrame) -> DataFrame:
         median_days=f"double(percentile_approx(total_days_in_funnel, 0.5, {SKETCH_ACCURACY}))",
     )
     return lookup(deals, medians, "division").selectExpr(
-        *("opportunity_id", "division", "total_days_in_funnel", "median_days"),
+        "opportunity_id", "division", "total_days_in_funnel", "median_days",
         "try_divide(median_days, total_days_in_funnel) AS deal_velocity_score",
     )

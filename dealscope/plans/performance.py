@@ -31,7 +31,7 @@ def stage_funnel(history: DataFrame, deals: DataFrame) -> DataFrame:
     counts = summarise(entries, "stage", reached="count(*)", distinct_deals="nullif(count(DISTINCT opportunity_id), 0)")
     stages = constant_rows(deals.sparkSession, ["position", "stage"], enumerate([*OPEN_STAGES, "Closed Won"], 1))
     return stages.join(counts, "stage", "left").selectExpr(
-        *("position", "stage", "reached", "distinct_deals"),
+        "position", "stage", "reached", "distinct_deals",
         "reached / lag(reached) OVER (ORDER BY position) AS conversion",
     )
 
@@ -114,7 +114,7 @@ def agent_workload(deals: DataFrame, agents: DataFrame) -> DataFrame:
         "Needs coaching",
     )
     return agents.join(results, "user_id", "left").selectExpr(
-        *("user_id", "full_name", "division", "seniority_level", "trailing_12m_win_rate"),
+        "user_id", "full_name", "division", "seniority_level", "trailing_12m_win_rate",
         *measures,
         f"{overloaded} AS is_overloaded",
         f"{quadrant} AS quadrant",

@@ -25,7 +25,7 @@ ENTRY_FEATURES = (
 def negotiation_entry_features(deals: DataFrame, history: DataFrame, activities: DataFrame) -> DataFrame:
     """One row per deal that entered Negotiation: what was known then of it, its agent and its client."""
     deals = deals.selectExpr(
-        *("opportunity_id", "owner_user_id", "account_id", "created_date", "fiscal_year", "is_won"),
+        "opportunity_id", "owner_user_id", "account_id", "created_date", "fiscal_year", "is_won",
         "IF(is_won IN (0, 1), close_date_actual, NULL) AS decided_on",
     )
     deals = materialize(deals.join(_before_entry(history, activities), "opportunity_id", "left"), "entries")
@@ -38,10 +38,10 @@ def negotiation_entry_features(deals: DataFrame, history: DataFrame, activities:
     in_form = f"{in_record} AND decided_on >= add_months(entry_date, -{TRAILING_MONTHS})"
     last_other_close = "IF(decided_on = last_close, close_before_last, last_close)"
     return entered.selectExpr(
-        *("opportunity_id", "entry_date", "fiscal_year", "is_won"),
+        "opportunity_id", "entry_date", "fiscal_year", "is_won",
         "datediff(entry_date, created_date) AS days_in_funnel",
-        *("total_activities", "positive_activity_ratio", "engagement_score"),
-        *("days_since_last_activity", "stage_regression_count"),
+        "total_activities", "positive_activity_ratio", "engagement_score",
+        "days_since_last_activity", "stage_regression_count",
         f"{_win_rate_of_others('agent', in_form)} AS agent_trailing_12m_win_rate",
         f"coalesce(client_closed - {flag(in_record)}, 0) AS client_closed_deals",
         f"{_win_rate_of_others('client', in_record)} AS client_win_rate",
@@ -102,7 +102,7 @@ def _agent_form(deals: DataFrame) -> DataFrame:
     return (
         _timeline(deals, "owner_user_id")
         .selectExpr(
-            *("owner_user_id", "day AS entry_date", "has_entry"),
+            "owner_user_id", "day AS entry_date", "has_entry",
             f"sum(closed) OVER ({trailing}) - closed AS agent_closed",
             f"sum(won) OVER ({trailing}) - won AS agent_won",
         )
@@ -118,7 +118,7 @@ def _client_record(deals: DataFrame) -> DataFrame:
         _timeline(deals, "account_id")
         .selectExpr("*", f"max(IF(closed > 0, day, NULL)) OVER ({before}) AS last_close")
         .selectExpr(
-            *("account_id", "day AS entry_date", "has_entry", "last_close"),
+            "account_id", "day AS entry_date", "has_entry", "last_close",
             f"max(CASE WHEN closed > 1 THEN day WHEN closed = 1 THEN last_close END) OVER ({before})"
             " AS close_before_last",
             f"sum(closed) OVER ({before}) AS client_closed",

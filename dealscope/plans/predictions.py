@@ -65,10 +65,10 @@ def probability_by_stage(log: DataFrame, history: DataFrame) -> DataFrame:
     )
     previous = "lag(win_probability) OVER (PARTITION BY opportunity_id ORDER BY prediction_date)"
     return staged.selectExpr(
-        *("opportunity_id", "prediction_date", "win_probability"),
+        "opportunity_id", "prediction_date", "win_probability",
         f"{previous} AS previous_probability",
         f"win_probability - {previous} AS probability_change",
-        *("stage", "stage_entered_date"),
+        "stage", "stage_entered_date",
     )
 
 
@@ -93,7 +93,7 @@ def parsed(responses: DataFrame, *kept: str) -> DataFrame:
         .selectExpr("*", f"{replies.stated_number('response_text')} AS _number")
         .selectExpr("*", f"{replies.probability('_number')} AS _probability")
         .selectExpr(
-            *("request_id", "opportunity_id", "requested_at"),
+            "request_id", "opportunity_id", "requested_at",
             "date(requested_at) AS prediction_date",
             "round(_probability, 4) AS llm_win_probability",
             f"{band('_probability')} AS llm_probability_band",
@@ -136,7 +136,7 @@ def model_comparison(predictions: DataFrame, verdicts: DataFrame, settings: Sett
     return classifier.join(verdicts, "opportunity_id").selectExpr(
         "opportunity_id",
         f"{settings.today} AS comparison_date",
-        *("xgb_win_probability", "xgb_probability_band", "llm_win_probability", "llm_probability_band"),
+        "xgb_win_probability", "xgb_probability_band", "llm_win_probability", "llm_probability_band",
         f"{probability_gap()} AS probability_delta",
         "coalesce(xgb_probability_band = llm_probability_band, false) AS models_agree",
         f"{is_disagreement()} AS disagreement_flag",

@@ -161,7 +161,7 @@ def _broken_links(rows: DataFrame, model: str, row_id: str, links: Mapping[str,
         .where("is_found IS NOT TRUE")
         .selectExpr(
             f"{literal(model)} AS model",
-            *("row_id", "link", "link_value"),
+            "row_id", "link", "link_value",
             "IF(link_value IS NULL, 'missing', 'unknown') AS reason",
         )
     )

@@ -60,8 +60,8 @@ def dim_product(products: DataFrame) -> DataFrame:
     """The whole catalogue, inactive and unsold products included."""
     return products.selectExpr(
         f"{surrogate_key('product_id')} AS product_sk",
-        *("product_id", "product_name", "product_category", "division", "unit_type"),
-        *("standard_unit_price", "price_range_low", "price_range_high", "is_active", "catalogue_added_date"),
+        "product_id", "product_name", "product_category", "division", "unit_type",
+        "standard_unit_price", "price_range_low", "price_range_high", "is_active", "catalogue_added_date",
     )
 
 
@@ -118,11 +118,11 @@ def fact_opportunities(
         f"{date_key('created_date')} AS created_date_sk",
         f"{date_key('expected_close_date')} AS expected_close_date_sk",
         f"{date_key('close_date_actual')} AS close_date_sk",
-        *("opportunity_id", "opportunity_name", "division", "region", "deal_type", "lead_source", "stage"),
-        *("lost_reason", "fiscal_year", "fiscal_quarter"),
+        "opportunity_id", "opportunity_name", "division", "region", "deal_type", "lead_source", "stage",
+        "lost_reason", "fiscal_year", "fiscal_quarter",
         f"{literal(CURRENCY)} AS currency_code",
-        *("amount", "discount_pct", "probability_manual", "is_won", "is_renewal", "is_open"),
-        *("total_days_in_funnel", "days_overdue"),
+        "amount", "discount_pct", "probability_manual", "is_won", "is_renewal", "is_open",
+        "total_days_in_funnel", "days_overdue",
         "-days_overdue AS days_until_expected_close",
         f"{flag('is_open = 1 AND days_overdue > 0')} AS is_overdue",
         f"{flag(in_quarter_end('created_date'))} AS is_fiscal_quarter_end_period",
@@ -154,9 +154,9 @@ def fact_line_items(lines: DataFrame, deals: DataFrame) -> DataFrame:
         *DEAL_KEYS,
         "opportunity_date_sk",
         f"{surrogate_key('product_id')} AS product_sk",
-        *("line_item_id", "opportunity_id", "product_id", "line_item_name", "line_item_type", "unit_type"),
+        "line_item_id", "opportunity_id", "product_id", "line_item_name", "line_item_type", "unit_type",
         f"{literal(CURRENCY)} AS currency_code",
-        *("unit_price", "quantity", "gross_amount", "discount_applied_pct", "net_amount", "is_negotiated"),
+        "unit_price", "quantity", "gross_amount", "discount_applied_pct", "net_amount", "is_negotiated",
         "created_date",
         *DEAL_CONTEXT,
     )
@@ -169,8 +169,8 @@ def fact_stage_history(history: DataFrame, deals: DataFrame) -> DataFrame:
         f"{surrogate_key('stage_history_id')} AS stage_history_sk",
         *DEAL_KEYS,
         f"{date_key('stage_entered_date')} AS stage_entered_date_sk",
-        *("stage_history_id", "opportunity_id", "from_stage", "to_stage", "stage_order"),
-        *("stage_entered_date", "stage_exited_date", "changed_by_user_id", "days_in_stage", "is_regression"),
+        "stage_history_id", "opportunity_id", "from_stage", "to_stage", "stage_order",
+        "stage_entered_date", "stage_exited_date", "changed_by_user_id", "days_in_stage", "is_regression",
         *DEAL_CONTEXT,
     )
 
@@ -179,8 +179,8 @@ def with_prediction(deals: DataFrame, latest: DataFrame) -> DataFrame:
     """Deals with the columns of their latest prediction, null for those never scored."""
     return deals.join(latest, "opportunity_id", "left").selectExpr(
         *deals.columns,
-        *("win_probability", "win_predicted", "probability_band", "top_positive_factors", "top_negative_factors"),
-        *("model_version", "prediction_date", "scored_at AS last_scored_at"),
+        "win_probability", "win_predicted", "probability_band", "top_positive_factors", "top_negative_factors",
+        "model_version", "prediction_date", "scored_at AS last_scored_at",
     )
 
 

@@ -87,7 +87,7 @@ def train_win_model(spark: SparkSession, source: Source) -> DataFrame:
     if version is None:
         return no_rows(spark, _TEST_SCORES)
     return training.scored_test_deals(deals, version.ensemble).selectExpr(
-        *("opportunity_id", "is_won AS target_is_won", "score AS win_probability"),
+        "opportunity_id", "is_won AS target_is_won", "score AS win_probability",
         f"score >= {literal(evaluation.DEFAULT_THRESHOLD)} AS win_predicted",
         f"{version.run['tree_count']} AS tree_count",
         f"{version.run['train_rows']}L AS train_rows",

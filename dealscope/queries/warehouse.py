@@ -155,7 +155,7 @@ def deal_features(spark: SparkSession, source: Source) -> DataFrame:
 def deal_features_lenient(spark: SparkSession, source: Source) -> DataFrame:
     """The feature table with regions, deal types and specialists matched by name and in any case."""
     models = Models.open(spark, source)
-    return _published(spark, models.under(replace(models.settings, lenient_matching=True)), "deal_features")
+    return models.under(replace(models.settings, lenient_matching=True)).deal_features
 
 
 def silver_checks(spark: SparkSession, source: Source) -> DataFrame:

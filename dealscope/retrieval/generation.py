@@ -109,7 +109,7 @@ def generate_replies(
         "opportunity_id",
         f"{literal(requested_at)} AS requested_at",
         f"{literal(model.name)} AS model_name",
-        *("response_text", "error_text"),
+        "response_text", "error_text",
     )
 
 

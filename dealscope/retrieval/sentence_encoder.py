@@ -1,0 +1,47 @@
+"""A pretrained sentence encoder, run inside tasks. It needs the ``onnxruntime`` and ``tokenizers`` packages."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from pathlib import Path
+
+import numpy as np
+
+from dealscope.session import ship_with_tasks
+
+ship_with_tasks(__name__)
+
+
+class SentenceEncoder:
+    """Mean-pools the token vectors of ``model.onnx``, given the ``tokenizer.json`` in the same local folder.
+
+    A text longer than the model's window is encoded window by window, so all of it counts.
+    """
+
+    def __init__(self, folder: str, window: int = 256):
+        import onnxruntime
+        import tokenizers
+
+        self._tokenizer = tokenizers.Tokenizer.from_file(str(Path(folder, "tokenizer.json")))
+        self._tokenizer.no_padding()
+        self._tokenizer.no_truncation()
+        self._window = window - self._tokenizer.num_special_tokens_to_add(False)
+        options = onnxruntime.SessionOptions()
+        options.intra_op_num_threads = 1
+        self._model = onnxruntime.InferenceSession(Path(folder, "model.onnx"), options, ["CPUExecutionProvider"])
+
+    def __call__(self, texts: Sequence[str]) -> np.ndarray:
+        """One unit vector per text."""
+        sums = np.array([sum(map(self._token_sum, self._windows(text))) for text in texts])
+        return sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), np.finfo(np.float32).tiny)
+
+    def _windows(self, text: str) -> list[list[int]]:
+        encoding = self._tokenizer.encode(text, add_special_tokens=False)
+        encoding.truncate(self._window)
+        return [self._tokenizer.post_process(window).ids for window in (encoding, *encoding.overflowing)]
+
+    def _token_sum(self, tokens: list[int]) -> np.ndarray:
+        ids = np.array([tokens], np.int64)
+        offered = {"input_ids": ids, "attention_mask": np.ones_like(ids), "token_type_ids": np.zeros_like(ids)}
+        vectors = self._model.run(None, {wanted.name: offered[wanted.name] for wanted in self._model.get_inputs()})[0]
+        return vectors[0].sum(axis=0)

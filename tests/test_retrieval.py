@@ -171,7 +171,7 @@ def test_a_second_run_retries_only_the_failures(models, store):
     features, supplied = models.deal_features, models.raw("deal_embeddings")
 
     def run(model, deals=features):
-        ask = second_opinion.asking(model, store, models.settings)
+        ask = second_opinion.asking(model, store, NOON)
         outcomes = second_opinion.score_undecided_deals(deals, supplied, ask, store, models.settings)
         return by_key(outcomes, "opportunity_id")
 

@@ -1,0 +1,50 @@
+"""The ONNX encoder, with a made-up model whose token vectors are one-hot, so that a text's vector counts its words."""
+
+from __future__ import annotations
+
+import numpy as np
+import pytest
+
+from dealscope.operators.frames import constant_rows
+from dealscope.retrieval import embeddings
+
+pytest.importorskip("onnxruntime")
+tokenizers = pytest.importorskip("tokenizers")
+
+WORDS = ["[UNK]", "[CLS]", "big", "deal"]
+FLOAT, INT64 = 1, 7
+
+
+def varint(number: int) -> bytes:
+    return bytes([number]) if number < 128 else bytes([number & 127 | 128]) + varint(number >> 7)
+
+
+def field(number: int, *content: int | bytes) -> bytes:
+    """One field of a protocol buffer message: a number, or bytes and nested fields."""
+    if isinstance(content[0], int):
+        return varint(number << 3) + varint(content[0])
+    return varint(number << 3 | 2) + varint(sum(map(len, content))) + b"".join(content)
+
+
+def lookup_model(table: np.ndarray) -> bytes:
+    """An ONNX graph of a single ``Gather`` that looks each token up in ``table``."""
+    node = field(1, field(1, b"table"), field(1, b"input_ids"), field(2, b"vectors"), field(4, b"Gather"))
+    shape = (field(1, size) for size in table.shape)
+    weights = field(5, *shape, field(2, FLOAT), field(8, b"table"), field(9, table.tobytes()))
+    source = field(11, field(1, b"input_ids"), field(2, field(1, field(1, INT64))))
+    result = field(12, field(1, b"vectors"), field(2, field(1, field(1, FLOAT))))
+    return field(1, 8) + field(7, node, field(2, b"lookup"), weights, source, result) + field(8, field(2, 13))
+
+
+def test_the_configured_encoder_reads_whole_texts(spark, configure, tmp_path):
+    tokenizer = tokenizers.Tokenizer(tokenizers.models.WordLevel({word: at for at, word in enumerate(WORDS)}, "[UNK]"))
+    tokenizer.pre_tokenizer = tokenizers.pre_tokenizers.Whitespace()
+    tokenizer.post_processor = tokenizers.processors.TemplateProcessing("[CLS] $A", special_tokens=[("[CLS]", 1)])
+    tokenizer.save(str(tmp_path / "tokenizer.json"))
+    (tmp_path / "model.onnx").write_bytes(lookup_model(np.eye(len(WORDS), 384, dtype=np.float32)))
+    configure({embeddings.ENCODER_SETTING: str(tmp_path)})
+
+    texts = {"short": "big deal, big", "long": "big " * 600 + "deal", "empty": ""}
+    found = dict(embeddings.embed(constant_rows(spark, ["opportunity_id", "description"], texts.items())).collect())
+    for name, counts in {"short": [1, 1, 2, 1], "long": [0, 3, 600, 1], "empty": [0, 1, 0, 0]}.items():
+        assert found[name] == pytest.approx([*(counts / np.linalg.norm(counts)), *[0] * 380])
