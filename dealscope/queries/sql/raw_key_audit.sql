@@ -32,8 +32,12 @@ records AS (
     FROM raw
     GROUP BY table_name, upper(trim(raw_id, ' '))
 )
-SELECT table_name, sum(copies)::BIGINT AS raw_rows, sum(versions)::BIGINT AS distinct_rows,
-       sum(spellings)::BIGINT AS raw_ids, count(*) AS cleaned_ids,
+SELECT table_name, ifnull(sum(copies), 0)::BIGINT AS raw_rows, ifnull(sum(versions), 0)::BIGINT AS distinct_rows,
+       ifnull(sum(spellings), 0)::BIGINT AS raw_ids, count(copies) AS cleaned_ids,
        count(*) FILTER (spellings > 1) AS respelled_ids, count(*) FILTER (contents > 1) AS conflicting_ids
-FROM records
+FROM unnest([
+    'crm_accounts', 'crm_contacts', 'crm_users', 'crm_opportunities', 'crm_line_items',
+    'crm_stage_history', 'crm_activities', 'crm_contracts', 'crm_products'
+]) exports (table_name)
+LEFT JOIN records USING (table_name)
 GROUP BY table_name

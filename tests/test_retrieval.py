@@ -14,7 +14,7 @@ import pytest
 
 from dealscope import Models
 from dealscope.jobs import second_opinion
-from dealscope.operators.frames import constant_rows
+from dealscope.operators.frames import constant_rows, no_rows
 from dealscope.plans import predictions
 from dealscope.queries import retrieval
 from dealscope.queries.statements import statement
@@ -84,6 +84,10 @@ def test_numbers_of_the_same_size_embed_alike(spark):
     assert [np.dot(found["a"], found[other]) for other in "bcd"] == pytest.approx([1, 0, 0])
 
 
+def test_no_descriptions_give_no_vectors(spark):
+    assert embeddings.embed(no_rows(spark, "opportunity_id string, description string")).count() == 0
+
+
 def test_deals_with_close_text_vectors_tend_to_end_alike(spark, medium_models):
     encoded = retrieval.deal_text_embeddings(spark, medium_models).join(medium_models.deal_features, "opportunity_id")
     table = encoded.toArrow().to_pandas()
