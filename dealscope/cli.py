@@ -6,7 +6,7 @@ import argparse
 import json
 import logging
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from datetime import date, datetime
 from functools import partial
@@ -194,6 +194,12 @@ def _stream(run: Run) -> DataFrame:
             return records.deal_engagement_as_of(store, settings)
 
 
+def _queries(run: Run) -> None:
+    """List the ready-made queries and what each returns."""
+    for name, query in queries.catalogue().items():
+        print(f"{name:30}{query.__doc__}")
+
+
 def _query(run: Run) -> DataFrame:
     """Run one of the ready-made queries."""
     return queries.catalogue()[run.options.name](run.store.spark, run.models())
@@ -218,56 +224,68 @@ def _superseded(run: Run) -> None:
             print(folder.uri)
 
 
+_OPTIONS = {
+    "--source": dict(help="folder of <table>.parquet inputs (default: the target's bronze layer)"),
+    "--as-of": dict(type=date.fromisoformat, help=f"the day that counts as today (default: {DEFAULT.as_of})"),
+    "--settings": dict(type=Path, help="JSON file of business rules that differ from the defaults"),
+    "--output": dict(help="write the whole result to this new Parquet folder instead of showing its start"),
+    "--master": dict(help="Spark master, when not started by spark-submit"),
+    "--conf": dict(action="append", default=[], metavar="KEY=VALUE", help="a Spark setting; may be repeated"),
+    "exports": dict(help="folder of <table>.csv files"),
+    "--select": dict(nargs="+", default=[], metavar="NAME", help="layers or models to build (default: all)"),
+    "--run-id": dict(help="name of the run; give it again to resume after a stop"),
+    "--leak-free": dict(action="store_true", help="the model that knows only what was known at Negotiation entry"),
+    "--staging": dict(help="CSV file or folder (default: the one staged last)"),
+    "--text-vectors": dict(action="store_true", help="use vectors of the deals' descriptions, not deal_embeddings"),
+    "--replay": dict(action="store_true", help="use the day's logged replies instead of asking the model"),
+    "table": dict(choices=("predictions", "alerts", "disagreements", "opportunities", "engagement")),
+    "--every": dict(help="keep running at this interval, such as '1 minute' (default: stop when caught up)"),
+    "--files-per-batch": dict(type=int, help="most files to take into one batch"),
+    "name": dict(choices=list(queries.catalogue()), metavar="NAME", help="one of those that 'queries' lists"),
+    "names": dict(nargs="+", choices=list(measures.MEASURES), metavar="MEASURE", help="%(choices)s"),
+    "--subject": dict(choices=semantic.SUBJECTS, default="deals", help="the rows to measure"),
+    "--by": dict(nargs="+", default=[], metavar="COLUMN", help="columns to group by"),
+    "--where": dict(nargs="+", default=[], metavar="COLUMN=A,B", help="values to keep"),
+    "statement": dict(help="a Spark SQL query"),
+    "--keep": dict(type=int, default=2, help="newest versions to keep (default: %(default)s)"),
+}
+_COMMON_OPTIONS = ("--source", "--as-of", "--settings", "--output", "--master", "--conf")
+
+# Each subcommand is named after its handler, and takes these options besides the common ones.
+_COMMANDS = {
+    _ingest: ["exports"],
+    _import_history: [],
+    _build: ["--select", "--run-id"],
+    _account_activity: [],
+    _profile: [],
+    _train: ["--leak-free", "--run-id"],
+    _tune: [],
+    _explain: [],
+    _score: ["--run-id"],
+    _publish: ["--staging"],
+    _refresh: ["--run-id"],
+    _vector_store: ["--text-vectors"],
+    _second_opinion: ["--text-vectors", "--replay"],
+    _compare: [],
+    _stream: ["table", "--every", "--files-per-batch"],
+    _runs: ["--leak-free"],
+    _superseded: ["--keep"],
+    _queries: [],
+    _query: ["name"],
+    _measure: ["names", "--subject", "--by", "--where"],
+    _sql: ["statement"],
+}
+_NEED_NO_STORE = (_queries, _query, _measure)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="dealscope", description="CRM analytics and win prediction on Spark.")
     subcommands = parser.add_subparsers(required=True, metavar="command")
-
-    def command(handler: Callable[[Run], DataFrame | None], needs_store: bool = True) -> Callable[..., object]:
-        """Add the subcommand named after ``handler``; return the function that adds its own options."""
+    for handler, own_options in _COMMANDS.items():
         name = handler.__name__.strip("_").replace("_", "-")
         subcommand = subcommands.add_parser(name, help=handler.__doc__, description=handler.__doc__)
         subcommand.set_defaults(handler=handler)
-        option = subcommand.add_argument
-        option("--source", help="folder of <table>.parquet inputs (default: the target's bronze layer)")
-        option("--target", required=needs_store, help="root folder of the store")
-        option("--as-of", type=date.fromisoformat, help=f"the day that counts as today (default: {DEFAULT.as_of})")
-        option("--settings", type=Path, help="JSON file of business rules that differ from the defaults")
-        option("--output", help="write the whole result to this new Parquet folder instead of showing its start")
-        option("--master", help="Spark master, when not started by spark-submit")
-        option("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting; may be repeated")
-        return option
-
-    for handler in (_import_history, _account_activity, _profile, _tune, _explain, _compare):
-        command(handler)
-    resumes = "name of the run; give it again to resume after a stop"
-    leak_free = "the model that knows only what was known at Negotiation entry"
-    text_vectors = "use vectors made from the deals' descriptions instead of deal_embeddings"
-
-    command(_ingest)("exports", help="folder of <table>.csv files")
-    option = command(_build)
-    option("--select", nargs="+", default=[], metavar="NAME", help="layers or models to build (default: all)")
-    option("--run-id", help=resumes)
-    option = command(_train)
-    option("--leak-free", action="store_true", help=leak_free)
-    option("--run-id", help=resumes)
-    command(_runs)("--leak-free", action="store_true", help=leak_free)
-    command(_score)("--run-id", help=resumes)
-    command(_publish)("--staging", help="CSV file or folder (default: the one staged last)")
-    command(_refresh)("--run-id", help=resumes)
-    command(_vector_store)("--text-vectors", action="store_true", help=text_vectors)
-    option = command(_second_opinion)
-    option("--text-vectors", action="store_true", help=text_vectors)
-    option("--replay", action="store_true", help="use the day's logged replies instead of asking the model")
-    option = command(_stream)
-    option("table", choices=("predictions", "alerts", "disagreements", "opportunities", "engagement"))
-    option("--every", help="keep running at this interval, such as '1 minute' (default: stop when caught up)")
-    option("--files-per-batch", type=int, help="most files to take into one batch")
-    command(_query, needs_store=False)("name", choices=sorted(queries.catalogue()), metavar="NAME", help="%(choices)s")
-    option = command(_measure, needs_store=False)
-    option("names", nargs="+", choices=list(measures.MEASURES), metavar="MEASURE", help="%(choices)s")
-    option("--subject", choices=semantic.SUBJECTS, default="deals", help="the rows to measure")
-    option("--by", nargs="+", default=[], metavar="COLUMN", help="columns to group by")
-    option("--where", nargs="+", default=[], metavar="COLUMN=A,B", help="values to keep")
-    command(_sql)("statement")
-    command(_superseded)("--keep", type=int, default=2, help="newest versions to keep (default: %(default)s)")
+        subcommand.add_argument("--target", required=handler not in _NEED_NO_STORE, help="root folder of the store")
+        for option in (*own_options, *_COMMON_OPTIONS):
+            subcommand.add_argument(option, **_OPTIONS[option])
     return parser

@@ -79,7 +79,8 @@ def attach(models: Models, store: Store) -> None:
 def build(models: Models, store: Store, select: Iterable[str] = (), run_id: str | None = None) -> DataFrame:
     """Publish the selected layers or models, all by default, and check each layer once it is built.
 
-    Failed checks are logged to ``audit/check_results`` but stop nothing. Returns one row per model built.
+    Check results go to ``audit/check_results``; failures are reported but stop nothing.
+    Returns one row per model built.
     """
     chosen = _selection(select)
     models = with_stored_tables(models, store, rebuilt=chosen)
@@ -118,7 +119,10 @@ def _checked(checks: Sequence[Check], models: Models, store: Store, run_id: str
     results = run_checks(checks, models.get).selectExpr(
         "*", f"string({literal(run_id)}) AS run_id", "current_timestamp() AS checked_at"
     )
-    return store.log("audit", "check_results").append(results, run_id and f"{run_id}-{digest(*checks)}")
+    results = store.log("audit", "check_results").append(results, run_id and f"{run_id}-{digest(*checks)}")
+    for failed in results.where("NOT passed").collect():
+        logger.warning("%s.%s breaks %s %d times", failed.model, failed.column_name, failed.rule, failed.violations)
+    return results
 
 
 def _summary(published: Mapping[str, DataFrame], results: DataFrame) -> DataFrame:

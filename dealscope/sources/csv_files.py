@@ -107,7 +107,7 @@ def _read_in_splits(source: Location, schema: StructType) -> DataFrame:
     counted = running_totals(lines, ["block", "line"], ["file"], edges="is_edge", number="1")
     is_fragment = "is_edge = 1 OR edges % 2 = 1"
     rejoined = summarise(
-        counted.where(is_fragment),
+        counted.where(f"IF(edges_total % 2 = 0, {is_fragment}, raise_error('a quote is never closed in ' || file))"),
         "file",
         "(edges + 1) DIV 2",
         number="min(number)",
@@ -117,5 +117,7 @@ def _read_in_splits(source: Location, schema: StructType) -> DataFrame:
     records = records.selectExpr("number", "trim(TRAILING '\\r' FROM value) AS text").where("text != ''")
 
     is_header = f"""lower(replace(text, '"')) = {literal(",".join(schema.names))}"""
-    rows = records.where(f"IF(number = 1, assert_true({is_header}, 'unexpected header: ' || text) IS NOT NULL, true)")
+    rows = records.where(
+        f"CASE WHEN number > 1 THEN true WHEN {is_header} THEN false ELSE raise_error('wrong header: ' || text) END"
+    )
     return rows.select(F.from_csv("text", schema.toDDL(), _STRICT).alias("row")).select("row.*")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 
 import pytest
 
@@ -43,6 +44,8 @@ def test_from_raw_tables_to_both_scorers(spark, run, small, store, tmp_path, cap
 
 
 def test_reports_and_measures_need_no_store(spark, small, capsys):
+    assert cli.main(["queries"]) == 0
+    assert re.search(r"stage_funnel +How many entered each stage", capsys.readouterr().out)
     assert cli.main(["query", "stage_funnel", "--source", small]) == 0
     assert "Qualified Lead" in capsys.readouterr().out
     one_year = ["--by", "fiscal_year", "--where", "fiscal_year=2023"]

@@ -162,6 +162,16 @@ def test_batch_scoring_uses_the_days_last_reply(spark, models, awkward, deals, v
             assert set(list(row.values())[3:]) == {None}
 
 
+def test_a_deal_is_scored_even_without_any_closed_deal_to_show(spark, models_of):
+    deal = {"opportunity_id": "D"}
+    reply = {"request_id": 1, "requested_at": NOON, "model_name": "m", "response_text": "PROBABILITY: 0.8"}
+    alone = models_of(
+        crm_opportunities=[deal], deal_embeddings=[deal | {"embedding": [1.0] * 64}], llm_responses=[deal | reply]
+    )
+    [scored] = retrieval.llm_batch_score(spark, alone).collect()
+    assert (scored.status, scored.similar_deals_count, scored.similar_deal_ids) == ("scored", 0, "")
+
+
 def test_a_second_run_retries_only_the_failures(models, store):
     @dataclass
     class Moody:
