@@ -16,7 +16,7 @@ from dealscope.plans.quality import ALL_CHECKS
 from dealscope.session import concurrently
 from dealscope.sources.files import digest
 from dealscope.sources.scratch import materialize
-from dealscope.sources.store import Store
+from dealscope.sources.store import Store, read_commits
 
 logger = logging.getLogger(__name__)
 
@@ -67,9 +67,10 @@ def with_stored_tables(models: Models, store: Store, rebuilt: Iterable[str] = ()
     return models.using(**{name: table.read().drop(LOAD_STAMP) for name, table in tables.items() if table.exists()})
 
 
-def attach(models: Models, store: Store) -> None:
+def attach(models: Models, store: Store, names: Iterable[str] = tuple(LAYER_OF)) -> None:
     """Make a warehouse that was built earlier visible to SQL in this session."""
-    for name, layer in LAYER_OF.items():
+    for name in names:
+        layer = LAYER_OF[name]
         if layer == "silver":
             publish(models, store, name)
         elif store.table(layer, name).exists():
@@ -83,6 +84,10 @@ def build(models: Models, store: Store, select: Iterable[str] = (), run_id: str
     Returns one row per model built.
     """
     chosen = _selection(select)
+    builds, label = store.table("audit", "build_summary"), run_id and f"{run_id}-{digest(*sorted(chosen))}"
+    if finished := builds.find(label):
+        attach(models, store, chosen)
+        return read_commits([finished])
     models = with_stored_tables(models, store, rebuilt=chosen)
     published, results = {}, []
 
@@ -97,7 +102,7 @@ def build(models: Models, store: Store, select: Iterable[str] = (), run_id: str
             published.update(zip(names, concurrently(store.spark, built, names)))
         if checks := [check for check in ALL_CHECKS if check.model in chosen and LAYER_OF[check.model] == layer]:
             results.append(_checked(checks, models.using(**published), store, run_id))
-    return _summary(published, stacked(results))
+    return builds.replace(_summary(published, stacked(results)), label)
 
 
 def refresh_account_activity(models: Models, store: Store) -> DataFrame:

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Sequence
+from contextlib import closing
 from dataclasses import dataclass, replace
 from random import Random
 
@@ -27,7 +28,7 @@ from dealscope.learning.ensemble import Ensemble, Tree, staged_log_odds
 from dealscope.learning.splitting import Slots, splits_of
 from dealscope.operators.arrays import to_matrix, to_vectors
 from dealscope.operators.frames import named, summarise
-from dealscope.sources.scratch import checkpoint
+from dealscope.sources.scratch import RollingCheckpoint
 
 # The largest step, in log-odds, that one row may ask for when splits are chosen.
 MAX_RESPONSE = 4.0
@@ -82,15 +83,17 @@ def fit(rows: DataFrame, inputs: Sequence[str], parameters: BoostingParameters)
     train_rows, positive_weight = census.won + census.lost, census.lost / census.won
     slots, seeds = Slots.of(inputs, census.has_nulls), Random(parameters.seed)
 
-    state = _initial_state(rows, slots, positive_weight, train_rows)
     trees, losses = [], []
-    while len(trees) < parameters.max_trees and not stopping_point(losses, parameters.patience)[1]:
-        training = _with_derivatives(state.where("NOT is_held_out"))
-        stage = _chosen_splits(training, parameters, seeds.getrandbits(32))[: parameters.max_trees - len(trees)]
-        stage = _with_fitted_leaves(stage, _leaf_sums(stage, training, len(slots)), parameters)
-        state, stage_losses = _advanced(state, stage, len(slots))
-        trees += stage
-        losses += stage_losses if census.held_out else []
+    with closing(RollingCheckpoint()) as checkpoint:
+        state = checkpoint.save(_initial_state(rows, slots, positive_weight, train_rows))
+        while len(trees) < parameters.max_trees and not stopping_point(losses, parameters.patience)[1]:
+            training = _with_derivatives(state.where("NOT is_held_out"))
+            stage = _chosen_splits(training, parameters, seeds.getrandbits(32))[: parameters.max_trees - len(trees)]
+            stage = _with_fitted_leaves(stage, _leaf_sums(stage, training, len(slots)), parameters)
+            observed = Observation()
+            state = checkpoint.save(_advanced(state, stage, len(slots), observed))
+            trees += stage
+            losses += observed.get["losses"] if census.held_out else []
 
     best = stopping_point(losses, parameters.patience)[0] if losses else len(trees) - 1
     ensemble = Ensemble(tuple(inputs), tuple(map(slots.over_inputs, trees[: best + 1])))
@@ -114,7 +117,7 @@ def _initial_state(rows: DataFrame, slots: Slots, positive_weight: float, train_
     tasks = math.ceil(max(math.sqrt(train_rows / ROWS_OF_ONE_TASK), train_rows / MAX_ROWS_PER_TASK))
     placed = rows.repartition(tasks, "id").sortWithinPartitions("id")
     start = named(weight=f"IF(label = 1, {literal(positive_weight)}, 1)", log_odds="0D")
-    return checkpoint(placed.select(slots.vector().alias("features"), "label", "is_held_out", *start))
+    return placed.select(slots.vector().alias("features"), "label", "is_held_out", *start)
 
 
 def _with_derivatives(state: DataFrame) -> DataFrame:
@@ -176,8 +179,8 @@ def _with_fitted_leaves(trees: Sequence[Tree], sums: np.ndarray, parameters: Boo
     return [replace(tree, value=value, weight=own[:, 0].copy()) for tree, value, own in zip(trees, values, sums)]
 
 
-def _advanced(state: DataFrame, trees: Sequence[Tree], width: int) -> tuple[DataFrame, list[float]]:
-    """Add trees to every row's log-odds, observing in the same pass the held-out loss after each of them."""
+def _advanced(state: DataFrame, trees: Sequence[Tree], width: int, observed: Observation) -> DataFrame:
+    """Add trees to every row's log-odds, observing in the same pass the held-out ``losses`` after each of them."""
 
     @F.arrow_udf("array<double>")
     def added(features: pa.Array) -> pa.Array:
@@ -187,10 +190,8 @@ def _advanced(state: DataFrame, trees: Sequence[Tree], width: int) -> tuple[Data
         f"avg(IF(is_held_out, log1p(exp((1 - 2 * label) * (log_odds + _added[{at}]))), NULL))"
         for at in range(len(trees))
     )
-    observation = Observation()
-    advanced = (
+    return (
         state.withColumn("_added", added(vector_to_array("features")))
-        .observe(observation, *named(losses=f"array({', '.join(losses)})"))
+        .observe(observed, *named(losses=f"array({', '.join(losses)})"))
         .selectExpr("* EXCEPT (log_odds, _added)", "log_odds + element_at(_added, -1) AS log_odds")
     )
-    return checkpoint(advanced), list(observation.get["losses"])

@@ -79,6 +79,10 @@ class Location:
         self._file_system.deleteOnExit(folder._path)
         return folder
 
+    def remove(self) -> None:
+        """Delete this folder. Only for scratch that the running job has itself written."""
+        self._file_system.delete(self._path, True)
+
     @cached_property
     def _path(self) -> Any:
         return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.uri)

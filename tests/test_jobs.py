@@ -50,6 +50,7 @@ def test_a_stopped_refresh_resumes_without_repeating_writes(spark, small, store,
         with pytest.raises(Stopped):
             run()
         assert Registry(store).is_empty() != is_trained
+    monkeypatch.setattr(warehouse, "materialize", lambda *_: pytest.fail("a finished build was computed again"))
     deals = by_key(run(), "opportunity_id")
 
     repeated = {dataset: count for dataset, count in commit_counts(store).items() if count > 1}

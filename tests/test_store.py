@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from contextlib import closing
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -65,6 +66,20 @@ def test_scratch_tables_go_to_the_configured_checkpoint_folder(spark):
     assert Path(file.removeprefix("file://")).is_relative_to(spark.conf.get("spark.checkpoint.dir"))
 
 
+def test_a_rolling_checkpoint_keeps_only_its_newest_state(spark):
+    def on_disk():
+        return set(Path(spark.conf.get("spark.checkpoint.dir")).glob("*/rdd-*"))
+
+    unrelated = spark.range(2).checkpoint()
+    before, state = on_disk(), spark.range(3)
+    with closing(scratch.RollingCheckpoint()) as checkpoint:
+        for _ in range(3):
+            state = checkpoint.save(state.selectExpr("id + 1 AS id"))
+            assert len(on_disk() - before) == 1
+        assert ids(state) == [3, 4, 5]
+    assert (on_disk(), ids(unrelated)) == (before, [0, 1])
+
+
 def test_a_cluster_without_a_checkpoint_folder_is_refused():
     context = SimpleNamespace(master="yarn", applicationId="made-up", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
