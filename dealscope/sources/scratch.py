@@ -5,12 +5,16 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from dealscope.sources.files import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+# A local property of the Spark context, so that a job's helper threads inherit it.
+WORKING_SPACE = "dealscope.workingSpace"
 
 _folders: dict[tuple[str, str | None], str] = {}
 _folders_lock = threading.Lock()
@@ -28,8 +32,22 @@ def application_folder(spark: SparkSession) -> Location:
 
 
 def new_folder(spark: SparkSession, purpose: str) -> Location:
-    """A scratch path that nothing else uses."""
-    return application_folder(spark) / f"{purpose}-{uuid.uuid4().hex[:12]}"
+    """A scratch path that nothing else uses. It lasts as long as the current working space, or the application."""
+    space = spark.sparkContext.getLocalProperty(WORKING_SPACE) or ""
+    return application_folder(spark) / f"{space}{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+@contextmanager
+def working_space(spark: SparkSession) -> Iterator[None]:
+    """Remove, at the end of the block, the scratch that was written in it. Results must be stored elsewhere by then."""
+    context, name = spark.sparkContext, f"work-{uuid.uuid4().hex[:12]}"
+    outer = context.getLocalProperty(WORKING_SPACE)
+    context.setLocalProperty(WORKING_SPACE, f"{name}/")
+    try:
+        yield
+    finally:
+        context.setLocalProperty(WORKING_SPACE, outer)
+        (application_folder(spark) / name).remove()
 
 
 def materialize(frame: DataFrame, purpose: str) -> DataFrame:
