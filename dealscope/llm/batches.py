@@ -9,6 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from dealscope.session import ship_with_tasks
 
@@ -21,6 +22,8 @@ BATCH_BYTES = 1 << 20
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 SCRAMBLERS = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
 
+SPAN = pa.struct({"start": pa.int64(), "end": pa.int64()})
+
 
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble 64-bit values one to one."""
@@ -61,6 +64,12 @@ def run_offsets(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(changes)
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The distinct values in order. Sorting is faster here than the hash table behind ``np.unique``."""
+    values = np.sort(values)
+    return values[run_offsets(values)[:-1]]
+
+
 def merge_spans(spans: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
     """The maximal half-open spans that ``spans`` cover, in order."""
     merged: list[tuple[int, int]] = []
@@ -72,6 +81,14 @@ def merge_spans(spans: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
     return merged
 
 
+def covered_spans(windows: pa.ListArray, width: int) -> Iterator[list[tuple[int, int]]]:
+    """Per row, the merged spans that its runs of windows (``first``, ``last``) cover. A null row has none."""
+    runs = windows.flatten()
+    spans = list(zip(runs.field("first").to_numpy().tolist(), (runs.field("last").to_numpy() + width).tolist()))
+    cuts = offsets_of(pc.list_value_length(windows).fill_null(0).to_numpy()).tolist()
+    return (merge_spans(spans[start:end]) for start, end in zip(cuts, cuts[1:]))
+
+
 def gaps_between(spans: list[tuple[int, int]], length: int) -> list[tuple[int, int]]:
     """What merged ``spans`` leave of ``length`` positions."""
     edges = [0, *(edge for span in spans for edge in span), length]
@@ -103,11 +120,24 @@ def resized(batches: Iterable[pa.RecordBatch], column: str, size: int = BATCH_BY
     return (batch[rows] for batch in batches for rows in slices_of(batch[column], size))
 
 
-def text_function(compute: Callable[..., pa.Array], returns: str) -> Callable[..., Column]:
+def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
+    """Move the cuts between non-empty batches that are sorted by ``key`` so that they divide no group."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        last_group = run_offsets(batch[key].to_numpy())[-2]
+        if last_group or (held and held[-1][key][0] != batch[key][0]):
+            yield pa.concat_batches([*held, batch[:last_group]])
+            held = []
+        held.append(batch[last_group:])
+    if held:
+        yield pa.concat_batches(held)
+
+
+def text_function(compute: Callable[..., pa.Array], returns: pa.DataType) -> Callable[..., Column]:
     """A column function that applies ``compute`` to small batches. Its first argument is the texts."""
 
     def apply(*columns: pa.Array) -> pa.Array:
         return pa.concat_arrays([compute(*(column[rows] for column in columns)) for rows in slices_of(columns[0])])
 
     apply.__name__ = compute.__name__
-    return F.arrow_udf(apply, returns)
+    return F.arrow_udf(apply, from_arrow_type(returns))

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from dealscope.llm.automaton import ROOT, SuffixAutomaton
-from dealscope.llm.batches import GOLDEN, gaps_between, merge_spans, text_function
+from dealscope.llm.batches import GOLDEN, SPAN, gaps_between, merge_spans, text_function
 from dealscope.llm.tables import DOC_ID, TEXT_BYTES, stage
 from dealscope.llm.words import ALPHANUMERIC, Words, split_words
 from dealscope.session import ship_with_tasks
@@ -27,7 +27,6 @@ from dealscope.session import ship_with_tasks
 ship_with_tasks(__name__)
 
 PAIR_TABLE_BITS = 22
-SPAN = pa.struct({"start": pa.int64(), "end": pa.int64()})
 FINDINGS = pa.struct(
     {
         "n_words": pa.int64(),
@@ -96,7 +95,7 @@ def _scanned(docs: DataFrame, benchmark: DataFrame, limits: Limits) -> DataFrame
             return _Index(*shared.value).scan(texts, earlier)
 
         # Marked so that a filter on the findings does not compute them a second time.
-        found = text_function(scan, findings).asNondeterministic()("text", "found")
+        found = text_function(scan, FINDINGS).asNondeterministic()("text", "found")
         rows = (stage(rows, "scanned") if passes else rows).withColumn("found", found)
     return rows
 
