@@ -3,35 +3,80 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from dealscope.llm import archive, decontamination, exact_dedup, warc
+from dealscope.llm.archive import Archive, page_index
+from dealscope.llm.chat import format_conversations
+from dealscope.llm.decontamination import find_contamination
+from dealscope.llm.exact_dedup import find_copies
+from dealscope.llm.language_model import fit_ngram_model
+from dealscope.llm.near_dedup import find_near_copies
+from dealscope.llm.packing import pack_documents
+from dealscope.llm.substring_dedup import remove_repeated_words
+from dealscope.llm.suffix_dedup import remove_repeated_bytes
+from dealscope.llm.toxicity import fit_toxicity
+from dealscope.llm.warc import read_warc, write_warc
 from dealscope.sources.inputs import table_path
 from dealscope.sources.scratch import new_folder
 
+# Documents fall into five folds, and each model holds one of them out.
+FOLD = "crc32(CAST(doc_id AS STRING)) % 5"
+HELD_OUT_OF_TOXICITY = f"{FOLD} <=> 0"
+HELD_OUT_OF_NGRAMS = f"{FOLD} <=> 1"
+
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """All rows of one of the corpus tables."""
     return spark.read.parquet(table_path(folder, table))
 
 
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How likely each document is toxic, by a model that has not seen the labels of the held-out fifth."""
+    docs = read(spark, sf_dir, "documents")
+    model = fit_toxicity(docs, read(spark, sf_dir, "labels").where(f"NOT ({HELD_OUT_OF_TOXICITY})"))
+    return model.score(docs).selectExpr("doc_id", f"{HELD_OUT_OF_TOXICITY} AS held_out", "score", "predicted")
+
+
 def exact_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For each document, which of the documents with the same text stays."""
-    return exact_dedup.find_copies(read(spark, sf_dir, "documents")).drop("doc_key")
+    return find_copies(read(spark, sf_dir, "documents")).drop("doc_key")
+
+
+def repeated_bytes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What is left of each document without the strings of 200 bytes that occur twice in the corpus."""
+    return remove_repeated_bytes(read(spark, sf_dir, "documents")).selectExpr(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        "CAST(size(spans) AS BIGINT) AS n_spans",
+        "sha2(kept_bytes, 256) AS kept_sha256",
+    )
 
 
 def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Archive the pages by content, export the archive as WARC files, and index what those files hold."""
     folder = new_folder(spark, "archive")
-    stored, files = archive.Archive(spark, (folder / "store").uri), (folder / "warc").uri
-    stored.store_pages(read(spark, sf_dir, "pages"))
-    warc.write_warc(stored.records(), files)
-    return archive.page_index(warc.read_warc(spark, files))
+    archive, files = Archive(spark, (folder / "store").uri), (folder / "warc").uri
+    archive.store_pages(read(spark, sf_dir, "pages"))
+    write_warc(archive.records(), files)
+    return page_index(read_warc(spark, files))
+
+
+def repeated_words(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What is left of each document without the runs of 13 words that an earlier document holds."""
+    return remove_repeated_words(read(spark, sf_dir, "documents")).selectExpr(
+        "doc_id", "n_words", "n_removed", "sha2(kept_text, 256) AS kept_sha256"
+    )
+
+
+def near_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For each document, its group of near copies and whether it is the one that stays."""
+    return find_near_copies(read(spark, sf_dir, "documents")).drop("doc_key")
 
 
 def benchmark_overlap(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For each document, how much of it repeats which items of the benchmark."""
-    found = decontamination.find_contamination(read(spark, sf_dir, "documents"), read(spark, sf_dir, "benchmark"))
-    return found.selectExpr(
+    return find_contamination(read(spark, sf_dir, "documents"), read(spark, sf_dir, "benchmark")).selectExpr(
         "doc_id",
         "n_words",
         "n_hit",
@@ -40,3 +85,30 @@ def benchmark_overlap(spark: SparkSession, sf_dir: str) -> DataFrame:
         "n_hit > 0 AS contaminated",
         "longest_match",
     )
+
+
+def formatted_chats(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each conversation as training text, with the repairs that made its roles legal."""
+    return format_conversations(read(spark, sf_dir, "conversations"))
+
+
+def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The pieces of sequences of 2048 tokens, each of which mixes the sources as the whole corpus does."""
+    return pack_documents(read(spark, sf_dir, "documents")).selectExpr(
+        "doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "sequence_id", "offset", "source"
+    )
+
+
+def ngram_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's log10 probability under an n-gram model of four fifths of the corpus."""
+    docs = read(spark, sf_dir, "documents")
+    model = fit_ngram_model(docs.where(f"NOT ({HELD_OUT_OF_NGRAMS})"))
+    return model.score(docs).select(
+        "doc_id",
+        F.expr(HELD_OUT_OF_NGRAMS).alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.train_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
