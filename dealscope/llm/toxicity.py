@@ -48,8 +48,8 @@ class Training:
 
     max_labels: int = 50_000
     max_features: int = 4096
-    ridge: float = 1.0
-    iterations: int = 40
+    ridge: float = 0.03
+    iterations: int = 30
     counterfactual_weight: float = 10.0
     swaps_per_sentence: int = 3
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS
