@@ -21,7 +21,7 @@ ship_with_tasks(__name__)
 
 
 class Symbols(NamedTuple):
-    """Symbol ``i`` stands for the words ``bounds[i]`` to ``bounds[i + 1]``, and is forced by ``low[i]`` to ``high[i]``."""
+    """Symbol ``i`` spans the words ``bounds[i]`` to ``bounds[i + 1]``; its support, ``low[i]`` to ``high[i]``."""
 
     names: np.ndarray
     bounds: np.ndarray
@@ -52,11 +52,11 @@ def _name_runs(symbols: Symbols, words: np.ndarray) -> Symbols:
     first_words, last_words = words[bounds[:-1]], words[bounds[1:] - 1]
     like_previous = np.flatnonzero(last_words[1:] == last_words[:-1]) + 1
     like_next = np.flatnonzero(first_words[:-1] == first_words[1:])
-    widened = Symbols(names, bounds, np.minimum(low, bounds[:-1] - 1), np.maximum(high, bounds[1:] + 1))
-    for doubtful, neighbours in ((like_previous, like_previous - 1), (like_next, like_next + 1)):
-        widened.low[doubtful] = np.minimum(widened.low[doubtful], low[neighbours])
-        widened.high[doubtful] = np.maximum(widened.high[doubtful], high[neighbours])
-    return widened
+    low, high = np.minimum(low, bounds[:-1] - 1), np.maximum(high, bounds[1:] + 1)
+    for doubtful, neighbours in ((like_previous, cuts[like_previous] - 1), (like_next, cuts[like_next + 1])):
+        low[doubtful] = np.minimum(low[doubtful], symbols.low[neighbours])
+        high[doubtful] = np.maximum(high[doubtful], symbols.high[neighbours])
+    return Symbols(names, bounds, low, high)
 
 
 def _name_pairs(symbols: Symbols, round_number: int) -> Symbols:
