@@ -117,11 +117,11 @@ def _border_states(matrices: DataFrame, most_parts: int, fan_in: int, costs: Rep
     if most_parts == 1:
         return _unconstrained(matrices.drop("matrix"))
 
-    @F.udf("array<array<double>>")
+    @F.udf("array<array<double>>", useArrow=False)
     def product(factors: list) -> list:
         return reduce(lambda left, right: (left[:, :, None] + right).min(axis=1), np.array(factors)).tolist()
 
-    @F.udf("array<int>")
+    @F.udf("array<int>", useArrow=False)
     def path(factors: list, entry: int, leave: int | None) -> list:
         remaining = [np.array([costs.ending(at) if leave is None else 0 if at == leave else np.inf for at in STATES])]
         for matrix in reversed(factors[1:]):

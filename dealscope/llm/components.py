@@ -60,4 +60,5 @@ def _contracted(edges: DataFrame, tasks: int, edges_per_task: int, seed: int) ->
     parents = summarise(stars, "node", parent="min(root)")
     conflicts = lookup(stars, parents, "node").where("root != parent").selectExpr("root AS a", "parent AS b")
     above = connected_components(stage(conflicts.distinct(), "edges"), edges_per_task, seed + 1)
-    return lookup(parents, above.toDF("parent", "top"), "parent").selectExpr("node", "coalesce(top, parent) AS component")
+    placed = lookup(parents, above.toDF("parent", "top"), "parent")
+    return placed.selectExpr("node", "coalesce(top, parent) AS component")

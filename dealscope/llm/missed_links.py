@@ -50,7 +50,7 @@ def missed_links(texts: DataFrame, similarity: Similarity, block_texts: int = BL
 
 @staged
 def _rare_shingle_edges(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """A star over the texts that have a shingle in their prefix, for each shingle that several components have there."""
+    """For each shingle in the prefixes of several components, a star over the texts that have it there."""
 
     def spread(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in resized(batches, "text"):

@@ -34,6 +34,7 @@ from dealscope.sources.files import Location
 ship_with_tasks(__name__)
 
 WEIGHT_RESOLUTION = 10**12
+QUEUED_DOCUMENT = "doc_id long, source string, queue long, place long, doc_tokens long"
 PIECES = pa.schema(
     {
         "doc_id": pa.int64(),
@@ -147,18 +148,15 @@ def _tokenised(rows: DataFrame, sources: list[str], definition: str, end_id: int
                 places.append(filled[queue])
                 filled[queue] += length
             yield pa.record_batch(
-                {name: batch[name] for name in ("doc_id", "source", "task")}
+                {name: batch[name] for name in ("task", "doc_id", "source")}
                 | {"queue": queues, "place": places, "doc_tokens": lengths}
                 | {"ids": [own.tobytes() for own in np.split(ids, np.cumsum(lengths)[:-1])]}
             )
 
     order = ["draw", "doc_id", "source"]
     shuffled = rows.withColumn("draw", F.xxhash64("doc_id", "source", "text")).repartitionByRange(*order)
-    return (
-        shuffled.sortWithinPartitions(*order)
-        .withColumn("task", F.spark_partition_id())
-        .mapInArrow(tokenise, "doc_id long, source string, task int, queue long, place long, doc_tokens long, ids binary")
-    )
+    numbered = shuffled.sortWithinPartitions(*order).withColumn("task", F.spark_partition_id())
+    return numbered.mapInArrow(tokenise, f"task int, {QUEUED_DOCUMENT}, ids binary")
 
 
 def _dealt(queued: DataFrame, mixture: Mixture, packing: Packing, id_type: np.dtype) -> DataFrame:
@@ -183,9 +181,7 @@ def _dealt(queued: DataFrame, mixture: Mixture, packing: Packing, id_type: np.dt
                 | dict(zip(("stretch", "start", "ids"), columns))
             )
 
-    return queued.mapInArrow(
-        deal, "doc_id long, source string, queue long, place long, doc_tokens long, stretch long, start long, ids binary"
-    )
+    return queued.mapInArrow(deal, f"{QUEUED_DOCUMENT}, stretch long, start long, ids binary")
 
 
 def _scheduled(parts: DataFrame, mixture: Mixture, packing: Packing, id_type: np.dtype) -> DataFrame:

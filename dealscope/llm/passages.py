@@ -26,7 +26,6 @@ from pyspark.sql import DataFrame
 from dealscope.llm.batches import ranges, resized, run_offsets, whole_groups
 from dealscope.llm.tables import stage, staged
 from dealscope.operators.frames import summarise
-from dealscope.operators.joins import lookup
 from dealscope.session import ship_with_tasks
 
 ship_with_tasks(__name__)

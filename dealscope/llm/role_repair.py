@@ -29,7 +29,7 @@ ROLE_OF = {spelling: role for role, spellings in ROLE_SPELLINGS.items() for spel
 
 
 class Step(NamedTuple):
-    """What becomes of one turn: its ``role``, the empty turn ``inserted`` before it, if any, or that it is ``merged``."""
+    """What becomes of one turn: its ``role``, any empty turn ``inserted`` before it, and if it is ``merged``."""
 
     cost: int
     role: int

@@ -56,8 +56,8 @@ def remove_repeated_words(docs: DataFrame, window: int = 13, max_passages: int =
 
     texts = texts_of(docs)
     repeats = repeated_windows(texts, SharedSymbols(window), keep_first=True, max_passages=max_passages)
-    cleaned = texts.join(repeats, "doc_key", "left").withColumn("cut", text_function(cut_out, CLEANED)("text", "windows"))
-    return cleaned.selectExpr(
+    marked = texts.join(repeats, "doc_key", "left")
+    return marked.withColumn("cut", text_function(cut_out, CLEANED)("text", "windows")).selectExpr(
         "doc_id", "cut.n_words", "cut.n_removed", "cut.spans", "CAST(cut.kept AS STRING) AS kept_text"
     )
 

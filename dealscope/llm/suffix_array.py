@@ -73,7 +73,7 @@ def _smaller_than_successor(text: np.ndarray) -> np.ndarray:
 
 
 def _sort_directly(data: bytes, suffixes: np.ndarray, depth: int) -> np.ndarray:
-    """A radix sort from the left. Each pass sorts the suffixes that are still tied by their tie and a few more bytes."""
+    """A radix sort from the left. Each pass sorts the suffixes that are still tied by a few more bytes."""
     view = octets(data, depth)
     slots, ties, offset = np.arange(len(suffixes)), np.zeros(len(suffixes), np.uint64), 0
     while len(slots) and offset < depth:

@@ -64,8 +64,8 @@ def remove_repeated_bytes(
 
     texts = texts_of(docs)
     repeats = repeated_windows(texts, SuffixShards(min_bytes), keep_first=False, max_passages=max_passages)
-    cleaned = texts.join(repeats, "doc_key", "left").withColumn("cut", text_function(cut_out, CLEANED)("text", "windows"))
-    return cleaned.selectExpr(
+    marked = texts.join(repeats, "doc_key", "left")
+    return marked.withColumn("cut", text_function(cut_out, CLEANED)("text", "windows")).selectExpr(
         "doc_id",
         "CAST(octet_length(text) AS BIGINT) AS n_bytes",
         "cut.*",

@@ -1,4 +1,4 @@
-"""What the corpus operators compute, said plainly. Documents are (doc_id, text) pairs, and results follow their order."""
+"""What the corpus operators compute, said plainly. Documents are (doc_id, text) pairs; results keep their order."""
 
 from __future__ import annotations
 
