@@ -1,10 +1,13 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes what the one before it kept. All but the last return documents with the columns that they came with.
+Run it as ``spark-submit corpus_pipeline.py SOURCE TARGET``; given the same inputs again, it resumes.
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from dealscope.llm.decontamination import decontaminate
@@ -12,9 +15,14 @@ from dealscope.llm.exact_dedup import drop_copies
 from dealscope.llm.near_dedup import drop_near_copies
 from dealscope.llm.packing import pack_documents
 from dealscope.llm.queries import read
-from dealscope.llm.tables import write_table
+from dealscope.llm.tables import shuffles_released
 from dealscope.llm.toxicity import fit_toxicity
-from dealscope.sources.scratch import new_folder, working_space
+from dealscope.session import build_session
+from dealscope.sources.files import Location
+from dealscope.sources.scratch import working_space
+from dealscope.sources.store import Store, read_commits
+
+LAYER = "corpus"
 
 
 def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,7 +42,10 @@ def exact_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of near copies. A null id ranks last, and a text without words is in no group."""
+    """Keep the smallest id of each group of near copies.
+
+    A null id ranks last, a text without words is in no group, and of repeated rows one stays.
+    """
     return drop_near_copies(docs)
 
 
@@ -64,11 +75,33 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the table ``documents``, writing each one's result as Parquet for the next to read."""
-    docs = read(spark, sf_dir, "documents")
+def run(spark: SparkSession, sf_dir: str, store: Store | None = None, run_id: str = "once") -> DataFrame:
+    """Apply the stages to the table ``documents``, writing each one's result as Parquet for the next to read.
+
+    The results go to ``corpus/<stage>`` in ``store``, by default a temporary one. A stage that has finished there
+    under the same ``run_id`` is not run again.
+    """
+    store, docs = store or Store.temporary(spark), read(spark, sf_dir, "documents")
     for name, step in STAGES:
-        result = new_folder(spark, name)
-        with working_space(spark):
-            docs = write_table(step(spark, docs, sf_dir), result.uri)
+        table = store.table(LAYER, name)
+        if not table.find(run_id):
+            with working_space(spark), shuffles_released(spark):
+                table.replace(step(spark, docs, sf_dir), run_id)
+        docs = read_commits([table.find(run_id)])
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line, and print how many rows each stage left."""
+    parser = argparse.ArgumentParser(description="Filter, deduplicate, decontaminate and pack a text corpus.")
+    parser.add_argument("source", help="folder of the tables documents, labels and benchmark")
+    parser.add_argument("target", help="root folder of the store, outside the source")
+    options, spark = parser.parse_args(), build_session()
+    store = Store(spark, options.target)
+    run(spark, options.source, store, Location(spark, options.source).fingerprint())
+    for name, _ in STAGES:
+        print(f"{name:16}{store.table(LAYER, name).read().count():>15,} rows")
+
+
+if __name__ == "__main__":
+    main()
