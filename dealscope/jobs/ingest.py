@@ -12,7 +12,8 @@ from dealscope.operators.frames import stacked, summarise
 from dealscope.session import concurrently
 from dealscope.sources.csv_files import read_csv, with_inferred_types
 from dealscope.sources.files import Location
-from dealscope.sources.schemas import is_free_text
+from dealscope.sources.schemas import SCHEMAS, column_types, is_free_text
+from dealscope.sources.scratch import working_space
 from dealscope.sources.store import Store
 
 logger = logging.getLogger(__name__)
@@ -21,7 +22,8 @@ logger = logging.getLogger(__name__)
 def ingest_csv_folder(folder: str, store: Store) -> dict[str, DataFrame]:
     """Replace one bronze table for each ``<name>.csv`` in ``folder``, and return the tables by name.
 
-    An export may be one file or a folder of part files. Types are inferred; nothing is cleaned or dropped.
+    An export may be one file or a folder of part files. Columns that the CRM's schemas declare as text stay text,
+    and the others' types are inferred. Nothing is cleaned or dropped.
     """
     exports = {}
     for export in Location(store.spark, folder).glob("[^_.]*.[cC][sS][vV]"):
@@ -33,9 +35,12 @@ def ingest_csv_folder(folder: str, store: Store) -> dict[str, DataFrame]:
 
     def load(name: str) -> DataFrame:
         logger.info("loading %s into bronze.%s", exports[name].uri, name)
-        return store.table("bronze", name).replace(with_inferred_types(read_csv(exports[name])))
+        declared = column_types(name) if name in SCHEMAS else {}
+        texts = [column for column, kind in declared.items() if kind == "string"]
+        return store.table("bronze", name).replace(with_inferred_types(read_csv(exports[name]), texts))
 
-    return dict(zip(exports, concurrently(store.spark, load, exports)))
+    with working_space(store.spark):
+        return dict(zip(exports, concurrently(store.spark, load, exports)))
 
 
 def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:

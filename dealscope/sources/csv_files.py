@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import csv
+from collections.abc import Collection
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from dealscope.functions.sql import first_match, literal, one_of, quoted
-from dealscope.operators.frames import stacked, summarise
-from dealscope.operators.ordering import running_totals
+from dealscope.sources.csv_records import CsvFiles, rejoined
 from dealscope.sources.files import Location
+from dealscope.sources.scratch import materialize
 
 # RFC 4180 with a header row: a quote inside a field is doubled, and a backslash is an ordinary character.
 DIALECT = {
@@ -21,21 +24,17 @@ DIALECT = {
 }
 
 # The types a column may get, narrowest first, and the spellings that they hold without loss.
-# Spark's own inference would read the code 007 as 7 and the text 1d as 1.0.
+# Spark's own inference would read the code 007 as 7, the version 1.10 as 1.1 and the text 1d as 1.0.
 INFERRED_TYPES = ("bigint", "double", "date", "timestamp_ntz", "boolean")
 SHORT_INTEGER = r"^(0|-?[1-9]\d{0,14})\z"
 LONG_INTEGER = r"^-?[1-9]\d{15,17}\z"
-DECIMAL = r"^-?(0|[1-9]\d{0,14})(\.\d+)?([eE][-+]?\d{1,2})?\z"
+SHORT_DECIMAL = r"^-?(?=.{3,16}\z)(0|[1-9]\d*)\.(0|\d*[1-9])\z"
 DAY = r"^\d{4}-\d\d-\d\d\z"
 MOMENT = r"^\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d(\.\d{1,6})?\z"
 BOOLEANS = ("true", "false", "True", "False", "TRUE", "FALSE")
 
-# Spark gives a file whose fields may hold line breaks to a single task. Larger files than this are split here.
-ONE_TASK_BYTES = 256 << 20
-
 # With a null marker that no data holds, an empty field reads as null and a quoted empty field as empty text.
 _STRICT = {**DIALECT, "mode": "FAILFAST", "nullValue": "\ufffe\uffff"}
-_HEADER_BYTES = 1 << 16
 
 
 def write_csv(frame: DataFrame, folder: Location) -> None:
@@ -47,24 +46,58 @@ def write_csv(frame: DataFrame, folder: Location) -> None:
 def read_csv(source: Location, schema: str | None = None) -> DataFrame:
     """Read a CSV file, or a folder of them, with lower-case column names; as text unless a schema is given.
 
-    A malformed row, or a header that differs by more than case, fails the read rather than yielding nulls.
+    Lines may end in LF or CRLF, in any mix. A malformed row, or a header that differs by more than case, fails the
+    read rather than yielding nulls. Files of any size are split among tasks, and parsed once into a scratch table.
     """
-    files = list(source.glob("[^_.]*")) if source.is_folder() else [source]
-    first_line = files[0].read_start(_HEADER_BYTES).partition(b"\n")[0] if files else b""
-    # Told how lines end, the parser leaves the line breaks inside fields as they are.
-    line_ending = "\r\n" if first_line.endswith(b"\r") else "\n"
-    reader = source.spark.read.options(**_STRICT, multiLine=True, lineSep=line_ending, enforceSchema=False)
-    frame = reader.csv(source.uri, schema=schema)
-    frame = frame.toDF(*(name.lower() for name in frame.columns))
-    return _read_in_splits(source, frame.schema) if any(file.size() > ONE_TASK_BYTES for file in files) else frame
-
-
-def with_inferred_types(texts: DataFrame) -> DataFrame:
-    """Give each text column the narrowest type that holds every one of its values. This reads ``texts`` once."""
-    columns = [quoted(name) for name in texts.columns]
-    fitting = texts.selectExpr(*(f"coalesce(bit_and({_fitting_types(column)}), 0)" for column in columns)).first()
+    files = CsvFiles.survey(source)
+    declared = StructType.fromDDL(schema) if schema else None
+    headers = {file: _column_names(header, file) for file, header in files.headers.items()}
+    names = declared.names if declared else next(iter(headers.values()), None)
+    if not names:
+        raise ValueError(f"there is no header in {source.uri}")
+    if wrong := [file for file, own in headers.items() if own != names]:
+        raise ValueError(f"{wrong[0]} has the columns {headers[wrong[0]]} instead of {names}")
+
+    pieces = materialize(files.pieces().select(_fields(len(names)), "fragment"), "csv")
+    rows = pieces.select("fields")
+    if files.continued:
+        crossing = rejoined(pieces.where("fragment IS NOT NULL").select("fragment.*"))
+        rows = rows.union(crossing.where("NOT is_header").select(_fields(len(names))))
+    texts = rows.where("fields IS NOT NULL").select("fields.*").toDF(*names)
+    return texts.selectExpr(*map(_strictly, declared)) if declared else texts
+
+
+def with_inferred_types(texts: DataFrame, keep_text: Collection[str] = ()) -> DataFrame:
+    """Give each column outside ``keep_text`` the narrowest type that holds all its values, in one scan."""
+    columns = [name for name in texts.columns if name not in keep_text]
+    masks = (f"coalesce(bit_and({_fitting_types(quoted(name))}), 0)" for name in columns)
+    fitting = texts.selectExpr(*masks).first() if columns else []
     kinds = (next((kind for kind in INFERRED_TYPES if mask & _mask(kind)), "string") for mask in fitting)
-    return texts.selectExpr(*(f"try_cast({column} AS {kind}) AS {column}" for column, kind in zip(columns, kinds)))
+    return texts.withColumns({name: F.col(quoted(name)).try_cast(kind) for name, kind in zip(columns, kinds)})
+
+
+def _column_names(header: bytes, file: str) -> list[str]:
+    try:
+        [names] = csv.reader([header.decode()])
+    except csv.Error as problem:
+        raise ValueError(f"the header of {file} cannot be read; do its lines end in LF or CRLF?") from problem
+    return [name.lower() or f"_c{position}" for position, name in enumerate(names)]
+
+
+def _fields(count: int) -> Column:
+    """The text fields of ``record``. A blank line is no row, unless there is just one column for it to leave null."""
+    record = F.col("record").cast("string")
+    text = F.when(record.endswith("\r"), F.left(record, F.length(record) - 1)).otherwise(record)
+    names = [f"_{position}" for position in range(count)]
+    blank = F.when((text == "") & F.lit(count == 1), F.struct(*(F.lit(None).alias(name) for name in names)))
+    parsed = F.from_csv(text, ", ".join(f"{name} string" for name in names), _STRICT)
+    return F.when(text != "", parsed).otherwise(blank).alias("fields")
+
+
+def _strictly(field: StructField) -> str:
+    value, kind = quoted(field.name), field.dataType.simpleString()
+    failure = f"raise_error({literal(f'{field.name} is not of the type {kind}: ')} || {value})"
+    return f"coalesce(try_cast({value} AS {kind}), IF({value} != '', {failure}, NULL)) AS {value}"
 
 
 def _mask(*kinds: str) -> int:
@@ -80,7 +113,8 @@ def _fitting_types(value: str) -> str:
             (f"{value} >= ':'", 0),
             (f"{value} RLIKE {literal(SHORT_INTEGER)}", _mask("bigint", "double")),
             (f"{value} RLIKE {literal(DAY)} AND try_cast({value} AS DATE) IS NOT NULL", _mask("date")),
-            (f"{value} RLIKE {literal(DECIMAL)}", _mask("double")),
+            (f"{value} RLIKE {literal(SHORT_DECIMAL)}", _mask("double")),
+            (f"string(try_cast({value} AS DOUBLE)) = {value}", _mask("double")),
             (f"{value} RLIKE {literal(LONG_INTEGER)}", _mask("bigint")),
             (
                 f"{value} RLIKE {literal(MOMENT)} AND try_cast({value} AS TIMESTAMP_NTZ) IS NOT NULL",
@@ -89,35 +123,3 @@ def _fitting_types(value: str) -> str:
         ],
         0,
     )
-
-
-def _read_in_splits(source: Location, schema: StructType) -> DataFrame:
-    """Parse large files in parallel, although their fields may hold line breaks.
-
-    A line with an odd number of quotes opens or closes a record of several lines. So a running count of such
-    lines tells which lines belong together; all others are records by themselves.
-    """
-    lines = source.spark.read.text(source.uri, lineSep="\n").selectExpr(
-        "_metadata.file_path AS file",
-        "_metadata.file_block_start AS block",
-        "monotonically_increasing_id() AS line",
-        "value",
-        """(octet_length(value) - octet_length(replace(value, '"'))) % 2 AS is_edge""",
-    )
-    counted = running_totals(lines, ["block", "line"], ["file"], edges="is_edge", number="1")
-    is_fragment = "is_edge = 1 OR edges % 2 = 1"
-    rejoined = summarise(
-        counted.where(f"IF(edges_total % 2 = 0, {is_fragment}, raise_error('a quote is never closed in ' || file))"),
-        "file",
-        "(edges + 1) DIV 2",
-        number="min(number)",
-        value="array_join(sort_array(collect_list(struct(number, value))).value, '\\n')",
-    )
-    records = stacked([counted.where(f"NOT ({is_fragment})"), rejoined])
-    records = records.selectExpr("number", "trim(TRAILING '\\r' FROM value) AS text").where("text != ''")
-
-    is_header = f"""lower(replace(text, '"')) = {literal(",".join(schema.names))}"""
-    rows = records.where(
-        f"CASE WHEN number > 1 THEN true WHEN {is_header} THEN false ELSE raise_error('wrong header: ' || text) END"
-    )
-    return rows.select(F.from_csv("text", schema.toDDL(), _STRICT).alias("row")).select("row.*")

@@ -35,9 +35,6 @@ class Location:
     def exists(self) -> bool:
         return self._file_system.exists(self._path)
 
-    def is_folder(self) -> bool:
-        return self._file_system.getFileStatus(self._path).isDirectory()
-
     def size(self) -> int:
         """Bytes in this file, or in all files below this folder."""
         return self._file_system.getContentSummary(self._path).getLength()
@@ -55,11 +52,6 @@ class Location:
         status = self._file_system.getFileStatus(self._path)
         return digest(status.getPath().toString(), status.getModificationTime(), self.size())
 
-    def read_start(self, size: int) -> bytes:
-        """At most the first ``size`` bytes."""
-        with closing(self._file_system.open(self._path)) as stream:
-            return bytes(stream.readNBytes(size))
-
     def read_json(self) -> Any:
         with closing(self._file_system.open(self._path)) as stream:
             return json.loads(stream.readAllBytes())

@@ -27,5 +27,10 @@ def stream_table(spark: SparkSession, folder: str, table: str, files_per_batch:
 
 
 def conformed(frame: DataFrame, table: str) -> DataFrame:
-    """A table with inferred types under its declared schema. A value that does not fit becomes null."""
-    return frame.selectExpr(*(f"try_cast({name} AS {kind}) AS {name}" for name, kind in column_types(table).items()))
+    """A table with inferred types under its declared schema. Whole numbers are rounded, and misfits become null."""
+
+    def converted(name: str, kind: str) -> str:
+        value = f"try_cast({name} AS DECIMAL(19, 0))" if kind in ("int", "bigint") else name
+        return f"try_cast({value} AS {kind}) AS {name}"
+
+    return frame.selectExpr(*(converted(name, kind) for name, kind in column_types(table).items()))

@@ -12,6 +12,12 @@ from tests.awkward import awkward_tables
 from tests.support import write_inputs
 
 
+def supplied(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytest.ExitCode.USAGE_ERROR)
+    return str(Path(os.environ["TEST_DATA_DIR"], scale))
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     """A session started outside the repository, so that its workers cannot import the package, as on a cluster."""
@@ -31,13 +37,13 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
 @pytest.fixture(scope="session")
 def small() -> str:
     """The supplied tables with a few hundred deals."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return supplied("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium() -> str:
     """The supplied tables with a few thousand deals."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return supplied("sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import csv
 from datetime import date
+from random import Random
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -11,12 +12,13 @@ from pyspark.errors import PySparkException
 
 from dealscope import Models
 from dealscope.jobs import ingest, inputs
-from dealscope.sources import csv_files
+from dealscope.sources import csv_records
 from dealscope.sources.csv_files import read_csv, write_csv
+from dealscope.sources.csv_records import CsvFiles
 from dealscope.sources.files import Location
 from dealscope.sources.inputs import read_table
-from dealscope.sources.schemas import SCHEMAS
-from tests.support import assert_same, by_key, rows_of
+from dealscope.sources.schemas import SCHEMAS, column_types
+from tests.support import assert_same, by_key, plan_of, rows_of
 
 # Made-up text that a careless parser would damage.
 TEXTS = [
@@ -26,10 +28,9 @@ TEXTS = [
 
 
 @pytest.fixture(autouse=True, params=["whole", "in splits"])
-def reading(request, monkeypatch, configure):
-    """Every test also runs as if its files were too large for one task."""
+def reading(request, configure):
+    """Every test also runs with its files cut into many splits."""
     if request.param == "in splits":
-        monkeypatch.setattr(csv_files, "ONE_TASK_BYTES", 0)
         configure({"spark.sql.files.openCostInBytes": "1", "spark.sql.files.minPartitionNum": "23"})
         request.getfixturevalue("scattered")
 
@@ -49,6 +50,60 @@ def test_text_survives(store, tmp_path, line_ending, encoding):
     assert sorted(map(tuple, loaded.collect())) == sorted(rows)
 
 
+def read_back(spark, path, content: str) -> list[tuple]:
+    path.write_bytes(content.encode())
+    return sorted(map(tuple, read_csv(Location(spark, str(path))).collect()), key=repr)
+
+
+@pytest.mark.parametrize(
+    ("content", "expected"),
+    [
+        ('a,b\n1,5" disk\n2,"say ""x"""\n3,8"', [("1", '5" disk'), ("2", 'say "x"'), ("3", '8"')]),
+        ('a\n5" disk\nx\n\n3" disk\n', [('3" disk',), ('5" disk',), ("x",), (None,)]),
+        ('a,"b\nc"\r\n1,x\n\r\n2,"y\r\n"\r\n3,z\r\n', [("1", "x"), ("2", "y\r\n"), ("3", "z")]),
+    ],
+    ids=["stray quotes", "one column", "mixed line endings"],
+)
+def test_a_quote_opens_a_field_only_at_its_start(spark, tmp_path, content, expected):
+    assert read_back(spark, tmp_path / "t.csv", content) == expected
+
+
+def test_any_text_survives_wherever_the_splits_fall(spark, tmp_path):
+    random = Random(4)
+    rows = [tuple("".join(random.choices('ab" ,\n', k=random.randint(1, 9))) for _ in "ab") for _ in range(3000)]
+
+    def field(text):
+        needs_quotes = text.startswith('"') or {",", "\n"} & set(text)
+        return '"' + text.replace('"', '""') + '"' if needs_quotes else text
+
+    content = "".join(",".join(map(field, row)) + random.choice(["\n", "\r\n"]) for row in [("a", "b"), *rows])
+    assert read_back(spark, tmp_path / "t.csv", content) == sorted(rows, key=repr)
+
+
+def test_one_large_file_is_parsed_by_many_tasks_without_a_shuffle(spark, configure, tmp_path):
+    configure({"spark.sql.files.maxPartitionBytes": "2000"})
+    export(tmp_path / "t.csv", [("id", "note"), *((row, "two\nlines") for row in range(2000))])
+    pieces = CsvFiles.survey(Location(spark, str(tmp_path / "t.csv"))).pieces()
+    splits = pieces.rdd.getNumPartitions()
+    assert splits > 10 and 0 < pieces.where("fragment IS NOT NULL").count() <= 2 * splits
+    assert "Exchange" not in plan_of(pieces)
+
+
+def test_a_runaway_quote_fails_instead_of_swallowing_the_file(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_records, "MAX_RECORD_BYTES", 500)
+    with pytest.raises(ValueError, match="never closed"):
+        read_back(spark, tmp_path / "open.csv", 'a\n"x\n' + "y\n" * 10)
+    with pytest.raises((Py4JJavaError, PySparkException), match="too long"):
+        read_back(spark, tmp_path / "long.csv", 'a\n"x\n' + "y\n" * 1000 + '"\n')
+
+
+def test_declared_text_stays_text_and_declared_whole_numbers_are_rounded(store, tmp_path):
+    account = dict.fromkeys(column_types("crm_accounts"), "") | {"account_id": "1.5", "account_tier": "2.5"}
+    export(tmp_path / "in" / "crm_accounts.csv", [account, account.values()])
+    assert dict(ingest.ingest_csv_folder(str(tmp_path / "in"), store)["crm_accounts"].dtypes)["account_id"] == "string"
+    assert inputs.open_models(store).stg_accounts.select("account_id", "account_tier").collect() == [("1.5", 3)]
+
+
 def test_types_are_inferred_only_where_nothing_is_lost(store, tmp_path):
     columns = {
         "count": (["1", "-20", ""], "bigint"),
@@ -57,6 +112,8 @@ def test_types_are_inferred_only_where_nothing_is_lost(store, tmp_path):
         "day": (["2024-02-29", "", "2024-01-01"], "date"),
         "moment": (["2024-02-29 10:00:00.5", "", ""], "timestamp_ntz"),
         "code": (["007", "1", "2"], "string"),
+        "version": (["1.10", "1.1", ""], "string"),
+        "part": (["1E5", "2", ""], "string"),
         "padded day": (["2024-02-29", " 2024-01-01", ""], "string"),
         "no.day": (["2023-02-29", "", ""], "string"),
         "long": (["12345678901234567890123", "1", ""], "string"),
@@ -73,7 +130,7 @@ def test_types_are_inferred_only_where_nothing_is_lost(store, tmp_path):
 
 def test_other_files_are_ignored_and_a_rerun_adds_no_rows(store, tmp_path):
     export(tmp_path / "in" / "parts.csv" / "1.csv", [["ID"], [1]])
-    export(tmp_path / "in" / "parts.csv" / "2.csv", [["id"], [2]])
+    export(tmp_path / "in" / "parts.csv" / "2.csv", [["id"], [2]], "\r\n")
     export(tmp_path / "in" / "header_only.csv", [["ID"]])
     (tmp_path / "in" / "readme.txt").write_text("not a table")
     for _ in range(2):
