@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 
 from dealscope.functions import cleaning
 from dealscope.functions.sql import literal, mapped
+from dealscope.operators.frames import summarise
 from dealscope.operators.ordering import first_per_key
 from dealscope.settings import Settings
 from dealscope.sources.schemas import VERSION_COLUMNS, column_types
@@ -37,6 +38,15 @@ def current_versions(raw: DataFrame, table: str) -> DataFrame:
     return first_per_key(identified(raw, table), ["record_id"], [f"{version} DESC NULLS FIRST", *ties])
 
 
+def current_versions_so_far(raw: DataFrame, table: str) -> DataFrame:
+    """The choice of :func:`current_versions` as an aggregate, which a stream can keep as its state."""
+    version, columns = VERSION_COLUMNS[table], list(column_types(table))
+    # Complemented hexadecimal digits, closed by a higher letter, sort in the opposite order of the text.
+    age = f"translate(hex({version}), '0123456789ABCDEF', 'FEDCBA9876543210') || 'G'"
+    best = summarise(identified(raw, table), "record_id", best=f"min(struct({age} AS _age, {', '.join(columns)}))")
+    return best.select("record_id", *(f"best.{column}" for column in columns))
+
+
 def accounts(versions: DataFrame, settings: Settings) -> DataFrame:
     """Client companies."""
     return _cleaned(

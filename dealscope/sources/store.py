@@ -17,10 +17,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from dealscope.functions.sql import quoted
+from dealscope.operators.frames import stacked
 from dealscope.sources import scratch
 from dealscope.sources.files import Location
 
 MARKER = "_committed.json"
+LOG_DAY = "prediction_date"
 
 
 class NotPublished(LookupError):
@@ -49,7 +51,9 @@ class Commit:
 def read_commits(commits: Sequence[Commit]) -> DataFrame:
     """The rows of some commits of one dataset, under the schema of the first."""
     schema = StructType.fromJson(commits[0].content())
-    frame = commits[0].folder.spark.read.schema(schema).parquet(*(commit.folder.uri for commit in commits))
+    # Without the option, Spark refuses partitions that lie under several folders.
+    reader = commits[0].folder.spark.read.schema(schema).option("ignoreInvalidPartitionPaths", True)
+    frame = reader.parquet(*(commit.folder.uri for commit in commits))
     return frame if frame.columns == schema.names else frame.selectExpr(*map(quoted, schema.names))
 
 
@@ -117,16 +121,20 @@ class Table(History):
 
 
 class Log(History):
-    """Rows that each write adds to."""
+    """Rows that each write adds to. Rows with a ``prediction_date`` are filed by it, so one day reads no other."""
 
-    def append(self, frame: DataFrame, label: str | None = None) -> DataFrame:
+    def append(self, frame: DataFrame, label: str | None = None, partition_by: Sequence[str] = ()) -> DataFrame:
         """Add ``frame`` as one batch and return the stored batch."""
-        return self._write(frame, label)
+        return self._write(frame, label, partition_by or [name for name in frame.columns if name == LOG_DAY])
 
     def read(self) -> DataFrame:
-        if not self.exists():
+        """All batches, found by listing the log rather than by asking for each one's marker."""
+        commits = [Commit(marker.parent) for marker in self.folder.glob(f"[0-9]*/{MARKER}", descending=True)]
+        if not commits:
             raise NotPublished(f"nothing has been appended to {self.folder.uri}")
-        return read_commits(list(self.commits()))
+        unfiled = {file.parent for file in self.folder.glob("[0-9]*/*.parquet")}
+        layouts = ([commit for commit in commits if (commit.folder in unfiled) == flat] for flat in (False, True))
+        return stacked(map(read_commits, filter(None, layouts)))
 
 
 class Document(History):

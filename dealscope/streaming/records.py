@@ -1,4 +1,4 @@
-"""Streams over raw CRM exports. Their rows are wide, so each batch is merged against a stored table."""
+"""Streams over raw CRM exports. A batch reads and writes only what belongs to the records that it brings."""
 
 from __future__ import annotations
 
@@ -24,12 +24,9 @@ ENGAGEMENT_SCHEMA = """
 
 
 def start_opportunity_merge(raw: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
-    """Keep each deal's current raw version, chosen as the batch model chooses it."""
-
-    def merge(arrivals: DataFrame, batch: int) -> None:
-        _merge_versions(arrivals, store, "crm_opportunities", batch)
-
-    return sinks.start(raw, merge, store, "opportunity_merge", every)
+    """Keep each deal's current raw version, chosen as the batch model chooses it, in Spark's keyed state."""
+    winners, table = staging.current_versions_so_far(raw, "crm_opportunities"), _versions(store, "crm_opportunities")
+    return sinks.start(winners, table.upsert, store, "opportunity_merge", every, "update")
 
 
 def merged_opportunities(store: Store, settings: Settings) -> DataFrame:
@@ -40,9 +37,10 @@ def merged_opportunities(store: Store, settings: Settings) -> DataFrame:
 def start_deal_engagement(raw: DataFrame, store: Store, settings: Settings, every: str | None = None) -> StreamingQuery:
     """Keep each deal's engagement figures current as activities and their corrections arrive.
 
-    A version that is replaced is subtracted again, from whichever deal and day it counted for. A deal's last
-    date cannot be found by subtracting, so activities are tallied per deal and day, and the figures of the
-    deals that a batch touches are summed from their tallies.
+    A version that is replaced is subtracted again, from whichever deal and day it counted for. Spark's state does not
+    give back what it replaces, so versions are looked up in a stored table. A deal's last date cannot be found by
+    subtracting, so activities are tallied per deal and day, and the figures of the deals that a batch touches are
+    summed from their tallies.
     """
 
     def counted(versions: DataFrame, sign: int) -> DataFrame:
@@ -50,12 +48,14 @@ def start_deal_engagement(raw: DataFrame, store: Store, settings: Settings, ever
         return activities.selectExpr(*TALLY_KEYS, f"{sign}L AS activities")
 
     def update(arrivals: DataFrame, batch: int) -> None:
-        current = _merge_versions(arrivals, store, "crm_activities", batch)
-        replaced = _versions(store, "crm_activities").read(among=current.select("record_id"), before=batch)
-        changes = stacked([counted(current, +1), counted(replaced, -1)])
-        earlier = _tallies(store).read(among=changes.select("opportunity_id").distinct(), before=batch)
+        versions, tallies, size = _versions(store, "crm_activities"), _tallies(store), arrivals.count()
+        arriving_ids = staging.identified(arrivals, "crm_activities").select("record_id")
+        replaced = versions.read(among=arriving_ids.distinct(), before=batch)
+        winners = staging.current_versions(stacked([arrivals, replaced.drop("record_id")]), "crm_activities")
+        changes = stacked([counted(versions.upsert(winners, batch, size), +1), counted(replaced, -1)])
+        earlier = tallies.read(among=changes.select("opportunity_id").distinct(), before=batch)
         touched = summarise(stacked([earlier, changes]), *TALLY_KEYS, activities="sum(activities)")
-        _engagement(store).upsert(_figures(_tallies(store).upsert(touched, batch), settings), batch)
+        _engagement(store).upsert(_figures(tallies.upsert(touched, batch, size), settings), batch)
 
     return sinks.start(raw, update, store, "deal_engagement", every)
 
@@ -75,14 +75,6 @@ def _figures(tallies: DataFrame, settings: Settings) -> DataFrame:
     return summarise(live, "opportunity_id", **engagement_figures(settings, "activities"))
 
 
-def _merge_versions(arrivals: DataFrame, store: Store, table: str, batch: int) -> DataFrame:
-    """Let the arriving rows compete with the stored versions of their records; store and return the winners."""
-    versions = _versions(store, table)
-    arriving_ids = staging.identified(arrivals, table).select("record_id").distinct()
-    rivals = stacked([arrivals, versions.read(among=arriving_ids, before=batch).drop("record_id")])
-    return versions.upsert(staging.current_versions(rivals, table), batch)
-
-
 def _versions(store: Store, table: str) -> KeyedTable:
     return KeyedTable(store, f"current_{table}", ["record_id"], f"record_id string, {SCHEMAS[table]}")
 

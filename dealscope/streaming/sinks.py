@@ -9,15 +9,20 @@ from itertools import takewhile
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from dealscope.operators.frames import no_rows
+from dealscope.functions.sql import one_of
+from dealscope.operators.frames import no_rows, stacked
 from dealscope.operators.ordering import first_per_key
 from dealscope.sources.store import Commit, Log, Store, Table, read_commits
 
 LAYER = "live"
 
-# After this many batches a table is folded into a snapshot, which bounds what a reader has to merge.
+# After this many batches their changes are folded together, which bounds what a reader has to merge.
 SNAPSHOT_EVERY = 16
 
+# A write of n rows is filed by key in about sqrt(n / BUCKET_SCALE) folders, and its bucket column says how many.
+BUCKET_SCALE = 256
+BUCKET_PREFIX = "bucket_of_"
+
 
 def start(
     stream: DataFrame,
@@ -37,48 +42,105 @@ def start(
     return writer.option("checkpointLocation", checkpoint.uri).start()
 
 
-def append_batch(log: Log, rows: DataFrame, batch: int) -> DataFrame:
+def append_batch(log: Log, rows: DataFrame, batch: int, partition_by: Sequence[str] = ()) -> DataFrame:
     """Append a batch once and return it as stored.
 
     A replayed batch is still computed, because Spark commits a stream's state only while its rows are read.
     """
     if log.find(str(batch)):
         rows.write.format("noop").mode("append").save()
-    return log.append(rows, str(batch))
+    return log.append(rows, str(batch), partition_by)
 
 
 class KeyedTable:
-    """A stored table with one row per key. A batch writes only the rows it changes; readers merge them."""
+    """A stored table with one row per key, on which a batch costs what it touches.
+
+    A batch writes only the rows that it changes, and readers merge them. Rows are filed by a hash of their first key
+    column, so looking up some keys opens only their folders. A snapshot covers a range of batches, and is written
+    again only once the changes since have grown as large as it is.
+    """
 
     def __init__(self, store: Store, name: str, keys: Sequence[str], schema: str):
         self._spark, self._keys, self._schema = store.spark, list(keys), schema
         self._changes = Log(store.root / LAYER / name / "changes")
         self._snapshots = Table(store.root / LAYER / name / "snapshots")
 
-    def upsert(self, rows: DataFrame, batch: int) -> DataFrame:
-        """Insert or replace ``rows``, at most one per key, and return them as stored. A replay changes nothing."""
-        stored = append_batch(self._changes, rows.selectExpr("*", f"{batch}L AS _batch"), batch)
+    def upsert(self, rows: DataFrame, batch: int, expected_rows: int = 0) -> DataFrame:
+        """Insert or replace ``rows``, at most one per key, and return them as stored. A replay changes nothing.
+
+        A table in which keys are looked up should be told about how many rows to expect.
+        """
+        filed, buckets = self._filed(rows.selectExpr("*", f"{batch}L AS _batch"), expected_rows)
+        stored = append_batch(self._changes, filed, batch, buckets)
         if (batch + 1) % SNAPSHOT_EVERY == 0:
-            self._snapshots.replace(self.read(), str(batch))
-        return stored.drop("_batch")
+            self._fold(batch)
+        return stored.select(*rows.columns)
 
     def read(self, among: DataFrame | None = None, before: float = math.inf) -> DataFrame:
-        """The current rows, or those ``before`` a batch. ``among`` lists wanted values of some key columns."""
-        snapshot = next((commit for commit in self._snapshots.commits() if int(commit.label) < before), None)
-        covered = int(snapshot.label) if snapshot else -1
+        """The current rows, or those ``before`` a batch. ``among`` lists wanted values of the first key column."""
+        changes, snapshots = self._parts(before)
+        return self._merged(changes + snapshots, among) if changes or snapshots else no_rows(self._spark, self._schema)
+
+    def _parts(self, before: float) -> tuple[list[Commit], list[Commit]]:
+        """The unfolded changes and the snapshots that together cover the batches ``before`` one, newest first."""
+        snapshots, uncovered = [], before
+        for snapshot in takewhile(lambda _: uncovered > 0, self._snapshots.commits()):
+            if _batches(snapshot)[-1] < uncovered:
+                snapshots.append(snapshot)
+                uncovered = _batches(snapshot)[0]
+        covered = _batches(snapshots[0])[-1] if snapshots else -1
         since = takewhile(lambda commit: int(commit.label) > covered, self._changes.commits())
-        changes = [commit for commit in since if int(commit.label) < before]
-        if not (snapshot or changes):
-            return no_rows(self._spark, self._schema)
-        base = self._scan([snapshot or changes.pop()], among).drop("_batch")
-        if not changes:
-            return base
-        # The base is by far the largest part. It is only filtered, so it need not be sorted.
-        changed = first_per_key(self._scan(changes, among), self._keys, ["_batch DESC"]).drop("_batch")
+        return [commit for commit in since if int(commit.label) < before], snapshots
+
+    def _fold(self, batch: int) -> None:
+        folded, older = self._parts(batch + 1)
+        if not folded:
+            return
+        while older and older[0].folder.size() <= sum(commit.folder.size() for commit in folded):
+            folded.append(older.pop(0))
+        rows = self._merged(folded, None).selectExpr("*", f"{batch}L AS _batch")
+        filed, buckets = self._filed(rows, stacked(read_commits([commit]) for commit in folded).count())
+        self._snapshots.replace(filed, f"{_batches(older[0]).stop if older else 0}-{batch}", buckets)
+
+    def _merged(self, commits: Sequence[Commit], among: DataFrame | None) -> DataFrame:
+        *newer, base = self._scans(commits, among)
+        if not newer:
+            return base.drop("_batch")
+        # The oldest part is by far the largest. It is only filtered, so it need not be sorted.
+        changed = first_per_key(stacked(newer), self._keys, ["_batch DESC"])
         key = f"struct({', '.join(self._keys)}) AS _key"
-        unchanged = base.selectExpr("*", key).join(changed.selectExpr(key), "_key", "left_anti").drop("_key")
-        return unchanged.unionByName(changed)
-
-    def _scan(self, commits: Sequence[Commit], among: DataFrame | None) -> DataFrame:
-        rows = read_commits(commits)
-        return rows if among is None else rows.join(among, among.columns, "left_semi").select(*rows.columns)
+        unchanged = base.selectExpr("*", key).join(changed.selectExpr(key), "_key", "left_anti")
+        return unchanged.drop("_key", "_batch").unionByName(changed.drop("_batch"))
+
+    def _scans(self, commits: Sequence[Commit], among: DataFrame | None) -> list[DataFrame]:
+        parts = [(rows, _bucket_count(rows)) for rows in (read_commits([commit]) for commit in commits)]
+        if among is None:
+            return [rows.drop(f"{BUCKET_PREFIX}{count}") for rows, count in parts]
+        finest = self._bucket(max(count for _, count in parts))
+        wanted = [bucket for (bucket,) in among.selectExpr(finest).distinct().collect()]
+        scans = []
+        for rows, count in parts:
+            column = f"{BUCKET_PREFIX}{count}"
+            if count > 1:
+                rows = rows.where(one_of(column, sorted({bucket % count for bucket in wanted}) or [None]))
+            scans.append(rows.join(among, among.columns, "left_semi").select(*rows.drop(column).columns))
+        return scans
+
+    def _filed(self, rows: DataFrame, expected_rows: int) -> tuple[DataFrame, list[str]]:
+        """The rows with their bucket, and that column's name. Powers of two let a bucket tell the coarser ones."""
+        count = 1 << max(math.isqrt(expected_rows // BUCKET_SCALE).bit_length() - 1, 0)
+        column = f"{BUCKET_PREFIX}{count}"
+        filed = rows.selectExpr("*", f"{self._bucket(count)} AS {column}")
+        return filed.hint("rebalance", column) if count > 1 else filed, [column]
+
+    def _bucket(self, count: int) -> str:
+        return f"pmod(xxhash64({self._keys[0]}), {count})"
+
+
+def _batches(snapshot: Commit) -> range:
+    first, _, last = snapshot.label.rpartition("-")
+    return range(int(first or 0), int(last) + 1)
+
+
+def _bucket_count(rows: DataFrame) -> int:
+    return next((int(name.removeprefix(BUCKET_PREFIX)) for name in rows.columns if name.startswith(BUCKET_PREFIX)), 1)

@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 from datetime import date
+from pathlib import Path
 from random import Random
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from dealscope import Models, Settings
 from dealscope.queries.statements import statement
 from dealscope.sources.files import Location
+from dealscope.sources.schemas import VERSION_COLUMNS, column_types
 from dealscope.streaming import records, scores, sinks
 from tests.support import add_file, assert_same, by_key, read_rows, run_sql
 
@@ -92,3 +95,45 @@ def test_a_correction_moves_an_activity_to_another_deal(spark, store, tmp_path):
     }
     in_june = records.deal_engagement_as_of(store, Settings(as_of=date(2024, 6, 3)))
     assert dict(in_june.select("opportunity_id", "activities_last_14_days").collect()) == {"A": 0, "C": 1}
+
+
+@pytest.mark.parametrize("name", ["stream_opportunity_merge", "stream_deal_engagement"])
+def test_ten_rows_neither_scan_nor_rewrite_a_large_table(spark, store, tmp_path, monkeypatch, name):
+    monkeypatch.setattr(sinks, "SNAPSHOT_EVERY", 1)
+    monkeypatch.setattr(sinks, "BUCKET_SCALE", 4)
+    [table], start, read = STREAMS[name]
+    inbox, live = Models.open(spark, str(tmp_path)), Path(store.root.uri, sinks.LAYER)
+
+    def deliver(numbers, day):
+        own_id, dated = next(iter(column_types(table))), VERSION_COLUMNS[table]
+        add_file(tmp_path, table, [{own_id: f"A{n}", "opportunity_id": f"D{n}", dated: day} for n in numbers])
+        start(inbox, store, inbox.arriving(table)).awaitTermination()
+        return set(live.rglob("*.parquet"))
+
+    large = deliver(range(20_000), "2024-01-01")
+    keys = ", ".join(f"'{kind}{number}'" for kind in "AD" for number in range(10))
+    buckets = spark.sql(f"SELECT pmod(xxhash64(col1), 64) FROM VALUES {keys}").collect()
+    touched = {f"bucket_of_64={bucket}" for (bucket,) in buckets}
+    # All files but those of the ten keys are corrupted for the length of the batch, so that opening one would fail.
+    hidden = {file: file.read_bytes() for file in large if file.parent.name not in touched}
+    for file in hidden:
+        file.write_bytes(b"damaged")
+    written = deliver(range(10), "2024-02-02") - large
+    for file, content in hidden.items():
+        file.write_bytes(content)
+
+    assert len(hidden) > len(large) / 2
+    assert sum(pq.read_metadata(file).num_rows for file in written) < 100
+    days = read(inbox, store).groupBy("last_activity_date" if "engagement" in name else "created_date").count()
+    assert dict(days.collect()) == {date(2024, 1, 1): 19_990, date(2024, 2, 2): 10}
+
+
+def test_a_keyed_table_reads_the_same_however_its_batches_were_folded(spark, store, monkeypatch):
+    monkeypatch.setattr(sinks, "SNAPSHOT_EVERY", 2)
+    table, states = sinks.KeyedTable(store, "numbers", ["id"], "id bigint, batch int"), [{}]
+    for batch, size in enumerate([9000, 5, 3, 4, 6, 2, 1]):
+        table.upsert(spark.range(size).selectExpr("id", f"{batch} AS batch"), batch, size)
+        states.append(states[-1] | dict.fromkeys(range(size), batch))
+    for before in (0, 3, 5, 7):
+        assert dict(table.read(before=before).collect()) == states[before]
+    assert dict(table.read(among=spark.range(1, 8)).collect()) == {key: states[-1][key] for key in range(1, 8)}
