@@ -22,7 +22,8 @@ def to_vectors(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.arange(rows + 1, dtype=np.int32) * width, matrix.ravel())
 
 
-def true_positions(mask: np.ndarray) -> pa.ListArray:
-    """For each row, the list of the columns in which it is true."""
-    offsets = np.concatenate([[0], np.cumsum(mask.sum(axis=1))])
-    return pa.ListArray.from_arrays(offsets.astype(np.int32), np.nonzero(mask)[1].astype(np.int32))
+def nonzero_entries(matrix: np.ndarray, names: tuple[str, str]) -> pa.ListArray:
+    """For each row, the list of the columns in which it is not 0, each with its value."""
+    offsets = np.concatenate([[0], np.cumsum(np.count_nonzero(matrix, axis=1))])
+    entries = pa.StructArray.from_arrays([np.nonzero(matrix)[1], matrix[matrix != 0].astype(np.int64)], names)
+    return pa.ListArray.from_arrays(offsets.astype(np.int32), entries)
