@@ -1,40 +1,41 @@
-"""Gradient boosting of Spark ML's regression trees into a classifier.
+"""Distributed gradient boosting of trees into a classifier.
 
 ``GBTClassifier`` takes no nulls, stops at the first tree that fails to improve, and passes over the data for every
 level of every tree. So this is Newton boosting (Friedman, Hastie and Tibshirani, 2000) in stages of several trees:
 
-1. ``RandomForestRegressor`` chooses their splits in shared passes, each tree on its own sample of rows and columns.
-2. One aggregation gives what is needed to fit their leaves in turn, each tree to what the earlier ones left over.
-3. One pass adds them to every row's log-odds and measures the held-out loss after each tree.
+1. One pass per level sums the histograms of all the stage's trees, each over its own sample of rows and columns.
+2. One pass gives what is needed to fit their leaves in turn, each tree to what the earlier ones left over.
+3. One pass over the held-out rows measures the loss after each tree.
+
+The inputs are binned once into a table of a byte per value, which is never written again. A row's log-odds follow
+from that table and the trees so far, so whatever a lost executor had cached is simply computed again. The passes
+use RDDs because their elements are whole NumPy blocks and their results are summed in a tree.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
-from contextlib import closing
-from dataclasses import dataclass, replace
-from random import Random
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass
+from functools import partial
+from operator import add
 
 import numpy as np
-import pyarrow as pa
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import RandomForestRegressor
-from pyspark.sql import DataFrame, Observation
-from pyspark.sql import functions as F
+from pyspark import RDD, StorageLevel
+from pyspark.sql import DataFrame
 
-from dealscope.functions.sql import literal
-from dealscope.learning.ensemble import Ensemble, Tree, staged_log_odds
-from dealscope.learning.splitting import Slots, splits_of
-from dealscope.operators.arrays import to_matrix, to_vectors
-from dealscope.operators.frames import named, summarise
-from dealscope.sources.scratch import RollingCheckpoint
+from dealscope.learning.binning import Bins, Block
+from dealscope.learning.ensemble import Ensemble
+from dealscope.learning.splitting import Stage, held_out_losses, with_derivatives
+from dealscope.operators.frames import summarise
+from dealscope.sources.scratch import working_space
 
-# The largest step, in log-odds, that one row may ask for when splits are chosen.
-MAX_RESPONSE = 4.0
+# There is a task per core, and more if each would have more rows than this.
+MAX_ROWS_PER_TASK = 2_000_000
 
-ROWS_OF_ONE_TASK = 1_000
-MAX_ROWS_PER_TASK = 500_000
+# At most about this many partial sums meet in one place.
+REDUCE_FAN_IN = 32
 
 
 @dataclass(frozen=True)
@@ -69,34 +70,37 @@ def fit(rows: DataFrame, inputs: Sequence[str], parameters: BoostingParameters)
     """Train on ``rows`` of a unique ``id``, the ``inputs``, a ``label`` of 0 or 1 and ``is_held_out``.
 
     Held-out rows only decide when to stop. Won rows are weighted so that both classes weigh the same.
-    Returns None unless the training rows hold both classes. ``rows`` is read twice.
+    The trees depend on the rows and the seed, but not on the order of the rows or on the size of the cluster.
+    Returns None unless the training rows hold both classes. ``rows`` is read three times.
     """
     census = summarise(
         rows,
         won="count_if(NOT is_held_out AND label = 1)",
         lost="count_if(NOT is_held_out AND label = 0)",
         held_out="count_if(is_held_out)",
-        has_nulls=f"array({', '.join(f'bool_or(NOT is_held_out AND {name} IS NULL)' for name in inputs)})",
     ).first()
     if not (census.won and census.lost):
         return None
     train_rows, positive_weight = census.won + census.lost, census.lost / census.won
-    slots, seeds = Slots.of(inputs, census.has_nulls), Random(parameters.seed)
-
-    trees, losses = [], []
-    with closing(RollingCheckpoint()) as checkpoint:
-        state = checkpoint.save(_initial_state(rows, slots, positive_weight, train_rows))
-        while len(trees) < parameters.max_trees and not stopping_point(losses, parameters.patience)[1]:
-            training = _with_derivatives(state.where("NOT is_held_out"))
-            stage = _chosen_splits(training, parameters, seeds.getrandbits(32))[: parameters.max_trees - len(trees)]
-            stage = _with_fitted_leaves(stage, _leaf_sums(stage, training, len(slots)), parameters)
-            observed = Observation()
-            state = checkpoint.save(_advanced(state, stage, len(slots), observed))
-            trees += stage
-            losses += observed.get["losses"] if census.held_out else []
-
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(train_rows / MAX_ROWS_PER_TASK))
+    bins, random = Bins.fit(rows, inputs, parameters.max_bins), np.random.default_rng(parameters.seed)
+
+    stages: list[Stage] = []
+    losses: list[float] = []
+    with working_space(rows.sparkSession), _cached(*bins.blocks(rows, tasks)) as (training, held_out):
+        while (grown := sum(map(len, stages))) < parameters.max_trees:
+            size = min(parameters.trees_per_stage, parameters.max_trees - grown)
+            stage = Stage.drawn(random, size, bins, parameters.row_share, parameters.column_share)
+            with _cached(training.map(partial(with_derivatives, tuple(stages), positive_weight))) as (residuals,):
+                stages.append(_grown(stage, residuals, parameters))
+            if census.held_out:
+                losses += (_summed(held_out, partial(held_out_losses, tuple(stages))) / census.held_out).tolist()
+            if stopping_point(losses, parameters.patience)[1]:
+                break
+
+    trees = [tree for stage in stages for tree in stage.trees(bins)]
     best = stopping_point(losses, parameters.patience)[0] if losses else len(trees) - 1
-    ensemble = Ensemble(tuple(inputs), tuple(map(slots.over_inputs, trees[: best + 1])))
+    ensemble = Ensemble(tuple(inputs), tuple(trees[: best + 1]))
     return Fit(ensemble, train_rows, census.held_out, positive_weight, losses[best] if losses else None)
 
 
@@ -111,87 +115,31 @@ def stopping_point(losses: Sequence[float], patience: int) -> tuple[int, bool]:
     return best, False
 
 
-def _initial_state(rows: DataFrame, slots: Slots, positive_weight: float, train_rows: int) -> DataFrame:
-    """Rows placed and ordered by their id, so that the seed alone decides which ones a tree sees."""
-    # Every task sends a full set of histograms, so tasks grow in number and in size alike.
-    tasks = math.ceil(max(math.sqrt(train_rows / ROWS_OF_ONE_TASK), train_rows / MAX_ROWS_PER_TASK))
-    placed = rows.repartition(tasks, "id").sortWithinPartitions("id")
-    start = named(weight=f"IF(label = 1, {literal(positive_weight)}, 1)", log_odds="0D")
-    return placed.select(slots.vector().alias("features"), "label", "is_held_out", *start)
-
-
-def _with_derivatives(state: DataFrame) -> DataFrame:
-    """Rows with the ``pull`` (negative gradient) and ``curvature`` of their weighted log loss."""
-    return state.selectExpr("*", "1 / (1 + exp(-log_odds)) AS p").selectExpr(
-        "features", "weight", "weight * (label - p) AS pull", "weight * greatest(p * (1 - p), 1e-12) AS curvature"
-    )
-
-
-def _chosen_splits(training: DataFrame, parameters: BoostingParameters, seed: int) -> list[Tree]:
-    confidence = f"greatest(curvature, abs(pull) / {literal(MAX_RESPONSE)})"
-    forest = RandomForestRegressor(
-        weightCol="confidence",
-        numTrees=parameters.trees_per_stage,
-        maxDepth=parameters.max_depth,
-        maxBins=parameters.max_bins,
-        minInstancesPerNode=parameters.min_leaf_rows,
-        bootstrap=False,
-        subsamplingRate=parameters.row_share,
-        featureSubsetStrategy=str(float(parameters.column_share)),
-        seed=seed,
-    )
-    steps = training.selectExpr("features", f"pull / {confidence} AS label", f"{confidence} AS confidence")
-    return splits_of(forest.fit(steps))
-
-
-def _leaf_sums(trees: Sequence[Tree], training: DataFrame, width: int) -> np.ndarray:
-    """For each tree and leaf: its rows' weight, their pull, and the curvature it shares with each leaf so far."""
-    leaves = len(trees[0].value)
-    shape = (len(trees), leaves, 2 + len(trees) * leaves)
-
-    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros(shape)
-        for batch in batches:
-            rows = to_matrix(batch["features"], width)
-            weight, pull, curvature = (batch[name].to_numpy() for name in ("weight", "pull", "curvature"))
-            reached = np.array([tree.leaves(rows) for tree in trees])
-            columns = 2 + reached + leaves * np.arange(len(trees))[:, None]
-            for at, leaf in enumerate(reached):
-                cells = (leaf * shape[2] + columns[: at + 1]).ravel()
-                sums[at] += np.bincount(cells, np.tile(curvature, at + 1), sums[at].size).reshape(leaves, -1)
-                sums[at, :, 0] += np.bincount(leaf, weight, leaves)
-                sums[at, :, 1] += np.bincount(leaf, pull, leaves)
-        yield pa.record_batch({"cell": np.flatnonzero(sums), "amount": sums[sums != 0]})
-
-    arrays = training.withColumn("features", vector_to_array("features"))
-    totals = summarise(arrays.mapInArrow(partial_sums, "cell bigint, amount double"), "cell", amount="sum(amount)")
-    cells, amounts = totals.toArrow().columns
-    return np.bincount(cells, amounts, math.prod(shape)).reshape(shape)
-
-
-def _with_fitted_leaves(trees: Sequence[Tree], sums: np.ndarray, parameters: BoostingParameters) -> list[Tree]:
-    """Give each tree in turn a shrunken Newton step on the pull that the trees before it have left."""
-    values = np.zeros(sums.shape[:2])
-    for at, own in enumerate(sums):
-        pull, shared = own[:, 1], own[:, 2:].reshape(-1, *values.shape)
-        left_over = pull - (shared * values).sum(axis=(1, 2))
-        values[at] = parameters.learning_rate * left_over / (shared[:, at].diagonal() + parameters.leaf_penalty)
-    return [replace(tree, value=value, weight=own[:, 0].copy()) for tree, value, own in zip(trees, values, sums)]
-
-
-def _advanced(state: DataFrame, trees: Sequence[Tree], width: int, observed: Observation) -> DataFrame:
-    """Add trees to every row's log-odds, observing in the same pass the held-out ``losses`` after each of them."""
-
-    @F.arrow_udf("array<double>")
-    def added(features: pa.Array) -> pa.Array:
-        return to_vectors(staged_log_odds(trees, to_matrix(features, width)))
-
-    losses = (
-        f"avg(IF(is_held_out, log1p(exp((1 - 2 * label) * (log_odds + _added[{at}]))), NULL))"
-        for at in range(len(trees))
-    )
-    return (
-        state.withColumn("_added", added(vector_to_array("features")))
-        .observe(observed, *named(losses=f"array({', '.join(losses)})"))
-        .selectExpr("* EXCEPT (log_odds, _added)", "log_odds + element_at(_added, -1) AS log_odds")
-    )
+def _grown(stage: Stage, residuals: RDD, parameters: BoostingParameters) -> Stage:
+    """Choose a stage's splits level by level, then its leaves. Right children's histograms follow by subtraction."""
+    histograms = None
+    for _ in range(parameters.max_depth):
+        left = _summed(residuals, stage.left_histograms)
+        if histograms is None:
+            histograms = left
+        else:
+            histograms = np.stack([left, histograms - left], axis=3).reshape(*left.shape[:2], -1, *left.shape[3:])
+        stage = stage.deepened(histograms, parameters.min_leaf_rows, parameters.leaf_penalty)
+    return stage.with_leaves(_summed(residuals, stage.leaf_sums), parameters.learning_rate, parameters.leaf_penalty)
+
+
+def _summed(blocks: RDD, measure: Callable[[Block], np.ndarray]) -> np.ndarray:
+    def partial_sum(own: Iterable[Block]) -> list[np.ndarray]:
+        return [sum(map(measure, own))]
+
+    depth = max(math.ceil(math.log(blocks.getNumPartitions(), REDUCE_FAN_IN)), 1)
+    return blocks.mapPartitions(partial_sum).treeReduce(add, depth)
+
+
+@contextmanager
+def _cached(*datasets: RDD) -> Iterator[tuple[RDD, ...]]:
+    try:
+        yield tuple(dataset.persist(StorageLevel.MEMORY_AND_DISK) for dataset in datasets)
+    finally:
+        for dataset in datasets:
+            dataset.unpersist()

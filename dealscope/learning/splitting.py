@@ -1,71 +1,149 @@
-"""Choosing the splits of trees, with Spark ML."""
+"""Growing a stage of trees from sums that tasks take over blocks of binned rows."""
 
 from __future__ import annotations
 
-import re
-import sys
-from collections.abc import Iterator, Sequence
+import math
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import RandomForestRegressionModel
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 
-from dealscope.functions.sql import literal
+from dealscope.learning.binning import Bins, Block
 from dealscope.learning.ensemble import Tree
+from dealscope.session import ship_with_tasks
 
-# Nulls are offered to the tree learner as this value below, and again above, all real values.
-NULL_STAND_IN = 1e300
+ship_with_tasks(__name__)
 
-_NODE = re.compile(r"If \(feature (\d+) <= (\S+)\)|Predict: ")
+# Derivatives are rounded to multiples of this, so their sums are exact and do not depend on the order of the rows.
+RESOLUTION = 2.0**-20
 
+_ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
-@dataclass(frozen=True)
-class Slots:
-    """The null-free values that the tree learner sees.
 
-    An input with nulls gets two slots, with its nulls lowest and highest, so each split can choose their side.
+@dataclass(frozen=True)
+class Stage:
+    """Trees that grow together. Every array has a line per tree, and nodes are in heap order as in :class:`Tree`.
+
+    Attributes:
+        salts: With a row's draw, decides whether the tree sees the row.
+        columns: The inputs that the tree may split on.
+        feature: For each split so far, its input.
+        goes_right: For each split so far and each bin, the side that it goes to.
     """
 
-    inputs: Sequence[str]
-    positions: np.ndarray
-    nulls_highest: np.ndarray
+    row_share: float
+    salts: np.ndarray
+    columns: np.ndarray
+    feature: np.ndarray
+    goes_right: np.ndarray
+    value: np.ndarray | None = None
+    weight: np.ndarray | None = None
 
     @classmethod
-    def of(cls, inputs: Sequence[str], has_nulls: Sequence[bool]) -> Slots:
-        positions = np.concatenate([np.arange(len(inputs)), np.flatnonzero(has_nulls)])
-        return cls(inputs, positions, np.arange(len(positions)) >= len(inputs))
+    def drawn(cls, random: np.random.Generator, size: int, bins: Bins, row_share: float, column_share: float) -> Stage:
+        """Trees without splits, each with its own sample of rows and of columns."""
+        draws = random.integers(2**64, size=(size, 1 + len(bins.inputs)), dtype=np.uint64)
+        columns = np.sort(np.argsort(draws[:, 1:])[:, : math.ceil(column_share * len(bins.inputs))])
+        no_splits = np.zeros((size, 0), int), np.zeros((size, 0, bins.null_bin + 1), bool)
+        return cls(row_share, draws[:, 0], columns, *no_splits)
 
     def __len__(self) -> int:
-        return len(self.positions)
-
-    def vector(self) -> Column:
-        values = (
-            f"coalesce(double({self.inputs[position]}), {literal(NULL_STAND_IN if highest else -NULL_STAND_IN)})"
-            for position, highest in zip(self.positions, self.nulls_highest)
+        return len(self.salts)
+
+    def reached(self, bins: np.ndarray) -> np.ndarray:
+        """For each tree and row, the row's node among those below the splits so far."""
+        splits, rows = self.feature.shape[1], bins.shape[1]
+        node, first = np.zeros((len(self), rows), np.intp), np.arange(len(self))[:, None] * splits
+        for _ in range(splits.bit_length()):
+            values = bins.take(self.feature.take(first + node) * rows + np.arange(rows))
+            node = 2 * node + 1 + self.goes_right.take((first + node) * self.goes_right.shape[2] + values)
+        return node - splits
+
+    def steps(self, bins: np.ndarray) -> np.ndarray:
+        """The log-odds that each tree adds to each row."""
+        return np.take_along_axis(self.value, self.reached(bins), axis=1)
+
+    def left_histograms(self, block: Block) -> np.ndarray:
+        """Rows, pull and curvature by tree, node, column and bin, for the root or else for each left child."""
+        shape = (self.feature.shape[1] // 2 + 1, self.columns.shape[1], self.goes_right.shape[2])
+        sums, reached = np.zeros((3, len(self), math.prod(shape))), self.reached(block["bins"])
+        for tree, counted in enumerate(self._sees(block) & (reached % 2 == 0)):
+            rows = np.flatnonzero(counted)
+            lines = (reached[tree, rows] // 2 * shape[1] + np.arange(shape[1])[:, None]) * shape[2]
+            cells = (lines + block["bins"][self.columns[tree]].take(rows, axis=1)).ravel()
+            amounts = (None, *(np.tile(block[name][rows], shape[1]) for name in ("pull", "curvature")))
+            sums[:, tree] = [np.bincount(cells, amount, sums.shape[2]) for amount in amounts]
+        return sums.reshape(3, len(self), *shape)
+
+    def deepened(self, histograms: np.ndarray, min_leaf_rows: int, penalty: float) -> Stage:
+        """Add each node's best split, trying its nulls on either side. Without a gain, all rows go left."""
+        null_bin, total = histograms.shape[-1] - 1, histograms.sum(axis=-1, keepdims=True)
+        below = np.cumsum(histograms[..., :null_bin], axis=-1)
+        left = np.concatenate([below + histograms[..., null_bin:], below], axis=-1)
+        right = total - left
+
+        def worth(sums: np.ndarray) -> np.ndarray:
+            return sums[1] ** 2 / (sums[2] + penalty + RESOLUTION)
+
+        gains = (worth(left) + worth(right) - worth(total)) * (np.minimum(left[0], right[0]) >= max(min_leaf_rows, 1))
+        gains = gains.reshape(*gains.shape[:2], -1)
+        column, nulls_right, cut = np.unravel_index(gains.argmax(axis=2), (self.columns.shape[1], 2, null_bin))
+        goes_right = np.dstack([np.arange(null_bin) > cut[..., None], nulls_right == 1])
+        goes_right &= gains.max(axis=2, keepdims=True) > 0
+        return replace(
+            self,
+            feature=np.hstack([self.feature, np.take_along_axis(self.columns, column, axis=1)]),
+            goes_right=np.hstack([self.goes_right, goes_right]),
         )
-        return array_to_vector(F.expr(f"array({', '.join(values)})"))
-
-    def over_inputs(self, tree: Tree) -> Tree:
-        """A tree that splits on slots, as the equal tree that splits on the inputs."""
-        return replace(tree, feature=self.positions[tree.feature], nulls_right=self.nulls_highest[tree.feature])
-
-
-def splits_of(forest: RandomForestRegressionModel) -> list[Tree]:
-    """The forest's trees with blank leaves. Its outline is the only way to get all nodes in one call."""
-    nodes = _NODE.finditer(forest.toDebugString)
-    return [_next_tree(nodes, 2 ** forest.getMaxDepth() - 1) for _ in range(forest.getNumTrees)]
-
 
-def _next_tree(nodes: Iterator[re.Match], splits: int) -> Tree:
-    """Take one tree, listed depth first, off ``nodes``. Below an early leaf every row goes left."""
-    feature, threshold = np.zeros(splits, int), np.full(splits, sys.float_info.max)
-    pending = [0]
-    while pending:
-        node, (slot, limit) = pending.pop(), next(nodes).groups()
-        if slot is not None:
-            feature[node], threshold[node] = int(slot), float(limit)
-            pending += [2 * node + 2, 2 * node + 1]
-    return Tree(feature, threshold, np.zeros(splits, bool), value=np.zeros(splits + 1), weight=np.zeros(splits + 1))
+    def leaf_sums(self, block: Block) -> np.ndarray:
+        """For each tree and leaf: all rows' weight, its own rows' pull, and their curvature in each leaf so far."""
+        leaves, reached = self.feature.shape[1] + 1, self.reached(block["bins"])
+        sums = np.zeros((len(self), leaves, 2 + len(self) * leaves))
+        columns = 2 + reached + leaves * np.arange(len(self))[:, None]
+        for at, (leaf, seen) in enumerate(zip(reached, self._sees(block))):
+            cells = (leaf * sums.shape[2] + columns[: at + 1]).ravel()
+            sums[at] = np.bincount(cells, np.tile(block["curvature"] * seen, at + 1), sums[at].size).reshape(leaves, -1)
+            sums[at, :, 0] = np.bincount(leaf, block["weight"], leaves)
+            sums[at, :, 1] = np.bincount(leaf, block["pull"] * seen, leaves)
+        return sums
+
+    def with_leaves(self, sums: np.ndarray, learning_rate: float, penalty: float) -> Stage:
+        """Give each tree in turn a shrunken Newton step on the pull that the trees before it have left."""
+        values = np.zeros(sums.shape[:2])
+        for at, own in enumerate(sums):
+            pull, shared = own[:, 1], own[:, 2:].reshape(-1, *values.shape)
+            left_over = pull - (shared * values).sum(axis=(1, 2))
+            values[at] = learning_rate * left_over / (shared[:, at].diagonal() + penalty + RESOLUTION)
+        return replace(self, value=values, weight=sums[:, :, 0].copy())
+
+    def trees(self, bins: Bins) -> list[Tree]:
+        """The finished trees, with splits on the inputs' own values."""
+        thresholds = bins.edges[self.feature, (~self.goes_right[..., :-1]).sum(axis=2) - 1]
+        return list(map(Tree, self.feature, thresholds, self.goes_right[..., -1], self.value, self.weight))
+
+    def _sees(self, block: Block) -> np.ndarray:
+        mixed = (block["draw"] ^ self.salts[:, None]) * _ODD_MULTIPLIER
+        return (mixed ^ mixed >> np.uint64(32)) * _ODD_MULTIPLIER >> np.uint64(32) < int(self.row_share * 2**32)
+
+
+def with_derivatives(stages: Sequence[Stage], positive_weight: float, block: Block) -> Block:
+    """A block with each row's ``weight``, and the ``pull`` (negative gradient) and ``curvature`` of its log loss."""
+    probability = 1 / (1 + np.exp(-_log_odds(stages, block)))
+    weight = np.where(block["label"] == 1, positive_weight, 1.0)
+    amounts = {
+        "weight": weight,
+        "pull": weight * (block["label"] - probability),
+        "curvature": weight * probability * (1 - probability),
+    }
+    return block | {name: np.rint(amount / RESOLUTION) * RESOLUTION for name, amount in amounts.items()}
+
+
+def held_out_losses(stages: Sequence[Stage], block: Block) -> np.ndarray:
+    """A block's total log loss after each tree of the last stage."""
+    log_odds = _log_odds(stages[:-1], block) + stages[-1].steps(block["bins"]).cumsum(axis=0)
+    return np.logaddexp(0, (1 - 2 * block["label"]) * log_odds).sum(axis=1)
+
+
+def _log_odds(stages: Sequence[Stage], block: Block) -> np.ndarray:
+    return sum((stage.steps(block["bins"]).sum(axis=0) for stage in stages), np.zeros(len(block["label"])))

@@ -60,32 +60,6 @@ def materialize(frame: DataFrame, purpose: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
-class RollingCheckpoint:
-    """Reliable checkpoints of an iteration's state, of which only the newest is kept.
-
-    Unlike a written table, a checkpoint keeps its partitions and their row order.
-    """
-
-    def __init__(self) -> None:
-        self._written: Location | None = None
-
-    def save(self, state: DataFrame) -> DataFrame:
-        """Compute ``state`` into a new checkpoint. The one saved before can no longer be read."""
-        spark = state.sparkSession
-        if spark.sparkContext.getCheckpointDir() is None:
-            spark.sparkContext.setCheckpointDir(application_folder(spark).uri)
-        saved = state.checkpoint()
-        self.close()
-        self._written = Location(spark, saved._jdf.queryExecution().logical().rdd().getCheckpointFile().get())
-        return saved
-
-    def close(self) -> None:
-        """Remove the checkpoint that this object wrote last."""
-        if self._written:
-            self._written.remove()
-        self._written = None
-
-
 def _local_fallback(spark: SparkSession) -> str:
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")

@@ -12,7 +12,7 @@ import pytest
 
 from dealscope.learning import boosting, evaluation, explanation
 from dealscope.learning.boosting import BoostingParameters
-from dealscope.learning.ensemble import Ensemble, Tree, staged_log_odds
+from dealscope.learning.ensemble import Ensemble, Tree
 from dealscope.operators.frames import constant_rows
 from tests.support import by_key
 
@@ -58,7 +58,8 @@ def test_it_learns_the_rule_including_what_nulls_mean(fitted):
 def test_it_keeps_the_trees_up_to_the_best_held_out_loss(fitted, sample):
     values, labels, held_out = sample
     signs = 1 - 2 * labels[held_out, None]
-    losses = np.log1p(np.exp(signs * staged_log_odds(fitted.ensemble.trees, values[held_out]))).mean(axis=0)
+    steps = np.column_stack([tree.value[tree.leaves(values[held_out])] for tree in fitted.ensemble.trees])
+    losses = np.log1p(np.exp(signs * steps.cumsum(axis=1))).mean(axis=0)
     assert losses.argmin() == len(losses) - 1 < QUICK.max_trees
     assert fitted.best_log_loss == pytest.approx(losses[-1])
 
@@ -91,7 +92,14 @@ def test_each_tree_takes_a_small_step_on_what_the_earlier_ones_left(fitted, samp
         log_odds += tree.value[leaves]
 
 
-def test_trees_depend_neither_on_row_order_nor_on_held_out_labels(spark, fitted, sample):
+def test_stages_lose_little_against_growing_tree_by_tree(spark, sample):
+    rows, shallow = frame_of(spark, *sample), BoostingParameters(max_trees=60, max_depth=3)
+    staged, one_by_one = (boosting.fit(rows, INPUTS, replace(shallow, trees_per_stage=size)) for size in (20, 1))
+    assert staged.best_log_loss < 1.03 * one_by_one.best_log_loss
+
+
+def test_trees_depend_neither_on_tasks_nor_on_held_out_labels(spark, fitted, sample, monkeypatch):
+    monkeypatch.setattr(boosting, "MAX_ROWS_PER_TASK", 70)
     values, labels, held_out = sample
     noisy = np.where(held_out & (np.arange(len(labels)) % 10 == 0), 1 - labels, labels)
     again = boosting.fit(frame_of(spark, values, noisy, held_out).repartition(7), INPUTS, replace(QUICK, max_trees=22))

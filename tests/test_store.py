@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from contextlib import closing
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -10,6 +9,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from dealscope import Store
+from dealscope.session import concurrently
 from dealscope.sources import scratch
 from dealscope.sources.store import NotPublished
 
@@ -66,18 +66,35 @@ def test_scratch_tables_go_to_the_configured_checkpoint_folder(spark):
     assert Path(file.removeprefix("file://")).is_relative_to(spark.conf.get("spark.checkpoint.dir"))
 
 
-def test_a_rolling_checkpoint_keeps_only_its_newest_state(spark):
-    def on_disk():
-        return set(Path(spark.conf.get("spark.checkpoint.dir")).glob("*/rdd-*"))
+def test_a_working_space_frees_its_own_scratch_and_no_other(spark):
+    def written(_=None):
+        return Path(scratch.materialize(spark.range(0, 3, 1, 1), "numbers").inputFiles()[0].removeprefix("file://"))
 
-    unrelated = spark.range(2).checkpoint()
-    before, state = on_disk(), spark.range(3)
-    with closing(scratch.RollingCheckpoint()) as checkpoint:
-        for _ in range(3):
-            state = checkpoint.save(state.selectExpr("id + 1 AS id"))
-            assert len(on_disk() - before) == 1
-        assert ids(state) == [3, 4, 5]
-    assert (on_disk(), ids(unrelated)) == (before, [0, 1])
+    before = written()
+    with scratch.working_space(spark):
+        with scratch.working_space(spark):
+            nested = written()
+        own = concurrently(spark, written, range(2))
+        assert [file.exists() for file in (nested, *own)] == [False, True, True]
+    assert [file.exists() for file in (before, *own, written())] == [True, False, False, True]
+
+
+def test_reading_one_day_of_a_log_opens_no_other(spark, store):
+    log = store.log("ml", "numbers")
+    for start in (0, 2):
+        log.append(spark.range(start, start + 2).selectExpr("DATE '2025-01-01' + int(id % 2) AS prediction_date", "id"))
+    assert log.read().columns == ["prediction_date", "id"]
+    # The other day's files are corrupted on purpose, so that opening one would fail.
+    for file in (others := list(Path(log.folder.uri).glob("*/prediction_date=2025-01-01/*.parquet"))):
+        file.write_bytes(b"damaged")
+    assert others and ids(log.read().where("prediction_date = DATE '2025-01-02'")) == [1, 3]
+
+
+def test_a_log_still_reads_batches_that_are_not_filed_by_day(spark, store):
+    rows = spark.range(2).selectExpr("id", "DATE '2025-01-01' AS prediction_date")
+    store.table("ml", "numbers").replace(rows)
+    store.log("ml", "numbers").append(rows)
+    assert ids(store.log("ml", "numbers").read().where("prediction_date IS NOT NULL")) == [0, 0, 1, 1]
 
 
 def test_a_cluster_without_a_checkpoint_folder_is_refused():
