@@ -8,6 +8,7 @@ from functools import cached_property, partial
 from pyspark.sql import DataFrame, SparkSession
 
 from dealscope.plans import features, predictions, staging, star, summaries
+from dealscope.retrieval import descriptions
 from dealscope.settings import DEFAULT, Settings
 from dealscope.sources.inputs import read_table, stream_table
 from dealscope.sources.scratch import materialize
@@ -16,7 +17,8 @@ from dealscope.sources.scratch import materialize
 class Models:
     """Every model over one set of input tables, each as a lazy DataFrame.
 
-    Asking for a model plans only what it depends on, and computes nothing.
+    Asking for a model plans only what it depends on. It computes nothing, except that the feature table first
+    stores the cleaned deals, which it reads several times, and their median durations.
 
     Args:
         read: Gives the input table of a name.
@@ -179,9 +181,14 @@ class Models:
 
     @cached_property
     def deal_features(self) -> DataFrame:
-        medians = features.median_days_to_close(self.stg_opportunities)
+        medians = features.median_days_to_close(self.stored("stg_opportunities"))
         return features.deal_features(self.fact_opportunities, self.dim_account, medians, self.settings)
 
+    @cached_property
+    def described_deals(self) -> DataFrame:
+        """The feature table with each deal's ``description``."""
+        return descriptions.described(self.deal_features, self.stg_opportunities, self.stg_users)
+
     @cached_property
     def latest_predictions(self) -> DataFrame:
         return predictions.latest_predictions(self.raw("ml_predictions"))

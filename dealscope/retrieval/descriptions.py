@@ -2,13 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from dealscope.functions.grading import grade
-from dealscope.functions.sql import decoded, literal
-from dealscope.vocabulary import DEAL_TYPE_NAMES, DIVISIONS, REGION_NAMES, SENIORITY_NAMES
+from dealscope.functions.sql import decoded, literal, mapped
+from dealscope.operators.joins import lookup
+from dealscope.vocabulary import (
+    DEAL_TYPE_CODES,
+    DEAL_TYPE_NAMES,
+    DIVISIONS,
+    REGION_CODES,
+    REGION_NAMES,
+    SENIORITY_NAMES,
+)
 
 
 @dataclass(frozen=True)
@@ -42,6 +51,7 @@ LABELS = {
 
 # A line reads "<label>: <value>" or "<label>: <value> | <remark>".
 VALUE_MARK, REMARK_MARK = ": ", " | "
+_LINE_BREAKS = r"\R+"
 
 
 def signal_grades(features: DataFrame, deals: DataFrame) -> DataFrame:
@@ -63,13 +73,26 @@ def signal_grades(features: DataFrame, deals: DataFrame) -> DataFrame:
     )
 
 
-def described(features: DataFrame) -> DataFrame:
-    """Feature rows with their ``description``."""
+def described(features: DataFrame, deals: DataFrame, users: DataFrame) -> DataFrame:
+    """Feature rows with their ``description``.
+
+    Division, region, kind of deal and the agent's specialism come from the cleaned deals and users. The feature
+    table encodes those strictly, from exact codes, and would call most regions unknown.
+    """
+    agents = users.selectExpr("user_id AS owner_user_id", "division AS agent_division")
+    facts = lookup(deals, agents, "owner_user_id").selectExpr(
+        "opportunity_id",
+        f"{_spelled_out('division', DIVISIONS, DIVISIONS)} AS _division",
+        f"{_spelled_out('region', REGION_CODES, REGION_NAMES)} AS _region",
+        f"{_spelled_out('deal_type', DEAL_TYPE_CODES, DEAL_TYPE_NAMES)} AS _deal_type",
+        "int(nullif(agent_division, '') = upper(division)) AS _is_specialist",
+    )
+    seniority = decoded("agent_seniority_level", SENIORITY_NAMES, first=1)
     blocks = {
         "DEAL SUMMARY": [
-            _line("Division", LABELS["division"]),
-            _line("Region", LABELS["region"]),
-            _line("Kind of deal", LABELS["deal_type"]),
+            _line("Division", "_division"),
+            _line("Region", "_region"),
+            _line("Kind of deal", "_deal_type"),
             _line("Renews a contract", _yes_or_no("is_renewal")),
             _line("Amount in USD", "format_number(deal_value_raw, 0)"),
             _line("Discount", _percent("discount_pct", 1), DISCOUNT.remark("round(discount_pct * 100, 9)")),
@@ -83,14 +106,14 @@ def described(features: DataFrame) -> DataFrame:
             _line("Opened near a quarter end", _yes_or_no("is_fiscal_quarter_end_period")),
         ],
         "AGENT PROFILE": [
-            _line("Level", LABELS["seniority"]),
+            _line("Level", f"coalesce({seniority}, string(agent_seniority_level))"),
             _line(
                 "Win rate in the past year",
                 _percent("agent_trailing_12m_win_rate"),
                 AGENT_FORM.remark("agent_trailing_12m_win_rate"),
             ),
             _line("Deals in hand", "agent_current_open_deals"),
-            _line("Sells in own division", _yes_or_no("is_vertical_specialist")),
+            _line("Sells in own division", _yes_or_no("_is_specialist")),
         ],
         "CLIENT PROFILE": [
             _line("Tier", decoded("account_tier", ("top", "middle"), first=1, otherwise="small or new")),
@@ -106,7 +129,15 @@ def described(features: DataFrame) -> DataFrame:
         ],
     }
     texts = (f"concat_ws('\\n', '{heading}:', {', '.join(lines)})" for heading, lines in blocks.items())
-    return features.selectExpr("*", f"concat_ws('\\n\\n', {', '.join(texts)}) AS description")
+    description = f"concat_ws('\\n\\n', {', '.join(texts)}) AS description"
+    return features.join(facts, "opportunity_id", "left").selectExpr(*features.columns, description)
+
+
+def _spelled_out(column: str, codes: Sequence[str], names: Sequence[str]) -> str:
+    """The name for a known code or name in any case. Any other text stands for itself, on one line."""
+    known = {spelling.upper(): name for code, name in zip(codes, names) for spelling in (code, name)}
+    on_one_line = f"regexp_replace({column}, {literal(_LINE_BREAKS)}, ' ')"
+    return f"coalesce({mapped(f'upper({column})', known)}, nullif({on_one_line}, ''))"
 
 
 def _line(label: str, value: str, remark: str | None = None) -> str:
@@ -119,4 +150,4 @@ def _percent(fraction: str, decimals: int = 0) -> str:
 
 
 def _yes_or_no(flag: str) -> str:
-    return f"IF({flag} = 0, 'no', 'yes')"
+    return f"CASE WHEN {flag} = 0 THEN 'no' WHEN {flag} != 0 THEN 'yes' END"

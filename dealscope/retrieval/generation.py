@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import json
-import re
 import time
 import urllib.request
 from collections.abc import Iterator
@@ -49,23 +48,6 @@ class HostedModel:
             return json.load(response)["choices"][0]["text"]
 
 
-@dataclass(frozen=True)
-class ExampleTally:
-    """Not a language model: it answers with the share of a prompt's examples that were won.
-
-    It is the default, for dry runs and as the baseline that a real model has to beat.
-    """
-
-    name: str = "example-tally"
-
-    def reply(self, prompt: str) -> str:
-        outcomes = re.findall(r"^EXAMPLE \d+ — OUTCOME: (WON|LOST)$", prompt, re.MULTILINE)
-        if not outcomes:
-            raise ValueError("the prompt holds no examples")
-        won, shown = outcomes.count("WON"), len(outcomes)
-        return f"PROBABILITY: {won / shown:.2f}\nREASONING: {won} of the {shown} most similar deals were won."
-
-
 @dataclass(frozen=True)
 class CallPolicy:
     """How hard each task presses the model."""
@@ -76,9 +58,11 @@ class CallPolicy:
 
 
 def configured_model(spark: SparkSession) -> LanguageModel:
-    """The hosted model that the session's settings name, or else the tally of examples."""
-    url = spark.conf.get(URL_SETTING, None)
-    return HostedModel(url, spark.conf.get(NAME_SETTING)) if url else ExampleTally()
+    """The hosted model that the session's settings name. Without one there is no second opinion to be had."""
+    url, name = (spark.conf.get(setting, None) for setting in (URL_SETTING, NAME_SETTING))
+    if not (url and name):
+        raise ValueError(f"no language model is configured; set {URL_SETTING} and {NAME_SETTING}")
+    return HostedModel(url, name)
 
 
 def generate_replies(

@@ -6,20 +6,22 @@ import io
 import json
 import re
 import urllib.request
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from datetime import date, datetime
 
 import numpy as np
 import pytest
 
 from dealscope import Models
-from dealscope.jobs import second_opinion
+from dealscope.jobs import scoring, second_opinion
 from dealscope.operators.frames import constant_rows, no_rows
 from dealscope.plans import predictions
 from dealscope.queries import retrieval
 from dealscope.queries.statements import statement
-from dealscope.retrieval import embeddings, generation
-from dealscope.retrieval.generation import CallPolicy, ExampleTally
+from dealscope.retrieval import generation
+from dealscope.retrieval.embeddings import TextEncoder
+from dealscope.retrieval.generation import CallPolicy
+from tests.fake_models import ExampleTally
 from tests.support import by_key, rows_of, run_sql
 
 HEADINGS = re.compile("DEAL SUMMARY.*AGENT PROFILE.*CLIENT PROFILE.*ENGAGEMENT SIGNALS", re.DOTALL)
@@ -30,6 +32,7 @@ NOON = datetime(2024, 12, 31, 12)
 def models(spark, awkward):
     opened = Models.open(spark, awkward)
     opened.stored("deal_features")
+    opened.stored("described_deals")
     return opened
 
 
@@ -77,15 +80,52 @@ def test_descriptions_are_complete_and_keep_the_outcome_to_themselves(texts, dea
         assert ("extreme concession" in text) == (deals[deal]["discount_pct"] >= 0.3)
 
 
-def test_numbers_of_the_same_size_embed_alike(spark):
-    amounts = {"a": "382,250", "b": "301,000", "c": "38,225", "d": "982,250"}
-    rows = [(deal, f"HEAD:\nAmount: {amount}") for deal, amount in amounts.items()]
-    found = dict(embeddings.embed(constant_rows(spark, ["opportunity_id", "description"], rows)).collect())
-    assert [np.dot(found["a"], found[other]) for other in "bcd"] == pytest.approx([1, 0, 0])
+def test_descriptions_name_the_region_and_the_specialist_wherever_they_appear(spark, models_of):
+    deal = {"owner_user_id": "U", "division": "TalentEdge", "region": "NORTH AMERICA", "deal_type": "New"}
+    other = {"opportunity_id": "X", "owner_user_id": "U", "division": "XR", "region": "eu"}
+    few = models_of(
+        crm_opportunities=[deal | {"opportunity_id": "C", "is_won": 1}, deal | {"opportunity_id": "O"}, other],
+        crm_users=[{"user_id": "U", "division": "TalentEdge"}],
+        deal_embeddings=[{"opportunity_id": key, "embedding": [1.0] * 64} for key in "CO"],
+    )
+    strict = by_key(few.stored("described_deals"), "opportunity_id")["C"]
+    assert (strict["region_encoded"], strict["is_vertical_specialist"]) == (-1, 0)
+    described = dict(retrieval.deal_descriptions(spark, few).collect())
+    stored, asked = retrieval.vector_store_build(spark, few).first(), retrieval.few_shot_prompts(spark, few).first()
+    for fact in ("Region: North America", "Sells in own division: yes", "Kind of deal: New Business"):
+        assert [text.count(fact) for text in (described["O"], stored.document, asked.prompt)] == [1, 1, 2]
+    for fact in ("Division: XR", "Region: Europe", "Sells in own division: no\n", "Kind of deal: not known"):
+        assert fact in described["X"]
+
+
+def described_as(spark, texts):
+    return constant_rows(spark, ["opportunity_id", "description"], texts.items())
+
+
+def test_closer_numbers_embed_closer_and_every_digit_counts(spark):
+    amounts = ["382,250", "382,950", "301,000", "982,250", "3,822"]
+    rows = described_as(spark, {amount: f"HEAD:\nAmount: {amount}" for amount in amounts})
+    found = dict(TextEncoder.fit(rows).embed(rows).collect())
+    distances = [np.linalg.norm(np.subtract(found[amounts[0]], found[amount])) for amount in amounts]
+    assert (np.diff(distances) > 0).all()
+
+
+def test_a_stored_encoder_gives_every_whole_text_one_unit_vector(spark):
+    long = "Region: Europe\n" * 2000
+    texts = {"note": "big renewal, client is keen", "long": long, "longer": long + "!", "blank": "", "none": None}
+    encoder = TextEncoder.fit(described_as(spark, texts))
+    together = dict(encoder.embed(described_as(spark, texts)).collect())
+    reloaded = TextEncoder(**json.loads(json.dumps(asdict(encoder))))
+    assert dict(reloaded.embed(described_as(spark, {"note": texts["note"]})).collect())["note"] == together["note"]
+    assert np.allclose(np.linalg.norm(list(together.values()), axis=1), 1)
+    assert together["long"] != together["longer"] and together["note"] != together["blank"] == together["none"]
 
 
-def test_no_descriptions_give_no_vectors(spark):
-    assert embeddings.embed(no_rows(spark, "opportunity_id string, description string")).count() == 0
+def test_an_encoder_fitted_on_nothing_still_embeds(spark):
+    nothing = no_rows(spark, "opportunity_id string, description string")
+    encoder = TextEncoder.fit(nothing)
+    assert encoder.embed(nothing).count() == 0
+    assert np.linalg.norm(encoder.embed(described_as(spark, {"a": "new"})).first().embedding) == pytest.approx(1)
 
 
 def test_deals_with_close_text_vectors_tend_to_end_alike(spark, medium_models):
@@ -98,18 +138,55 @@ def test_deals_with_close_text_vectors_tend_to_end_alike(spark, medium_models):
     assert np.mean((train.target_is_won.to_numpy()[nearest].mean(axis=1) > 0.5) == test.target_is_won) > 0.7
 
 
-def test_text_vectors_find_neighbours_for_every_undecided_deal(spark, models, deals):
-    found = by_key(retrieval.similar_deals_by_text(spark, models), "opportunity_id", "neighbour_rank")
-    undecided = [deal for deal, row in deals.items() if row["target_is_won"] is None]
+def recall(neighbours: dict[str, list[str]], vectors: dict, closed: list[str]) -> float:
+    """The share of neighbours that are as similar as their deal's true twelfth nearest."""
+    candidates, good = np.array([vectors[deal] for deal in closed]), []
+    for deal, found in neighbours.items():
+        cosines = np.array([vectors[other] for other in found]) @ vectors[deal]
+        assert len(set(found)) == 12 and set(found) <= set(closed) and (np.diff(cosines) < 1e-6).all()
+        good += list(cosines >= np.sort(candidates @ vectors[deal])[-12] - 1e-6)
+    return np.mean(good)
+
+
+def test_text_vectors_find_the_true_neighbours_of_every_undecided_deal(spark, medium_models):
+    labels = dict(medium_models.deal_features.select("opportunity_id", "target_is_won").collect())
+    found = by_key(retrieval.similar_deals_by_text(spark, medium_models), "opportunity_id", "neighbour_rank")
+    undecided = [deal for deal, label in labels.items() if label is None]
     assert found.keys() == {(deal, rank) for deal in undecided for rank in range(1, 13)}
+    neighbours = {deal: [found[deal, rank]["neighbour_id"] for rank in range(1, 13)] for deal in undecided}
+    encoded = dict(retrieval.deal_text_embeddings(spark, medium_models).collect())
+    assert recall(neighbours, encoded, list(labels.keys() - neighbours.keys())) >= 0.9
 
 
-def test_an_encoder_of_ones_own_sees_every_whole_text(spark, models, texts):
-    def load_encoder():
-        return lambda batch: [[len(text), 1] for text in batch]
+def test_the_run_from_descriptions_stores_scores_and_compares(spark, models, awkward, deals):
+    found = by_key(retrieval.second_opinion_run(spark, models), "opportunity_id")
+    encoded = dict(retrieval.deal_text_embeddings(spark, models).collect())
+    assert {deal: row["embedding"] for deal, row in found.items()} == encoded
+    closed = [deal for deal, row in deals.items() if row["target_is_won"] is not None]
+    assert {tuple(found.pop(deal).values())[2:] for deal in closed} == {("stored", None, None, None)}
+    assert recall({deal: row["neighbour_ids"].split(",") for deal, row in found.items()}, encoded, closed) >= 0.9
 
-    found = dict(embeddings.embed_with(retrieval.deal_descriptions(spark, models), load_encoder).collect())
-    assert found == {deal: [len(text), 1] for deal, text in texts.items()}
+    last, scores = todays_replies(awkward), by_key(models.latest_predictions, "opportunity_id")
+    assert found.keys() & last.keys() & scores.keys()
+    for deal, row in found.items():
+        verdict = last[deal]["llm_win_probability"] if deal in last else None
+        gap = abs(verdict - scores[deal]["win_probability"]) if deal in last and deal in scores else None
+        assert (row["status"], row["llm_win_probability"]) == ("scored" if deal in last else "no_reply", verdict)
+        assert row["probability_delta"] == pytest.approx(gap, abs=5.1e-7)
+
+
+def test_a_deal_created_after_the_store_was_built_is_scored(spark, models, store):
+    second_opinion.build_vector_store(models.described_deals, None, store)
+    built = (store.root / "vectors").fingerprint()
+    new = spark.sql("SELECT 'NEW' AS opportunity_id, int(NULL) AS target_is_won, 'Region: India' AS description")
+    ask = second_opinion.asking(ExampleTally(), store, NOON)
+    for _ in range(2):
+        [scored] = second_opinion.score_undecided_deals(new, None, ask, store, models.settings).collect()
+        assert (scored.status, scored.similar_deals_count) == ("scored", 12)
+    assert second_opinion.logged_verdicts(store).count() == 1 and (store.root / "vectors").fingerprint() == built
+    assert scoring.compare_models(models, store, second_opinion.latest_verdicts(store)).count() == 0
+    with pytest.raises(ValueError, match="built from descriptions"):
+        second_opinion.score_undecided_deals(new, models.raw("deal_embeddings"), ask, store, models.settings)
 
 
 def test_the_vector_store_holds_every_closed_deal_with_a_usable_vector(spark, models, deals, texts, vectors):
@@ -135,7 +212,10 @@ def test_prompts_show_the_neighbours_and_then_the_deal(spark, models, deals, tex
         assert texts[deal] in rest and rest.endswith("Your prediction:")
 
 
-def test_the_default_model_agrees_with_the_neighbour_vote(spark, models, deals):
+def test_the_prompts_reach_the_model_with_the_neighbours_of_the_vote(spark, models, deals, monkeypatch):
+    with pytest.raises(ValueError, match="no language model is configured"):
+        retrieval.llm_generate_replies(spark, models)
+    monkeypatch.setattr(retrieval, "configured_model", lambda _: ExampleTally())
     votes = by_key(retrieval.neighbour_vote(spark, models), "opportunity_id")
     verdicts = by_key(predictions.parsed(retrieval.llm_generate_replies(spark, models)), "opportunity_id")
     assert verdicts and verdicts.keys() == votes.keys()
@@ -145,11 +225,15 @@ def test_the_default_model_agrees_with_the_neighbour_vote(spark, models, deals):
         assert verdicts[deal]["llm_win_probability"] == pytest.approx(vote["vote_probability"], abs=0.0051)
 
 
-def test_batch_scoring_uses_the_days_last_reply(spark, models, awkward, deals, vectors):
+def todays_replies(folder: str) -> dict:
     replies = sorted(
-        rows_of(run_sql(statement("llm_parse_replies"), awkward)), key=lambda r: (r["requested_at"], r["request_id"])
+        rows_of(run_sql(statement("llm_parse_replies"), folder)), key=lambda r: (r["requested_at"], r["request_id"])
     )
-    last = {reply["opportunity_id"]: reply for reply in replies if reply["prediction_date"] == date(2024, 12, 31)}
+    return {reply["opportunity_id"]: reply for reply in replies if reply["prediction_date"] == date(2024, 12, 31)}
+
+
+def test_batch_scoring_uses_the_days_last_reply(spark, models, awkward, deals, vectors):
+    last = todays_replies(awkward)
     found = by_key(retrieval.llm_batch_score(spark, models), "opportunity_id")
     assert found.keys() == {deal for deal, row in deals.items() if row["target_is_won"] is None}
     assert {row["status"] for row in found.values()} == {"scored", "no_vector", "no_reply"}
@@ -182,7 +266,7 @@ def test_a_second_run_retries_only_the_failures(models, store):
                 raise ValueError("not today")
             return "PROBABILITY: 0.5"
 
-    features, supplied = models.deal_features, models.raw("deal_embeddings")
+    features, supplied = models.described_deals, models.raw("deal_embeddings")
 
     def run(model, deals=features):
         ask = second_opinion.asking(model, store, NOON)
