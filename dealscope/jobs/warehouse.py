@@ -8,14 +8,14 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from dealscope.functions.sql import literal
-from dealscope.operators.checks import run_checks
+from dealscope.operators.checks import Check, run_checks
 from dealscope.operators.frames import stacked, summarise
 from dealscope.plans import summaries
 from dealscope.plans.models import Models
 from dealscope.plans.quality import ALL_CHECKS
 from dealscope.session import concurrently
 from dealscope.sources.files import digest
-from dealscope.sources.scratch import materialize
+from dealscope.sources.scratch import materialize, working_space
 from dealscope.sources.store import Store, read_commits
 
 logger = logging.getLogger(__name__)
@@ -85,9 +85,22 @@ def build(models: Models, store: Store, select: Iterable[str] = (), run_id: str
     """
     chosen = _selection(select)
     builds, label = store.table("audit", "build_summary"), run_id and f"{run_id}-{digest(*sorted(chosen))}"
-    if finished := builds.find(label):
-        attach(models, store, chosen)
-        return read_commits([finished])
+    if not builds.find(label):
+        with working_space(store.spark):
+            builds.replace(_built(models, store, chosen, run_id), label)
+    attach(models, store, chosen)
+    return read_commits([builds.find(label) or builds.newest()])
+
+
+def refresh_account_activity(models: Models, store: Store) -> DataFrame:
+    """Store the cleaned accounts with the last activity date that their deals give, and return them."""
+    accounts = summaries.accounts_with_last_activity(
+        models.stg_accounts, models.stg_opportunities, models.stg_activities
+    )
+    return store.table("silver", "accounts_with_last_activity").replace(accounts)
+
+
+def _built(models: Models, store: Store, chosen: set[str], run_id: str | None) -> DataFrame:
     models = with_stored_tables(models, store, rebuilt=chosen)
     published, results = {}, []
 
@@ -102,15 +115,7 @@ def build(models: Models, store: Store, select: Iterable[str] = (), run_id: str
             published.update(zip(names, concurrently(store.spark, built, names)))
         if checks := [check for check in ALL_CHECKS if check.model in chosen and LAYER_OF[check.model] == layer]:
             results.append(_checked(checks, models.using(**published), store, run_id))
-    return builds.replace(_summary(published, stacked(results)), label)
-
-
-def refresh_account_activity(models: Models, store: Store) -> DataFrame:
-    """Store the cleaned accounts with the last activity date that their deals give, and return them."""
-    accounts = summaries.accounts_with_last_activity(
-        models.stg_accounts, models.stg_opportunities, models.stg_activities
-    )
-    return store.table("silver", "accounts_with_last_activity").replace(accounts)
+    return _summary(published, stacked(results))
 
 
 def _selection(select: Iterable[str]) -> set[str]:

@@ -3,8 +3,23 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from dealscope.operators.frames import stacked
+from dealscope.sources.scratch import new_folder
+
+BROADCAST_BYTES = 8 << 20
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Compute ``table`` now and, if it measures small, mark it so that joining it shuffles nothing.
+
+    Adaptive execution finds out the size of an aggregate only after it has shuffled the other side too.
+    """
+    folder = new_folder(table.sparkSession, "lookup")
+    table.write.parquet(folder.uri)
+    written = table.sparkSession.read.schema(table.schema).parquet(folder.uri)
+    return F.broadcast(written) if folder.size() <= BROADCAST_BYTES else written
 
 
 def lookup(rows: DataFrame, table: DataFrame, *keys: str, how: str = "left") -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from dealscope.functions.grading import grade
 from dealscope.functions.sql import encoded, first_match
 from dealscope.operators.frames import summarise
-from dealscope.operators.joins import lookup
+from dealscope.operators.joins import broadcast_if_small, lookup
 from dealscope.operators.quantiles import median_of_few_values
 from dealscope.settings import Settings
 from dealscope.vocabulary import DEAL_TYPE_CODES, DEAL_TYPE_NAMES, DIVISIONS, REGION_CODES, REGION_NAMES
@@ -55,7 +55,7 @@ def deal_features(fact: DataFrame, accounts: DataFrame, medians: DataFrame, sett
         regions.append([name.upper() for name in REGION_NAMES])
 
     clients = accounts.selectExpr("account_sk", "account_tier", "avg_deal_value")
-    return lookup(lookup(fact, clients, "account_sk"), medians, "division").selectExpr(
+    return lookup(lookup(fact, clients, "account_sk"), broadcast_if_small(medians), "division").selectExpr(
         "opportunity_id", "opportunity_sk", "fiscal_year", "fiscal_quarter",
         f"{split} AS ml_split",
         "is_won AS target_is_won",
@@ -93,7 +93,7 @@ def deal_velocity_approx(deals: DataFrame) -> DataFrame:
         "division",
         median_days=f"double(percentile_approx(total_days_in_funnel, 0.5, {SKETCH_ACCURACY}))",
     )
-    return lookup(deals, medians, "division").selectExpr(
+    return lookup(deals, broadcast_if_small(medians), "division").selectExpr(
         "opportunity_id", "division", "total_days_in_funnel", "median_days",
         "try_divide(median_days, total_days_in_funnel) AS deal_velocity_score",
     )

@@ -2,19 +2,20 @@
 
 from __future__ import annotations
 
+import re
 from dataclasses import replace
 from datetime import date
 
 import pytest
 
-from dealscope import Settings
+from dealscope import Models, Settings
 from dealscope.functions import cleaning, grading, keys
 from dealscope.functions.sql import literal
 from dealscope.operators.frames import constant_rows
 from dealscope.plans import quality
-from dealscope.queries import warehouse
+from dealscope.queries import learning, warehouse
 from dealscope.settings import Defaults
-from tests.support import by_key, rows_of
+from tests.support import by_key, plan_of, rows_of
 
 
 def applied(spark, expression: str, values: list) -> list:
@@ -65,12 +66,13 @@ def test_one_version_per_record_is_kept(models_of):
         *(account("newer", "2023-01-01", "old"), account(" NEWER", "2024-01-01", "new")),
         *(account("undated", "2024-01-01", "dated"), account("undated", None, "undated")),
         *(account("tied", "2024-01-01", "b"), account("tied", "2024-01-01", "a")),
+        *(account("spelled", "2024-01-01", "a"), account(" Spelled", "2024-01-01", "smaller raw id")),
         *(account("blank", "2024-01-01", "a"), account("blank", "2024-01-01", None)),
     ]
     for order in (rows, rows[::-1] * 2):
         cleaned = by_key(models_of(crm_accounts=order).stg_accounts, "account_id")
         names = {key: row["account_name"] for key, row in cleaned.items()}
-        assert names == {"NEWER": "new", "UNDATED": "undated", "TIED": "a", "BLANK": None}
+        assert names == {"NEWER": "new", "UNDATED": "undated", "TIED": "a", "SPELLED": "smaller raw id", "BLANK": None}
 
 
 def test_defaults_and_today_come_from_the_settings(models_of):
@@ -121,6 +123,13 @@ def test_lenient_matching_recognises_names(models_of):
     assert tuple(lenient.deal_features.select(*columns).first()) == (1, 0, 0)
 
 
+def test_deals_are_deduplicated_once_and_never_shuffled_by_division(spark, small, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    features, velocity = Models.open(spark, small).deal_features, learning.deal_velocity_approx(spark, small)
+    assert not [file for file in features.inputFiles() if "crm_opportunities" in file]
+    assert not re.search(r"Exchange hashpartitioning\([^)]*division", plan_of(features) + plan_of(velocity))
+
+
 def test_all_checks_are_declared():
     assert [len(quality.SILVER_CHECKS), len(quality.GOLD_CHECKS), len(quality.FEATURE_CHECKS)] == [29, 49, 16]
     assert len({(check.model, check.column, check.rule) for check in quality.ALL_CHECKS}) == 94
