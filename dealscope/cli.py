@@ -15,11 +15,11 @@ from pathlib import Path
 from pyspark.sql import DataFrame
 
 from dealscope import queries
-from dealscope.jobs import ingest, inputs, profile, refresh, scoring, second_opinion, training, warehouse
+from dealscope.jobs import ingest, inputs, profile, refresh, reporting, scoring, second_opinion, training, warehouse
 from dealscope.learning.registry import LEAK_FREE_MODEL, WIN_MODEL, Registry
 from dealscope.plans import measures, semantic
 from dealscope.plans.models import Models
-from dealscope.retrieval import embeddings, generation, similar
+from dealscope.retrieval import generation
 from dealscope.session import build_session
 from dealscope.settings import DEFAULT, Settings
 from dealscope.sources.files import Location
@@ -48,6 +48,9 @@ class Run:
     def features(self) -> DataFrame:
         return self.models().stored("deal_features")
 
+    def supplied_vectors(self) -> DataFrame | None:
+        return None if self.options.text_vectors else self.fresh_models().raw("deal_embeddings")
+
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one subcommand. Its result, if it has one, is shown or written to ``--output``."""
@@ -145,24 +148,21 @@ def _refresh(run: Run) -> DataFrame:
 
 def _vector_store(run: Run) -> DataFrame:
     """Rebuild the searchable store of closed deals."""
-    features = run.features()
-    if run.options.text_vectors:
-        vectors, width = second_opinion.embed_descriptions(features, run.store), embeddings.TEXT_VECTOR_WIDTH
-    else:
-        vectors, width = run.fresh_models().raw("deal_embeddings"), similar.VECTOR_WIDTH
-    return second_opinion.build_vector_store(features, vectors, run.store, width)
+    deals = run.models().stored("described_deals")
+    return second_opinion.build_vector_store(deals, run.supplied_vectors(), run.store).drop("vector")
 
 
 def _second_opinion(run: Run) -> DataFrame:
     """Score the undecided deals with the language model."""
-    models, store = run.fresh_models(), run.store
-    vectors = second_opinion.text_vectors(store).read() if run.options.text_vectors else models.raw("deal_embeddings")
+    models, store = run.models(), run.store
     if run.options.replay:
         replies = second_opinion.replaying(models.raw("llm_responses"))
     else:
         now = datetime.combine(run.settings.as_of, scoring.utc_now().time())
         replies = second_opinion.asking(generation.configured_model(store.spark), store, now)
-    return second_opinion.score_undecided_deals(run.features(), vectors, replies, store, run.settings)
+    deals = models.stored("described_deals")
+    outcomes = second_opinion.score_undecided_deals(deals, run.supplied_vectors(), replies, store, run.settings)
+    return outcomes.drop("vector", "neighbour_ids")
 
 
 def _compare(run: Run) -> DataFrame:
@@ -170,6 +170,11 @@ def _compare(run: Run) -> DataFrame:
     return scoring.compare_models(run.fresh_models(), run.store)
 
 
+def _reporting(run: Run) -> DataFrame:
+    """Refresh the seven reporting tables, without training or scoring."""
+    return semantic.linked_figures(reporting.refresh(run.fresh_models(), run.store, run.options.run_id))
+
+
 def _stream(run: Run) -> DataFrame:
     """Apply newly arrived input files to a live table, and show that table."""
     store, settings, every, models = run.store, run.settings, run.options.every, run.fresh_models()
@@ -212,8 +217,9 @@ def _measure(run: Run) -> DataFrame:
 
 
 def _sql(run: Run) -> DataFrame:
-    """Run Spark SQL over the views silver_<model>, gold_<model> and ml_<model>."""
+    """Run Spark SQL over the reporting tables and the views silver_<model>, gold_<model> and ml_<model>."""
     warehouse.attach(run.fresh_models(), run.store)
+    reporting.attach(run.store)
     return run.store.spark.sql(run.options.statement)
 
 
@@ -267,6 +273,7 @@ _COMMANDS = {
     _vector_store: ["--text-vectors"],
     _second_opinion: ["--text-vectors", "--replay"],
     _compare: [],
+    _reporting: ["--run-id"],
     _stream: ["table", "--every", "--files-per-batch"],
     _runs: ["--leak-free"],
     _superseded: ["--keep"],

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from dealscope.jobs.second_opinion import verdict_log
 from dealscope.operators.frames import no_rows
 from dealscope.plans.models import Models
+from dealscope.plans.predictions import parsed_replies
 from dealscope.settings import DEFAULT, Settings
 from dealscope.sources.files import Location
 from dealscope.sources.inputs import conformed, read_table, table_path
@@ -36,10 +38,20 @@ def open_models(store: Store, source: str | None = None, settings: Settings = DE
 
 
 def import_history(store: Store, source: str | None = None) -> None:
-    """Copy the supplied logs into the store's own, once, so that new rows are appended to that history."""
+    """Copy the supplied logs into the store's own, once, so that new rows are appended to that history.
+
+    The supplied replies also start the language model's prediction log, with the verdict that each one holds.
+    """
     for table in LOGS:
         if (history := _supplied(store, source, table)) is not None:
             store.log("ml", table).append(history, "history")
+    if (replies := _supplied(store, source, "llm_responses")) is not None:
+        import_verdicts(replies, store)
+
+
+def import_verdicts(replies: DataFrame, store: Store) -> None:
+    """Start the language model's prediction log, once, from replies that were collected earlier."""
+    verdict_log(store).append(parsed_replies(replies).drop("is_latest"), "history")
 
 
 def _supplied(store: Store, source: str | None, table: str) -> DataFrame | None:

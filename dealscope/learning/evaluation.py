@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from dealscope.functions.sql import literal
-from dealscope.operators.frames import constant_rows, stacked, summarise
+from dealscope.operators.frames import constant_rows, named, stacked, summarise
 from dealscope.operators.ordering import running_totals
 from dealscope.operators.quantiles import interpolated
 from dealscope.settings import Settings
@@ -29,6 +29,28 @@ def logged_scores(deals: DataFrame, settings: Settings) -> DataFrame:
     ).selectExpr("model_version", "win_probability AS score", "is_won")
 
 
+def calibration(deals: DataFrame) -> DataFrame:
+    """Whether probabilities come true as often as they claim: the model's, and the owners' own guesses.
+
+    ``deals`` have their latest prediction, and both sources judge the same decided ones. There is a row per source
+    and tenth of the probability scale, and one per source over all deals, whose ``bin`` is null.
+    """
+    judged = deals.where("is_won IN (0, 1) AND win_probability IS NOT NULL AND probability_manual BETWEEN 0 AND 100")
+    claims = "stack(2, 'model', win_probability, 'owner', probability_manual / 100) AS (source, probability)"
+    tenths_reached = " + ".join(f"int(probability >= {literal(tenth / 10)})" for tenth in range(1, 10))
+    binned = judged.selectExpr("amount", "is_won", claims).selectExpr("*", f"{tenths_reached} AS bin")
+    return binned.groupingSets([["source", "bin"], ["source"]], "source", "bin").agg(
+        *named(
+            deals="count(*)",
+            mean_probability="avg(probability)",
+            won_share="avg(is_won)",
+            brier_score="avg(pow(probability - is_won, 2))",
+            weighted_value="sum(amount * probability)",
+            won_value="sum(amount) FILTER (WHERE is_won = 1)",
+        )
+    )
+
+
 def threshold_sweep(scores: DataFrame) -> DataFrame:
     """Confusion counts, metrics and business cost at every threshold, marking the best by F1 and by cost.
 

@@ -7,10 +7,11 @@ from itertools import product
 
 from pyspark.sql import DataFrame
 
-from dealscope.functions.sql import decoded, encoded, literal
+from dealscope.functions.sql import decoded, encoded, literal, one_of
 from dealscope.operators.correlation import pairwise_correlations
 from dealscope.operators.frames import constant_rows, summarise
 from dealscope.operators.joins import lookup
+from dealscope.operators.ordering import running_totals
 from dealscope.operators.quantiles import exact_quantiles
 from dealscope.plans.features import MODEL_INPUTS, SKETCH_ACCURACY
 from dealscope.settings import Settings
@@ -105,11 +106,41 @@ def feature_correlations(features: DataFrame) -> DataFrame:
     )
 
 
-def _by_outcome(features: DataFrame, columns: Sequence[str]) -> DataFrame:
-    each = ", ".join(f"'{column}', double({column})" for column in columns)
-    return features.where("target_is_won IN (0, 1)").selectExpr(
-        f"stack({len(columns)}, {each}) AS (feature, value)", f"{decoded('target_is_won', OUTCOMES)} AS outcome"
+def feature_drift(features: DataFrame) -> DataFrame:
+    """How far each model input differs between the training deals and the open deals that are being scored.
+
+    ``ks_distance`` is the exact Kolmogorov-Smirnov distance of the values, rounded to nine decimals. Deals are
+    counted per distinct value, and those counts are accumulated range by range, so no task sorts a whole column.
+    """
+    splits = ("train", "score")
+    values = features.where(one_of("ml_split", splits)).selectExpr("ml_split", _unpivoted(MODEL_INPUTS))
+    figures = {"values": "count(value)", "nulls": "count_if(value IS NULL)", "sum": "sum(value)"}
+    per_split = {
+        f"{split}_{name}": f"{aggregate} FILTER (WHERE ml_split = {literal(split)})"
+        for split, (name, aggregate) in product(splits, figures.items())
+    }
+    counts = summarise(values, "feature", "round(value, 9) AS point", **per_split)
+    seen = running_totals(counts, ["point"], ["feature"], train_seen="train_values", score_seen="score_values")
+    counted = [f"{split}_{name}" for name in ("values", "nulls") for split in splits]
+    drift = summarise(
+        seen,
+        "feature",
+        **{name: f"sum({name})" for name in counted},
+        **{f"{split}_mean": f"try_divide(sum({split}_sum), sum({split}_values))" for split in splits},
+        ks_distance="max(abs(try_divide(train_seen, train_seen_total) - try_divide(score_seen, score_seen_total)))",
     )
+    inputs = constant_rows(features.sparkSession, ["feature"], zip(MODEL_INPUTS))
+    return inputs.join(drift, "feature", "left").fillna(0, counted)
+
+
+def _unpivoted(columns: Sequence[str]) -> str:
+    each = ", ".join(f"'{column}', double({column})" for column in columns)
+    return f"stack({len(columns)}, {each}) AS (feature, value)"
+
+
+def _by_outcome(features: DataFrame, columns: Sequence[str]) -> DataFrame:
+    decided = features.where("target_is_won IN (0, 1)")
+    return decided.selectExpr(_unpivoted(columns), f"{decoded('target_is_won', OUTCOMES)} AS outcome")
 
 
 def _for_every_outcome(boxes: DataFrame, columns: Sequence[str]) -> DataFrame:

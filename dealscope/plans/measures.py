@@ -38,6 +38,14 @@ class Ratio:
     divisor: str
 
 
+@dataclass(frozen=True)
+class PriorYear:
+    """A measure over the same slice one year earlier or, with ``is_change``, how it has moved since then."""
+
+    measure: str
+    is_change: bool = False
+
+
 def _filtered(aggregate: str, **filters: str) -> Measure:
     condition = " AND ".join(f"{column} {test}" for column, test in filters.items())
     return Measure(f"{aggregate} FILTER (WHERE {condition})" if filters else aggregate, frozenset(filters))
@@ -105,7 +113,13 @@ COMPARISON_MEASURES = {
     "avg_delta": Measure("avg(probability_delta)"),
     "max_delta": Measure("max(probability_delta)"),
 }
-MEASURES = DEAL_MEASURES | SELECTED_DEAL_MEASURES | STAGE_MEASURES | REPLY_MEASURES | COMPARISON_MEASURES
+TIME_MEASURES = {
+    "prior_year_win_rate": PriorYear("win_rate"),
+    "win_rate_yoy_change": PriorYear("win_rate", is_change=True),
+}
+MEASURES = (
+    DEAL_MEASURES | TIME_MEASURES | SELECTED_DEAL_MEASURES | STAGE_MEASURES | REPLY_MEASURES | COMPARISON_MEASURES
+)
 
 
 def aggregates(*names: str) -> dict[str, str]:
@@ -118,12 +132,49 @@ def evaluate(
     names: Sequence[str],
     by: Sequence[str] = (),
     slicers: Mapping[str, Sequence[Value]] | None = None,
+    a_year_on: DataFrame | None = None,
 ) -> DataFrame:
     """The named measures for each combination of ``by`` among the rows that the ``slicers`` allow.
 
-    This is one aggregation, plus one for each set of sliced columns that some measure overrides.
+    The ``TIME_MEASURES`` need ``a_year_on``: the same rows with their dates moved one year forward. Groups and
+    slicers apply to those dates, so a slicer on one year still sees the year before, and a group that has rows only
+    in the year before is shown too.
     """
-    slicers = slicers or {}
+    timed = {name: TIME_MEASURES[name] for name in names if name in TIME_MEASURES}
+    plain = list(dict.fromkeys(timed[name].measure if name in timed else name for name in names))
+    current = _evaluated(rows, plain, by, slicers or {})
+    if not timed:
+        return current
+    if a_year_on is None:
+        raise ValueError(f"{', '.join(timed)} can only be evaluated over deals")
+    compared = sorted({measure.measure for measure in timed.values()})
+    earlier = _evaluated(a_year_on, compared, by, slicers or {}).toDF(*by, *(f"_prior_{name}" for name in compared))
+    sides = stacked([current, earlier])
+    both = summarise(sides, *by, **{name: f"max({name})" for name in sides.columns[len(by) :]})
+    shown = {
+        name: _change(own.measure, f"_prior_{own.measure}") if own.is_change else f"_prior_{own.measure}"
+        for name, own in timed.items()
+    }
+    return both.selectExpr(*by, *(f"{shown.get(name, name)} AS {name}" for name in names))
+
+
+def with_prior_year(table: DataFrame, measure: str, by: str, year: str = "year") -> DataFrame:
+    """Add ``prior_year_<measure>`` and ``yoy_change`` to a table that already holds the measure for every year."""
+    prior = f"prior_year_{measure}"
+    year_before = f"PARTITION BY {by} ORDER BY {year} RANGE BETWEEN 1 PRECEDING AND 1 PRECEDING"
+    with_prior = table.selectExpr("*", f"max({measure}) OVER ({year_before}) AS {prior}")
+    return with_prior.selectExpr("*", f"{_change(measure, prior)} AS yoy_change")
+
+
+def _change(now: str, before: str) -> str:
+    """A difference in which one blank side counts as 0."""
+    return f"coalesce({now} - {before}, {now}, -{before})"
+
+
+def _evaluated(
+    rows: DataFrame, names: Sequence[str], by: Sequence[str], slicers: Mapping[str, Sequence[Value]]
+) -> DataFrame:
+    """One aggregation, plus one for each set of sliced columns that some measure overrides."""
     by_overridden = defaultdict(dict)
     for name in (part for name in names for part in _parts(name)):
         by_overridden[MEASURES[name].pinned & {*by, *slicers}][name] = MEASURES[name].sql
@@ -142,15 +193,6 @@ def evaluate(
     return result.selectExpr(*by, *(f"{_from_parts(name)} AS {name}" for name in names))
 
 
-def with_prior_year(table: DataFrame, measure: str, by: str, year: str = "year") -> DataFrame:
-    """Add ``prior_year_<measure>`` from exactly one year earlier and ``yoy_change``, in which a blank counts as 0."""
-    prior = f"prior_year_{measure}"
-    year_before = f"PARTITION BY {by} ORDER BY {year} RANGE BETWEEN 1 PRECEDING AND 1 PRECEDING"
-    return table.selectExpr("*", f"max({measure}) OVER ({year_before}) AS {prior}").selectExpr(
-        "*", f"coalesce({measure} - {prior}, {measure}, -{prior}) AS yoy_change"
-    )
-
-
 def _parts(name: str) -> tuple[str, ...]:
     measure = MEASURES[name]
     return (measure.numerator, measure.divisor) if isinstance(measure, Ratio) else (name,)

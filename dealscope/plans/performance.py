@@ -10,7 +10,7 @@ from dealscope.operators.frames import constant_rows, stacked, summarise
 from dealscope.operators.hierarchy import roll_up
 from dealscope.operators.joins import lookup
 from dealscope.operators.ordering import running_totals
-from dealscope.plans.measures import OVERLOAD_OPEN_DEALS, aggregates, with_prior_year
+from dealscope.plans.measures import OVERLOAD_OPEN_DEALS, aggregates, evaluate, with_prior_year
 from dealscope.plans.star import named_users
 from dealscope.settings import Settings
 from dealscope.sources.scratch import materialize
@@ -18,6 +18,9 @@ from dealscope.vocabulary import OPEN_STAGES
 
 RANKED_FROM_WINS = 5
 HIGH_WIN_RATE_ABOVE = 0.60
+TREND_DIMENSIONS = {
+    "agent": "owner_user_id", "division": "division", "region": "region", "industry": "industry", "total": "NULL",
+}
 
 
 def stage_funnel(history: DataFrame, deals: DataFrame) -> DataFrame:
@@ -54,6 +57,26 @@ def division_win_rate_yoy(deals: DataFrame, settings: Settings) -> DataFrame:
     )
 
 
+def win_rate_yoy_by_dimension(deals: DataFrame, accounts: DataFrame, settings: Settings) -> DataFrame:
+    """Win rate against the same period a year before, per year and month and for every member of each dimension."""
+    decided = lookup(decided_in_calendar(deals, settings), accounts.select("account_id", "industry"), "account_id")
+    decided = decided.select("owner_user_id", "division", "region", "industry", "created_date", "is_won")
+    members = ", ".join(f"{literal(name)}, {column}" for name, column in TREND_DIMENSIONS.items())
+    rows = (
+        materialize(decided, "decided")
+        .selectExpr("created_date", "is_won", f"stack({len(TREND_DIMENSIONS)}, {members}) AS (dimension, member)")
+        .selectExpr("*", "explode(array('year', 'month')) AS grain")
+    )
+
+    def placed(months_later: int) -> DataFrame:
+        day = f"add_months(created_date, {months_later})"
+        return rows.where(settings.in_calendar(day)).selectExpr("*", f"trunc({day}, grain) AS period_start")
+
+    names = ["decided_deals", "win_rate", "prior_year_win_rate", "win_rate_yoy_change"]
+    trends = evaluate(placed(0), names, ["dimension", "member", "grain", "period_start"], a_year_on=placed(12))
+    return trends.withColumnRenamed("win_rate_yoy_change", "yoy_change")
+
+
 def monthly_win_rate(deals: DataFrame, settings: Settings) -> DataFrame:
     """Win rate per division and month of creation."""
     return summarise(

@@ -6,10 +6,13 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
+from dealscope.functions.keys import date_key
 from dealscope.functions.sql import Value
+from dealscope.operators.frames import stacked, summarise
 from dealscope.operators.joins import lookup
 from dealscope.plans import measures
 from dealscope.plans.models import Models
+from dealscope.settings import Settings
 
 SUBJECTS = ("deals", "stages", "comparison")
 
@@ -36,13 +39,62 @@ def measure(
     if unknown := set(names) - measures.MEASURES.keys():
         raise ValueError(f"no such measure: {', '.join(sorted(unknown))}")
     wanted = {*by, *(slicers or {})}
-    rows = _subject_rows(models, subject, names, wanted)
+    rows, a_year_on = _subject_rows(models, subject, names, wanted), None
+    if subject == "deals" and not measures.TIME_MEASURES.keys().isdisjoint(names):
+        a_year_on = _with_dimensions(models, _moved_a_year(rows, wanted, models.settings), wanted)
+    return measures.evaluate(_with_dimensions(models, rows, wanted), names, by, slicers, a_year_on)
+
+
+def linked_figures(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Each deal with what the reporting tables' six relationships lead to, and a row for what leads to no deal.
+
+    Every count therefore adds up to its table's rows, which makes this the reconciliation of a refresh.
+    """
+    stages = summarise(tables["fact_stage_history"], "opportunity_sk", stage_rows="count(*)")
+    verdicts = summarise(
+        tables["llm_predictions"], "opportunity_id", llm_rows="count(*)", llm_total="sum(llm_win_probability)"
+    )
+    compared = summarise(
+        tables["model_comparison"], "opportunity_id", comparison_rows="count(*)", max_delta="max(probability_delta)"
+    )
+    deals = linked = tables["fact_opportunities_scored"]
+    for child in (stages, verdicts, compared):
+        linked = linked.join(child, child.columns[0], "left")
+    linked = lookup(linked, tables["dim_account"].select("account_sk", "account_name"), "account_sk")
+    linked = lookup(linked, tables["dim_user"].selectExpr("user_sk", "full_name AS agent_name"), "user_sk")
+    years = tables["dim_date"].selectExpr("date_sk AS created_date_sk", "year AS created_year")
+
+    unmatched = stacked(child.join(deals, child.columns[0], "left_anti") for child in (stages, verdicts, compared))
+    counts = ("stage_rows", "llm_rows", "comparison_rows")
+    rest = summarise(unmatched, max_delta="max(max_delta)", **{name: f"sum({name})" for name in (*counts, "llm_total")})
+    return stacked([lookup(linked, years, "created_date_sk"), rest]).selectExpr(
+        "opportunity_id", "amount", "win_probability", "account_name", "agent_name", "created_year",
+        *(f"coalesce({name}, 0) AS {name}" for name in counts),
+        "llm_total / llm_rows AS avg_llm_probability",
+        "max_delta",
+    )
+
+
+def _moved_a_year(deals: DataFrame, wanted: set[str], settings: Settings) -> DataFrame:
+    """Deals as if created a year later. Both days must be in the calendar, unless the fiscal year alone places them."""
+    day = "try_to_date(string(created_date_sk), 'yyyyMMdd')"
+    later = f"add_months({day}, 12)"
+    if "fiscal_year" not in wanted or any(column.startswith("created_") for column in wanted):
+        deals = deals.where(f"{settings.in_calendar(day)} AND {settings.in_calendar(later)}")
+    return deals.selectExpr(
+        "* EXCEPT (created_date_sk, fiscal_year)",
+        f"{date_key(later)} AS created_date_sk",
+        "try_add(fiscal_year, 1) AS fiscal_year",
+    )
+
+
+def _with_dimensions(models: Models, rows: DataFrame, wanted: set[str]) -> DataFrame:
     for prefix, (model, key) in DIMENSIONS.items():
         if columns := sorted(column for column in wanted - set(rows.columns) if column.startswith(prefix)):
             dimension = models.get(model)
             renamed = (c if c in dimension.columns else f"{c.removeprefix(prefix)} AS {c}" for c in columns)
             rows = lookup(rows, dimension.selectExpr(f"{dimension.columns[0]} AS {key}", *renamed), key)
-    return measures.evaluate(rows, names, by, slicers)
+    return rows
 
 
 def _subject_rows(models: Models, subject: str, names: Sequence[str], wanted: set[str]) -> DataFrame:

@@ -69,6 +69,11 @@ def feature_correlations(spark: SparkSession, source: Source) -> DataFrame:
     return profiling.feature_correlations(Models.open(spark, source).stored("deal_features"))
 
 
+def feature_drift(spark: SparkSession, source: Source) -> DataFrame:
+    """How far each model input of the open deals differs from the training deals."""
+    return profiling.feature_drift(Models.open(spark, source).deal_features)
+
+
 def win_rate_by_segment(spark: SparkSession, source: Source) -> DataFrame:
     """The win rate by division and by agent seniority."""
     models = Models.open(spark, source)
@@ -182,6 +187,11 @@ def backtest_auc(spark: SparkSession, source: Source) -> DataFrame:
     return evaluation.auc_by_version(_logged_scores(spark, source))
 
 
+def probability_calibration(spark: SparkSession, source: Source) -> DataFrame:
+    """Whether logged probabilities, and the owners' own guesses, come true as often as they claim."""
+    return evaluation.calibration(Models.open(spark, source).scored_deals)
+
+
 def scoring_run_summary(spark: SparkSession, source: Source) -> DataFrame:
     """What each scoring day wrote to the log."""
     return predictions.scoring_run_summary(Models.open(spark, source).raw("ml_predictions"))

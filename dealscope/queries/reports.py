@@ -4,8 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from dealscope.jobs import inputs, reporting
 from dealscope.plans import clients, forecast, measures, performance, semantic
 from dealscope.plans.models import Models, Source
+from dealscope.sources.store import Store
+
+
+def reporting_model_refresh(spark: SparkSession, source: Source) -> DataFrame:
+    """Publish the seven reporting tables and follow their relationships from every deal."""
+    models, store = Models.open(spark, source), Store.temporary(spark)
+    inputs.import_verdicts(models.raw("llm_responses"), store)
+    return semantic.linked_figures(reporting.refresh(models, store))
 
 
 def open_deal_kpis(spark: SparkSession, source: Source) -> DataFrame:
@@ -90,6 +99,12 @@ def division_win_rate_yoy(spark: SparkSession, source: Source) -> DataFrame:
     return performance.division_win_rate_yoy(models.stg_opportunities, models.settings)
 
 
+def win_rate_yoy_by_dimension(spark: SparkSession, source: Source) -> DataFrame:
+    """Win rate against a year before, by agent, division, region, industry and overall, per year and month."""
+    models = Models.open(spark, source)
+    return performance.win_rate_yoy_by_dimension(models.stg_opportunities, models.stg_accounts, models.settings)
+
+
 def monthly_win_rate(spark: SparkSession, source: Source) -> DataFrame:
     """The monthly win-rate trend of each division."""
     models = Models.open(spark, source)

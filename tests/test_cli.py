@@ -8,7 +8,9 @@ import re
 import pytest
 
 from dealscope import cli
+from dealscope.retrieval import generation
 from dealscope.streaming import scores
+from tests.fake_models import ExampleTally
 from tests.support import by_key, read_rows
 
 
@@ -17,7 +19,7 @@ def run(small, store):
     return lambda *arguments: cli.main([*arguments, "--source", small, "--target", store.root.uri])
 
 
-def test_from_raw_tables_to_both_scorers(spark, run, small, store, tmp_path, capsys):
+def test_from_raw_tables_to_both_scorers(spark, run, small, store, tmp_path, capsys, monkeypatch):
     day = ("--as-of", "2025-01-02")
     assert run("import-history") == run("import-history") == 0
     assert run("build", "--select", "fact_opportunities", "ml", *day) == 0
@@ -33,7 +35,12 @@ def test_from_raw_tables_to_both_scorers(spark, run, small, store, tmp_path, cap
     assert run("runs") == 0
     assert json.loads(capsys.readouterr().out)["version"] == "v1"
 
-    assert run("vector-store", "--text-vectors", *day) == run("second-opinion", "--text-vectors", *day) == 0
+    assert run("vector-store", "--text-vectors", *day) == 0
+    assert run("second-opinion", "--text-vectors", *day) == 1
+    assert "no language model is configured" in capsys.readouterr().err
+    assert store.log("ml", "llm_predictions").newest().label == "history"
+    monkeypatch.setattr(generation, "configured_model", lambda _: ExampleTally())
+    assert run("second-opinion", "--text-vectors", *day) == 0
     assert run("compare", "--output", str(tmp_path / "compared"), *day) == 0
     compared = by_key(spark.read.parquet(str(tmp_path / "compared")), "opportunity_id")
     assert any("most similar deals were won" in row["llm_reasoning"] for row in compared.values())
@@ -41,6 +48,9 @@ def test_from_raw_tables_to_both_scorers(spark, run, small, store, tmp_path, cap
     capsys.readouterr()
     assert run("sql", "SELECT max(prediction_date) FROM gold_fact_opportunities_scored") == 0
     assert "2025-01-02" in capsys.readouterr().out
+    both = "llm_predictions JOIN model_comparison USING (opportunity_id)"
+    assert run("sql", f"SELECT max(prediction_date), max(comparison_date) FROM {both}") == 0
+    assert capsys.readouterr().out.count("2025-01-02") == 2
 
 
 def test_reports_and_measures_need_no_store(spark, small, capsys):

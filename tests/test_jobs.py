@@ -9,8 +9,8 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
-from dealscope import Models
-from dealscope.jobs import profile, refresh, scoring, warehouse
+from dealscope import Models, Store
+from dealscope.jobs import inputs, profile, refresh, reporting, scoring, second_opinion, warehouse
 from dealscope.learning.boosting import BoostingParameters
 from dealscope.learning.registry import Registry
 from dealscope.queries.statements import statement
@@ -121,3 +121,28 @@ def test_the_comparison_stays_when_a_scorer_has_nothing(spark, small, store, sil
     stored = scoring.compare_models(models, store).count()
     assert scoring.compare_models(models.using(**{silent: models.raw(silent).limit(0)}), store).count() == 0
     assert store.table("ml", "model_comparison").read().count() == stored > 0
+
+
+def test_a_reporting_refresh_shows_new_log_rows_and_changes_no_log(spark, small, store):
+    models = Models.open(spark, small)
+    models = models.using(fact_opportunities=models.stored("fact_opportunities"))
+    inputs.import_verdicts(models.raw("llm_responses"), store)
+    first = {name: rows.count() for name, rows in reporting.refresh(models, store).items()}
+
+    second_opinion.verdict_log(store).append(second_opinion.logged_verdicts(store).limit(3))
+    scoring.comparison_table(store).replace(models.model_comparison.limit(2))
+    logs = (store.root / "ml").fingerprint()
+    reporting.refresh(models, store)
+    later = spark.newSession()
+    reporting.attach(Store(later, store.root.uri))
+    shown = {name: later.sql(f"SELECT * FROM {name}").count() for name in first}
+    assert shown == first | {"llm_predictions": first["llm_predictions"] + 3, "model_comparison": 2}
+    assert len(shown) == 7 and (store.root / "ml").fingerprint() == logs
+
+
+def test_a_build_frees_its_scratch_but_its_views_stay_readable(spark, small, store):
+    scratch = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(scratch.glob("*/*"))
+    warehouse.build(Models.open(spark, small), store, ["stg_opportunities", "agent_performance"])
+    assert set(scratch.glob("*/*")) == before
+    assert spark.table("silver_agent_performance").count() > 0

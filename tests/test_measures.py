@@ -60,6 +60,31 @@ def test_prior_year_does_not_bridge_gaps(spark):
     assert table(found) == {(2020, None, 0.5), (2021, 0.5, -0.5), (2022, None, None), (2024, None, 0.25)}
 
 
+def test_the_prior_year_is_a_measure_by_any_dimension_and_under_any_slicer(models_of):
+    outcomes = {("A", "2022-03-05"): [1, 0], ("A", "2023-03-09"): [1, 1, 1, 0], ("B", "2022-07-01"): [1]}
+    models = models_of(
+        crm_accounts=[{"account_id": "A", "industry": "Art"}, {"account_id": "B", "industry": "Beer"}],
+        crm_opportunities=[
+            {"opportunity_id": f"{day}{n}", "account_id": account, "created_date": day, "is_won": won}
+            | {"fiscal_year": int(day[:4])}
+            for (account, day), results in outcomes.items()
+            for n, won in enumerate(results)
+        ],
+    )
+    models.stored("fact_opportunities_scored")
+
+    def measured(by, **slicers):
+        names = ["win_rate", "prior_year_win_rate", "win_rate_yoy_change"]
+        return table(semantic.measure(models, "deals", names, by, slicers))
+
+    in_2023 = {("ART", 0.75, 0.5, 0.25), ("BEER", None, 1.0, -1.0)}
+    assert measured(["account_industry"], created_year=[2023]) == in_2023
+    assert measured(["account_industry"], fiscal_year=[2023]) == in_2023
+    assert measured(["created_year", "created_month"], account_industry=["ART"]) == {
+        (2022, 3, 0.5, None, 0.5), (2023, 3, 0.75, 0.5, 0.25), (2024, 3, None, 0.75, -0.75),
+    }
+
+
 def test_other_subjects_reach_the_dimensions_through_their_deal(spark, small):
     found = semantic.measure(Models.open(spark, small), "comparison", ["deals_compared", "max_delta"], ["account_tier"])
     expected = f"""
