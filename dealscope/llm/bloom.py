@@ -23,9 +23,10 @@ ship_with_tasks(__name__)
 # An entry sets five bits of one 64-bit block, so a probe reads memory once. About 1% of probes are false positives.
 BITS_PER_ENTRY = 12
 BITS_SET = 5
+MAX_LEVEL = 64
 # A task counts this many keys together before it sends them on.
 MERGE_KEYS = 1 << 21
-TALLIES = "shard long, keys array<long>, counts array<int>"
+TALLIES = "shard int, keys array<long>, counts array<int>"
 
 
 class Filter(NamedTuple):
@@ -96,7 +97,9 @@ def build_shards(tallied: DataFrame) -> DataFrame:
         blocks = Filter.of(keys, counts).blocks
         yield pa.record_batch({"shard": [key[0].as_py()], "size": [blocks.nbytes], "blocks": [blocks.tobytes()]})
 
-    return tallied.groupBy("shard").applyInArrow(build, "shard long, size long, blocks binary")
+    # Shards are few and equally large, so they are dealt in turn; hashing them would load the tasks unevenly.
+    dealt = tallied.repartitionById(int(tallied.sparkSession.conf.get("spark.sql.shuffle.partitions")), "shard")
+    return dealt.groupBy("shard").applyInArrow(build, "shard long, size long, blocks binary")
 
 
 def collect_filter(built: DataFrame, shards: int) -> Filter:
@@ -116,7 +119,8 @@ def probe_shards(keys: DataFrame, built: DataFrame, shards: int) -> DataFrame:
     def probe(asked: pa.Table, shard: pa.Table) -> pa.Table:
         blocks = np.frombuffer(shard["blocks"][0].as_py() if len(shard) else bytes(8), np.uint64)
         wanted = asked["key"].to_numpy()
-        levels = Filter(blocks, np.array([0, len(blocks)])).levels(wanted.view(np.uint64), np.full(len(wanted), 64))
+        limits = np.full(len(wanted), MAX_LEVEL)
+        levels = Filter(blocks, np.array([0, len(blocks)])).levels(wanted.view(np.uint64), limits)
         return pa.table({"key": wanted[levels > 0], "level": levels[levels > 0]})
 
     routed = keys.selectExpr(f"shiftright(shiftrightunsigned(key, 32) * {shards}, 32) AS shard", "key").distinct()
@@ -125,7 +129,7 @@ def probe_shards(keys: DataFrame, built: DataFrame, shards: int) -> DataFrame:
 
 def _tally_rows(keys: np.ndarray, shards: int) -> pa.RecordBatch:
     keys, counts = np.unique(keys, return_counts=True)
-    owners = shard_of(keys, shards)
+    owners = shard_of(keys, shards).astype(np.int32)
     cuts = run_offsets(owners).astype(np.int32)
     lists = {"keys": keys.view(np.int64), "counts": counts.astype(np.int32)}
     return pa.record_batch(

@@ -1,20 +1,22 @@
 """Scoring texts with an n-gram language model whose counts live in a log-frequency Bloom filter.
 
 Tokens are the words between ASCII white space, with A to Z lowered, and one end token per text. They are identified
-by 64-bit hashes. Single tokens are counted exactly and smoothed by adding one half. Every longer n-gram of the
-training texts is entered in the filter, and its probability leans on the next shorter one's::
+by 64-bit hashes. Every n-gram of the training texts is entered in the filter. Single tokens are smoothed by adding
+one half, and a longer n-gram's probability leans on the next shorter one's::
 
     P(w | h) = (c(h w) + a(h) P(w | shorter h)) / (c(h) + a(h)),    a(h) = smoothing * c(h) ** 0.75
 
 ``a(h)`` stands for the number of different tokens that follow ``h``, which grows like a vocabulary does. An n-gram
 is never more frequent than its two halves, which spares most probes and most of the filter's false positives.
+
+Single tokens are also counted exactly, which gives a baseline score to hold the model's against.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +25,7 @@ from pyspark.sql import functions as F
 
 from dealscope.llm import bloom
 from dealscope.llm.batches import combine, offsets_of, owners_of, resized, text_function
-from dealscope.llm.bloom import Filter, count_of, level_of, tallies
+from dealscope.llm.bloom import MAX_LEVEL, Filter, count_of, tallies
 from dealscope.llm.tables import stage, texts_of
 from dealscope.llm.words import split_words
 from dealscope.operators.frames import summarise
@@ -34,8 +36,9 @@ ship_with_tasks(__name__)
 
 END_TOKEN = np.uint64(1)
 VOCABULARY_GROWTH = 0.75
-SCORES = pa.struct({"n_tokens": pa.int64(), "n_known": pa.int64(), "base_score": pa.float64(), "score": pa.float64()})
-ANSWERS = "array<struct<key long, value long>>"
+SCORES = pa.struct(
+    {"n_tokens": pa.int64(), "base_score": pa.float64(), "score": pa.float64(), "rare_words": pa.list_(pa.int64())}
+)
 
 
 @dataclass(frozen=True)
@@ -50,7 +53,7 @@ class NgramModel:
     n_shards: int
     shards: DataFrame
 
-    def score(self, docs: DataFrame, broadcast_bytes: int = 1 << 27, broadcast_words: int = 1 << 21) -> DataFrame:
+    def score(self, docs: DataFrame, broadcast_bytes: int = 1 << 27, broadcast_words: int = 1 << 20) -> DataFrame:
         """One row per input row: ``doc_id``, ``n_tokens``, ``n_known`` (those seen in training), and the text's log10
         probability by single tokens alone (``base_score``) and by the whole model (``score``).
 
@@ -64,40 +67,54 @@ class NgramModel:
         shared_filter = context.broadcast(tuple(bloom.collect_filter(self.shards, self.n_shards))) if whole else None
         shared_words = context.broadcast(self._frequent_words(broadcast_words))
         order, smoothing = self.order, self.smoothing
-        log_total = math.log10(self.train_tokens + 0.5 * (self.vocabulary_size + 1))
-
-        def rare_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-            tokens, offsets = _tokens(texts)
-            rare = _looked_up(tokens, *shared_words.value) == 0
-            return owners_of(offsets)[rare], tokens[rare]
+        total = self.train_tokens + 0.5 * (self.vocabulary_size + 1)
 
-        def all_ngrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-            tokens, offsets = _tokens(texts)
-            ends, keys = map(np.concatenate, zip(*_ngrams(tokens, offsets, order)))
-            return owners_of(offsets)[ends], keys
-
-        def log_probabilities(texts: pa.Array, joined_words: pa.Array, joined_levels: pa.Array) -> pa.Array:
-            def joined(keys: np.ndarray, limits: np.ndarray) -> np.ndarray:
-                return np.minimum(_looked_up(keys, *_answers(joined_levels)), limits)
+        def log_probabilities(texts: pa.Array, answers: pa.Array) -> pa.Array:
+            def answered(keys: np.ndarray, limits: np.ndarray) -> np.ndarray:
+                return np.minimum(_looked_up(keys, *_as_table(answers)), limits)
 
+            probe = Filter(*shared_filter.value).levels if whole else answered
             tokens, offsets = _tokens(texts)
-            counts = _looked_up(tokens, *shared_words.value)
-            counts[counts == 0] = _looked_up(tokens[counts == 0], *_answers(joined_words))
-            base = np.log10(counts + 0.5) - log_total
-            probe = Filter(*shared_filter.value).levels if whole else joined
-            full = np.log10(_interpolated(tokens, offsets, counts, 10**base, probe, order, smoothing))
-            sums = (np.add.reduceat(terms, offsets[:-1]) for terms in ((counts > 0).astype(np.int64), base, full))
-            return pa.StructArray.from_arrays([np.diff(offsets), *sums], fields=list(SCORES))
-
-        texts = texts_of(docs)
-        rows = texts.withColumns(dict.fromkeys(["words", "levels"], F.lit(None).cast(ANSWERS)))
-        if self.vocabulary_size > broadcast_words:
-            rows = _with_answers(rows, "words", _questions(texts, rare_words), self.words)
-        if not whole:
-            asked = stage(_questions(texts, all_ngrams), "probes")
-            rows = _with_answers(rows, "levels", asked, bloom.probe_shards(asked, self.shards, self.n_shards))
-        scores = text_function(log_probabilities, SCORES)("text", "words", "levels")
-        return rows.select("doc_id", scores.alias("scores")).select("doc_id", "scores.*")
+            words, word_at = np.unique(tokens, return_inverse=True)
+            levels = probe(words, np.full(len(words), MAX_LEVEL))[word_at]
+            full = np.log10(_interpolated(tokens, offsets, levels, total, probe, order, smoothing))
+            counts = _looked_up(words, *shared_words.value)[word_at]
+            sums = (np.add.reduceat(terms, offsets[:-1]) for terms in (np.log10((counts + 0.5) / total), full))
+            rare = np.flatnonzero(counts == 0)
+            rare_words = pa.ListArray.from_arrays(np.searchsorted(rare, offsets), tokens[rare].view(np.int64))
+            return pa.StructArray.from_arrays([np.diff(offsets), *sums, rare_words], fields=list(SCORES))
+
+        rows = texts_of(docs).withColumn("answers", F.lit(0)) if whole else self._with_answers(texts_of(docs))
+        scored = rows.select("doc_id", text_function(log_probabilities, SCORES)("text", "answers").alias("scores"))
+        scored = scored.selectExpr("monotonically_increasing_id() AS row", "doc_id", "scores.*")
+        scored = stage(scored.withColumn("n_rare", F.size("rare_words")), "scores")
+
+        # Rare words were scored as unknown. What their counts add is joined to the scores, so no text has to move.
+        rare = lookup(scored.selectExpr("row", "explode(rare_words) AS key"), self.words, "key", how="inner")
+        gains = summarise(rare, "row", found="count(*)", gain="sum(log10(2 * count + 1))")
+        return scored.join(gains, "row", "left").selectExpr(
+            "doc_id",
+            "n_tokens",
+            "n_tokens - n_rare + coalesce(found, 0) AS n_known",
+            "base_score + coalesce(gain, 0) AS base_score",
+            "score",
+        )
+
+    def _with_answers(self, texts: DataFrame) -> DataFrame:
+        """Each text with the levels of its n-grams, which are sent to the shards that hold them."""
+        order = self.order
+
+        def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in resized(batches, "text"):
+                tokens, offsets = _tokens(batch["text"])
+                askers = batch["asker"].take(owners_of(offsets))
+                for ends, keys in _ngrams(tokens, offsets, order):
+                    yield pa.record_batch({"asker": askers.take(ends), "key": keys.view(np.int64)})
+
+        texts = texts.withColumn("asker", F.xxhash64("doc_key"))
+        asked = stage(texts.select("asker", "text").mapInArrow(ask, "asker long, key long"), "probes")
+        found = lookup(asked, bloom.probe_shards(asked, self.shards, self.n_shards), "key", how="inner")
+        return texts.join(summarise(found, "asker", answers="collect_set(struct(key, level))"), "asker", "left")
 
     def _frequent_words(self, limit: int) -> tuple[np.ndarray, np.ndarray]:
         """Sorted keys and counts of at most ``limit`` words: as many whole frequency levels as fit, from the top."""
@@ -113,15 +130,15 @@ class NgramModel:
         return keys[order], frequent["count"].to_numpy()[order]
 
 
-def fit_ngram_model(docs: DataFrame, order: int = 2, smoothing: float = 8.0, shard_ngrams: int = 1 << 18) -> NgramModel:
+def fit_ngram_model(docs: DataFrame, order: int = 2, smoothing: float = 8.0, shard_ngrams: int = 1 << 19) -> NgramModel:
     """Count the n-grams of all documents, up to ``order`` tokens long. None is left out, however rare.
 
     The filter gets a shard per ``shard_ngrams`` n-grams in the texts. Tasks count before they shuffle, so a very
     common n-gram costs a shard one entry per task. A null text is empty, and a repeated row counts each time. A model
     of no documents knows no token and gives every text the probability 1.
     """
-    if order < 2 or smoothing <= 0:
-        raise ValueError("the order is at least 2, and smoothing is positive")
+    if order < 1 or smoothing <= 0:
+        raise ValueError("the order and the smoothing are positive")
 
     def count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for tally in tallies((_tokens(batch["text"])[0] for batch in resized(batches, "text")), shards=1):
@@ -134,7 +151,7 @@ def fit_ngram_model(docs: DataFrame, order: int = 2, smoothing: float = 8.0, sha
     texts = texts_of(docs).select("text")
     words = stage(summarise(texts.mapInArrow(count_words, "key long, count int"), "key", count="sum(count)"), "words")
     train_tokens, vocabulary_size = words.selectExpr("coalesce(sum(count), 0)", "count(*)").first()
-    n_shards = train_tokens * (order - 1) // shard_ngrams + 1
+    n_shards = train_tokens * order // shard_ngrams + 1
     shards = stage(bloom.build_shards(texts.mapInArrow(count_ngrams, bloom.TALLIES)), "filter")
     return NgramModel(order, smoothing, train_tokens, vocabulary_size, words, n_shards, shards)
 
@@ -146,8 +163,9 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _ngrams(tokens: np.ndarray, offsets: np.ndarray, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each length from 2 to ``order``, the positions at which an n-gram of one text ends, and its key."""
+    """For each length from 1 to ``order``, the positions at which an n-gram of one text ends, and its key."""
     keys, depths = tokens.copy(), np.arange(len(tokens)) - np.repeat(offsets[:-1], np.diff(offsets))
+    yield np.arange(len(tokens)), tokens
     for length in range(2, order + 1):
         ends = np.flatnonzero(depths >= length - 1)
         keys[ends] = combine(keys[ends - 1], tokens[ends])
@@ -157,51 +175,32 @@ def _ngrams(tokens: np.ndarray, offsets: np.ndarray, order: int) -> Iterator[tup
 def _interpolated(
     tokens: np.ndarray,
     offsets: np.ndarray,
-    counts: np.ndarray,
-    probabilities: np.ndarray,
+    levels: np.ndarray,
+    total: float,
     probe: Callable[[np.ndarray, np.ndarray], np.ndarray],
     order: int,
     smoothing: float,
 ) -> np.ndarray:
-    """Refine the tokens' own ``probabilities`` by ever longer contexts."""
-    levels, counts = level_of(counts), counts.astype(np.float64)
-    for ends, keys in _ngrams(tokens, offsets, order):
-        contexts = counts[ends - 1]
+    """Each token's probability, from its own level in the filter and then from ever longer contexts."""
+    probabilities = (count_of(levels) + 0.5) / total
+    for ends, keys in islice(_ngrams(tokens, offsets, order), 1, None):
+        contexts = count_of(levels[ends - 1])
         levels[ends] = probe(keys, np.minimum(levels[ends - 1], levels[ends]))
-        counts[ends] = np.minimum(count_of(levels[ends]), np.minimum(contexts, counts[ends]))
         escapes = smoothing * np.maximum(contexts, 1) ** VOCABULARY_GROWTH
-        probabilities[ends] = (counts[ends] + escapes * probabilities[ends]) / (contexts + escapes)
-    return probabilities
+        probabilities[ends] = (count_of(levels[ends]) + escapes * probabilities[ends]) / (contexts + escapes)
+    return np.minimum(probabilities, 1)
 
 
 def _looked_up(wanted: np.ndarray, keys: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """The value of each wanted key in a table with sorted keys, or 0. Searching in order spares the cache."""
+    """The value of each wanted key in a table with sorted keys, or 0."""
     if not len(keys):
         return np.zeros(len(wanted), np.int64)
-    ordered, positions = np.unique(wanted, return_inverse=True)
-    slots = np.minimum(np.searchsorted(keys, ordered), len(keys) - 1)
-    return np.where(keys[slots] == ordered, values[slots], 0)[positions]
+    slots = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    return np.where(keys[slots] == wanted, values[slots], 0)
 
 
-def _answers(joined: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
-    """The keys and values that a join brought to a batch, as one sorted table."""
-    entries = joined.flatten()
+def _as_table(answers: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+    """The keys and levels that a join brought to a batch, sorted by key."""
+    entries = answers.flatten()
     keys, firsts = np.unique(entries.field("key").to_numpy().view(np.uint64), return_index=True)
-    return keys, entries.field("value").to_numpy()[firsts]
-
-
-def _questions(texts: DataFrame, keys_of: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
-    """The keys that each document, known by the hash ``asker``, needs looked up."""
-
-    def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in resized(batches, "text"):
-            rows, keys = keys_of(batch["text"])
-            yield pa.record_batch({"asker": batch["asker"].take(rows), "key": keys.view(np.int64)})
-
-    return texts.selectExpr("xxhash64(doc_key) AS asker", "text").mapInArrow(ask, "asker long, key long")
-
-
-def _with_answers(rows: DataFrame, column: str, questions: DataFrame, table: DataFrame) -> DataFrame:
-    found = lookup(questions, table.toDF("key", "value"), "key", how="inner")
-    answers = summarise(found, "asker", **{column: "collect_set(struct(key, value))"})
-    return rows.drop(column).join(answers, F.xxhash64("doc_key") == F.col("asker"), "left").drop("asker")
+    return keys, entries.field("level").to_numpy()[firsts]
