@@ -60,7 +60,7 @@ def read_csv(source: Location, schema: str | None = None) -> DataFrame:
 
     pieces = materialize(files.pieces().select(_fields(len(names)), "fragment"), "csv")
     rows = pieces.select("fields")
-    if files.continued:
+    if any(files.starts_inside.values()):
         crossing = rejoined(pieces.where("fragment IS NOT NULL").select("fragment.*"))
         rows = rows.union(crossing.where("NOT is_header").select(_fields(len(names))))
     texts = rows.where("fields IS NOT NULL").select("fields.*").toDF(*names)

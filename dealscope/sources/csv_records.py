@@ -44,11 +44,11 @@ Split = tuple[str, int]
 
 @dataclass(frozen=True)
 class CsvFiles:
-    """The lines of some files, each file's first record, and the splits that start inside a quoted field."""
+    """The lines of some files, each file's first record, and whether each split starts inside a quoted field."""
 
     lines: DataFrame
     headers: dict[str, bytes]
-    continued: frozenset[Split]
+    starts_inside: dict[Split, bool]
 
     @classmethod
     def survey(cls, source: Location) -> CsvFiles:
@@ -57,17 +57,16 @@ class CsvFiles:
             "_metadata.file_path AS file", "_metadata.file_block_start AS split", "binary(value) AS line"
         )
         summaries = lines.mapInArrow(_summaries, "file string, split long, ends_inside array<boolean>, header binary")
-        headers, continued = {}, set()
+        headers, starts_inside = {}, {}
         for file, splits in groupby(sorted(summaries.collect()), key=itemgetter(0)):
             inside = False
             for summary in splits:
                 headers.setdefault(file, summary.header)
-                if inside:
-                    continued.add((file, summary.split))
+                starts_inside[file, summary.split] = inside
                 inside = summary.ends_inside[inside]
             if inside:
                 raise ValueError(f"a quote is never closed in {file}")
-        files = cls(lines, headers, frozenset(continued))
+        files = cls(lines, headers, starts_inside)
         if crossing := [file for file, header in headers.items() if header is None]:
             fragments = files.pieces().select("fragment.*").where(one_of("file", crossing))
             headers.update(rejoined(fragments).where("is_header").selectExpr("file", "binary(record)").collect())
@@ -75,11 +74,13 @@ class CsvFiles:
 
     def pieces(self) -> DataFrame:
         """The second pass: each ``record`` after the header, and each ``fragment`` of a record that crosses splits."""
-        continued, limit = self.continued, MAX_RECORD_BYTES
+        starts_inside, limit = self.starts_inside, MAX_RECORD_BYTES
 
         def join_lines(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for split, chunks in _splits(batches):
-                yield from _pieces_of(split, chunks, split in continued, limit)
+                if split not in starts_inside:
+                    raise RuntimeError(f"{split[0]} is now split differently; set spark.sql.files.minPartitionNum")
+                yield from _pieces_of(split, chunks, starts_inside[split], limit)
 
         return self.lines.mapInArrow(join_lines, f"record binary, fragment {from_arrow_type(_FRAGMENT).simpleString()}")
 
