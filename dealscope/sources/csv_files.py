@@ -49,7 +49,7 @@ def read_csv(source: Location, schema: str | None = None) -> DataFrame:
     Lines may end in LF or CRLF, in any mix. A malformed row, or a header that differs by more than case, fails the
     read rather than yielding nulls. Files of any size are split among tasks, and parsed once into a scratch table.
     """
-    files = CsvFiles.survey(source)
+    files = CsvFiles.scan(source)
     declared = StructType.fromDDL(schema) if schema else None
     headers = {file: _column_names(header, file) for file, header in files.headers.items()}
     names = declared.names if declared else next(iter(headers.values()), None)

@@ -51,7 +51,7 @@ class CsvFiles:
     starts_inside: dict[Split, bool]
 
     @classmethod
-    def survey(cls, source: Location) -> CsvFiles:
+    def scan(cls, source: Location) -> CsvFiles:
         """The first pass. It brings back one short row per split."""
         lines = source.spark.read.text(source.uri, lineSep="\n").selectExpr(
             "_metadata.file_path AS file", "_metadata.file_block_start AS split", "binary(value) AS line"

@@ -83,7 +83,7 @@ def test_any_text_survives_wherever_the_splits_fall(spark, tmp_path):
 def test_one_large_file_is_parsed_by_many_tasks_without_a_shuffle(spark, configure, tmp_path):
     configure({"spark.sql.files.maxPartitionBytes": "2000"})
     export(tmp_path / "t.csv", [("id", "note"), *((row, "two\nlines") for row in range(2000))])
-    pieces = CsvFiles.survey(Location(spark, str(tmp_path / "t.csv"))).pieces()
+    pieces = CsvFiles.scan(Location(spark, str(tmp_path / "t.csv"))).pieces()
     splits = pieces.rdd.getNumPartitions()
     assert splits > 10 and 0 < pieces.where("fragment IS NOT NULL").count() <= 2 * splits
     assert "Exchange" not in plan_of(pieces)
