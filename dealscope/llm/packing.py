@@ -25,7 +25,7 @@ from tokenizers import Tokenizer
 from dealscope.llm.batches import resized
 from dealscope.llm.mixture import Mixture
 from dealscope.llm.tables import DOC_ID, stage
-from dealscope.llm.tokens import Encoder, default_tokenizer_path
+from dealscope.llm.tokens import ENCODING_BATCH_BYTES, Encoder, default_tokenizer_path
 from dealscope.operators.frames import no_rows, summarise
 from dealscope.operators.ordering import running_totals
 from dealscope.session import ship_with_tasks
@@ -140,7 +140,7 @@ def _tokenised(rows: DataFrame, sources: list[str], definition: str, end_id: int
 
     def tokenise(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, filled = Encoder(shared.value), [0] * (len(queue_of) + 1)
-        for batch in resized(batches, "text"):
+        for batch in resized(batches, "text", ENCODING_BATCH_BYTES):
             ids, offsets = encoder.encode(batch["text"])
             ids, lengths = np.insert(ids, offsets[1:], end_id).astype(id_type), np.diff(offsets) + 1
             queues, places = [queue_of.get(source, len(queue_of)) for source in batch["source"].to_pylist()], []

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import json
 import os
+from array import array
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from dealscope.llm.batches import concatenated, offsets_of, ranges
+from dealscope.llm.batches import concatenated
 from dealscope.llm.words import byte_class
 from dealscope.session import ship_with_tasks
 
@@ -17,7 +19,16 @@ ship_with_tasks(__name__)
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 VISIBLE_ASCII = byte_class(rb"[!-~]")
-MAX_CACHED_BYTES = 1 << 22
+PUNCTUATION = ".,;:!?"
+ASCII_LETTERS, MARKS = byte_class(rb"[A-Za-z]"), byte_class(f"[{PUNCTUATION}]".encode())
+
+# Each distinct word of a batch is encoded once, so large batches pay.
+ENCODING_BATCH_BYTES = 1 << 24
+WORDS_PER_CALL = 32
+
+# A byte-level vocabulary spells the bytes that Latin-1 does not print with the characters from U+0100 on.
+UNPRINTABLE_BYTES = (*range(0x21), *range(0x7F, 0xA1), 0xAD)
+BYTE_SPELLINGS = {byte: byte for byte in range(256)} | {byte: 0x100 + at for at, byte in enumerate(UNPRINTABLE_BYTES)}
 
 
 def default_tokenizer_path() -> str:
@@ -30,17 +41,15 @@ def default_tokenizer_path() -> str:
 class Encoder:
     """Gives the ids that the tokenizer gives each whole text, without special tokens added.
 
-    A byte-level BPE never merges across the space before a word. Texts are therefore cut there, and each distinct
-    word is encoded once and remembered, which is several times faster. Other tokenizers see whole texts.
+    A byte-level BPE never merges across the space before a word or the punctuation after it. Texts are therefore cut
+    there and each distinct part is encoded once, which is several times faster. Other tokenizers see whole texts.
     """
 
     def __init__(self, definition: str) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._cuts_at_spaces = _splits_at_spaces(self._tokenizer)
-        self._known: dict[str, bytes] = {}
-        self._known_bytes = 0
+        self._model, self._by_words = self._tokenizer.model, _splits_into_words(self._tokenizer)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and the offset of each text's first id."""
@@ -48,38 +57,54 @@ class Encoder:
         cuts = self._cuts(data, offsets)
         parts = pa.Array.from_buffers(pa.large_string(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
         coded = parts.dictionary_encode()
-        table, table_offsets = concatenated(pa.array(self._ids_of(coded.dictionary.to_pylist()), pa.binary()))
-        codes, table_offsets = coded.indices.to_numpy(), table_offsets // 4
-        lengths = np.diff(table_offsets)[codes]
-        ids = np.frombuffer(table, np.uint32)[ranges(table_offsets[codes], lengths)]
-        return ids, offsets_of(lengths)[np.searchsorted(cuts, offsets)]
+        ids, starts = concatenated(self._ids_of(coded.dictionary).take(coded.indices))
+        return np.frombuffer(ids, np.uint32), starts[np.searchsorted(cuts, offsets)] // 4
 
     def _cuts(self, data: bytes, offsets: np.ndarray) -> np.ndarray:
-        """Where texts begin, and before each space that has a neighbour that is surely no white space."""
+        """Where texts begin, and the places where the neighbours prove that the tokenizer would cut as well."""
         is_cut = np.zeros(len(data) + 1, bool)
-        if self._cuts_at_spaces:
-            visible = np.frombuffer(data.translate(VISIBLE_ASCII), bool)
-            is_cut[1:-2] = (np.frombuffer(data, np.uint8)[1:-1] == ord(" ")) & (visible[:-2] | visible[2:])
+        if self._by_words:
+            kinds = (VISIBLE_ASCII, ASCII_LETTERS, MARKS)
+            visible, letter, mark = (np.frombuffer(data.translate(kind), bool).copy() for kind in kinds)
+            text = np.frombuffer(data, np.uint8)
+            # U+00C0 to U+00FF are letters too, but for the signs of multiplication and division.
+            accented = np.flatnonzero((text[:-1] == 0xC3) & (text[1:] | 0x20 != 0xB7))
+            visible[accented] = visible[accented + 1] = letter[accented + 1] = True
+            inner = text[1:-1]
+            lone_break = (inner == ord("\n")) & visible[:-2] & visible[2:]
+            is_cut[1:-2] = (inner == ord(" ")) & (visible[:-2] | visible[2:]) | letter[:-2] & mark[1:-1] | lone_break
+            is_cut[2:-1] |= lone_break
         is_cut[offsets] = True
         return np.flatnonzero(is_cut)
 
-    def _ids_of(self, parts: list[str]) -> list[bytes]:
-        if self._known_bytes > MAX_CACHED_BYTES:
-            self._known, self._known_bytes = {}, 0
-        if new := [part for part in parts if part not in self._known]:
-            encoding = self._tokenizer.encode(new, is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(encoding.ids, np.uint32).tobytes()
-            cuts = (4 * np.searchsorted(encoding.word_ids, np.arange(len(new) + 1))).tolist()
-            self._known.update((part, ids[start:end]) for part, start, end in zip(new, cuts, cuts[1:]))
-            self._known_bytes += sum(map(len, new))
-        return list(map(self._known.__getitem__, parts))
-
-
-def _splits_at_spaces(tokenizer: Tokenizer) -> bool:
+    def _ids_of(self, parts: pa.Array) -> pa.Array:
+        """The bytes of each part's ids. Plain words need no further splitting and go straight to the model."""
+        is_word = pc.and_(pc.match_substring_regex(parts, r"^ ?\pL+$"), self._by_words)
+        known = self._word_ids(parts.filter(is_word))
+        for part in parts.filter(pc.invert(is_word)).to_pylist():
+            known.append(array("I", self._tokenizer.encode(part, add_special_tokens=False).ids).tobytes())
+        return pa.array(known, pa.large_binary()).take(np.argsort(np.argsort(~np.asarray(is_word), kind="stable")))
+
+    def _word_ids(self, words: pa.Array) -> list[bytes]:
+        """Several words go to the model at once, parted by a byte that UTF-8 never holds and so no merge includes."""
+        raw, ids = words.cast(pa.large_binary()).to_numpy(False), array("I")
+        for start in range(0, len(raw), WORDS_PER_CALL):
+            joined = (b"\xff".join(raw[start : start + WORDS_PER_CALL]) + b"\xff").decode("latin-1")
+            ids.extend([token.id for token in self._model.tokenize(joined.translate(BYTE_SPELLINGS))])
+        ends = (4 * np.flatnonzero(np.asarray(ids) == self._tokenizer.token_to_id("\xff"))).tolist()
+        packed = ids.tobytes()
+        return [packed[before + 4 : end] for before, end in zip([-4, *ends], ends)]
+
+
+def _splits_into_words(tokenizer: Tokenizer) -> bool:
+    """Whether it is a plain byte-level BPE, with no added token that a cut could divide or a word could hide."""
     splitter = json.loads(tokenizer.pre_tokenizer.__getstate__()) if tokenizer.pre_tokenizer else {}
-    added = tokenizer.get_added_tokens_decoder().values()
     return (
         tokenizer.normalizer is None
         and {"type": "ByteLevel", "use_regex": True, "add_prefix_space": False}.items() <= splitter.items()
-        and not any(token.lstrip or token.rstrip or " " in token.content for token in added)
+        and [token for token in tokenizer.get_vocab() if "\xff" in token] == ["\xff"]
+        and not any(
+            token.lstrip or token.rstrip or token.content.isalpha() or set(token.content) & set(f"{PUNCTUATION} \n")
+            for token in tokenizer.get_added_tokens_decoder().values()
+        )
     )

@@ -17,7 +17,7 @@ from dealscope.llm.packing import Packing, assemble_sequences, pack_documents
 from dealscope.llm.tokens import Encoder, default_tokenizer_path
 from tests.llm.support import documents, odd_documents, ordered, prose
 
-FRAGMENTS = [" ", "  ", "\n", "\t", " ", " ", "a", "word", "é", "😀", "1", "'s", "'", ".", "\0", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\r\u00a0\u2003asé×ÿЖ😀1'.!\0", "  ", "word", "'s", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
