@@ -84,7 +84,8 @@ def _grouped(docs: DataFrame, fan_in: int, rounds: int, run_length: int) -> Data
     for _ in range(rounds):
         runs = _merged(runs, fan_in)
 
-    winners = runs.selectExpr("inline(run)")
+    # A plain inline makes the optimizer infer a filter that repeats the last merge for every entry of a run.
+    winners = runs.selectExpr("inline_outer(run)")
     return lookup(rows, winners, "digest", "witness").selectExpr(
         "doc_key", "best.doc_key AS keeper", "copies AS group_size", "serial = best.serial AS kept", "digest"
     )
