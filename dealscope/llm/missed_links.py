@@ -1,9 +1,10 @@
 """Finding, exactly, the links between texts of different components without listing all their pairs.
 
 Order all shingles by their frequency. Two sets that are similar enough must share one of the rarest few of each
-(prefix filtering). Texts that have only boilerplate in common do not, so they drop out at linear cost. The others
-are grouped by the rare shingles that they share across components, and each group is compared in tiles of bounded
-size, leaving out the pairs within its largest component.
+(prefix filtering), and what follows that shingle in each must still be enough for their sizes (positional filtering;
+Xiao et al., 2008). Texts that have only boilerplate in common drop out at linear cost, and so do most copies that are
+edited too much. The others are grouped by the rare shingles that they share across components, and each group is
+compared in tiles of bounded size, leaving out the pairs within its largest component.
 """
 
 from __future__ import annotations
@@ -50,7 +51,7 @@ def missed_links(texts: DataFrame, similarity: Similarity, block_texts: int = BL
 
 @staged
 def _rare_shingle_edges(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """For each shingle in the prefixes of several components, a star over the texts that have it there."""
+    """For each shingle in the prefixes of several components, a star over the texts that it could link."""
 
     def spread(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in resized(batches, "text"):
@@ -64,9 +65,18 @@ def _rare_shingle_edges(texts: DataFrame, similarity: Similarity) -> DataFrame:
     ranked = lookup(held, shared, "shingle", how="inner").join(texts.drop("text"), "node")
     ranked = ranked.selectExpr("*", "row_number() OVER (PARTITION BY node ORDER BY holders DESC, shingle) AS place")
     in_prefix = ranked.where(f"100L * place >= {similarity.percent} * n_shingles")
-    prefixes = stage(in_prefix.select("shingle", "node", "component"), "prefixes")
-    hubs = summarise(prefixes, "shingle", hub="min(node)", crosses="min(component) < max(component)").where("crosses")
-    return lookup(prefixes, hubs, "shingle", how="inner").selectExpr("hub AS a", "node AS b").distinct()
+    largest_partner = f"{100 + similarity.percent}L * place DIV {similarity.percent} - n_shingles AS reach"
+    prefixes = stage(in_prefix.selectExpr("shingle", "node", "component", "n_shingles", largest_partner), "prefixes")
+
+    hubs = summarise(prefixes, "shingle", hub="max(struct(reach - n_shingles, node, component))")
+    entries = lookup(prefixes, hubs, "shingle").selectExpr("*", "component != hub.component AS is_outside")
+    extremes = "struct(min(n_shingles) {0} AS least_size, max(reach) {0} AS reach)"
+    anyone, outside = extremes.format(""), extremes.format("FILTER (WHERE is_outside)")
+    partners = summarise(entries, "shingle", anyone=anyone, outside=outside)
+    contested = lookup(entries, partners.where("outside.reach IS NOT NULL"), "shingle", how="inner")
+    matched = contested.selectExpr("*", "if(is_outside, anyone, outside) AS partner")
+    viable = matched.where("partner.least_size <= reach AND n_shingles <= partner.reach")
+    return viable.selectExpr("hub.node AS a", "node AS b").distinct()
 
 
 @staged
