@@ -133,6 +133,13 @@ def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Rec
         yield pa.concat_batches(held)
 
 
+def groups_of(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
+    """Each run of rows with the same ``key`` as a batch of its own."""
+    for groups in whole_groups(batches, key):
+        cuts = run_offsets(groups[key].to_numpy()).tolist()
+        yield from (groups[start:end] for start, end in zip(cuts, cuts[1:]))
+
+
 def text_function(compute: Callable[..., pa.Array], returns: pa.DataType) -> Callable[..., Column]:
     """A column function that applies ``compute`` to small batches. Its first argument is the texts."""
 

@@ -95,11 +95,11 @@ def build_shards(tallied: DataFrame) -> DataFrame:
             counts = np.add.reduceat(np.append(counts, batch["counts"].flatten().to_numpy())[order], heads)
             keys = keys[order[heads]]
         blocks = Filter.of(keys, counts).blocks
-        yield pa.record_batch({"shard": [key[0].as_py()], "size": [blocks.nbytes], "blocks": [blocks.tobytes()]})
+        yield pa.record_batch({"shard": pa.array(key), "size": [blocks.nbytes], "blocks": [blocks.tobytes()]})
 
     # Shards are few and equally large, so they are dealt in turn; hashing them would load the tasks unevenly.
     dealt = tallied.repartitionById(int(tallied.sparkSession.conf.get("spark.sql.shuffle.partitions")), "shard")
-    return dealt.groupBy("shard").applyInArrow(build, "shard long, size long, blocks binary")
+    return dealt.groupBy("shard").applyInArrow(build, "shard int, size long, blocks binary")
 
 
 def collect_filter(built: DataFrame, shards: int) -> Filter:
@@ -113,28 +113,32 @@ def collect_filter(built: DataFrame, shards: int) -> Filter:
     return whole
 
 
-def probe_shards(keys: DataFrame, built: DataFrame, shards: int) -> DataFrame:
-    """The ``level`` of each distinct ``key`` that has one, asked of the shards where they lie."""
+def by_shard(keys: np.ndarray, shards: int, **beside: np.ndarray) -> dict:
+    """Columns with a row per ``shard``: the list of its sorted ``keys``, and of the values ``beside`` those."""
+    owners = shard_of(keys, shards).astype(np.int32)
+    cuts = run_offsets(owners).astype(np.int32)
+    lists = {"keys": keys.view(np.int64), **beside}
+    return {"shard": owners[cuts[:-1]]} | {name: pa.ListArray.from_arrays(cuts, lists[name]) for name in lists}
+
+
+def probe_shards(questions: DataFrame, built: DataFrame) -> DataFrame:
+    """Send rows of :func:`by_shard` to their shards, which replace the ``keys`` by ``levels``, a byte for each."""
 
     def probe(asked: pa.Table, shard: pa.Table) -> pa.Table:
         blocks = np.frombuffer(shard["blocks"][0].as_py() if len(shard) else bytes(8), np.uint64)
-        wanted = asked["key"].to_numpy()
-        limits = np.full(len(wanted), MAX_LEVEL)
-        levels = Filter(blocks, np.array([0, len(blocks)])).levels(wanted.view(np.uint64), limits)
-        return pa.table({"key": wanted[levels > 0], "level": levels[levels > 0]})
+        lists = asked["keys"].combine_chunks()
+        keys, cuts = lists.flatten().to_numpy().view(np.uint64), offsets_of(lists.value_lengths().to_numpy()).tolist()
+        levels = Filter(blocks, np.array([0, len(blocks)])).levels(keys, np.full(len(keys), MAX_LEVEL)).astype(np.uint8)
+        answers = [levels[start:end].tobytes() for start, end in zip(cuts, cuts[1:])]
+        return asked.drop_columns("keys").append_column("levels", pa.array(answers, pa.binary()))
 
-    routed = keys.selectExpr(f"shiftright(shiftrightunsigned(key, 32) * {shards}, 32) AS shard", "key").distinct()
-    return routed.groupBy("shard").cogroup(built.groupBy("shard")).applyInArrow(probe, "key long, level long")
+    schema = f"{questions.drop('keys').schema.toDDL()}, levels binary"
+    return questions.groupBy("shard").cogroup(built.groupBy("shard")).applyInArrow(probe, schema)
 
 
 def _tally_rows(keys: np.ndarray, shards: int) -> pa.RecordBatch:
     keys, counts = np.unique(keys, return_counts=True)
-    owners = shard_of(keys, shards).astype(np.int32)
-    cuts = run_offsets(owners).astype(np.int32)
-    lists = {"keys": keys.view(np.int64), "counts": counts.astype(np.int32)}
-    return pa.record_batch(
-        {"shard": owners[cuts[:-1]]} | {name: pa.ListArray.from_arrays(cuts, values) for name, values in lists.items()}
-    )
+    return pa.record_batch(by_shard(keys, shards, counts=counts.astype(np.int32)))
 
 
 def _entries(keys: np.ndarray, levels: np.ndarray | int, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

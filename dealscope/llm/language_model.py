@@ -16,16 +16,28 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from itertools import islice
+from functools import partial
+from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from dealscope.llm import bloom
-from dealscope.llm.batches import combine, offsets_of, owners_of, resized, text_function
-from dealscope.llm.bloom import MAX_LEVEL, Filter, count_of, tallies
+from dealscope.llm.batches import (
+    combine,
+    concatenated,
+    distinct,
+    groups_of,
+    offsets_of,
+    resized,
+    run_offsets,
+    text_function,
+)
+from dealscope.llm.bloom import MAX_LEVEL, Filter, by_shard, count_of, tallies
 from dealscope.llm.tables import stage, texts_of
 from dealscope.llm.words import split_words
 from dealscope.operators.frames import summarise
@@ -36,10 +48,14 @@ ship_with_tasks(__name__)
 
 END_TOKEN = np.uint64(1)
 VOCABULARY_GROWTH = 0.75
+BUNDLE_BYTES = 1 << 22
 SCORES = pa.struct(
     {"n_tokens": pa.int64(), "base_score": pa.float64(), "score": pa.float64(), "rare_words": pa.list_(pa.int64())}
 )
 
+# Takes keys and the highest level that each can have, and gives their levels.
+Probe = Callable[[np.ndarray, np.ndarray], np.ndarray]
+
 
 @dataclass(frozen=True)
 class NgramModel:
@@ -63,17 +79,11 @@ class NgramModel:
         A null or empty text is one end token. Ids play no part, and repeated rows each get their row.
         """
         context = docs.sparkSession.sparkContext
-        whole = (self.shards.selectExpr("sum(size)").first()[0] or 0) <= broadcast_bytes
-        shared_filter = context.broadcast(tuple(bloom.collect_filter(self.shards, self.n_shards))) if whole else None
         shared_words = context.broadcast(self._frequent_words(broadcast_words))
         order, smoothing = self.order, self.smoothing
         total = self.train_tokens + 0.5 * (self.vocabulary_size + 1)
 
-        def log_probabilities(texts: pa.Array, answers: pa.Array) -> pa.Array:
-            def answered(keys: np.ndarray, limits: np.ndarray) -> np.ndarray:
-                return np.minimum(_looked_up(keys, *_as_table(answers)), limits)
-
-            probe = Filter(*shared_filter.value).levels if whole else answered
+        def scores_of(texts: pa.Array, probe: Probe) -> pa.Array:
             tokens, offsets = _tokens(texts)
             words, word_at = np.unique(tokens, return_inverse=True)
             levels = probe(words, np.full(len(words), MAX_LEVEL))[word_at]
@@ -84,8 +94,15 @@ class NgramModel:
             rare_words = pa.ListArray.from_arrays(np.searchsorted(rare, offsets), tokens[rare].view(np.int64))
             return pa.StructArray.from_arrays([np.diff(offsets), *sums, rare_words], fields=list(SCORES))
 
-        rows = texts_of(docs).withColumn("answers", F.lit(0)) if whole else self._with_answers(texts_of(docs))
-        scored = rows.select("doc_id", text_function(log_probabilities, SCORES)("text", "answers").alias("scores"))
+        def log_probabilities(texts: pa.Array) -> pa.Array:
+            return scores_of(texts, Filter(*shared_filter.value).levels)
+
+        rows = texts_of(docs).select("doc_id", "text")
+        if (self.shards.selectExpr("sum(size)").first()[0] or 0) <= broadcast_bytes:
+            shared_filter = context.broadcast(tuple(bloom.collect_filter(self.shards, self.n_shards)))
+            scored = rows.withColumn("scores", text_function(log_probabilities, SCORES)("text"))
+        else:
+            scored = self._scored_at_the_shards(rows, scores_of)
         scored = scored.selectExpr("monotonically_increasing_id() AS row", "doc_id", "scores.*")
         scored = stage(scored.withColumn("n_rare", F.size("rare_words")), "scores")
 
@@ -100,21 +117,43 @@ class NgramModel:
             "score",
         )
 
-    def _with_answers(self, texts: DataFrame) -> DataFrame:
-        """Each text with the levels of its n-grams, which are sent to the shards that hold them."""
-        order = self.order
+    def _scored_at_the_shards(self, rows: DataFrame, scores_of: Callable[[pa.Array, Probe], pa.Array]) -> DataFrame:
+        """Texts are bundled, and each bundle sends its distinct n-grams to the shards and gets a byte back for each.
 
-        def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in resized(batches, "text"):
-                tokens, offsets = _tokens(batch["text"])
-                askers = batch["asker"].take(owners_of(offsets))
-                for ends, keys in _ngrams(tokens, offsets, order):
-                    yield pa.record_batch({"asker": askers.take(ends), "key": keys.view(np.int64)})
+        A bundle that lies in several splits asks once from each, for the rows ``first`` to ``last``.
+        """
+        order, n_shards = self.order, self.n_shards
+
+        def keys_of(texts: pa.Array) -> np.ndarray:
+            return distinct(np.concatenate([keys for _, keys in _ngrams(*_tokens(texts), order)]))
 
-        texts = texts.withColumn("asker", F.xxhash64("doc_key"))
-        asked = stage(texts.select("asker", "text").mapInArrow(ask, "asker long, key long"), "probes")
-        found = lookup(asked, bloom.probe_shards(asked, self.shards, self.n_shards), "key", how="inner")
-        return texts.join(summarise(found, "asker", answers="collect_set(struct(key, level))"), "asker", "left")
+        def bundle(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for own in resized(batches, "text", BUNDLE_BYTES):
+                yield own.append_column("bundle", pa.repeat(own["row"][0], len(own)))
+
+        def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for own in groups_of(batches, "bundle"):
+                numbers = own["row"].to_numpy()
+                for start, end in pairwise(run_offsets(numbers - np.arange(len(numbers)))):
+                    asked = by_shard(keys_of(own["text"][start:end]), n_shards)
+                    asker = {"bundle": own["bundle"][0], "first": numbers[start], "last": numbers[end - 1]}
+                    yield pa.record_batch({name: pa.repeat(asker[name], len(asked["keys"])) for name in asker} | asked)
+
+        def finish(texts: pa.Table, answers: pa.Table) -> pa.Table:
+            results = []
+            for own in groups_of(answers.sort_by("shard").sort_by("first").to_batches(), "first"):
+                askers = texts.filter((pc.field("row") >= own["first"][0]) & (pc.field("row") <= own["last"][0]))
+                text = askers["text"].combine_chunks()
+                answered = partial(_answered, keys_of(text), np.frombuffer(concatenated(own["levels"])[0], np.uint8))
+                results.append(pa.table({"doc_id": askers["doc_id"], "scores": scores_of(text, answered)}))
+            return pa.concat_tables(results)
+
+        numbered = rows.withColumn("row", F.monotonically_increasing_id())
+        bundles = stage(numbered.mapInArrow(bundle, "doc_id long, text binary, row long, bundle long"), "bundles")
+        questions = bundles.mapInArrow(ask, "bundle long, first long, last long, shard int, keys array<long>")
+        answers = stage(bloom.probe_shards(questions, self.shards), "answers")
+        schema = f"doc_id long, scores {from_arrow_type(SCORES).simpleString()}"
+        return bundles.groupBy("bundle").cogroup(answers.groupBy("bundle")).applyInArrow(finish, schema)
 
     def _frequent_words(self, limit: int) -> tuple[np.ndarray, np.ndarray]:
         """Sorted keys and counts of at most ``limit`` words: as many whole frequency levels as fit, from the top."""
@@ -177,7 +216,7 @@ def _interpolated(
     offsets: np.ndarray,
     levels: np.ndarray,
     total: float,
-    probe: Callable[[np.ndarray, np.ndarray], np.ndarray],
+    probe: Probe,
     order: int,
     smoothing: float,
 ) -> np.ndarray:
@@ -199,8 +238,5 @@ def _looked_up(wanted: np.ndarray, keys: np.ndarray, values: np.ndarray) -> np.n
     return np.where(keys[slots] == wanted, values[slots], 0)
 
 
-def _as_table(answers: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
-    """The keys and levels that a join brought to a batch, sorted by key."""
-    entries = answers.flatten()
-    keys, firsts = np.unique(entries.field("key").to_numpy().view(np.uint64), return_index=True)
-    return keys, entries.field("level").to_numpy()[firsts]
+def _answered(keys: np.ndarray, levels: np.ndarray, wanted: np.ndarray, limits: np.ndarray) -> np.ndarray:
+    return np.minimum(_looked_up(wanted, keys, levels), limits)
