@@ -35,7 +35,9 @@ def test_a_count_is_never_too_low_and_seldom_too_high():
     assert built.blocks.nbytes < 3 * 50_000 and built.levels(keys, np.full(len(keys), 2)).max() == 2
 
 
-def test_odd_documents_score_alike_whether_the_model_is_broadcast_or_joined(spark):
+def test_odd_documents_score_alike_whether_the_model_is_broadcast_or_joined(spark, configure):
+    # Tiny row groups and splits part a bundle of texts between tasks.
+    configure({"parquet.block.row.count.limit": "3", "spark.sql.files.maxPartitionBytes": "20000"})
     rows = odd_documents()
     model = fit_ngram_model(documents(spark, rows[:-4]), order=3, shard_ngrams=1000)
     scores = model.score(documents(spark, rows)).collect()
