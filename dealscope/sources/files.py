@@ -56,13 +56,21 @@ class Location:
         with closing(self._file_system.open(self._path)) as stream:
             return json.loads(stream.readAllBytes())
 
+    def draft(self) -> Location:
+        """An unused path beside this one, which Spark's listings of their folder skip."""
+        return self.parent / f"_draft-{uuid.uuid4().hex}"
+
     def create_json(self, content: Any) -> None:
         """Write a new file that readers see either whole or not at all."""
-        draft = self.parent / f"_draft-{uuid.uuid4().hex}"
+        draft = self.draft()
         with closing(self._file_system.create(draft._path, False)) as stream:
             stream.write(json.dumps(content).encode())
-        if self.exists() or not self._file_system.rename(draft._path, self._path):
-            raise FileExistsError(self.uri)
+        draft.rename(self)
+
+    def rename(self, target: Location) -> None:
+        """Give a file or folder that the running job has written its final name, which must be free."""
+        if target.exists() or not self._file_system.rename(self._path, target._path):
+            raise FileExistsError(target.uri)
 
     def disposable_subfolder(self, prefix: str) -> Location:
         """Make a new, uniquely named folder that is removed when this application ends."""
