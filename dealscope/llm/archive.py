@@ -1,6 +1,7 @@
 """A content-addressed web archive: each payload once under its SHA-256, and the exact record headers beside them.
 
-Both are Parquet tables. A join puts the WARC records together again, byte for byte.
+Both are Parquet tables that grow crawl by crawl, and a crawl adds only the payloads that no earlier one brought. A
+join puts the WARC records together again, byte for byte.
 """
 
 from __future__ import annotations
@@ -15,7 +16,9 @@ from dealscope.llm.tables import stage, write_table
 from dealscope.llm.warc import base32, header_block, header_field
 from dealscope.operators.frames import summarise
 from dealscope.operators.joins import lookup
+from dealscope.sources.files import Location
 from dealscope.sources.scratch import working_space
+from dealscope.sources.store import Log, NotPublished, read_commits
 
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 PAGE_ID_FIELD = "X-Page-ID"
@@ -25,49 +28,85 @@ ADDRESS = "unhex(sha2(payload, 256))"
 
 @dataclass(frozen=True)
 class Archive:
-    """The archive in ``folder``. It is written once; storing into a folder that holds one fails."""
+    """The archive in ``folder``, which has one writer at a time.
+
+    A crawl becomes visible when it is complete. Storing one under a name that the archive already holds does nothing,
+    so a job that was stopped can simply be run again. A crawl without a name is always added.
+    """
 
     spark: SparkSession
     folder: str
 
-    def store_records(self, records: DataFrame) -> None:
+    @property
+    def headers(self) -> Log:
+        """Per record: ``header``, the ``address`` of its payload, and ``holds_payload``, which a revisit does not."""
+        return Log(Location(self.spark, self.folder) / "headers")
+
+    @property
+    def payloads(self) -> Log:
+        """Per distinct payload: its ``address``, an independent hash as ``witness``, and the ``payload`` itself."""
+        return Log(Location(self.spark, self.folder) / "payloads")
+
+    def store_records(self, records: DataFrame, crawl: str | None = None) -> None:
         """Store existing WARC records (``header``, ``payload``), such as those of ``warc.read_warc``.
 
         Repeated records stay repeated, and a null payload is an empty one.
         """
+        if self.headers.find(crawl):
+            return
         records = records.selectExpr("header", "coalesce(payload, X'') AS payload")
-        self._store(records.selectExpr("header", f"{ADDRESS} AS address", "true AS holds_payload"), records)
+        self._store(records.selectExpr("header", f"{ADDRESS} AS address", "true AS holds_payload"), records, crawl)
 
-    def store_pages(self, pages: DataFrame, captured_at: str = UNDATED, min_revisit_bytes: int = 0) -> None:
+    def store_pages(
+        self, pages: DataFrame, crawl: str | None = None, captured_at: str = UNDATED, min_revisit_bytes: int = 0
+    ) -> None:
         """Store one record per row of ``pages`` (``page_id``, ``url``, ``html``); other columns are ignored.
 
         Of pages with the same payload of at least ``min_revisit_bytes``, the one with the largest id is a response
-        and the others are revisits of it. Null html is empty, a missing URL is ``about:blank``, and a null id ranks
-        lowest. A repeated row is one more revisit. No pages make an empty archive.
+        and the others are revisits of it. Revisits stay within their crawl, so each crawl can be exported alone.
+
+        Null html is empty, a missing URL is ``about:blank``, and a null id ranks lowest. A repeated row is one more
+        revisit. No pages make an empty crawl.
         """
+        if self.headers.find(crawl):
+            return
         pages = pages.selectExpr(
             "CAST(page_id AS BIGINT) AS page_id", "url", "CAST(coalesce(html, '') AS BINARY) AS payload"
         )
+        earlier_crawls = next((commit.sequence for commit in self.headers.commits()), 0)
         with working_space(self.spark):
-            self._store(_page_headers(pages, captured_at, min_revisit_bytes), pages)
-
-    def records(self) -> DataFrame:
-        """The original records (``header``, ``payload``). A lost or altered payload fails the read."""
-        headers = self.spark.read.parquet(f"{self.folder}/headers")
-        payloads = self.spark.read.parquet(f"{self.folder}/payloads")
+            self._store(_page_headers(pages, earlier_crawls, captured_at, min_revisit_bytes), pages, crawl)
+
+    def records(self, crawl: str | None = None) -> DataFrame:
+        """The original records (``header``, ``payload``) of one crawl or all. A lost or altered payload fails them."""
+        if crawl and not self.headers.find(crawl):
+            raise NotPublished(f"{self.folder} holds no crawl named {crawl}")
+        headers = read_commits([self.headers.find(crawl)]) if crawl else self.headers.read()
+        payloads = self.payloads.read().drop("witness")
         damaged = "raise_error(concat('the payload ', hex(address), ' is missing or damaged'))"
         full = lookup(headers.where("holds_payload"), payloads, "address").selectExpr(
             "header", f"if({ADDRESS} = address, payload, {damaged}) AS payload"
         )
         return full.unionByName(headers.where("NOT holds_payload").selectExpr("header", "X'' AS payload"))
 
-    def _store(self, headers: DataFrame, payloads: DataFrame) -> None:
-        """Payloads merge only if their bytes are equal. The headers come last, so a failed run leaves no records."""
+    def _store(self, headers: DataFrame, payloads: DataFrame, crawl: str | None) -> None:
+        """The headers come last, so a failed run leaves no records."""
+        self._add_payloads(payloads)
+        self.headers.commit(lambda folder: write_table(headers, folder.uri), headers.schema.jsonValue(), crawl)
+
+    def _add_payloads(self, payloads: DataFrame) -> None:
+        """New payloads merge if their bytes are equal. Stored ones are not read again: both their hashes must agree."""
         distinct = payloads.selectExpr(f"{ADDRESS} AS address", "payload").distinct()
-        stored = write_table(distinct, f"{self.folder}/payloads")
-        if shared := stored.groupBy("address").count().where("count > 1").first():
-            raise DigestCollision(f"different payloads have the address {shared.address.hex()}")
-        write_table(headers, f"{self.folder}/headers")
+        witnessed = distinct.selectExpr("address", "xxhash64(payload) AS witness", "payload")
+        known = (self.payloads.read() if self.payloads.exists() else witnessed.limit(0)).drop("payload")
+        unseen = witnessed.join(known, known.columns, "left_anti")
+
+        def fill(folder: Location) -> None:
+            addresses = write_table(unseen, folder.uri).drop("payload").unionByName(known)
+            if shared := addresses.groupBy("address").count().where("count > 1").first():
+                raise DigestCollision(f"different payloads have the address {shared.address.hex()}")
+
+        self.payloads.commit(fill, unseen.schema.jsonValue())
 
 
 def page_index(records: DataFrame) -> DataFrame:
@@ -101,12 +140,13 @@ def page_index(records: DataFrame) -> DataFrame:
     )
 
 
-def _page_headers(pages: DataFrame, captured_at: str, min_revisit_bytes: int) -> DataFrame:
+def _page_headers(pages: DataFrame, crawl_number: int, captured_at: str, min_revisit_bytes: int) -> DataFrame:
     """The header of each page's record. Responses are chosen among digests, so no payload is shuffled for it."""
     measured = pages.selectExpr(
         "page_id", "url", f"{ADDRESS} AS address", "sha1(payload) AS sha1", "octet_length(payload) AS size"
     )
-    entropy = F.md5(F.to_json(F.struct("page_id", "url", "sha1", F.lit(captured_at), F.monotonically_increasing_id())))
+    occasion = F.lit(crawl_number), F.lit(captured_at), F.monotonically_increasing_id()
+    entropy = F.md5(F.to_json(F.struct("page_id", "url", "sha1", *occasion)))
     record_id = F.regexp_replace(entropy, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "<urn:uuid:$1-$2-3$3-8$4-$5>")
     captures = stage(measured.withColumn("record_id", record_id), "captures")
 

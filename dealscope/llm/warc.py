@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import re
 from collections.abc import Iterable, Iterator
 from itertools import groupby
@@ -13,10 +14,12 @@ from pyspark.sql import functions as F
 
 from dealscope.llm.batches import concatenated, resized, run_offsets
 from dealscope.llm.tables import shuffles_released
-from dealscope.session import ship_with_tasks
+from dealscope.session import concurrently, ship_with_tasks
+from dealscope.sources.files import Location
 
 ship_with_tasks(__name__)
 
+GZIP_LEVEL = 6
 LINE_END = "\r\n"
 BLANK_LINE = b"\r\n\r\n"
 CONTENT_LENGTH = re.compile(rb"\r\ncontent-length:[ \t]*(\d+)[ \t]*\r\n", re.IGNORECASE)
@@ -28,10 +31,20 @@ BASE32_DIGITS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 
 
 def write_warc(records: DataFrame, folder: str) -> None:
-    """Write records (``header``, ``payload``) to a new folder, as one gzipped WARC file per partition."""
-    whole = records.select(F.concat("header", "payload").cast("string"))
-    with shuffles_released(records.sparkSession):
-        whole.write.text(folder, compression="gzip", lineSep=BLANK_LINE.decode())
+    """Write records (``header``, ``payload``) to a new folder, as one ``.warc.gz`` file per partition.
+
+    Each record is a gzip member of its own, as the standard recommends, so replay tools can seek to it. The folder
+    appears only when all its files are complete.
+    """
+    spark, target = records.sparkSession, Location(records.sparkSession, folder)
+    if target.exists():
+        raise FileExistsError(folder)
+    draft = target.draft()
+    members = records.select(F.concat("header", "payload").alias("record")).mapInArrow(_compress, "member binary")
+    with shuffles_released(spark):
+        members.selectExpr("CAST(member AS STRING)").write.text(draft.uri, compression="none", lineSep="\0")
+    concurrently(spark, lambda part: part.rename(draft / part.name.replace(".txt", ".warc.gz")), draft.glob("*.txt"))
+    draft.rename(target)
 
 
 def read_warc(spark: SparkSession, folder: str) -> DataFrame:
@@ -64,6 +77,20 @@ def base32(sha1_hex: Column) -> Column:
     return F.translate(F.concat(*groups), CONV_DIGITS, BASE32_DIGITS)
 
 
+def _compress(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in resized(batches, "record"):
+        yield pa.record_batch({"member": pa.array(map(_gzip_member, batch["record"].to_pylist()), pa.binary())})
+
+
+def _gzip_member(record: bytes) -> bytes:
+    """A compressed record without its last byte, a zero, which Spark's text writer adds as the line separator.
+
+    That byte is the top one of the record's length. From 16 MB on it is not zero, and an empty member follows.
+    """
+    member = gzip.compress(record + BLANK_LINE, GZIP_LEVEL, mtime=0)
+    return (member + gzip.compress(b"", mtime=0) if member[-1] else member)[:-1]
+
+
 def _parse_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for _, chunks in groupby(_chunks(batches), key=itemgetter(0)):
         unread = bytearray()

@@ -6,6 +6,7 @@ import base64
 import gzip
 import hashlib
 import re
+import zlib
 
 import pytest
 from pyspark.errors import PySparkException
@@ -13,7 +14,8 @@ from pyspark.errors import PySparkException
 from dealscope.llm import archive
 from dealscope.llm.archive import Archive, page_index
 from dealscope.llm.exact_dedup import DigestCollision
-from dealscope.llm.warc import read_warc, write_warc
+from dealscope.llm.warc import header_field, read_warc, write_warc
+from dealscope.sources.store import NotPublished
 from tests.llm.support import ordered
 
 FORGERY = "\r\n\r\nWARC/1.1\r\nWARC-Type: response\r\nContent-Length: 0\r\n\r\n\r\n\r"
@@ -55,7 +57,7 @@ def test_pages_come_back_as_responses_and_revisits(spark, tmp_path):
     source = stored(spark, tmp_path / "store", PAGES)
     records = exported(spark, source, tmp_path / "warc")
     assert ordered(records) == ordered(source.records())
-    assert spark.read.parquet(str(tmp_path / "store" / "payloads")).count() == 5
+    assert source.payloads.read().count() == 5
 
     expected = []
     for (page_id, _, html), refers_to in zip(PAGES, [3, None, 3, 3, 5, None, None, None, None, 8]):
@@ -90,22 +92,57 @@ def test_foreign_records_keep_their_exact_headers(spark, tmp_path):
     source = Archive(spark, str(tmp_path / "store"))
     source.store_records(read_warc(spark, str(tmp_path / "in")))
     assert sorted(map(b"".join, exported(spark, source, tmp_path / "out").collect())) == sorted(originals)
-    assert spark.read.parquet(str(tmp_path / "store" / "payloads")).count() == 2
+    assert source.payloads.read().count() == 2
 
 
 def test_damage_and_collisions_are_noticed(spark, tmp_path, monkeypatch):
-    stored(spark, tmp_path / "store", PAGES[:1])
+    source, copy = stored(spark, tmp_path / "store", PAGES[:1]), Archive(spark, str(tmp_path / "copy"))
     # A copy of the archive whose payload is corrupted on purpose, and a file that is cut short.
-    for table, change in {"headers": ["*"], "payloads": ["address", "X'00' AS payload"]}.items():
-        spark.read.parquet(str(tmp_path / "store" / table)).selectExpr(*change).write.parquet(str(tmp_path / table))
+    copy.headers.append(source.headers.read())
+    copy.payloads.append(source.payloads.read().selectExpr("address", "witness", "X'00' AS payload"))
     with pytest.raises(PySparkException, match="missing or damaged"):
-        Archive(spark, str(tmp_path)).records().collect()
+        copy.records().collect()
     (tmp_path / "cut.gz").write_bytes(gzip.compress(b"WARC/1.1\r\nContent-Length: 99\r\n\r\nshort"))
     with pytest.raises(PySparkException, match="ends inside"):
         read_warc(spark, str(tmp_path / "cut.gz")).collect()
     monkeypatch.setattr(archive, "ADDRESS", "X'00'")
     with pytest.raises(DigestCollision):
         stored(spark, tmp_path / "collided", PAGES)
+    intact = stored(spark, tmp_path / "collided", PAGES[:1])
+    with pytest.raises(DigestCollision):
+        stored(spark, tmp_path / "collided", PAGES[-1:])
+    assert [record.payload.decode() for record in intact.records().collect()] == [PAGES[0][2]]
+
+
+def test_a_later_crawl_adds_only_new_payloads_and_can_be_exported_alone(spark, tmp_path):
+    later = [PAGES[0], (20, "http://h.example/", "new"), (21, "http://i.example/", "new")]
+    stored(spark, tmp_path / "store", PAGES[:1], crawl="may")
+    for _ in range(2):
+        source = stored(spark, tmp_path / "store", later, crawl="june")
+    assert sorted(row.payload.decode() for row in source.payloads.read().collect()) == [PAGES[0][2], "new"]
+    assert source.records().select(header_field("WARC-Record-ID")).distinct().count() == source.records().count() == 4
+    index = page_index(source.records("june")).select("page_id", "payload_bytes", "refers_to")
+    assert ordered(index) == [(1, 13, None), (20, 3, 21), (21, 3, None)]
+    with pytest.raises(NotPublished):
+        source.records("july")
+
+
+def test_every_record_can_be_decompressed_alone(spark, tmp_path):
+    payloads = [b"", b"\0", b"x" * (1 << 24), b"last"]
+    records = [(b"WARC/1.1\r\nContent-Length: %d\r\n\r\n" % len(payload), payload) for payload in payloads]
+    frame = spark.createDataFrame(records, "header binary, payload binary").coalesce(1)
+    write_warc(frame, str(tmp_path / "warc"))
+    [file] = (tmp_path / "warc").glob("part-*.warc.gz")
+    members, rest = [], file.read_bytes()
+    while rest:
+        member = zlib.decompressobj(wbits=31)
+        members.append(member.decompress(rest))
+        assert member.eof
+        rest = member.unused_data
+    assert list(filter(None, members)) == [header + payload + b"\r\n\r\n" for header, payload in records]
+    assert list(map(tuple, read_warc(spark, str(tmp_path / "warc")).collect())) == records
+    with pytest.raises(FileExistsError):
+        write_warc(frame, str(tmp_path / "warc"))
 
 
 def test_no_pages(spark, tmp_path):
