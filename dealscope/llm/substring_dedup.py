@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from dealscope.llm.batches import SPAN, combine, covered_spans, gaps_between, ranges, text_function
 from dealscope.llm.passages import MAX_PASSAGES_PER_ANCHOR, Passages, passage_windows, repeated_windows
 from dealscope.llm.recompression import recompress
-from dealscope.llm.tables import texts_of
+from dealscope.llm.tables import rows_with_texts, texts_of, with_text
 from dealscope.llm.words import Words, split_words, window_hashes, window_names, window_starts
 from dealscope.session import ship_with_tasks
 
@@ -43,6 +43,21 @@ def remove_repeated_words(docs: DataFrame, window: int = 13, max_passages: int =
     A null text has no words. Rows with the same id, repeated rows among them, remove nothing from each other. A null
     id comes after all others. An empty table gives an empty result.
     """
+    return _cleaned(docs, window, max_passages).selectExpr(
+        "doc_id", "cut.n_words", "cut.n_removed", "cut.spans", "CAST(cut.kept AS STRING) AS kept_text"
+    )
+
+
+def cut_repeated_words(docs: DataFrame, window: int = 13) -> DataFrame:
+    """The rows of ``docs`` with all their columns, and as ``text`` what :func:`remove_repeated_words` keeps.
+
+    A text without a repeat stays as it is, with its own white space, or null.
+    """
+    cleaned = _cleaned(docs, window, MAX_PASSAGES_PER_ANCHOR)
+    return with_text(cleaned, "if(cut.n_removed > 0, CAST(cut.kept AS STRING), row.text)")
+
+
+def _cleaned(docs: DataFrame, window: int, max_passages: int) -> DataFrame:
     if window < 1:
         raise ValueError("a window has at least one word")
 
@@ -54,12 +69,9 @@ def remove_repeated_words(docs: DataFrame, window: int = 13, max_passages: int =
             rows.append((len(words), sum(end - start for start, end in spans), spans, kept))
         return pa.array(rows, CLEANED)
 
-    texts = texts_of(docs)
-    repeats = repeated_windows(texts, SharedSymbols(window), keep_first=True, max_passages=max_passages)
-    marked = texts.join(repeats, "doc_key", "left")
-    return marked.withColumn("cut", text_function(cut_out, CLEANED)("text", "windows")).selectExpr(
-        "doc_id", "cut.n_words", "cut.n_removed", "cut.spans", "CAST(cut.kept AS STRING) AS kept_text"
-    )
+    repeats = repeated_windows(texts_of(docs), SharedSymbols(window), keep_first=True, max_passages=max_passages)
+    marked = rows_with_texts(docs).join(repeats, "doc_key", "left")
+    return marked.withColumn("cut", text_function(cut_out, CLEANED)("text", "windows"))
 
 
 @dataclass(frozen=True)

@@ -26,7 +26,7 @@ from dealscope.llm.batches import (
 )
 from dealscope.llm.passages import MAX_PASSAGES_PER_ANCHOR, Passages, passage_windows, repeated_windows
 from dealscope.llm.suffix_array import common_prefixes, sort_suffixes
-from dealscope.llm.tables import texts_of
+from dealscope.llm.tables import rows_with_texts, texts_of, with_text
 from dealscope.llm.words import window_starts
 from dealscope.session import ship_with_tasks
 
@@ -36,6 +36,7 @@ ship_with_tasks(__name__)
 ANCHOR_SHARES = (0.2, 0.8, 0.96, 1.0)
 BLOCK_WINDOWS = 1 << 17
 CLEANED = pa.struct({"n_removed": pa.int64(), "spans": pa.list_(SPAN), "kept_bytes": pa.binary()})
+KEPT_TEXT = "make_valid_utf8(CAST(cut.kept_bytes AS STRING))"
 
 
 def remove_repeated_bytes(
@@ -52,6 +53,21 @@ def remove_repeated_bytes(
     A null text is empty. Ids play no part, so they may be null or repeat, and a repeated row is a second occurrence
     of its text. An empty table gives an empty result.
     """
+    return _cleaned(docs, min_bytes, max_passages).selectExpr(
+        "doc_id", "CAST(octet_length(text) AS BIGINT) AS n_bytes", "cut.*", f"{KEPT_TEXT} AS kept_text"
+    )
+
+
+def cut_repeated_bytes(docs: DataFrame, min_bytes: int = 200) -> DataFrame:
+    """The rows of ``docs`` with all their columns, and as ``text`` what :func:`remove_repeated_bytes` keeps.
+
+    A text without a repeat stays as it is, also if it is null.
+    """
+    cleaned = _cleaned(docs, min_bytes, MAX_PASSAGES_PER_ANCHOR)
+    return with_text(cleaned, f"if(cut.n_removed > 0, {KEPT_TEXT}, row.text)")
+
+
+def _cleaned(docs: DataFrame, min_bytes: int, max_passages: int) -> DataFrame:
     if min_bytes < 1:
         raise ValueError("a repeat has at least one byte")
 
@@ -62,15 +78,9 @@ def remove_repeated_bytes(
             rows.append((len(text) - len(kept), spans, kept))
         return pa.array(rows, CLEANED)
 
-    texts = texts_of(docs)
-    repeats = repeated_windows(texts, SuffixShards(min_bytes), keep_first=False, max_passages=max_passages)
-    marked = texts.join(repeats, "doc_key", "left")
-    return marked.withColumn("cut", text_function(cut_out, CLEANED)("text", "windows")).selectExpr(
-        "doc_id",
-        "CAST(octet_length(text) AS BIGINT) AS n_bytes",
-        "cut.*",
-        "make_valid_utf8(CAST(cut.kept_bytes AS STRING)) AS kept_text",
-    )
+    repeats = repeated_windows(texts_of(docs), SuffixShards(min_bytes), keep_first=False, max_passages=max_passages)
+    marked = rows_with_texts(docs).join(repeats, "doc_key", "left")
+    return marked.withColumn("cut", text_function(cut_out, CLEANED)("text", "windows"))
 
 
 @dataclass(frozen=True)

@@ -18,11 +18,22 @@ DOC_ID = "CAST(doc_id AS BIGINT)"
 TEXT_BYTES = "CAST(coalesce(text, '') AS BINARY)"
 # Ids may repeat or be null, so the key includes a hash of the text. Structs are equal even if a field is null.
 DOC_KEY = f"named_struct('doc_id', {DOC_ID}, 'text_hash', xxhash64({TEXT_BYTES}))"
+TEXT_COLUMNS = (f"{DOC_ID} AS doc_id", f"{DOC_KEY} AS doc_key", f"{TEXT_BYTES} AS text")
 
 
 def texts_of(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``doc_key`` and ``text`` as UTF-8 bytes, with null as empty."""
-    return docs.selectExpr(f"{DOC_ID} AS doc_id", f"{DOC_KEY} AS doc_key", f"{TEXT_BYTES} AS text")
+    return docs.selectExpr(*TEXT_COLUMNS)
+
+
+def rows_with_texts(docs: DataFrame) -> DataFrame:
+    """What :func:`texts_of` gives, and the whole ``row``, which is read only if a later step asks for it."""
+    return docs.selectExpr(*TEXT_COLUMNS, "struct(*) AS row")
+
+
+def with_text(rows: DataFrame, text: str) -> DataFrame:
+    """The documents in the column ``row``, with the expression ``text`` as their text."""
+    return rows.select(F.col("row").withField("text", F.expr(text)).alias("row")).select("row.*")
 
 
 def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 
 from dealscope.llm.batches import mix
 from dealscope.llm.recompression import recompress
-from dealscope.llm.substring_dedup import SharedSymbols, remove_repeated_words
+from dealscope.llm.substring_dedup import SharedSymbols, cut_repeated_words, remove_repeated_words
 from tests.llm import brute_force
 from tests.llm.support import documents, odd_documents, ordered, prose
 
@@ -68,3 +68,10 @@ def test_frequent_words_and_passages_lose_no_repeat(spark, scattered, window, ma
 
 def test_no_documents(spark):
     assert remove_repeated_words(documents(spark, [])).collect() == []
+
+
+def test_cutting_keeps_all_columns_and_leaves_other_texts_untouched(spark):
+    docs = documents(spark, [(1, "a  b\nc", "web"), (2, "x a b c\ty", "news"), (3, None, None), (None, "a b c", "web")])
+    cut = cut_repeated_words(docs, window=3)
+    assert cut.columns == docs.columns and ordered(cut.drop("text")) == ordered(docs.drop("text"))
+    assert dict(cut.select("doc_id", "text").collect()) == {1: "a  b\nc", 2: "x y", 3: None, None: ""}

@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from dealscope.llm.suffix_array import common_prefixes, sort_suffixes
-from dealscope.llm.suffix_dedup import remove_repeated_bytes
+from dealscope.llm.suffix_dedup import cut_repeated_bytes, remove_repeated_bytes
 from tests.llm import brute_force
 from tests.llm.support import documents, odd_documents, ordered, prose
 
@@ -56,3 +56,10 @@ def test_a_passage_in_most_documents_is_split_without_losing_a_repeat(spark, sca
 
 def test_no_documents(spark):
     assert remove_repeated_bytes(documents(spark, [])).collect() == []
+
+
+def test_cutting_keeps_all_columns_and_leaves_other_texts_untouched(spark):
+    docs = documents(spark, [(1, "<repeated>", "web"), (2, "(repeated)", "books"), (3, None, None), (None, "é", "web")])
+    cut = cut_repeated_bytes(docs, min_bytes=8)
+    assert cut.columns == docs.columns and ordered(cut.drop("text")) == ordered(docs.drop("text"))
+    assert dict(cut.select("doc_id", "text").collect()) == {1: "<>", 2: "()", 3: None, None: "é"}
