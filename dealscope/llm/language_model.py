@@ -22,7 +22,7 @@ from itertools import islice, pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
@@ -38,17 +38,20 @@ from dealscope.llm.batches import (
     text_function,
 )
 from dealscope.llm.bloom import MAX_LEVEL, Filter, by_shard, count_of, tallies
-from dealscope.llm.tables import stage, texts_of
+from dealscope.llm.tables import stage, texts_of, write_table
 from dealscope.llm.words import split_words
 from dealscope.operators.frames import summarise
 from dealscope.operators.joins import lookup
 from dealscope.session import ship_with_tasks
+from dealscope.sources.files import Location
 
 ship_with_tasks(__name__)
 
 END_TOKEN = np.uint64(1)
 VOCABULARY_GROWTH = 0.75
 BUNDLE_BYTES = 1 << 22
+MODEL_TABLES = ("words", "shards")
+MODEL_SETTINGS = "model.json"
 SCORES = pa.struct(
     {"n_tokens": pa.int64(), "base_score": pa.float64(), "score": pa.float64(), "rare_words": pa.list_(pa.int64())}
 )
@@ -59,7 +62,7 @@ Probe = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 @dataclass(frozen=True)
 class NgramModel:
-    """A fitted model: ``words`` (``key``, ``count``) and the filter's ``shards`` are tables in the scratch folder."""
+    """A fitted model. Until it is saved, ``words`` (``key``, ``count``) and the filter's ``shards`` are scratch."""
 
     order: int
     smoothing: float
@@ -69,6 +72,21 @@ class NgramModel:
     n_shards: int
     shards: DataFrame
 
+    def save(self, folder: str) -> None:
+        """Write the model to a new folder. Its settings come last, so a half-written model cannot be loaded."""
+        target = Location(self.words.sparkSession, folder)
+        for name in MODEL_TABLES:
+            write_table(getattr(self, name), (target / name).uri)
+        settings = {name: value for name, value in vars(self).items() if name not in MODEL_TABLES}
+        (target / MODEL_SETTINGS).create_json(settings)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> NgramModel:
+        """The model that :meth:`save` wrote, for instance to score a crawl by the counts of a trusted corpus."""
+        source = Location(spark, folder)
+        settings = (source / MODEL_SETTINGS).read_json()
+        return cls(**settings, **{name: spark.read.parquet((source / name).uri) for name in MODEL_TABLES})
+
     def score(self, docs: DataFrame, broadcast_bytes: int = 1 << 27, broadcast_words: int = 1 << 20) -> DataFrame:
         """One row per input row: ``doc_id``, ``n_tokens``, ``n_known`` (those seen in training), and the text's log10
         probability by single tokens alone (``base_score``) and by the whole model (``score``).
