@@ -15,6 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dealscope.llm.skew import with_leaders
 from dealscope.llm.tables import DOC_KEY, stage, staged, without
 from dealscope.operators.frames import summarise
 from dealscope.operators.joins import lookup
@@ -130,9 +131,9 @@ def _compare_with_keepers(docs: DataFrame, groups: DataFrame) -> None:
 
 @staged
 def _differing_copies(docs: DataFrame, groups: DataFrame) -> DataFrame:
-    members = groups.where("group_size > 1").select("doc_key", "keeper").distinct()
+    members = groups.where("group_size > 1").select("doc_key", "keeper", "group_size").distinct()
     with_text = lookup(docs.selectExpr(f"{DOC_KEY} AS doc_key", "text"), members, "doc_key", how="inner")
-    copies = stage(with_text.select("doc_key", "keeper", _normalised().alias("text")), "copies")
-    keepers = copies.where("doc_key = keeper").selectExpr("keeper", "text AS kept_text").distinct()
-    compared = lookup(copies.where("doc_key != keeper"), keepers, "keeper", how="inner")
+    copies = stage(with_text.withColumn("text", _normalised()), "copies")
+    keepers = copies.where("doc_key = keeper").selectExpr("keeper", "group_size", "text AS kept_text").distinct()
+    compared = with_leaders(copies.where("doc_key != keeper"), keepers, "keeper", "doc_key")
     return compared.where("text != kept_text").selectExpr("doc_key.doc_id", "keeper.doc_id AS keep_id")

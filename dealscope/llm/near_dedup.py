@@ -25,6 +25,7 @@ from dealscope.llm.batches import combine, mix, text_function
 from dealscope.llm.components import connected_components
 from dealscope.llm.missed_links import missed_links
 from dealscope.llm.shingles import Similarity, permutations, signatures
+from dealscope.llm.skew import with_leaders
 from dealscope.llm.tables import stage, staged, texts_of, without
 from dealscope.operators.arrays import to_vectors
 from dealscope.operators.frames import summarise
@@ -143,10 +144,12 @@ def _confirmed(spokes: DataFrame, texts: DataFrame, similarity: Similarity) -> D
         pairs = zip(map(similarity.shingles, own.to_pylist()), hub_sets)
         return pa.array([similarity.links(len(one & other), len(one) + len(other)) for one, other in pairs])
 
+    pairs = spokes.select("node", "hub").distinct()
     hubs = texts.selectExpr("node AS hub", "n_shingles AS hub_shingles", "text AS hub_text")
-    pairs = lookup(spokes.select("node", "hub").distinct(), hubs.drop("hub_text"), "hub").join(texts, "node")
+    hubs = stage(hubs.join(summarise(pairs, "hub", group_size="count(*)"), "hub"), "hubs")
+    pairs = lookup(pairs, hubs.drop("hub_text"), "hub").join(texts, "node")
     alike = f"100 * least(n_shingles, hub_shingles) >= {similarity.percent} * greatest(n_shingles, hub_shingles)"
-    pairs = pairs.where(alike).join(hubs.drop("hub_shingles"), "hub")
+    pairs = with_leaders(pairs.where(alike), hubs.drop("hub_shingles"), "hub", "node")
     checked = pairs.withColumn("linked", text_function(linked, pa.bool_()).asNondeterministic()("text", "hub_text"))
     return checked.where("linked").selectExpr("hub AS a", "node AS b")
 
