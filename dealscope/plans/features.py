@@ -30,15 +30,17 @@ DISCOUNT_RISK_LIMITS = (5, 15, 25)
 # Quantile sketches err by at most one part in this many of a group's rows.
 SKETCH_ACCURACY = 1000
 
+# What the features need of the client dimension.
+ACCOUNT = "struct(account_tier, avg_deal_value) AS account"
+
 _TIMED = "is_won IS NOT NULL AND total_days_in_funnel > 0"
 
 
-def deal_features(fact: DataFrame, accounts: DataFrame, medians: DataFrame, settings: Settings) -> DataFrame:
+def deal_features(fact: DataFrame, medians: DataFrame, settings: Settings) -> DataFrame:
     """One row per deal: its split, its label and 34 features.
 
     Args:
-        fact: The deal fact.
-        accounts: The client dimension.
+        fact: The deal fact, with each deal's ``ACCOUNT``.
         medians: ``median_days`` to close for each ``division``.
     """
     decided, year = "is_won IS NOT NULL", settings.last_training_year
@@ -54,8 +56,7 @@ def deal_features(fact: DataFrame, accounts: DataFrame, medians: DataFrame, sett
         deal_types.append(DEAL_TYPE_NAMES)
         regions.append([name.upper() for name in REGION_NAMES])
 
-    clients = accounts.selectExpr("account_sk", "account_tier", "avg_deal_value")
-    return lookup(lookup(fact, clients, "account_sk"), broadcast_if_small(medians), "division").selectExpr(
+    return lookup(fact, broadcast_if_small(medians), "division").selectExpr(
         "opportunity_id", "opportunity_sk", "fiscal_year", "fiscal_quarter",
         f"{split} AS ml_split",
         "is_won AS target_is_won",
@@ -63,7 +64,7 @@ def deal_features(fact: DataFrame, accounts: DataFrame, medians: DataFrame, sett
         "amount AS deal_value_raw",
         "discount_pct / 100 AS discount_pct",
         f"IF(discount_pct = 0, 0, {grade('discount_pct', '<=', DISCOUNT_RISK_LIMITS)}) AS discount_risk_score",
-        "try_divide(amount, avg_deal_value) AS deal_size_relative_to_client_avg",
+        "try_divide(amount, account.avg_deal_value) AS deal_size_relative_to_client_avg",
         f"{encoded('deal_type', *deal_types)} AS deal_type_encoded",
         f"{encoded('division', DIVISIONS)} AS division_encoded",
         f"{encoded('region', *regions)} AS region_encoded",
@@ -75,7 +76,7 @@ def deal_features(fact: DataFrame, accounts: DataFrame, medians: DataFrame, sett
         "agent_trailing_12m_win_rate", "agent_seniority_level", "agent_current_open_deals",
         "agent_win_rate_this_division", "is_vertical_specialist",
         "client_win_rate", "client_is_new", "client_days_since_last_deal",
-        f"coalesce(account_tier, {settings.defaults.account_tier}) AS account_tier",
+        f"coalesce(account.account_tier, {settings.defaults.account_tier}) AS account_tier",
         "total_activities", "days_since_last_activity", "engagement_score", "positive_activity_ratio",
         "stage_regression_count", "contract_revision_count",
     )

@@ -7,6 +7,7 @@ from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from dealscope.operators.joins import lookup
 from dealscope.plans import features, predictions, staging, star, summaries
 from dealscope.retrieval import descriptions
 from dealscope.settings import DEFAULT, Settings
@@ -155,18 +156,30 @@ class Models:
 
     @cached_property
     def fact_opportunities(self) -> DataFrame:
+        return self._deal_fact(self.client_deal_history)
+
+    def _deal_fact(self, clients: DataFrame, *carried: str) -> DataFrame:
         return star.fact_opportunities(
             self.stg_opportunities,
             users=self.stg_users,
             performance=self.agent_performance,
-            clients=self.client_deal_history,
+            clients=clients,
             engagement=self.deal_activity_summary,
             line_totals=self.deal_line_item_summary,
             stage_durations=self.deal_stage_durations,
             contracts=self.stg_contracts,
             settings=self.settings,
+            carried=carried,
         )
 
+    def _deal_fact_with_account(self) -> DataFrame:
+        """A stored fact looks its accounts up. One that is yet to be built gets them along with their history."""
+        if "fact_opportunities" in self._stored:
+            accounts = self.dim_account.selectExpr("account_sk", features.ACCOUNT)
+            return lookup(self.fact_opportunities, accounts, "account_sk")
+        accounts = self.dim_account.selectExpr("account_id", features.ACCOUNT)
+        return self._deal_fact(self.client_deal_history.join(accounts, "account_id", "full"), "account")
+
     @cached_property
     def fact_line_items(self) -> DataFrame:
         return star.fact_line_items(self.stg_line_items, self.stg_opportunities)
@@ -182,7 +195,7 @@ class Models:
     @cached_property
     def deal_features(self) -> DataFrame:
         medians = features.median_days_to_close(self.stored("stg_opportunities"))
-        return features.deal_features(self.fact_opportunities, self.dim_account, medians, self.settings)
+        return features.deal_features(self._deal_fact_with_account(), medians, self.settings)
 
     @cached_property
     def described_deals(self) -> DataFrame:

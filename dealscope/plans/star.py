@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from dealscope.functions.keys import date_key, in_quarter_end, surrogate_key
@@ -96,10 +98,12 @@ def fact_opportunities(
     stage_durations: DataFrame,
     contracts: DataFrame,
     settings: Settings,
+    carried: Sequence[str] = (),
 ) -> DataFrame:
     """Every deal with its keys, measures and the signals of its agent, client and child records.
 
     The per-deal summaries join first: they are all partitioned by deal already, so they add no shuffle.
+    The ``carried`` columns of ``clients`` are passed through, which spares their reader a second lookup.
     """
     revisions = summarise(contracts, "opportunity_id", contract_revision_count="max(number_of_revisions)")
     for per_deal in (engagement, line_totals, stage_durations, revisions):
@@ -141,6 +145,7 @@ def fact_opportunities(
         *_or_else(0, "line_item_count", "deal_complexity_score", "has_usage_rights", "has_minimum_guarantee"),
         *_or_else(0, *STAGE_DURATIONS.values(), "stage_regression_count"),
         *_or_else(defaults.number_of_revisions, "contract_revision_count"),
+        *carried,
     )
 
 

@@ -130,6 +130,14 @@ def test_deals_are_deduplicated_once_and_never_shuffled_by_division(spark, small
     assert not re.search(r"Exchange hashpartitioning\([^)]*division", plan_of(features) + plan_of(velocity))
 
 
+def test_features_look_accounts_up_once_and_equal_those_of_a_stored_fact(spark, awkward):
+    direct, stepwise = Models.open(spark, awkward), Models.open(spark, awkward)
+    stepwise.stored("fact_opportunities")
+    assert "account_sk" not in plan_of(direct.deal_features)
+    expected = by_key(stepwise.deal_features, "opportunity_id")
+    assert by_key(direct.deal_features, "opportunity_id") == {key: pytest.approx(row) for key, row in expected.items()}
+
+
 def test_all_checks_are_declared():
     assert [len(quality.SILVER_CHECKS), len(quality.GOLD_CHECKS), len(quality.FEATURE_CHECKS)] == [29, 49, 16]
     assert len({(check.model, check.column, check.rule) for check in quality.ALL_CHECKS}) == 94
