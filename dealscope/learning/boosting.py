@@ -9,7 +9,8 @@ level of every tree. So this is Newton boosting (Friedman, Hastie and Tibshirani
 
 The inputs are binned once into a table of a byte per value, which is never written again. A row's log-odds follow
 from that table and the trees so far, so whatever a lost executor had cached is simply computed again. The passes
-use RDDs because their elements are whole NumPy blocks and their results are summed in a tree.
+use RDDs because their elements are whole NumPy blocks. Their sums are added up and evaluated on the executors, so the
+driver receives only splits, leaf values and losses.
 """
 
 from __future__ import annotations
@@ -17,9 +18,9 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
-from functools import partial
-from operator import add
+from dataclasses import dataclass, replace
+from functools import partial, reduce
+from operator import add, attrgetter
 
 import numpy as np
 from pyspark import RDD, StorageLevel
@@ -31,7 +32,8 @@ from dealscope.learning.splitting import Stage, held_out_losses, with_derivative
 from dealscope.operators.frames import summarise
 from dealscope.sources.scratch import working_space
 
-# There is a task per core, and more if each would have more rows than this.
+# There is a task per core, unless each would then have fewer or more rows than these.
+MIN_ROWS_PER_TASK = 16_000
 MAX_ROWS_PER_TASK = 2_000_000
 
 # At most about this many partial sums meet in one place.
@@ -82,7 +84,8 @@ def fit(rows: DataFrame, inputs: Sequence[str], parameters: BoostingParameters)
     if not (census.won and census.lost):
         return None
     train_rows, positive_weight = census.won + census.lost, census.lost / census.won
-    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(train_rows / MAX_ROWS_PER_TASK))
+    cores = min(rows.sparkSession.sparkContext.defaultParallelism, train_rows // MIN_ROWS_PER_TASK)
+    tasks = max(cores, math.ceil(train_rows / MAX_ROWS_PER_TASK))
     bins, random = Bins.fit(rows, inputs, parameters.max_bins), np.random.default_rng(parameters.seed)
 
     stages: list[Stage] = []
@@ -94,7 +97,8 @@ def fit(rows: DataFrame, inputs: Sequence[str], parameters: BoostingParameters)
             with _cached(training.map(partial(with_derivatives, tuple(stages), positive_weight))) as (residuals,):
                 stages.append(_grown(stage, residuals, parameters))
             if census.held_out:
-                losses += (_summed(held_out, partial(held_out_losses, tuple(stages))) / census.held_out).tolist()
+                [totals] = _summed(held_out, partial(held_out_losses, tuple(stages))).collect()
+                losses += (totals / census.held_out).tolist()
             if stopping_point(losses, parameters.patience)[1]:
                 break
 
@@ -116,24 +120,46 @@ def stopping_point(losses: Sequence[float], patience: int) -> tuple[int, bool]:
 
 
 def _grown(stage: Stage, residuals: RDD, parameters: BoostingParameters) -> Stage:
-    """Choose a stage's splits level by level, then its leaves. Right children's histograms follow by subtraction."""
-    histograms = None
-    for _ in range(parameters.max_depth):
-        left = _summed(residuals, stage.left_histograms)
-        if histograms is None:
-            histograms = left
-        else:
-            histograms = np.stack([left, histograms - left], axis=3).reshape(*left.shape[:2], -1, *left.shape[3:])
-        stage = stage.deepened(histograms, parameters.min_leaf_rows, parameters.leaf_penalty)
-    return stage.with_leaves(_summed(residuals, stage.leaf_sums), parameters.learning_rate, parameters.leaf_penalty)
-
-
-def _summed(blocks: RDD, measure: Callable[[Block], np.ndarray]) -> np.ndarray:
-    def partial_sum(own: Iterable[Block]) -> list[np.ndarray]:
-        return [sum(map(measure, own))]
-
-    depth = max(math.ceil(math.log(blocks.getNumPartitions(), REDUCE_FAN_IN)), 1)
-    return blocks.mapPartitions(partial_sum).treeReduce(add, depth)
+    """Choose a stage's splits level by level, each tree's in the task that adds up its histograms; then its leaves."""
+    min_rows, penalty = parameters.min_leaf_rows, parameters.leaf_penalty
+    tasks, levels = min(residuals.getNumPartitions(), len(stage)), []
+
+    def merged(sums: dict, more: dict) -> dict:
+        return sums | {level: sums.get(level, 0) + own for level, own in more.items()}
+
+    def chosen(so_far: Stage, totals: tuple[int, dict]) -> tuple:
+        return totals[0], so_far.best_splits(*totals, min_rows, penalty)
+
+    for level in range(parameters.max_depth):
+        # All levels are partitioned alike, so the earlier ones are read again from their shuffle files.
+        levels.append(_histograms_by_tree(stage, residuals, level).partitionBy(tasks))
+        splits = reduce(RDD.union, levels).reduceByKey(merged, tasks).map(partial(chosen, stage)).collectAsMap()
+        stage = stage.deepened([splits[tree] for tree in range(len(stage))])
+    sums = _summed(residuals, stage.leaf_sums)
+    fitted = sums.map(partial(stage.with_leaves, learning_rate=parameters.learning_rate, penalty=penalty))
+    [(value, weight)] = fitted.map(attrgetter("value", "weight")).collect()
+    for shuffled in (*levels, sums):
+        shuffled.cleanShuffleDependencies()
+    return replace(stage, value=value, weight=weight)
+
+
+def _histograms_by_tree(stage: Stage, blocks: RDD, level: int) -> RDD:
+    """Each task's sums as pairs of a tree and ``{level: histograms}``."""
+
+    def partial_sums(own: Iterable[Block]) -> list[tuple[int, dict]]:
+        sums = sum(map(stage.histograms, own))
+        return [(tree, {level: histograms}) for tree, histograms in enumerate(sums)] if np.ndim(sums) else []
+
+    return blocks.mapPartitions(partial_sums)
+
+
+def _summed(blocks: RDD, measure: Callable[[Block], np.ndarray]) -> RDD:
+    """One element, the total of ``measure`` over all blocks."""
+    sums = blocks.mapPartitionsWithIndex(lambda task, own: [(task, sum(map(measure, own)))])
+    while sums.getNumPartitions() > 1:
+        tasks = math.ceil(sums.getNumPartitions() / REDUCE_FAN_IN)
+        sums = sums.map(lambda own, tasks=tasks: (own[0] % tasks, own[1])).reduceByKey(add, tasks)
+    return sums.values()
 
 
 @contextmanager

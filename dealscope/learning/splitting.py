@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -19,6 +19,9 @@ RESOLUTION = 2.0**-20
 
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
+# One tree's ``feature``, ``goes_right`` and ``fewer_right`` at one level.
+Splits = tuple[np.ndarray, np.ndarray, np.ndarray]
+
 
 @dataclass(frozen=True)
 class Stage:
@@ -29,6 +32,7 @@ class Stage:
         columns: The inputs that the tree may split on.
         feature: For each split so far, its input.
         goes_right: For each split so far and each bin, the side that it goes to.
+        fewer_right: For each split so far, whether its right child has fewer rows than its left one.
     """
 
     row_share: float
@@ -36,6 +40,7 @@ class Stage:
     columns: np.ndarray
     feature: np.ndarray
     goes_right: np.ndarray
+    fewer_right: np.ndarray
     value: np.ndarray | None = None
     weight: np.ndarray | None = None
 
@@ -44,7 +49,7 @@ class Stage:
         """Trees without splits, each with its own sample of rows and of columns."""
         draws = random.integers(2**64, size=(size, 1 + len(bins.inputs)), dtype=np.uint64)
         columns = np.sort(np.argsort(draws[:, 1:])[:, : math.ceil(column_share * len(bins.inputs))])
-        no_splits = np.zeros((size, 0), int), np.zeros((size, 0, bins.null_bin + 1), bool)
+        no_splits = np.zeros((size, 0), int), np.zeros((size, 0, bins.null_bin + 1), bool), np.zeros((size, 0), bool)
         return cls(row_share, draws[:, 0], columns, *no_splits)
 
     def __len__(self) -> int:
@@ -63,20 +68,43 @@ class Stage:
         """The log-odds that each tree adds to each row."""
         return np.take_along_axis(self.value, self.reached(bins), axis=1)
 
-    def left_histograms(self, block: Block) -> np.ndarray:
-        """Rows, pull and curvature by tree, node, column and bin, for the root or else for each left child."""
-        shape = (self.feature.shape[1] // 2 + 1, self.columns.shape[1], self.goes_right.shape[2])
-        sums, reached = np.zeros((3, len(self), math.prod(shape))), self.reached(block["bins"])
-        for tree, counted in enumerate(self._sees(block) & (reached % 2 == 0)):
-            rows = np.flatnonzero(counted)
-            lines = (reached[tree, rows] // 2 * shape[1] + np.arange(shape[1])[:, None]) * shape[2]
-            cells = (lines + block["bins"][self.columns[tree]].take(rows, axis=1)).ravel()
-            amounts = (None, *(np.tile(block[name][rows], shape[1]) for name in ("pull", "curvature")))
-            sums[:, tree] = [np.bincount(cells, amount, sums.shape[2]) for amount in amounts]
-        return sums.reshape(3, len(self), *shape)
-
-    def deepened(self, histograms: np.ndarray, min_leaf_rows: int, penalty: float) -> Stage:
-        """Add each node's best split, trying its nulls on either side. Without a gain, all rows go left."""
+    def histograms(self, block: Block) -> np.ndarray:
+        """Each tree's rows, pull and curvature by node, column and bin, for the root or else each smaller child."""
+        nodes, width = self.feature.shape[1] // 2 + 1, self.goes_right.shape[2]
+
+        def histogram(counted: np.ndarray, reached: np.ndarray, columns: Sequence[int]) -> np.ndarray:
+            rows, sums = np.flatnonzero(counted), np.empty((3, nodes, len(columns), width))
+            lines = reached[rows].astype(np.intp) // 2 * width
+            amounts = None, block["pull"][rows], block["curvature"][rows]
+            for at, column in enumerate(columns):
+                cells = lines + block["bins"][column].take(rows)
+                for own, amount in zip(sums, amounts):
+                    own[:, at] = np.bincount(cells, amount, nodes * width).reshape(nodes, width)
+            return sums
+
+        seen, reached = self._sees(block), self.reached(block["bins"])
+        if not self.feature.size:
+            # A tree sees most rows, so it is cheaper to take the others from the histogram of all.
+            whole = histogram(np.ones_like(seen[0]), reached[0], range(len(block["bins"])))
+            unseen = map(histogram, ~seen, reached, self.columns)
+            return np.array([whole[:, :, columns] - own for columns, own in zip(self.columns, unseen)])
+        sides = (fewer_right[-nodes:].take(node >> 1) for fewer_right, node in zip(self.fewer_right, reached))
+        counted = (own & (node & 1 == side) for own, node, side in zip(seen, reached, sides))
+        return np.array(list(map(histogram, counted, reached, self.columns)))
+
+    def best_splits(self, tree: int, levels: Mapping[int, np.ndarray], min_leaf_rows: int, penalty: float) -> Splits:
+        """A tree's next splits, from the totals of its :meth:`histograms` at every level so far.
+
+        Larger children's histograms follow by subtraction. Nulls are tried on either side of a split, and without a
+        gain all rows go left.
+        """
+        histograms = levels[0]
+        for smaller in map(levels.get, range(1, len(levels))):
+            nodes = smaller.shape[1]
+            is_right = self.fewer_right[tree, nodes - 1 : 2 * nodes - 1, None, None]
+            left = np.where(is_right, histograms - smaller, smaller)
+            histograms = np.stack([left, histograms - left], axis=2).reshape(3, -1, *left.shape[2:])
+
         null_bin, total = histograms.shape[-1] - 1, histograms.sum(axis=-1, keepdims=True)
         below = np.cumsum(histograms[..., :null_bin], axis=-1)
         left = np.concatenate([below + histograms[..., null_bin:], below], axis=-1)
@@ -86,15 +114,17 @@ class Stage:
             return sums[1] ** 2 / (sums[2] + penalty + RESOLUTION)
 
         gains = (worth(left) + worth(right) - worth(total)) * (np.minimum(left[0], right[0]) >= max(min_leaf_rows, 1))
-        gains = gains.reshape(*gains.shape[:2], -1)
-        column, nulls_right, cut = np.unravel_index(gains.argmax(axis=2), (self.columns.shape[1], 2, null_bin))
-        goes_right = np.dstack([np.arange(null_bin) > cut[..., None], nulls_right == 1])
-        goes_right &= gains.max(axis=2, keepdims=True) > 0
-        return replace(
-            self,
-            feature=np.hstack([self.feature, np.take_along_axis(self.columns, column, axis=1)]),
-            goes_right=np.hstack([self.goes_right, goes_right]),
-        )
+        gains = gains.reshape(len(gains), -1)
+        best = np.arange(len(gains)), gains.argmax(axis=1)
+        column, nulls_right, cut = np.unravel_index(best[1], (self.columns.shape[1], 2, null_bin))
+        goes_right = np.column_stack([np.arange(null_bin) > cut[:, None], nulls_right == 1])
+        is_split, fewer_right = gains[best] > 0, (right[0] < left[0]).reshape(gains.shape)[best]
+        return self.columns[tree, column], goes_right & is_split[:, None], fewer_right | ~is_split
+
+    def deepened(self, splits: Sequence[Splits]) -> Stage:
+        """Add a level with each tree's :meth:`best_splits`."""
+        added = zip(("feature", "goes_right", "fewer_right"), zip(*splits))
+        return replace(self, **{name: np.hstack([getattr(self, name), np.array(level)]) for name, level in added})
 
     def leaf_sums(self, block: Block) -> np.ndarray:
         """For each tree and leaf: all rows' weight, its own rows' pull, and their curvature in each leaf so far."""

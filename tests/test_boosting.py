@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pickle
 from dataclasses import replace
 from itertools import combinations
 from math import comb
@@ -9,6 +10,7 @@ from math import comb
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import RDD
 
 from dealscope.learning import boosting, evaluation, explanation
 from dealscope.learning.boosting import BoostingParameters
@@ -107,6 +109,22 @@ def test_trees_depend_neither_on_tasks_nor_on_held_out_labels(spark, fitted, sam
     assert again.ensemble.to_json()["trees"] == fitted.ensemble.to_json()["trees"][:22]
 
 
+def test_the_driver_receives_little_more_than_the_trees(spark, sample, monkeypatch):
+    received, collect = [], RDD.collect
+
+    def measured(dataset):
+        elements = collect(dataset)
+        received.append(len(pickle.dumps(elements)))
+        return elements
+
+    monkeypatch.setattr(RDD, "collect", measured)
+    monkeypatch.setattr(boosting, "MAX_ROWS_PER_TASK", 200)
+    monkeypatch.setattr(boosting, "REDUCE_FAN_IN", 2)
+    model = boosting.fit(frame_of(spark, *sample), INPUTS, replace(QUICK, max_trees=20)).ensemble
+    assert len(model.trees) == 20
+    assert 0 < sum(received) < 4 * len(pickle.dumps(model))
+
+
 def test_one_class_gives_no_model(spark, sample):
     values, labels, held_out = sample
     assert boosting.fit(frame_of(spark, values, labels * held_out, held_out), INPUTS, QUICK) is None
