@@ -19,7 +19,10 @@ ship_with_tasks(__name__)
 
 # The bins' edges are the quantiles of at most this many training rows, chosen by the hash of their id.
 EDGE_SAMPLE_ROWS = 20_000
-BLOCK_ROWS = 8192
+
+# The table holds pieces of at most so many rows, which tasks join into blocks large enough to be summed quickly.
+PIECE_ROWS = 8192
+BLOCK_ROWS = 32_768
 
 # Arrays over the same rows: ``bins`` has a line per input, ``label`` is 0 or 1, and ``draw`` is a hash of the id.
 Block = dict[str, np.ndarray]
@@ -57,7 +60,7 @@ class Bins:
         edges = self.edges
 
         def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for part in (batch[at : at + BLOCK_ROWS] for batch in batches for at in range(0, len(batch), BLOCK_ROWS)):
+            for part in (batch[at : at + PIECE_ROWS] for batch in batches for at in range(0, len(batch), PIECE_ROWS)):
                 held_out, label, draw, *values = (np.asarray(column) for column in part.columns)
                 bins = np.array(list(map(_binned, edges, values)), np.uint8)
                 for side in np.unique(held_out):
@@ -72,7 +75,23 @@ class Bins:
         narrow = rows.selectExpr("is_held_out", "tinyint(label)", "xxhash64(id) AS _draw", *_doubles(self.inputs))
         schema = "is_held_out boolean, bins binary, label binary, draw binary"
         table = materialize(narrow.repartition(tasks, "_draw").mapInArrow(pack, schema), "binned")
-        return table.where("NOT is_held_out").rdd.map(unpack), table.where("is_held_out").rdd.map(unpack)
+        sides = table.where("NOT is_held_out"), table.where("is_held_out")
+        return tuple(side.rdd.map(unpack).mapPartitions(_joined) for side in sides)
+
+
+def _joined(pieces: Iterable[Block]) -> Iterator[Block]:
+    def block() -> Block:
+        return {name: np.concatenate([piece[name] for piece in held], axis=-1) for name in held[0]}
+
+    held, rows = [], 0
+    for piece in pieces:
+        held.append(piece)
+        rows += len(piece["label"])
+        if rows >= BLOCK_ROWS:
+            yield block()
+            held, rows = [], 0
+    if held:
+        yield block()
 
 
 def _binned(edges: np.ndarray, values: np.ndarray) -> np.ndarray:

@@ -7,17 +7,17 @@ level of every tree. So this is Newton boosting (Friedman, Hastie and Tibshirani
 2. One pass gives what is needed to fit their leaves in turn, each tree to what the earlier ones left over.
 3. One pass over the held-out rows measures the loss after each tree.
 
-The inputs are binned once into a table of a byte per value, which is never written again. A row's log-odds follow
-from that table and the trees so far, so whatever a lost executor had cached is simply computed again. The passes
-use RDDs because their elements are whole NumPy blocks. Their sums are added up and evaluated on the executors, so the
-driver receives only splits, leaf values and losses.
+The inputs are binned once into a table of a byte per value, which is never written again. A row's log-odds are carried
+from stage to stage in the cache. They follow from that table and the trees so far, so whatever a lost executor had
+cached is simply computed again. The passes use RDDs because their elements are whole NumPy blocks. Their sums are
+added up and evaluated on the executors, so the driver receives only splits, leaf values and losses.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import closing
 from dataclasses import dataclass, replace
 from functools import partial, reduce
 from operator import add, attrgetter
@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 
 from dealscope.learning.binning import Bins, Block
 from dealscope.learning.ensemble import Ensemble
-from dealscope.learning.splitting import Stage, held_out_losses, with_derivatives
+from dealscope.learning.splitting import Stage, advanced, held_out_losses, with_derivatives
 from dealscope.operators.frames import summarise
 from dealscope.sources.scratch import working_space
 
@@ -39,6 +39,9 @@ MAX_ROWS_PER_TASK = 2_000_000
 # At most about this many partial sums meet in one place.
 REDUCE_FAN_IN = 32
 
+# After this many stages the log-odds are computed from the table again, as every task carries their lineage.
+LINEAGE_STAGES = 8
+
 
 @dataclass(frozen=True)
 class BoostingParameters:
@@ -90,17 +93,19 @@ def fit(rows: DataFrame, inputs: Sequence[str], parameters: BoostingParameters)
 
     stages: list[Stage] = []
     losses: list[float] = []
-    with working_space(rows.sparkSession), _cached(*bins.blocks(rows, tasks)) as (training, held_out):
-        while (grown := sum(map(len, stages))) < parameters.max_trees:
-            size = min(parameters.trees_per_stage, parameters.max_trees - grown)
-            stage = Stage.drawn(random, size, bins, parameters.row_share, parameters.column_share)
-            with _cached(training.map(partial(with_derivatives, tuple(stages), positive_weight))) as (residuals,):
+    with working_space(rows.sparkSession):
+        training, held_out = map(_Progress, bins.blocks(rows, tasks))
+        with closing(training), closing(held_out):
+            while (grown := sum(map(len, stages))) < parameters.max_trees:
+                size = min(parameters.trees_per_stage, parameters.max_trees - grown)
+                stage = Stage.drawn(random, size, bins, parameters.row_share, parameters.column_share)
+                residuals = training.after(stages).map(partial(with_derivatives, positive_weight))
                 stages.append(_grown(stage, residuals, parameters))
-            if census.held_out:
-                [totals] = _summed(held_out, partial(held_out_losses, tuple(stages))).collect()
-                losses += (totals / census.held_out).tolist()
-            if stopping_point(losses, parameters.patience)[1]:
-                break
+                if census.held_out:
+                    [totals] = _summed(held_out.after(stages[:-1]), partial(held_out_losses, stages[-1])).collect()
+                    losses += (totals / census.held_out).tolist()
+                if stopping_point(losses, parameters.patience)[1]:
+                    break
 
     trees = [tree for stage in stages for tree in stage.trees(bins)]
     best = stopping_point(losses, parameters.patience)[0] if losses else len(trees) - 1
@@ -162,10 +167,21 @@ def _summed(blocks: RDD, measure: Callable[[Block], np.ndarray]) -> RDD:
     return sums.values()
 
 
-@contextmanager
-def _cached(*datasets: RDD) -> Iterator[tuple[RDD, ...]]:
-    try:
-        yield tuple(dataset.persist(StorageLevel.MEMORY_AND_DISK) for dataset in datasets)
-    finally:
-        for dataset in datasets:
-            dataset.unpersist()
+class _Progress:
+    """Cached blocks whose log-odds keep up with the stages."""
+
+    def __init__(self, binned: RDD):
+        self._binned = binned
+        self._cached: list[RDD] = []
+
+    def after(self, stages: Sequence[Stage]) -> RDD:
+        """The blocks after ``stages``, of which each call has one more than the last, beginning with none."""
+        source, steps = (self._cached[-1], stages[-1:]) if len(stages) % LINEAGE_STAGES else (self._binned, stages)
+        if len(self._cached) > 1:
+            self._cached.pop(0).unpersist()
+        self._cached.append(source.map(partial(advanced, tuple(steps))).persist(StorageLevel.MEMORY_AND_DISK))
+        return self._cached[-1]
+
+    def close(self) -> None:
+        for blocks in self._cached:
+            blocks.unpersist()

@@ -90,6 +90,18 @@ class Tree:
         return paths, self.value[:, None, None] * (known - absent) * integral
 
 
+def descended(turns: np.ndarray) -> np.ndarray:
+    """Each row's leaf, given a line for every split in heap order that says which rows would go right there."""
+    turns = turns.astype(np.min_scalar_type(len(turns)))
+    if not len(turns):
+        return np.zeros(turns.shape[1], turns.dtype)
+    below, leaves = turns[len(turns) // 2 :], 2
+    while splits := len(below) // 2:
+        left, right = below[::2], below[1::2]
+        below, leaves = left + turns[splits - 1 : 2 * splits - 1] * (right + leaves - left), 2 * leaves
+    return below[0]
+
+
 @dataclass(frozen=True)
 class Ensemble:
     """Trees whose leaf values add up to the log-odds of a win."""

@@ -9,7 +9,7 @@ from dataclasses import dataclass, replace
 import numpy as np
 
 from dealscope.learning.binning import Bins, Block
-from dealscope.learning.ensemble import Tree
+from dealscope.learning.ensemble import Tree, descended
 from dealscope.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -57,16 +57,14 @@ class Stage:
 
     def reached(self, bins: np.ndarray) -> np.ndarray:
         """For each tree and row, the row's node among those below the splits so far."""
-        splits, rows = self.feature.shape[1], bins.shape[1]
-        node, first = np.zeros((len(self), rows), np.intp), np.arange(len(self))[:, None] * splits
-        for _ in range(splits.bit_length()):
-            values = bins.take(self.feature.take(first + node) * rows + np.arange(rows))
-            node = 2 * node + 1 + self.goes_right.take((first + node) * self.goes_right.shape[2] + values)
-        return node - splits
+        # The bins that go right are consecutive, and those before them wrap around to high bytes.
+        first = self.goes_right.argmax(axis=2, keepdims=True).astype(np.uint8)
+        count = self.goes_right.sum(axis=2, keepdims=True, dtype=np.uint8)
+        return np.array([descended(bins[self.feature[at]] - first[at] < count[at]) for at in range(len(self))])
 
     def steps(self, bins: np.ndarray) -> np.ndarray:
         """The log-odds that each tree adds to each row."""
-        return np.take_along_axis(self.value, self.reached(bins), axis=1)
+        return np.array(list(map(np.take, self.value, self.reached(bins))))
 
     def histograms(self, block: Block) -> np.ndarray:
         """Each tree's rows, pull and curvature by node, column and bin, for the root or else each smaller child."""
@@ -130,10 +128,11 @@ class Stage:
         """For each tree and leaf: all rows' weight, its own rows' pull, and their curvature in each leaf so far."""
         leaves, reached = self.feature.shape[1] + 1, self.reached(block["bins"])
         sums = np.zeros((len(self), leaves, 2 + len(self) * leaves))
-        columns = 2 + reached + leaves * np.arange(len(self))[:, None]
+        reached = reached.astype(np.intp)
         for at, (leaf, seen) in enumerate(zip(reached, self._sees(block))):
-            cells = (leaf * sums.shape[2] + columns[: at + 1]).ravel()
-            sums[at] = np.bincount(cells, np.tile(block["curvature"] * seen, at + 1), sums[at].size).reshape(leaves, -1)
+            lines, curvature = leaf * leaves, block["curvature"] * seen
+            shared = (np.bincount(lines + other, curvature, leaves**2) for other in reached[: at + 1])
+            sums[at, :, 2 : 2 + (at + 1) * leaves] = np.hstack([own.reshape(leaves, leaves) for own in shared])
             sums[at, :, 0] = np.bincount(leaf, block["weight"], leaves)
             sums[at, :, 1] = np.bincount(leaf, block["pull"] * seen, leaves)
         return sums
@@ -153,13 +152,20 @@ class Stage:
         return list(map(Tree, self.feature, thresholds, self.goes_right[..., -1], self.value, self.weight))
 
     def _sees(self, block: Block) -> np.ndarray:
-        mixed = (block["draw"] ^ self.salts[:, None]) * _ODD_MULTIPLIER
-        return (mixed ^ mixed >> np.uint64(32)) * _ODD_MULTIPLIER >> np.uint64(32) < int(self.row_share * 2**32)
+        half, limit = np.uint64(32), int(self.row_share * 2**32)
+        mixed = ((block["draw"] ^ salt) * _ODD_MULTIPLIER for salt in self.salts)
+        return np.array([(own ^ own >> half) * _ODD_MULTIPLIER >> half < limit for own in mixed])
 
 
-def with_derivatives(stages: Sequence[Stage], positive_weight: float, block: Block) -> Block:
+def advanced(stages: Sequence[Stage], block: Block) -> Block:
+    """A block whose ``log_odds``, which start at 0, also hold the steps of ``stages``."""
+    so_far = block.get("log_odds", np.zeros(len(block["label"])))
+    return block | {"log_odds": sum((stage.steps(block["bins"]).sum(axis=0) for stage in stages), so_far)}
+
+
+def with_derivatives(positive_weight: float, block: Block) -> Block:
     """A block with each row's ``weight``, and the ``pull`` (negative gradient) and ``curvature`` of its log loss."""
-    probability = 1 / (1 + np.exp(-_log_odds(stages, block)))
+    probability = 1 / (1 + np.exp(-block["log_odds"]))
     weight = np.where(block["label"] == 1, positive_weight, 1.0)
     amounts = {
         "weight": weight,
@@ -169,11 +175,7 @@ def with_derivatives(stages: Sequence[Stage], positive_weight: float, block: Blo
     return block | {name: np.rint(amount / RESOLUTION) * RESOLUTION for name, amount in amounts.items()}
 
 
-def held_out_losses(stages: Sequence[Stage], block: Block) -> np.ndarray:
-    """A block's total log loss after each tree of the last stage."""
-    log_odds = _log_odds(stages[:-1], block) + stages[-1].steps(block["bins"]).cumsum(axis=0)
+def held_out_losses(stage: Stage, block: Block) -> np.ndarray:
+    """A block's total log loss after each tree of the stage that comes next for it."""
+    log_odds = block["log_odds"] + stage.steps(block["bins"]).cumsum(axis=0)
     return np.logaddexp(0, (1 - 2 * block["label"]) * log_odds).sum(axis=1)
-
-
-def _log_odds(stages: Sequence[Stage], block: Block) -> np.ndarray:
-    return sum((stage.steps(block["bins"]).sum(axis=0) for stage in stages), np.zeros(len(block["label"])))

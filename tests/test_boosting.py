@@ -15,6 +15,7 @@ from pyspark import RDD
 from dealscope.learning import boosting, evaluation, explanation
 from dealscope.learning.boosting import BoostingParameters
 from dealscope.learning.ensemble import Ensemble, Tree
+from dealscope.learning.splitting import Stage
 from dealscope.operators.frames import constant_rows
 from tests.support import by_key
 
@@ -125,6 +126,19 @@ def test_the_driver_receives_little_more_than_the_trees(spark, sample, monkeypat
     assert 0 < sum(received) < 4 * len(pickle.dumps(model))
 
 
+def test_earlier_stages_are_not_applied_again_for_every_later_one(spark, sample, monkeypatch):
+    applied = spark.sparkContext.accumulator(0)
+
+    class Counted(Stage):
+        def steps(self, bins):
+            applied.add(bins.shape[1])
+            return super().steps(bins)
+
+    monkeypatch.setattr(boosting, "Stage", Counted)
+    boosting.fit(frame_of(spark, *sample), INPUTS, BoostingParameters(max_trees=6, max_depth=1, trees_per_stage=1))
+    assert 0 < applied.value <= 6 * len(sample[1])
+
+
 def test_one_class_gives_no_model(spark, sample):
     values, labels, held_out = sample
     assert boosting.fit(frame_of(spark, values, labels * held_out, held_out), INPUTS, QUICK) is None
