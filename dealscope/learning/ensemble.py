@@ -40,10 +40,7 @@ class Tree:
 
     def leaves(self, rows: np.ndarray) -> np.ndarray:
         """The leaf in which each row ends."""
-        node, each = np.zeros(len(rows), np.intp), np.arange(len(rows))
-        for _ in range(self.depth):
-            node = 2 * node + 1 + self._goes_right(rows[each, self.feature[node]], node)
-        return node - len(self.feature)
+        return descended(self._turns(rows.T))
 
     def add_contributions(self, columns: np.ndarray, totals: np.ndarray) -> None:
         """Add the tree's exact Shapley values to ``totals``; both arrays have a row per input.
@@ -52,16 +49,19 @@ class Tree:
         So it is tabulated for every pattern of turns, and a row costs a few lookups. Sibling leaves share their
         splits and hence one table.
         """
-        splits = np.arange(len(self.feature))
-        turns = self._goes_right(columns[self.feature], splits[:, None]).astype(np.intp)
+        patterns = self._turns(columns).astype(np.min_scalar_type(len(self.feature)))
+        for node in range(1, len(patterns)):
+            patterns[node] = patterns[(node - 1) // 2] + patterns[node] * 2 ** ((node + 1).bit_length() - 1)
         paths, shares = self._shapley_tables()
         for path, table in zip(paths[::2], shares[::2] + shares[1::2]):
-            pattern = sum(turns[node] << level for level, node in enumerate(path))
+            pattern = patterns[path[-1]].astype(np.intp)
             for level in np.flatnonzero(table.any(axis=0)):
-                totals[self.feature[path[level]]] += table[:, level][pattern]
+                totals[self.feature[path[level]]] += table[:, level].take(pattern)
 
-    def _goes_right(self, values: np.ndarray, node: np.ndarray) -> np.ndarray:
-        return (values > self.threshold[node]) | (np.isnan(values) & self.nulls_right[node])
+    def _turns(self, columns: np.ndarray) -> np.ndarray:
+        """For each split, the rows that would go right there. A null fails every comparison."""
+        splits = zip(map(columns.__getitem__, self.feature), self.threshold, self.nulls_right)
+        return np.array([~(values <= limit) if nulls else values > limit for values, limit, nulls in splits])
 
     def _shapley_tables(self) -> tuple[np.ndarray, np.ndarray]:
         """The splits above each leaf, and the leaf's contribution by pattern of turns and level of the path.
@@ -115,7 +115,8 @@ class Ensemble:
         return float(sum(np.average(tree.value, weights=tree.weight) for tree in self.trees))
 
     def log_odds(self, rows: np.ndarray) -> np.ndarray:
-        return sum((tree.value[tree.leaves(rows)] for tree in self.trees), np.zeros(len(rows)))
+        rows = np.asfortranarray(rows)
+        return sum((tree.value.take(tree.leaves(rows)) for tree in self.trees), np.zeros(len(rows)))
 
     def contributions(self, rows: np.ndarray) -> np.ndarray:
         """Each input's share of each row's distance from :attr:`base_value`."""

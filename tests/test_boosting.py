@@ -178,6 +178,15 @@ def test_contributions_are_the_shapley_values(fitted, sample):
     assert not model.contributions(rows)[:, INPUTS.index("constant")].any()
 
 
+@pytest.mark.parametrize("depth", [1, 5, 8, 9])
+def test_comparing_whole_columns_finds_the_leaf_of_a_walk_down_the_tree(depth):
+    random, splits, rows = np.random.default_rng(depth), 2**depth - 1, drawn(40, seed=depth)[0].round(1)
+    rules = random.integers(3, size=splits), random.normal(size=splits).round(1), random.random(splits) < 0.5
+    tree = Tree(*rules, value=np.arange(splits + 1.0), weight=np.ones(splits + 1))
+    walked = [expected_value(tree, row, {0, 1, 2})[0] for row in rows]
+    assert Ensemble(INPUTS, (tree,)).log_odds(rows).tolist() == walked
+
+
 def test_a_reloaded_model_scores_the_same(fitted, sample):
     reloaded = Ensemble.from_json(fitted.ensemble.to_json())
     assert np.array_equal(reloaded.log_odds(sample[0]), fitted.ensemble.log_odds(sample[0]))
