@@ -101,7 +101,7 @@ def refresh_account_activity(models: Models, store: Store) -> DataFrame:
 
 
 def _built(models: Models, store: Store, chosen: set[str], run_id: str | None) -> DataFrame:
-    models = with_stored_tables(models, store, rebuilt=chosen)
+    models = with_stored_tables(models, store, rebuilt=chosen).sieving()
     published, results = {}, []
 
     def built(name: str) -> DataFrame:

@@ -11,6 +11,9 @@ from pyspark.sql import DataFrame
 from dealscope.functions.sql import Value, literal, one_of
 from dealscope.operators.frames import constant_rows, stacked, summarise
 
+# Surrogate keys travel as the bytes that their digits spell. The first byte keeps them apart from all other text.
+_PACKED_VALUE = "IF(lower(hex(unhex(value))) = value, concat(X'00', unhex(value)), concat(X'01', binary(value)))"
+
 
 @dataclass(frozen=True)
 class Check:
@@ -75,7 +78,7 @@ def run_checks(checks: Sequence[Check], model: Callable[[str], DataFrame]) -> Da
     values = summarise(
         entries.where("is_selected OR is_parent"),
         "number",
-        "value",
+        f"{_PACKED_VALUE} AS value",
         selected="count_if(is_selected)",
         has_parent="bool_or(is_parent)",
     )
