@@ -20,7 +20,8 @@ def refresh(models: Models, store: Store, run_id: str | None = None) -> dict[str
     last written, and computed only if it never was.
     """
     with working_space(store.spark):
-        current = models.using(stg_opportunities=materialize(models.stg_opportunities, "deals"))
+        current = models.sieving()
+        current.stored("stg_opportunities")
         concurrently(store.spark, lambda name: warehouse.publish(current, store, name, run_id), STAR_TABLES)
     if not scoring.comparison_table(store).exists():
         scoring.comparison_table(store).replace(models.model_comparison)

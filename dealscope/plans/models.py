@@ -166,11 +166,11 @@ class Models:
 
     @cached_property
     def fact_opportunities(self) -> DataFrame:
-        return self._deal_fact(self.client_deal_history)
+        return self._deal_fact(self.stg_opportunities, self.client_deal_history)
 
-    def _deal_fact(self, clients: DataFrame, *carried: str) -> DataFrame:
+    def _deal_fact(self, deals: DataFrame, clients: DataFrame, *carried: str) -> DataFrame:
         return star.fact_opportunities(
-            self.stg_opportunities,
+            deals,
             users=self.stg_users,
             performance=self.agent_performance,
             clients=clients,
@@ -188,7 +188,8 @@ class Models:
             accounts = self.dim_account.selectExpr("account_sk", features.ACCOUNT)
             return lookup(self.fact_opportunities, accounts, "account_sk")
         accounts = self.dim_account.selectExpr("account_id", features.ACCOUNT)
-        return self._deal_fact(self.client_deal_history.join(accounts, "account_id", "full"), "account")
+        clients = self.client_deal_history.join(accounts, "account_id", "full")
+        return self._deal_fact(self.stg_opportunities, clients, "account")
 
     @cached_property
     def fact_line_items(self) -> DataFrame:
@@ -200,7 +201,11 @@ class Models:
 
     @cached_property
     def fact_opportunities_scored(self) -> DataFrame:
-        return star.with_prediction(self.fact_opportunities, self.latest_predictions)
+        """A fact that is yet to be built takes its predictions while its rows still lie by deal."""
+        if "fact_opportunities" in self._stored:
+            return star.with_prediction(self.fact_opportunities, self.latest_predictions)
+        deals = star.with_prediction(self.stg_opportunities, self.latest_predictions)
+        return self._deal_fact(deals, self.client_deal_history, *deals.drop(*self.stg_opportunities.columns).columns)
 
     @cached_property
     def deal_features(self) -> DataFrame:

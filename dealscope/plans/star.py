@@ -103,7 +103,7 @@ def fact_opportunities(
     """Every deal with its keys, measures and the signals of its agent, client and child records.
 
     The per-deal summaries join first: they are all partitioned by deal already, so they add no shuffle.
-    The ``carried`` columns of ``clients`` are passed through, which spares their reader a second lookup.
+    The ``carried`` columns of ``deals`` or ``clients`` are passed through, which spares their reader a second join.
     """
     revisions = summarise(contracts, "opportunity_id", contract_revision_count="max(number_of_revisions)")
     for per_deal in (engagement, line_totals, stage_durations, revisions):

@@ -5,7 +5,9 @@ from __future__ import annotations
 import pytest
 
 from dealscope.operators import checks, ordering
-from tests.support import assert_same
+from dealscope.plans import star
+from dealscope.plans.models import Models
+from tests.support import assert_same, plan_of
 
 
 @pytest.mark.parametrize("words", [1, 1 << 20])
@@ -27,3 +29,11 @@ def test_checks_tell_keys_from_text_that_spells_the_same_bytes(spark):
     rows = spark.createDataFrame([(value,) for value in values], "key string")
     assert checks.run_checks([checks.unique("rows", "key")], lambda _: rows).first().violations == 1
     assert checks.run_checks([checks.unique("rows", "key")], lambda _: rows.distinct()).first().passed
+
+
+def test_the_scored_fact_is_not_shuffled_again_for_its_predictions(spark, awkward, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    models = Models.open(spark, awkward)
+    joined_last = star.with_prediction(models.fact_opportunities, models.latest_predictions)
+    assert plan_of(models.fact_opportunities_scored).count("Exchange") < plan_of(joined_last).count("Exchange")
+    assert_same(models.sieving().fact_opportunities_scored, joined_last)
