@@ -136,10 +136,14 @@ def _tokenised(rows: DataFrame, sources: list[str], definition: str, end_id: int
 
     Tasks take ranges of a hash of the rows, which shuffles the corpus in a reproducible order.
     """
-    shared, queue_of = rows.sparkSession.sparkContext.broadcast(definition), dict(map(reversed, enumerate(sources)))
+    # A worker keeps a broadcast value from task to task, so it loads the vocabulary once.
+    shared = rows.sparkSession.sparkContext.broadcast({"definition": definition})
+    queue_of = dict(map(reversed, enumerate(sources)))
 
     def tokenise(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, filled = Encoder(shared.value), [0] * (len(queue_of) + 1)
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = Encoder(shared.value["definition"])
+        encoder, filled = shared.value["encoder"], [0] * (len(queue_of) + 1)
         for batch in resized(batches, "text", ENCODING_BATCH_BYTES):
             ids, offsets = encoder.encode(batch["text"])
             ids, lengths = np.insert(ids, offsets[1:], end_id).astype(id_type), np.diff(offsets) + 1

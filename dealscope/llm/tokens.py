@@ -5,6 +5,8 @@ from __future__ import annotations
 import json
 import os
 from array import array
+from itertools import chain
+from operator import attrgetter
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +30,8 @@ WORDS_PER_CALL = 32
 
 # A byte-level vocabulary spells the bytes that Latin-1 does not print with the characters from U+0100 on.
 UNPRINTABLE_BYTES = (*range(0x21), *range(0x7F, 0xA1), 0xAD)
-BYTE_SPELLINGS = {byte: byte for byte in range(256)} | {byte: 0x100 + at for at, byte in enumerate(UNPRINTABLE_BYTES)}
+BYTE_SPELLINGS = np.arange(256, dtype="<u2")
+BYTE_SPELLINGS[list(UNPRINTABLE_BYTES)] = 0x100 + np.arange(len(UNPRINTABLE_BYTES))
 
 
 def default_tokenizer_path() -> str:
@@ -49,7 +52,7 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._model, self._by_words = self._tokenizer.model, _splits_into_words(self._tokenizer)
+        self._by_words = _splits_into_words(self._tokenizer)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and the offset of each text's first id."""
@@ -80,20 +83,26 @@ class Encoder:
     def _ids_of(self, parts: pa.Array) -> pa.Array:
         """The bytes of each part's ids. Plain words need no further splitting and go straight to the model."""
         is_word = pc.and_(pc.match_substring_regex(parts, r"^ ?\pL+$"), self._by_words)
-        known = self._word_ids(parts.filter(is_word))
-        for part in parts.filter(pc.invert(is_word)).to_pylist():
-            known.append(array("I", self._tokenizer.encode(part, add_special_tokens=False).ids).tobytes())
-        return pa.array(known, pa.large_binary()).take(np.argsort(np.argsort(~np.asarray(is_word), kind="stable")))
-
-    def _word_ids(self, words: pa.Array) -> list[bytes]:
+        others = [
+            array("I", self._tokenizer.encode(part, add_special_tokens=False).ids).tobytes()
+            for part in parts.filter(pc.invert(is_word)).to_pylist()
+        ]
+        known = pa.concat_arrays([self._word_ids(parts.filter(is_word)), pa.array(others, pa.large_binary())])
+        return known.take(np.argsort(np.argsort(~np.asarray(is_word), kind="stable")))
+
+    def _word_ids(self, words: pa.Array) -> pa.Array:
         """Several words go to the model at once, parted by a byte that UTF-8 never holds and so no merge includes."""
-        raw, ids = words.cast(pa.large_binary()).to_numpy(False), array("I")
-        for start in range(0, len(raw), WORDS_PER_CALL):
-            joined = (b"\xff".join(raw[start : start + WORDS_PER_CALL]) + b"\xff").decode("latin-1")
-            ids.extend([token.id for token in self._model.tokenize(joined.translate(BYTE_SPELLINGS))])
-        ends = (4 * np.flatnonzero(np.asarray(ids) == self._tokenizer.token_to_id("\xff"))).tolist()
-        packed = ids.tobytes()
-        return [packed[before + 4 : end] for before, end in zip([-4, *ends], ends)]
+        if not len(words):
+            return pa.array([], pa.large_binary())
+        data, offsets = concatenated(words)
+        parted = np.insert(np.frombuffer(data, np.uint8), offsets[1:], 0xFF)
+        spelled, each = BYTE_SPELLINGS[parted].tobytes().decode("utf-16-le"), np.arange(len(words))
+        cuts = [*(offsets[:-1] + each)[::WORDS_PER_CALL].tolist(), len(spelled)]
+        tokens = map(self._tokenizer.model.tokenize, (spelled[start:end] for start, end in zip(cuts, cuts[1:])))
+        ids = np.fromiter(map(attrgetter("id"), chain.from_iterable(tokens)), np.uint32)
+        is_end = ids == self._tokenizer.token_to_id("\xff")
+        buffers = map(pa.py_buffer, (4 * np.append(0, np.flatnonzero(is_end) - each), ids[~is_end]))
+        return pa.Array.from_buffers(pa.large_binary(), len(words), [None, *buffers])
 
 
 def _splits_into_words(tokenizer: Tokenizer) -> bool:

@@ -38,6 +38,14 @@ def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(tokenizer, encode
     assert [own.tolist() for own in np.split(ids, offsets[1:-1])] == expected
 
 
+@pytest.mark.parametrize("count", [0, 1, 32, 33, 200])
+def test_many_words_are_encoded_into_one_array(tokenizer, encoder, count):
+    words = [f" {'wéЖ'[at % 3]}{'ord' * (at // 3)}" for at in range(count)]
+    packed = encoder._word_ids(pa.array(words, pa.large_string())).to_pylist()
+    expected = [tokenizer.encode(word, add_special_tokens=False).ids for word in words]
+    assert [np.frombuffer(own, np.uint32).tolist() for own in packed] == expected
+
+
 @settings(deadline=None, database=None, max_examples=200)
 @given(st.lists(st.tuples(st.integers(0, 400), st.integers(1, 50)), min_size=1, max_size=7), st.integers(1, 40))
 def test_separate_stretches_fill_every_window_and_carry_only_small_deficits(queues, window):
