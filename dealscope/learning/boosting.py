@@ -20,7 +20,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import closing
 from dataclasses import dataclass, replace
 from functools import partial, reduce
-from operator import add, attrgetter
+from operator import add, attrgetter, itemgetter
 
 import numpy as np
 from pyspark import RDD, StorageLevel
@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 
 from dealscope.learning.binning import Bins, Block
 from dealscope.learning.ensemble import Ensemble
-from dealscope.learning.splitting import Stage, advanced, held_out_losses, with_derivatives
+from dealscope.learning.splitting import Stage, advanced, with_derivatives, with_losses
 from dealscope.operators.frames import summarise
 from dealscope.sources.scratch import working_space
 
@@ -94,7 +94,7 @@ def fit(rows: DataFrame, inputs: Sequence[str], parameters: BoostingParameters)
     stages: list[Stage] = []
     losses: list[float] = []
     with working_space(rows.sparkSession):
-        training, held_out = map(_Progress, bins.blocks(rows, tasks))
+        training, held_out = map(_Progress, bins.blocks(rows, tasks), (advanced, with_losses))
         with closing(training), closing(held_out):
             while (grown := sum(map(len, stages))) < parameters.max_trees:
                 size = min(parameters.trees_per_stage, parameters.max_trees - grown)
@@ -102,7 +102,7 @@ def fit(rows: DataFrame, inputs: Sequence[str], parameters: BoostingParameters)
                 residuals = training.after(stages).map(partial(with_derivatives, positive_weight))
                 stages.append(_grown(stage, residuals, parameters))
                 if census.held_out:
-                    [totals] = _summed(held_out.after(stages[:-1]), partial(held_out_losses, stages[-1])).collect()
+                    [totals] = _summed(held_out.after(stages), itemgetter("losses")).collect()
                     losses += (totals / census.held_out).tolist()
                 if stopping_point(losses, parameters.patience)[1]:
                     break
@@ -170,16 +170,17 @@ def _summed(blocks: RDD, measure: Callable[[Block], np.ndarray]) -> RDD:
 class _Progress:
     """Cached blocks whose log-odds keep up with the stages."""
 
-    def __init__(self, binned: RDD):
-        self._binned = binned
+    def __init__(self, binned: RDD, advance: Callable[[Sequence[Stage], Block], Block]):
+        self._binned, self._advance = binned, advance
         self._cached: list[RDD] = []
 
     def after(self, stages: Sequence[Stage]) -> RDD:
-        """The blocks after ``stages``, of which each call has one more than the last, beginning with none."""
-        source, steps = (self._cached[-1], stages[-1:]) if len(stages) % LINEAGE_STAGES else (self._binned, stages)
+        """The blocks after ``stages``, of which each call has one more than the last."""
+        is_carried = self._cached and len(stages) % LINEAGE_STAGES
+        source, steps = (self._cached[-1], stages[-1:]) if is_carried else (self._binned, stages)
         if len(self._cached) > 1:
             self._cached.pop(0).unpersist()
-        self._cached.append(source.map(partial(advanced, tuple(steps))).persist(StorageLevel.MEMORY_AND_DISK))
+        self._cached.append(source.map(partial(self._advance, tuple(steps))).persist(StorageLevel.MEMORY_AND_DISK))
         return self._cached[-1]
 
     def close(self) -> None:

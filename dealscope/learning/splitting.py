@@ -175,7 +175,8 @@ def with_derivatives(positive_weight: float, block: Block) -> Block:
     return block | {name: np.rint(amount / RESOLUTION) * RESOLUTION for name, amount in amounts.items()}
 
 
-def held_out_losses(stage: Stage, block: Block) -> np.ndarray:
-    """A block's total log loss after each tree of the stage that comes next for it."""
-    log_odds = block["log_odds"] + stage.steps(block["bins"]).cumsum(axis=0)
-    return np.logaddexp(0, (1 - 2 * block["label"]) * log_odds).sum(axis=1)
+def with_losses(stages: Sequence[Stage], block: Block) -> Block:
+    """A block that is :func:`advanced`, with its total log ``losses`` after each tree of the last stage."""
+    log_odds = advanced(stages[:-1], block)["log_odds"] + stages[-1].steps(block["bins"]).cumsum(axis=0)
+    losses = np.logaddexp(0, (1 - 2 * block["label"]) * log_odds).sum(axis=1)
+    return block | {"log_odds": log_odds[-1].copy(), "losses": losses}
