@@ -18,6 +18,7 @@ from dealscope.sources.scratch import materialize
 ship_with_tasks(__name__)
 
 # The bins' edges are the quantiles of at most this many training rows, chosen by the hash of their id.
+# A task finds them, so that no training row leaves the executors.
 EDGE_SAMPLE_ROWS = 20_000
 
 # The table holds pieces of at most so many rows, which tasks join into blocks large enough to be summed quickly.
@@ -44,16 +45,21 @@ class Bins:
         """A bin per value for an input with few values, and otherwise bins of about equally many rows."""
         if not 2 <= count <= np.iinfo(np.uint8).max:
             raise ValueError("an input has from 2 to 255 bins")
+
+        def fitted(sample: pa.Table) -> pa.Table:
+            edges = np.full((sample.num_columns, count), sys.float_info.max)
+            for own, column in zip(edges, sample.columns):
+                values = column.to_numpy()
+                values = values[np.isfinite(values)]
+                cuts = np.unique(values)[:-1]
+                if len(cuts) >= count:
+                    cuts = np.unique(np.quantile(values, np.arange(1, count) / count, method="lower"))
+                own[: len(cuts)] = cuts
+            return pa.table({"edges": [edges.tolist()]})
+
         drawn = rows.where("NOT is_held_out").orderBy(F.xxhash64("id")).limit(EDGE_SAMPLE_ROWS)
-        edges = np.full((len(inputs), count), sys.float_info.max)
-        for own, column in zip(edges, drawn.selectExpr(*_doubles(inputs)).toArrow().columns):
-            values = column.to_numpy()
-            values = values[np.isfinite(values)]
-            cuts = np.unique(values)[:-1]
-            if len(cuts) >= count:
-                cuts = np.unique(np.quantile(values, np.arange(1, count) / count, method="lower"))
-            own[: len(cuts)] = cuts
-        return cls(tuple(inputs), edges)
+        found = drawn.selectExpr(*_doubles(inputs)).groupBy().applyInArrow(fitted, "edges array<array<double>>").first()
+        return cls(tuple(inputs), np.array(found.edges) if found else np.full((len(inputs), count), sys.float_info.max))
 
     def blocks(self, rows: DataFrame, tasks: int) -> tuple[RDD, RDD]:
         """Write the binned table, and return its training blocks and its held-out blocks."""

@@ -1,10 +1,12 @@
 from __future__ import annotations
 
 import os
+import pickle
 from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
+from pyspark import RDD
 from pyspark.sql import SparkSession
 
 from dealscope import Models, Store, build_session
@@ -94,6 +96,24 @@ def configure(spark: SparkSession) -> Iterator[Callable[[dict], None]]:
             spark.conf.set(key, value)
 
 
+@pytest.fixture
+def fetched(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> list[int]:
+    """The size in bytes of every result that a test fetches from the executors."""
+    sizes, frame = [], type(spark.range(0))
+
+    def measured(fetch: Callable) -> Callable:
+        def call(source):
+            result = fetch(source)
+            sizes.append(len(pickle.dumps(result)))
+            return result
+
+        return call
+
+    for owner, name in ((RDD, "collect"), (frame, "collect"), (frame, "toArrow"), (frame, "toPandas")):
+        monkeypatch.setattr(owner, name, measured(getattr(owner, name)))
+    return sizes
+
+
 @pytest.fixture
 def scattered(configure: Callable[[dict], None]) -> None:
     """Spreads even a few rows over many tasks and batches, as a large table would be."""

@@ -13,6 +13,7 @@ import pytest
 from pyspark import RDD
 
 from dealscope.learning import boosting, evaluation, explanation
+from dealscope.learning.binning import Bins
 from dealscope.learning.boosting import BoostingParameters
 from dealscope.learning.ensemble import Ensemble, Tree
 from dealscope.learning.splitting import Stage
@@ -126,6 +127,14 @@ def test_the_driver_receives_little_more_than_the_trees(spark, sample, monkeypat
     assert 0 < sum(received) < 4 * len(pickle.dumps(model))
 
 
+def test_bins_are_fitted_without_fetching_the_sampled_rows(spark, fetched):
+    values = "id % 1000 AS many", "nullif(id % 3, 2) AS few"
+    bins = Bins.fit(spark.range(12_000).selectExpr("id", *values, "id >= 10000 AS is_held_out"), ["many", "few"], 4)
+    top = np.finfo(float).max
+    assert bins.edges.tolist() == [[249, 499, 749, top], [0, top, top, top]]
+    assert 0 < sum(fetched) < 1000
+
+
 def test_earlier_stages_are_not_applied_again_for_every_later_one(spark, sample, monkeypatch):
     applied = spark.sparkContext.accumulator(0)
 
