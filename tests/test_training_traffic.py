@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from dealscope.jobs import refresh
+from dealscope.jobs import refresh, training
+from dealscope.learning import explanation
 from dealscope.learning.boosting import BoostingParameters
+from dealscope.plans.features import MODEL_INPUTS
 
 DEALS = 3000
 TINY = BoostingParameters(max_trees=2, max_depth=2)
@@ -20,3 +22,20 @@ def test_a_full_refresh_fetches_no_deals(models_of, store, fetched):
     deals = refresh.full_refresh(models, store, "first", TINY)
     assert deals.selectExpr("count(*)", "count(win_probability)").first() == (DEALS + 1, 1)
     assert sum(fetched) < FEW_BYTES
+
+
+def features_of(spark, inputs):
+    return spark.range(DEALS, numPartitions=2).selectExpr(
+        "string(id) AS opportunity_id",
+        "2021 + id % 3 AS fiscal_year",
+        "array('train', 'stop', 'test')[int(id % 3)] AS ml_split",
+        "int(id % 2) AS target_is_won",
+        *(f"id % {at + 2} AS {name}" for at, name in enumerate(inputs)),
+    )
+
+
+def test_training_for_contributions_fetches_no_deals(spark, store, fetched):
+    features = features_of(spark, MODEL_INPUTS)
+    contributions = explanation.deal_contributions(features, training.train_win_model(features, store, TINY).ensemble)
+    assert contributions.selectExpr("count(contribution)").first()[0] == DEALS * len(MODEL_INPUTS)
+    assert sum(fetched) < FEW_BYTES
