@@ -39,3 +39,10 @@ def test_training_for_contributions_fetches_no_deals(spark, store, fetched):
     contributions = explanation.deal_contributions(features, training.train_win_model(features, store, TINY).ensemble)
     assert contributions.selectExpr("count(contribution)").first()[0] == DEALS * len(MODEL_INPUTS)
     assert sum(fetched) < FEW_BYTES
+
+
+def test_training_for_waterfalls_fetches_only_the_two_examples(spark, store, fetched):
+    features = features_of(spark, MODEL_INPUTS)
+    waterfalls = explanation.example_waterfalls(features, training.train_win_model(features, store, TINY).ensemble)
+    assert len(waterfalls.collect()) == 2 * len(MODEL_INPUTS)
+    assert sum(fetched) < FEW_BYTES
