@@ -46,3 +46,9 @@ def test_training_for_waterfalls_fetches_only_the_two_examples(spark, store, fet
     waterfalls = explanation.example_waterfalls(features, training.train_win_model(features, store, TINY).ensemble)
     assert len(waterfalls.collect()) == 2 * len(MODEL_INPUTS)
     assert sum(fetched) < FEW_BYTES
+
+
+def test_training_the_leak_free_model_fetches_no_deals(spark, store, fetched):
+    version = training.train_leak_free_model(features_of(spark, training.LEAK_FREE_INPUTS), store, TINY)
+    assert [version.run[f"{side}_rows"] for side in ("train", "held_out", "test")] == [DEALS // 3] * 3
+    assert sum(fetched) < FEW_BYTES
